@@ -3,12 +3,12 @@
 
 def last_known(value: str, order: str) -> str:
     """The group's last non-null value by ``order``."""
-    return f"max_by({value}, IF({value} IS NULL, NULL, {order}))"
+    return f"max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
 
 
 def first_known(value: str, order: str) -> str:
     """The group's first non-null value by ``order``."""
-    return f"min_by({value}, IF({value} IS NULL, NULL, {order}))"
+    return f"min_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
 
 
 def varies(value: str) -> str:

@@ -41,13 +41,19 @@ class Timeline:
         """Fractional change over ``rows`` rows; null after a missing or zero value."""
         return growth(value, self.lag(value, rows))
 
-    def trailing(self, aggregate: str, value: str, rows: int, at_least: int = 1) -> str:
-        """An aggregate of the last ``rows`` rows; null with fewer than ``at_least`` non-null values."""
-        frame = f"ROWS {rows - 1} PRECEDING"
-        result = self.over(f"{aggregate}({value})", frame)
-        if at_least <= 1:
-            return result
-        return f"IF({self.over(f'count({value})', frame)} >= {at_least}, {result}, NULL)"
+    def trailing(self, function: str, rows: int) -> str:
+        """An aggregate of the last ``rows`` rows, this one included."""
+        return self.over(function, f"ROWS {rows - 1} PRECEDING")
+
+    def trailing_mean(self, value: str, rows: int, at_least: int = 1) -> str:
+        """The mean of the last ``rows`` rows' non-null values; null with fewer than ``at_least``."""
+        enough = f"nullif(greatest({self.trailing(f'count({value})', rows)}, {at_least - 1}), {at_least - 1})"
+        return f"({self.trailing(f'sum(double({value}))', rows)} / {enough})"
+
+    def trailing_deviation(self, value: str, rows: int, at_least: int) -> str:
+        """Likewise, their sample standard deviation."""
+        deviation = self.trailing(f"stddev_samp({value})", rows)
+        return f"IF({self.trailing(f'count({value})', rows)} >= {at_least}, {deviation}, NULL)"
 
     def so_far(self, function: str) -> str:
         """An aggregate of the series up to and including this row."""

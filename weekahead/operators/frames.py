@@ -26,11 +26,23 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **expressions: str | Col
     return frame.groupBy(*keys).agg(*(_column(expression, name) for name, expression in expressions.items()))
 
 
+def in_step(*recipes: Recipe) -> Recipe:
+    """One recipe that takes the steps of several side by side, so that their windows share a pass."""
+    return [
+        {name: expression for step in steps for name, expression in step.items()}
+        for steps in zip_longest(*recipes, fillvalue={})
+    ]
+
+
 def derive(frame: DataFrame, *recipes: Recipe) -> DataFrame:
-    """Add the columns of all recipes. Their steps run side by side, so their windows share one pass."""
-    for steps in zip_longest(*recipes, fillvalue={}):
-        merged = {name: expression for step in steps for name, expression in step.items()}
-        frame = frame.selectExpr("*", *(f"{expression} AS {name}" for name, expression in merged.items()))
+    """Add the columns of all recipes, except those that the frame already has."""
+    present = set(frame.columns)
+    remaining = [
+        [new for step in recipe if (new := {name: step[name] for name in step if name not in present})]
+        for recipe in recipes
+    ]
+    for step in in_step(*remaining):
+        frame = frame.selectExpr("*", *(f"{expression} AS {name}" for name, expression in step.items()))
     return frame
 
 
@@ -78,8 +90,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> Dat
 def spread(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition by ``key`` for work that is heavy per byte, which adaptive execution would pack too tightly."""
     spark = frame.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frame.repartition(partitions, *key)
+    uncoalesced = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(uncoalesced or spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(partitions, spark.sparkContext.defaultParallelism), *key)
 
 
 def _column(expression: str | Column, name: str | None = None) -> Column:

@@ -7,7 +7,7 @@ in force on the ticker's previous bar.
 from pyspark.sql import DataFrame
 
 from weekahead.functions.dates import Period
-from weekahead.functions.numeric import is_finite
+from weekahead.functions.numeric import growth, is_finite
 from weekahead.functions.windows import DAILY, Timeline
 from weekahead.operators.asof import asof_join
 from weekahead.operators.bars import rebase
@@ -60,7 +60,7 @@ def rate_moves(days: Timeline = DAILY) -> Recipe:
     return [
         {
             **{f"{prefix}_change": days.difference(rate) for prefix, rate in RATES.items()},
-            **{f"{prefix}_ma": days.trailing("avg", rate, 12, 3) for prefix, rate in RATES.items()},
+            **{f"{prefix}_ma": days.trailing_mean(rate, 12, 3) for prefix, rate in RATES.items()},
             "yield_curve_10y_3m": "us_10y_yield - us_3m_tbill",
             "yield_curve_10y_5y": "us_10y_yield - us_5y_yield",
         }
@@ -80,14 +80,17 @@ def inflation(days: Timeline = DAILY, long_lag: int = 12, short_lag: int = 3) ->
 
 def market_factors(days: Timeline = DAILY) -> Recipe:
     """For the dollar, oil and gold: the bar's change, the mean level and the deviation of the changes."""
+
+    def change(level: str) -> str:
+        return growth(days.carry_forward(level), days.before(f"last({level}, true)"))
+
     return [
+        {f"{prefix}_change": change(level) for prefix, level in MARKET_FACTORS.items()},
         {
-            **{f"known_{prefix}": days.carry_forward(level) for prefix, level in MARKET_FACTORS.items()},
-            **{f"{prefix}_ma": days.trailing("avg", level, 12, 3) for prefix, level in MARKET_FACTORS.items()},
-        },
-        {f"{prefix}_change": days.growth(f"known_{prefix}") for prefix in MARKET_FACTORS},
-        {
-            f"{prefix}_volatility": days.trailing("stddev_samp", f"{prefix}_change", 12, 3)
-            for prefix in MARKET_FACTORS
+            **{f"{prefix}_ma": days.trailing_mean(level, 12, 3) for prefix, level in MARKET_FACTORS.items()},
+            **{
+                f"{prefix}_volatility": days.trailing_deviation(f"{prefix}_change", 12, 3)
+                for prefix in MARKET_FACTORS
+            },
         },
     ]

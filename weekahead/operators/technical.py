@@ -4,16 +4,14 @@ Windows count bars, never calendar days, and look only backward. ``(20, 5)`` sta
 of which at least 5 must have a value.
 """
 
+from weekahead.functions.moments import deviation_steps, shape_steps
 from weekahead.functions.numeric import double, padded_ratio
 from weekahead.functions.windows import DAILY, Timeline
-from weekahead.operators.frames import Recipe
+from weekahead.operators.frames import Recipe, in_step
 
 # The most earlier bars that any measure of a bar depends on: 50 returns need 50 earlier closes.
 LOOKBACK_BARS = 50
 
-# Returns that differ, but with no more variance than this, are too close to rounding noise to have a shape.
-MIN_SHAPE_VARIANCE = 1e-14
-
 
 def daily_return(days: Timeline = DAILY) -> Recipe:
     """``daily_return``: the change of the close since the previous bar; null after a zero close."""
@@ -22,23 +20,20 @@ def daily_return(days: Timeline = DAILY) -> Recipe:
 
 def volatility(days: Timeline = DAILY) -> Recipe:
     """Sample deviations of the daily returns, not annualised, and the short one against the long one."""
-    return [
-        *daily_return(days),
-        {
-            "volatility_30d": days.trailing("stddev_samp", "daily_return", 30, 5),
-            "vol_20": days.trailing("stddev_samp", "daily_return", 20, 5),
-            "vol_50": days.trailing("stddev_samp", "daily_return", 50, 10),
-        },
-        {"vol_ratio": padded_ratio("vol_20", "vol_50")},
-    ]
+    deviations = in_step(
+        deviation_steps(days, "daily_return", 30, 5, "volatility_30d"),
+        deviation_steps(days, "daily_return", 20, 5, "vol_20"),
+        deviation_steps(days, "daily_return", 50, 10, "vol_50"),
+    )
+    return [*daily_return(days), *deviations, {"vol_ratio": padded_ratio("vol_20", "vol_50")}]
 
 
 def moving_averages(days: Timeline = DAILY) -> Recipe:
     """Mean closes over 20 and 50 bars, and the close's distance from each as a fraction of it."""
     return [
         {
-            "ma_20": days.trailing("avg", "close_price", 20, 5),
-            "ma_50": days.trailing("avg", "close_price", 50, 10),
+            "ma_20": days.trailing_mean("close_price", 20, 5),
+            "ma_50": days.trailing_mean("close_price", 50, 10),
         },
         {
             "price_to_ma20": padded_ratio("close_price - ma_20", "ma_20"),
@@ -52,8 +47,8 @@ def relative_strength(days: Timeline = DAILY, bars: int = 14) -> Recipe:
     return [
         {"close_move": f"coalesce({days.difference('close_price')}, 0D)"},
         {
-            "mean_rise": days.trailing("avg", "greatest(close_move, 0D)", bars),
-            "mean_fall": days.trailing("avg", "greatest(-close_move, 0D)", bars),
+            "mean_rise": days.trailing_mean("greatest(close_move, 0D)", bars),
+            "mean_fall": days.trailing_mean("greatest(-close_move, 0D)", bars),
         },
         {"rsi": f"100D - 100D / (1D + {padded_ratio('mean_rise', 'mean_fall')})"},
     ]
@@ -66,41 +61,22 @@ def bollinger_bands(days: Timeline = DAILY, deviations: float = 2.0) -> Recipe:
     reach = f"{double(deviations)} * close_deviation"
     return [
         {
-            "ma_20": days.trailing("avg", "close_price", 20, 5),
-            "close_deviation": days.trailing("stddev_samp", "close_price", 20, 5),
+            "ma_20": days.trailing_mean("close_price", 20, 5),
+            "close_deviation": days.trailing_deviation("close_price", 20, 5),
         },
         {"bb_upper": f"{middle} + {reach}", "bb_lower": f"{middle} - {reach}"},
         {"bb_position": padded_ratio("close_price - bb_lower", "bb_upper - bb_lower")},
     ]
 
 
-def return_shape(days: Timeline = DAILY, bars: int = 20, at_least: int = 5) -> Recipe:
-    """Bias-corrected skewness and excess kurtosis of the daily returns; equal returns give 0 and -3."""
-
-    def guarded(corrected: str, if_equal: float) -> str:
-        return f"""CASE WHEN return_count < {at_least} THEN NULL
-                        WHEN return_variance = 0D THEN {double(if_equal)}
-                        WHEN return_variance > {double(MIN_SHAPE_VARIANCE)} THEN {corrected} END"""
-
-    n = "double(return_count)"
-    return [
-        *daily_return(days),
-        {
-            "return_count": days.trailing("count", "daily_return", bars),
-            "return_variance": days.trailing("var_pop", "daily_return", bars),
-            "plain_skew": days.trailing("skewness", "daily_return", bars),
-            "plain_kurt": days.trailing("kurtosis", "daily_return", bars),
-        },
-        {
-            "return_skew": guarded(f"plain_skew * sqrt({n} * ({n} - 1)) / ({n} - 2)", 0),
-            "return_kurt": guarded(f"(({n} + 1) * plain_kurt + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))", -3),
-        },
-    ]
+def return_shape(days: Timeline = DAILY) -> Recipe:
+    """``return_skew`` and ``return_kurt``: skewness and excess kurtosis of the recent daily returns."""
+    return [*daily_return(days), *shape_steps(days, "daily_return", 20, 5, "return")]
 
 
 def volume_activity(days: Timeline = DAILY) -> Recipe:
     """The mean volume over 20 bars, and the day's volume against it."""
     return [
-        {"volume_ma": days.trailing("avg", "volume", 20, 5)},
+        {"volume_ma": days.trailing_mean("volume", 20, 5)},
         {"volume_ratio": padded_ratio("volume", "volume_ma")},
     ]

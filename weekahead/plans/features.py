@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekahead.functions.windows import DAILY
 from weekahead.operators import fundamentals, macro, technical
 from weekahead.operators.bars import current_bars, rebase, trading_days
-from weekahead.operators.frames import Recipe, derive
+from weekahead.operators.frames import Recipe, derive, spread
 from weekahead.operators.weekly import label_weeks, resample_weekly
 from weekahead.sources.tables import Inputs
 from weekahead.study import (
@@ -129,4 +129,4 @@ def _bars_with_macro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measure(bars: DataFrame, recipe: Recipe, *columns: str) -> DataFrame:
-    return derive(bars, recipe).selectExpr(*BAR_KEY, *columns)
+    return derive(spread(bars, DAILY.keys), recipe).selectExpr(*BAR_KEY, *columns)

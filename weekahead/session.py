@@ -11,8 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # The weekly aggregate keeps two buffer fields per panel column, just over the default limit of 100.
-    "spark.sql.codegen.maxFields": "200",
+    # The panel's plan has more generated classes than the default cache holds; tasks would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state has no watermark to expire it, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
