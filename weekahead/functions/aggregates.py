@@ -16,6 +16,11 @@ def varies(value: str) -> str:
     return f"(min({value}) < max({value}))"
 
 
+def mean(value: str) -> str:
+    """The mean. Of equal values it is exactly that value, which a sum over a count can miss."""
+    return f"IF({varies(value)}, avg({value}), min({value}))"
+
+
 def mean_squared_error(actual: str = "actual", prediction: str = "prediction") -> str:
     return f"avg(({actual} - {prediction}) * ({actual} - {prediction}))"
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekahead.errors import MissingInputError
+from weekahead.functions.aggregates import mean
 from weekahead.operators.samples import Samples
 from weekahead.sources.shared import materialize
 from weekahead.study import LABEL, WEEK_KEY
@@ -58,6 +59,10 @@ def training_rows(samples: Samples, *splits: str) -> DataFrame:
     return materialize(rows.repartition(partitions, *WEEK_KEY).sortWithinPartitions(F.xxhash64(*WEEK_KEY), *WEEK_KEY))
 
 
+def mean_label(rows: DataFrame) -> float:
+    return rows.selectExpr(mean(LABEL)).first()[0]
+
+
 def require_train_samples(samples: Samples) -> None:
     if not samples.train_count:
         raise MissingInputError("there are no train samples to fit a model on")

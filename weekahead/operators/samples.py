@@ -6,7 +6,7 @@ from math import sqrt
 
 from pyspark.sql import DataFrame
 
-from weekahead.functions.aggregates import varies
+from weekahead.functions.aggregates import mean, varies
 from weekahead.functions.numeric import double, finite_or, is_finite, total
 from weekahead.operators.frames import aggregate, cells, with_columns
 from weekahead.operators.splits import split_by_time
@@ -52,8 +52,7 @@ class FeatureScale:
             cells(rows, features),
             ["slot"],
             row_count="count(*)",
-            # A constant's computed mean can be off by a rounding error, which would make it vary when filled.
-            mean=f"coalesce(IF({varies('value')}, avg(value), min(value)), 0D)",
+            mean=f"coalesce({mean('value')}, 0D)",
             variance=f"IF({varies('value')}, var_pop(value) * count(value) / count(*), 0D)",
         )
         measured = sorted(summary.collect())
@@ -65,14 +64,14 @@ class FeatureScale:
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Put the means into the gaps."""
-        filled = {name: f"coalesce({name}, {double(mean)})" for name, mean in zip(self.features, self.means)}
+        filled = {name: f"coalesce({name}, {double(value)})" for name, value in zip(self.features, self.means)}
         return with_columns(rows, **filled)
 
     def standard_scores(self) -> dict[str, str]:
         """Per feature, an expression for its distance from the mean in deviations (in units if constant)."""
         return {
-            name: f"(({name} - {double(mean)}) / {double(deviation or 1)})"
-            for name, mean, deviation in zip(self.features, self.means, self.deviations)
+            name: f"(({name} - {double(centre)}) / {double(deviation or 1)})"
+            for name, centre, deviation in zip(self.features, self.means, self.deviations)
         }
 
     def standardize(self, rows: DataFrame) -> DataFrame:
