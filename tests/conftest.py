@@ -4,8 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward
+from tests import awkward, planted
+from weekahead.operators.samples import Samples
+from weekahead.plans.samples import read_samples
 from weekahead.session import create_session
+from weekahead.sources.tables import Inputs
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # On a few rows, Java's optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that a job which leaned on the session's time zone would fail.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -32,3 +37,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
     folder = tmp_path_factory.mktemp("awkward")
     awkward.write_tables(folder)
     return folder
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder with the feature rows and outcomes of :mod:`tests.planted`."""
+    return planted.write_tables(tmp_path_factory.mktemp("planted"), planted.rows())
+
+
+@pytest.fixture(scope="session")
+def planted_samples(spark: SparkSession, planted_dir: Path) -> Samples:
+    return read_samples(Inputs(spark, planted_dir))

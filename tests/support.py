@@ -1,8 +1,12 @@
 """Helpers to build small input folders and to compare results."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
@@ -11,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from weekahead.sources.filesystem import FileSystem
 from weekahead.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -55,11 +60,29 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def stop_at_commit(name: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` writes to the named output succeed, and stop the next one just before it is marked done."""
+    create, commits = FileSystem.create, count()
+
+    def create_or_stop(files: FileSystem, path: str, text: str = "") -> None:
+        if f"/{name}/" in path and "/_DONE" in path and next(commits) >= after:
+            raise InterruptedError("stopped by the test")
+        create(files, path, text)
+
+    with patch.object(FileSystem, "create", create_or_stop):
+        yield
+
+
 def column(frame: DataFrame, name: str, *order: str) -> list:
     """One column's values, sorted by other columns."""
     return frame.toArrow().sort_by([(key, "ascending") for key in order or [name]])[name].to_pylist()
 
 
+def r_squared(actual: np.ndarray, prediction: np.ndarray) -> float:
+    return 1 - np.mean((actual - prediction) ** 2) / np.var(actual)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows, in any row order; doubles may differ by ``tolerance``."""
     actual, expected = (_in_order(table) for table in (actual, expected))
