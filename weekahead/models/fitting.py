@@ -18,10 +18,9 @@ from weekahead.study import LABEL, WEEK_KEY
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Training rows are cut into up to SMALL_SET_PARTITIONS small partitions, and beyond that into full ones.
-SMALL_PARTITION_ROWS = 2_000
+# A small train set is cut into up to this many partitions, and a large one into as many as it fills.
 SMALL_SET_PARTITIONS = 8
-FULL_PARTITION_ROWS = 250_000
+MAX_PARTITION_ROWS = 250_000
 
 CONCURRENT_FITS = 8
 
@@ -44,7 +43,9 @@ class Model(Protocol):
         """The model that :meth:`save` described."""
 
 
-def training_rows(samples: Samples, *splits: str) -> DataFrame:
+def training_rows(
+    samples: Samples, splits: Sequence[str] = ("train",), min_partition_rows: int = 2_000
+) -> DataFrame:
     """The rows of the given sets, stored in even partitions of bounded size, in a shuffled but fixed order.
 
     Seeded sampling follows the position of rows. Placing them by their key alone makes a fit repeatable,
@@ -52,11 +53,12 @@ def training_rows(samples: Samples, *splits: str) -> DataFrame:
     """
     require_train_samples(samples)
     partitions = max(
-        min(ceil(samples.train_count / SMALL_PARTITION_ROWS), SMALL_SET_PARTITIONS),
-        ceil(samples.train_count / FULL_PARTITION_ROWS),
+        min(ceil(samples.train_count / min_partition_rows), SMALL_SET_PARTITIONS),
+        ceil(samples.train_count / MAX_PARTITION_ROWS),
     )
     rows = samples.subset(*splits).selectExpr(*WEEK_KEY, "split_name", LABEL, *samples.features)
-    return materialize(rows.repartition(partitions, *WEEK_KEY).sortWithinPartitions(F.xxhash64(*WEEK_KEY), *WEEK_KEY))
+    placed = rows.repartition(partitions, *WEEK_KEY)
+    return materialize(placed.sortWithinPartitions(F.xxhash64(*WEEK_KEY), *WEEK_KEY))
 
 
 def mean_label(rows: DataFrame) -> float:

@@ -5,16 +5,15 @@ arrays, the trees of a whole ensemble are one small file and are applied in one
 """
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from math import inf, nextafter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from math import floor, inf, nextafter
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weekahead.functions.numeric import doubles
 from weekahead.operators.frames import aggregate, cells
@@ -29,21 +28,21 @@ _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<bin>\S+)\)|Predict: (?
 
 @dataclass(frozen=True)
 class Tree:
-    """A tree padded to full depth, level by level. Rows below a node's threshold go left.
-
-    ``leaves`` lists the places in ``values`` that rows can reach, in the order MLlib numbers its leaves.
-    """
+    """A tree padded to full depth, with its inner nodes level by level. Rows below a threshold go left."""
 
     features: np.ndarray
     thresholds: np.ndarray
     values: np.ndarray
-    leaves: np.ndarray
 
-    def predict(self, rows: np.ndarray) -> np.ndarray:
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The place in ``values`` that each row reaches."""
         every_row, nodes = np.arange(len(rows)), np.zeros(len(rows), dtype=np.intp)
         for _ in range(len(self.features).bit_length()):
             nodes = 2 * nodes + 1 + (rows[every_row, self.features[nodes]] >= self.thresholds[nodes])
-        return self.values[nodes - len(self.features)]
+        return nodes - len(self.features)
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        return self.values[self.leaves(rows)]
 
 
 @dataclass(frozen=True)
@@ -55,38 +54,48 @@ class Binning:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "Binning":
-        shares = doubles(step / BINS for step in range(1, BINS))
-        quantiles = aggregate(
-            cells(rows, features), ["slot"], tops=f"percentile_approx(value, {shares}, {_BIN_ACCURACY})"
-        )
-        edges = [sorted({nextafter(top, inf) for top in feature.tops}) for feature in sorted(quantiles.collect())]
-        return cls(features, edges)
+        tops = f"percentile_approx(value, {doubles(step / BINS for step in range(1, BINS))}, {_BIN_ACCURACY})"
+        quantiles = sorted(aggregate(cells(rows, features), ["slot"], tops=tops).collect())
+        return cls(features, [sorted({nextafter(top, inf) for top in feature.tops}) for feature in quantiles])
 
     def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` and the vector ``features`` of bin numbers."""
+        """``keep``, and ``bins`` with one byte per feature."""
         binned = [f"{name}_bin" for name in self.features]
         splits = [[-inf, *edges, inf] for edges in self.edges]
-        rows = Bucketizer(inputCols=list(self.features), outputCols=binned, splitsArray=splits).transform(rows)
-        # VectorAssembler would mark the bins as categories, and the trees would ignore their order.
-        return rows.withColumn("features", array_to_vector(F.expr(vector(binned)))).selectExpr(*keep, "features")
-
-    def trees_of(self, model: RandomForestRegressionModel, depth: int) -> list[Tree]:
-        """The trees of a model fitted on binned rows, with thresholds in the features' own units."""
-        nodes = _NODE.finditer(model.toDebugString)
-
-        def read_tree() -> Tree:
-            inner = 2**depth - 1
-            features, thresholds, values, leaves = np.zeros(inner, int), np.full(inner, inf), np.zeros(inner + 1), []
-            pending = [(0, 0)]
-            while pending:
-                (place, level), node = pending.pop(), next(nodes)
-                if node["value"]:
-                    leaves.append((place + 1) * 2 ** (depth - level) - 1 - inner)
-                    values[leaves[-1]] = float(node["value"])
-                else:
-                    features[place] = int(node["feature"])
-                    thresholds[place] = self.edges[features[place]][int(float(node["bin"]))]
-                    pending += [(2 * place + 2, level + 1), (2 * place + 1, level + 1)]
-            return Tree(features, thresholds, values, np.array(leaves))
-
-        return [read_tree() for _ in range(model.getNumTrees)]
+        bucketizer = Bucketizer(inputCols=list(self.features), outputCols=binned, splitsArray=splits)
+        return bucketizer.transform(rows).selectExpr(*keep, f"{vector(binned)}::ARRAY<TINYINT> AS bins")
+
+    def unbinned(self, tree: Tree) -> Tree:
+        """The same tree for rows of the features' own values."""
+        nodes = zip(tree.features, tree.thresholds)
+        thresholds = [self.edges[slot][int(first) - 1] if first < inf else inf for slot, first in nodes]
+        return replace(tree, thresholds=np.array(thresholds))
+
+
+def with_feature_vector(binned: DataFrame) -> DataFrame:
+    """Add the bins as MLlib's ``features``. A VectorAssembler would mark them as unordered categories."""
+    return binned.withColumn("features", array_to_vector("bins"))
+
+
+def trees_of(model: RandomForestRegressionModel, depth: int) -> list[Tree]:
+    """The trees of a model that was fitted on bins."""
+    nodes = list(_NODE.finditer(model.toDebugString))
+    if len(nodes) != model.totalNumNodes:
+        raise ValueError("the model's description does not list its nodes in the expected form")
+    unread = iter(nodes)
+    return [_read_tree(unread, depth) for _ in range(model.getNumTrees)]
+
+
+def _read_tree(nodes: Iterator[re.Match], depth: int) -> Tree:
+    """Take one tree's nodes, which are listed parent first, then left, then right."""
+    inner = 2**depth - 1
+    tree = Tree(np.zeros(inner, int), np.full(inner, inf), np.zeros(inner + 1))
+    pending = [(0, depth)]
+    while pending:
+        (place, levels_below), node = pending.pop(), next(nodes)
+        if node["value"]:
+            tree.values[(place + 1) * 2**levels_below - 1 - inner] = float(node["value"])
+        else:
+            tree.features[place], tree.thresholds[place] = int(node["feature"]), floor(float(node["bin"])) + 1
+            pending += [(2 * place + 2, levels_below - 1), (2 * place + 1, levels_below - 1)]
+    return tree

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``path``. It offers no way to delete anything."""
+    """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -31,3 +31,7 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def remove(self, path: str) -> None:
+        """Only for working data that the caller itself has just made."""
+        self._files.delete(self._path(path), True)

@@ -7,11 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.errors import JobError
+from weekahead.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +41,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class RollingCheckpoint:
+    """The checkpoints of a loop. Each is removed once its successor is stored, and the last one on closing."""
+
+    def __init__(self):
+        self._remove_last = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`; the frame that the previous call returned can no longer be used."""
+        stored = materialize(frame)
+        self.close()
+        own_folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        self._remove_last = partial(FileSystem(frame.sparkSession, own_folder).remove, own_folder)
+        return stored
+
+    def close(self) -> None:
+        if self._remove_last:
+            self._remove_last()
+            self._remove_last = None
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
