@@ -106,7 +106,8 @@ def macro_quotes() -> list[dict]:
     days = [date(2009, 12, 28) + timedelta(step) for step in (*range(4), *range(9, 120), *range(5150, 5500, 2))]
     for number, symbol in enumerate([*(row["symbol"] for row in macro_symbols()), "^gold"]):
         for day in [*days[3 * number :], None]:
-            close = random.choice([round(random.normal(20, 1), 2), NAN, None, 0.0, -4.0], p=[0.88, 0.03, 0.03, 0.03, 0.03])
+            quoted = round(random.normal(20, 1), 2)
+            close = random.choice([quoted, NAN, None, 0.0, -4.0], p=[0.88, 0.03, 0.03, 0.03, 0.03])
             fetched_at = datetime.combine(day or days[0], time(22), UTC)
             row = {"quote_id": next(ids), "symbol": symbol, "quote_date": day, "fetched_at": fetched_at}
             rows.append({**row, "close_price": close})
@@ -161,7 +162,8 @@ def raw_files() -> list[dict]:
         + macro
         + "never,1,1,1,1,1,1\n2019-11-13,2,2,0,2\n",
     }
-    return [{"file_name": name, "modified_at": instant("2021-01-01"), "file_text": text} for name, text in texts.items()]
+    modified_at = instant("2021-01-01")
+    return [{"file_name": name, "modified_at": modified_at, "file_text": text} for name, text in texts.items()]
 
 
 def feature_rows() -> list[dict]:
@@ -201,7 +203,8 @@ def forecasts() -> list[dict]:
         key = {"forecast_id": next(ids), "model_name": model, "ticker": ticker, "week_end": friday(week)}
         rows.append({**key, "prediction": prediction, "issued_at": instant(issued_at)})
 
-    for ticker, weeks in {"AAA": 90, "aaa": 41, "B.X": 41, "ONE": 8, "SAME": 9, "RUIN": 4, "BUST": 3, "NONE": 2}.items():
+    lengths = {"AAA": 90, "aaa": 41, "B.X": 41, "ONE": 8, "SAME": 9, "RUIN": 4, "BUST": 3, "NONE": 2}
+    for ticker, weeks in lengths.items():
         for week in range(weeks):
             add("linear", ticker, week, random.normal(0, 0.01))
             add("idle", ticker, week, 0.0)

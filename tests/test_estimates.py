@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, friday, run_sql, shared_tables
+from tests.support import assert_same_rows, column, friday, run_sql, shared_tables
 from weekahead.operators.accuracy import RESIDUAL_QUANTILES
 from weekahead.operators.bootstrap import Bootstrap
 from weekahead.operators.profiles import monthly_coverage_estimate
@@ -55,7 +55,8 @@ def test_draws_are_uniform_and_shared_by_series_of_equal_length(paths):
 
 def test_the_sample_paths_are_the_first_resamples_in_any_layout(nets, paths):
     sample = Bootstrap().sample_paths(nets.repartition(5).where("ticker = 'long'")).toPandas()
-    np.testing.assert_array_equal(sample.pivot(index="resample", columns="step", values="equity"), paths["long"].equity[:50])
+    equity = sample.pivot(index="resample", columns="step", values="equity")
+    np.testing.assert_array_equal(equity, paths["long"].equity[:50])
 
 
 def test_bands_summary_and_histogram_describe_those_same_paths(nets, paths):
@@ -85,12 +86,12 @@ def test_the_risk_report_joins_the_exact_tail_with_the_resamples(spark, awkward_
     exact = run_sql(risk_sql.TAIL_RISK, awkward_dir).drop_columns("tail_count")
     assert_same_rows(report.select(*exact.column_names), exact)
 
-    last_bands = risk.bootstrap_bands(spark, awkward_dir).join(report, ["model_name", "ticker"]).where("step = week_count")
-    rows = last_bands.toPandas()
+    bands = risk.bootstrap_bands(spark, awkward_dir)
+    rows = bands.join(report, ["model_name", "ticker"]).where("step = week_count").toPandas()
     assert len(rows) == exact.num_rows
     np.testing.assert_allclose(rows[["p05", "p50", "p95"]], rows[["p05_final", "median_final", "p95_final"]])
     assert risk.bootstrap_sample_paths(spark, awkward_dir).count() == 50 * (rows.week_count + 1).sum()
-    assert risk.bootstrap_final_histogram(spark, awkward_dir).groupBy().sum("resample_count").first()[0] == 2000 * len(rows)
+    assert sum(column(risk.bootstrap_final_histogram(spark, awkward_dir), "resample_count")) == 2000 * len(rows)
 
 
 def assert_near_rank(values: pd.Series, estimate: float, share: float) -> None:
@@ -127,11 +128,14 @@ def test_residual_quantiles(spark, data_dir):
 
 
 def test_monthly_coverage_is_exact_for_small_months(spark, data_dir):
-    assert_same_rows(audits.approx_monthly_coverage(spark, data_dir), run_sql(audits_sql.EXACT_MONTHLY_COVERAGE, data_dir))
+    exact = run_sql(audits_sql.EXACT_MONTHLY_COVERAGE, data_dir)
+    assert_same_rows(audits.approx_monthly_coverage(spark, data_dir), exact)
 
 
 def test_monthly_coverage_of_a_large_month_ignores_repeats_and_layout(spark):
-    bars = spark.range(0, 300_000, 1, 1).selectExpr("string(id DIV 3) AS ticker", "make_date(2020, 1, 1 + id % 3) AS trade_date")
+    bars = spark.range(0, 300_000, 1, 1).selectExpr(
+        "string(id DIV 3) AS ticker", "make_date(2020, 1, 1 + id % 3) AS trade_date"
+    )
     once = monthly_coverage_estimate(bars).first()
     twice = monthly_coverage_estimate(bars.union(bars).repartition(7)).first()
     assert once[2:] == twice[2:] == pytest.approx((100_000, 300_000), rel=0.03)

@@ -121,6 +121,7 @@ def test_figures_can_be_held_back_until_their_year_is_over(spark):
 
 
 def test_model_inputs_are_zero_where_unreadable_or_absent(spark):
-    rows = small_table(spark, [(1, "2.5", 9), (2, "n/a", 9), (3, None, 9), (4, "inf", 9)], "id int, a string, extra int")
+    texts = [(1, "2.5", 9), (2, "n/a", 9), (3, None, 9), (4, "inf", 9)]
+    rows = small_table(spark, texts, "id int, a string, extra int")
     aligned = align_features(zero_fill(rows, ["a"]), ["b", "a"], keep=["id"])
     assert sorted(aligned.collect()) == [(1, 0, 2.5), (2, 0, 0), (3, 0, 0), (4, 0, 0)]

@@ -70,7 +70,8 @@ def test_backtest_of_the_test_forecasts(spark, data_dir, samples):
     expected = {}
     for ticker, weeks in samples[samples.split_name == "test"].groupby("ticker"):
         turnover = np.abs(np.diff(weeks.holding, prepend=0))
-        gains = [100 * (np.prod(1 + nets) - 1) for nets in (weeks.holding * weeks[LABEL] - turnover / 1000, weeks[LABEL])]
+        nets = weeks.holding * weeks[LABEL] - turnover / 1000
+        gains = [100 * (np.prod(1 + rates) - 1) for rates in (nets, weeks[LABEL])]
         expected[ticker] = [len(weeks), turnover.sum(), *gains]
     actual = models.linear_forecast_backtest(spark, data_dir).toPandas().set_index("ticker").sort_index()
     assert list(actual.index) == list(expected)

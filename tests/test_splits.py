@@ -48,7 +48,8 @@ def test_a_week_is_never_divided_even_if_that_empties_a_set(spark):
 
 
 def test_gaps_take_the_mean_of_the_train_set_alone(spark):
-    rows = [("train", 1.0, None), ("train", 3.0, None), ("train", None, None), ("test", 50.0, 7.0), ("test", None, None)]
+    rows = [("train", 1.0, None), ("train", 3.0, None), ("train", None, None)]
+    rows += [("test", 50.0, 7.0), ("test", None, None)]
     samples = Samples.from_split(small_table(spark, rows, "split_name string, a double, b double"), ["a", "b"])
     assert sorted(samples.subset("test").select("a", "b", "imputed_count").collect()) == [(2, 0, 2), (50, 7, 0)]
     assert samples.scale.deviations == pytest.approx([np.std([1, 3, 2]), 0])

@@ -1,7 +1,5 @@
 """The end-to-end run and the command line."""
 
-from pathlib import Path
-
 import numpy as np
 import pytest
 
@@ -28,7 +26,8 @@ def test_the_whole_study_resumes_after_a_stop(spark, awkward_dir, tmp_path):
     assert not Outputs(spark, tmp_path).has("training_set")
 
     summary = run_all_stages(spark, awkward_dir, tmp_path, settings=QUICK).toPandas()
-    assert [len(list(Path(tmp_path, name).iterdir())) for name in ("prices", "weekly_panel", "training_set")] == [1, 1, 2]
+    writes = {"prices": 1, "weekly_panel": 1, "training_set": 2}
+    assert {name: len(list((tmp_path / name).iterdir())) for name in writes} == writes
 
     tested = Outputs(spark, tmp_path).read("training_set").where("split_name = 'test'").toPandas()
     growth = (1 + tested[LABEL]).groupby(tested.ticker)

@@ -3,7 +3,6 @@
 import pytest
 
 from tests.support import assert_same_rows, column, friday, run_sql
-from weekahead.operators.samples import distinct_weeks
 from weekahead.operators.scoring import TermScorer
 from weekahead.operators.strategy import equity_curve, long_cash, long_short, performance
 from weekahead.operators.tails import series_tail_risk
@@ -57,5 +56,5 @@ def test_a_quantile_that_falls_on_a_net_includes_it_in_the_tail(spark):
 
 def test_terms_beyond_the_inline_limit_are_joined_with_the_same_result(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    scores = TermScorer(inputs.read("model_terms"), inline_limit=3).score(distinct_weeks(inputs.read("feature_rows")))
+    scores = TermScorer(inputs.read("model_terms"), inline_limit=3).score(inputs.read("feature_rows"))
     assert_same_rows(scores, run_sql(STORED_MODEL_SCORES, awkward_dir))

@@ -47,6 +47,7 @@ class Timeline:
 
     def trailing_mean(self, value: str, rows: int, at_least: int = 1) -> str:
         """The mean of the last ``rows`` rows' non-null values; null with fewer than ``at_least``."""
+        # The count, or null if it is too low, without evaluating the window twice.
         enough = f"nullif(greatest({self.trailing(f'count({value})', rows)}, {at_least - 1}), {at_least - 1})"
         return f"({self.trailing(f'sum(double({value}))', rows)} / {enough})"
 

@@ -8,6 +8,7 @@ The second pass scores each row with its year's model.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekahead.functions.aggregates import mean_squared_error
-from weekahead.functions.numeric import total
 from weekahead.models.linear import least_squares
 from weekahead.operators.frames import aggregate, with_columns
-from weekahead.operators.matrices import compress, summarize, vector
+from weekahead.operators.matrices import compress, map_rows, summarize, vector
 from weekahead.operators.splits import WeekCounts
 from weekahead.sources.shared import materialize
 from weekahead.sources.tables import small_table
@@ -26,10 +26,13 @@ from weekahead.study import FEATURES, LABEL
 
 MIN_TRAIN_WEEKS = 52
 
-_MODEL_SCHEMA = (
-    "test_year int, train_count bigint, label_mean double, intercept double, "
-    "weights array<double>, means array<double>"
-)
+
+class _Fit(NamedTuple):
+    row_count: int
+    label_mean: float
+    feature_means: np.ndarray
+    intercept: float
+    weights: np.ndarray
 
 
 class _History(NamedTuple):
@@ -49,20 +52,24 @@ def walk_forward(
     """Per year with enough earlier weeks: the errors of the refitted model and of predicting the mean label."""
     rows = with_columns(materialize(labelled), test_year="year(week_end)")
     weeks_per_year = Counter(week.year for week in WeekCounts.of(rows).weeks)
-    values = ["test_year", *(f"coalesce({name}, double('nan'))" for name in features), LABEL]
-    years = summarize(rows, vector(values), _digest_years, _merge_years) or {}
+    values = vector(["test_year", *(f"coalesce({name}, double('nan'))" for name in features), LABEL])
+    years = summarize(rows, values, _digest_years, _merge_years) or {}
 
-    models, earlier, earlier_weeks = [], None, 0
+    fits, earlier, earlier_weeks = {}, None, 0
     for year in sorted(years):
         if earlier and earlier_weeks >= min_train_weeks:
-            models.append((year, *_fit(earlier)))
+            fits[year] = _fit(earlier)
         earlier = _merge(earlier, years[year]) if earlier else years[year]
         earlier_weeks += weeks_per_year[year]
 
-    one_per_year = F.broadcast(small_table(rows.sparkSession, models, _MODEL_SCHEMA))
-    terms = [f"weights[{slot}] * coalesce({name}, means[{slot}])" for slot, name in enumerate(features)]
+    one_per_year = small_table(
+        rows.sparkSession,
+        [(year, fit.row_count, fit.label_mean) for year, fit in fits.items()],
+        "test_year int, train_count bigint, label_mean double",
+    )
+    tested = rows.join(F.broadcast(one_per_year), "test_year")
     return aggregate(
-        with_columns(rows.join(one_per_year, "test_year"), prediction=total(["intercept", *terms])),
+        tested.withColumn("prediction", map_rows(partial(_predict, fits), values)),
         ["test_year", "train_count"],
         test_count="count(*)",
         rmse=f"sqrt({mean_squared_error(LABEL)})",
@@ -99,8 +106,17 @@ def _merge_years(a: dict[int, _History], b: dict[int, _History]) -> dict[int, _H
     return {**a, **b, **{year: _merge(a[year], b[year]) for year in a.keys() & b.keys()}}
 
 
-def _fit(train: _History) -> tuple:
+def _fit(train: _History) -> _Fit:
     means = np.nan_to_num(np.clip(train.sums / np.maximum(train.known_counts, 1), train.lows, train.highs))
     ones, known, gaps = np.split(train.factor, [1, 1 + len(means)], axis=1)
     intercept, weights = least_squares(np.hstack([ones, known + gaps * means]), (train.lows < train.highs)[:-1])
-    return train.row_count, float(means[-1]), intercept, weights.tolist(), means[:-1].tolist()
+    return _Fit(train.row_count, float(means[-1]), means[:-1], intercept, weights)
+
+
+def _predict(fits: dict[int, _Fit], block: np.ndarray) -> np.ndarray:
+    predictions = np.full(len(block), np.nan)
+    for year, fit in fits.items():
+        in_year = block[:, 0] == year
+        values = block[in_year, 1:-1]
+        predictions[in_year] = fit.intercept + np.where(np.isnan(values), fit.feature_means, values) @ fit.weights
+    return predictions

@@ -31,7 +31,8 @@ def summarize(
     """Reduce all rows to one summary whose size does not depend on their number; None without rows.
 
     ``digest`` turns a partition, given as matrices of its rows' ``row_vector``, into summaries. They are
-    merged within each task and then in a tree.
+    merged within each task and then in a tree. The rows should be stored ones: counting their partitions
+    would run any shuffle before them a second time.
     """
 
     def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:

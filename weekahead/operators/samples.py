@@ -29,8 +29,9 @@ def labelled_rows(feature_rows: DataFrame, outcomes: DataFrame, features: Sequen
 
     Both sides lose their repeats on the join key, so the join needs no shuffle of its own.
     """
-    joined = distinct_weeks(feature_rows).join(known_outcomes(outcomes), list(WEEK_KEY))
-    return joined.selectExpr(*WEEK_KEY, LABEL, *(f"{finite_or(name)} AS {name}" for name in features))
+    cleaned = feature_rows.selectExpr(*WEEK_KEY, *(f"{finite_or(name)} AS {name}" for name in features))
+    joined = distinct_weeks(cleaned).join(known_outcomes(outcomes), list(WEEK_KEY))
+    return joined.selectExpr(*WEEK_KEY, LABEL, *features)
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,14 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from weekahead.functions.numeric import double, finite_or, total
 from weekahead.functions.text import strings
 from weekahead.operators.frames import aggregate, cells
+from weekahead.operators.gaps import null_non_finite
+from weekahead.operators.samples import distinct_weeks
 from weekahead.study import FEATURES, PAIR_KEY, WEEK_KEY
 
 INTERCEPT = "intercept"
@@ -19,6 +21,9 @@ INLINE_TERM_LIMIT = 500
 # The join has only one key per feature, so each is salted into this many.
 JOIN_SALTS = 256
 
+# Which of a row's values were set to 0 is kept in the bits of one positive long.
+_MASK_BITS = 63
+
 
 class TermScorer:
     """Gives each feature row a ``prediction`` from each model.
@@ -28,44 +33,56 @@ class TermScorer:
     """
 
     def __init__(self, terms: DataFrame, features: Sequence[str] = FEATURES, inline_limit: int = INLINE_TERM_LIMIT):
+        self._features = features
         # A term's slot is the place of its value in this list; slot 0 stands for any unknown feature.
-        self._values = ["double(NULL)", "1D", *map(finite_or, features)]
+        self._values = ["0D", "1D", *features]
         self._terms = terms.dropDuplicates(["model_name", "feature_name"]).selectExpr(
             "model_name",
             f"int(array_position({strings([INTERCEPT, *features])}, feature_name)) AS slot",
             f"{finite_or('weight', '0D')} AS weight",
         )
+        if len(self._values) > _MASK_BITS:
+            raise ValueError(f"at most {_MASK_BITS - 2} features can be scored")
         head = self._terms.take(inline_limit + 1)
         self._inline_terms = sorted(head) if len(head) <= inline_limit else None
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Score rows that are unique by ticker and week."""
+    def score(self, feature_rows: DataFrame) -> DataFrame:
+        """Score each distinct ticker and week."""
+        gaps = (f"IF({name} IS NULL, {1 << slot}L, 0L)" for slot, name in enumerate(self._features, 2))
+        rows = distinct_weeks(null_non_finite(feature_rows, self._features)).selectExpr(
+            *WEEK_KEY,
+            f"{total(['1L', *gaps])} AS zeroed_slots",
+            *(f"coalesce({name}, 0D) AS {name}" for name in self._features),
+        )
         scored = self._by_formula(rows, self._inline_terms) if self._inline_terms else self._by_join(rows)
         return scored.selectExpr(*PAIR_KEY, "prediction", "int(zeroed_count) AS zeroed_count")
 
     def _by_formula(self, rows: DataFrame, terms: Sequence[Row]) -> DataFrame:
-        """One projection and no shuffle."""
+        """One projection and no further shuffle."""
         models = defaultdict(list)
         for term in terms:
-            models[term.model_name].append((self._values[term.slot], double(term.weight)))
-        scores = [
-            F.struct(
+            models[term.model_name].append(term)
+
+        def score(name: str, model: Sequence[Row]) -> Column:
+            prediction = total([f"{self._values[term.slot]} * {double(term.weight)}" for term in model])
+            used_slots = sum({1 << term.slot for term in model if term.slot})
+            zeroed = f"bit_count(zeroed_slots & {used_slots}L) + {sum(not term.slot for term in model)}"
+            return F.struct(
                 F.lit(name).alias("model_name"),
-                F.expr(total([f"coalesce({value}, 0D) * {weight}" for value, weight in model])).alias("prediction"),
-                F.expr(total([f"int({value} IS NULL)" for value, _ in model])).alias("zeroed_count"),
+                F.expr(f"{prediction} AS prediction"),
+                F.expr(f"{zeroed} AS zeroed_count"),
             )
-            for name, model in models.items()
-        ]
-        return rows.select(*WEEK_KEY, F.inline(F.array(*scores)))
+
+        return rows.select(*WEEK_KEY, F.inline(F.array(*(score(name, model) for name, model in models.items()))))
 
     def _by_join(self, rows: DataFrame) -> DataFrame:
         """A sparse matrix product: join each value with the terms that use it, and sum per model and row."""
         salt = f"int(pmod(xxhash64({', '.join(WEEK_KEY)}), {JOIN_SALTS})) AS salt"
-        values = cells(rows, self._values, keep=(*WEEK_KEY, salt))
+        values = cells(rows, self._values, keep=(*WEEK_KEY, "zeroed_slots", salt))
         terms = self._terms.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS salt")
         return aggregate(
             values.join(terms, ["slot", "salt"]),
             PAIR_KEY,
-            prediction="sum(coalesce(value, 0D) * weight)",
-            zeroed_count="count_if(value IS NULL)",
+            prediction="sum(value * weight)",
+            zeroed_count="sum(bit_get(zeroed_slots, slot))",
         )

@@ -24,7 +24,8 @@ def audit_arrivals(inputs: Inputs, bars: DataFrame) -> DataFrame:
     expected = inputs.read("watchlist").selectExpr(*price_series).unionByName(symbols.selectExpr(*macro_series))
     price_days = bars.where(STUDY_PERIOD.contains("trade_date")).selectExpr(*price_series, "trade_date AS day")
     quotes = current_quotes(inputs.read_optional("macro_quotes"), symbols)
-    return profiles.audit_series(expected, price_days.unionByName(quotes.selectExpr(*macro_series, "quote_date AS day")))
+    macro_days = quotes.selectExpr(*macro_series, "quote_date AS day")
+    return profiles.audit_series(expected, price_days.unionByName(macro_days))
 
 
 def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:

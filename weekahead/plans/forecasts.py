@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.operators import accuracy
 from weekahead.operators.frames import with_columns
-from weekahead.operators.samples import distinct_weeks
 from weekahead.operators.scoring import TermScorer
 from weekahead.sources.tables import Inputs
 
@@ -12,7 +11,7 @@ from weekahead.sources.tables import Inputs
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feature row with every stored linear model; what a row lacks counts as 0."""
     inputs = Inputs(spark, data_dir)
-    return TermScorer(inputs.read("model_terms")).score(distinct_weeks(inputs.read("feature_rows")))
+    return TermScorer(inputs.read("model_terms")).score(inputs.read("feature_rows"))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.errors import MissingInputError
-from weekahead.operators.bars import current_bars, select_universe
-from weekahead.operators.frames import union_all
+from weekahead.operators.bars import current_bars, select_universe, usable_deliveries
+from weekahead.operators.frames import spread, union_all
 from weekahead.operators.macro import indicator_levels, macro_table
 from weekahead.sources import csv_files
 from weekahead.sources.outputs import Outputs
@@ -30,17 +30,16 @@ def ingest_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     output stays current.
     """
     inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    watchlist = inputs.read("watchlist")
-    bars = select_universe(current_bars(inputs.read("daily_bars")), watchlist, STUDY_PERIOD)
-    filed = bars.selectExpr(*BAR_KEY, *PRICES, "volume", f"{_TICKER_FOLDER} AS series").repartition("ticker")
-
-    def require_bars(written: DataFrame) -> None:
-        if written.isEmpty():
-            raise MissingInputError("no watched ticker has a usable bar in the study period")
-
-    stored = out.write(PRICES_OUTPUT, filed.sortWithinPartitions("series", "trade_date"), "csv", ["series"], require_bars)
-    silent = watchlist.join(stored.select("ticker").distinct(), "ticker", "left_anti")
-    log.info("%d watched tickers delivered nothing", out.report("silent_tickers", silent).count())
+    watchlist, deliveries = inputs.read("watchlist"), usable_deliveries(inputs.read("daily_bars"))
+    delivering = deliveries.where(STUDY_PERIOD.contains("trade_date")).select("ticker").distinct()
+    silent_count = out.report("silent_tickers", watchlist.join(delivering, "ticker", "left_anti")).count()
+    if silent_count == watchlist.count():
+        raise MissingInputError("no watched ticker has a usable bar in the study period")
+    log.info("%d watched tickers delivered nothing", silent_count)
+
+    bars = spread(select_universe(current_bars(deliveries), watchlist, STUDY_PERIOD), ["ticker"])
+    filed = bars.selectExpr(*BAR_KEY, *PRICES, "volume", f"{_TICKER_FOLDER} AS series")
+    stored = out.write(PRICES_OUTPUT, filed.sortWithinPartitions("series", "trade_date"), "csv", ["series"])
     return stored.drop("series")
 
 

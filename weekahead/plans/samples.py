@@ -24,13 +24,13 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing feature values forward, then backward, within each ticker, and drop what stays incomplete."""
-    rows = null_non_finite(distinct_weeks(Inputs(spark, data_dir).read("feature_rows")), FEATURES)
+    rows = distinct_weeks(null_non_finite(Inputs(spark, data_dir).read("feature_rows"), FEATURES))
     return drop_incomplete(fill_gaps(rows, FEATURES, WEEKLY), FEATURES)
 
 
 def align_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape the feature rows for a model that was trained with company figures: gaps and absent features are 0."""
-    rows = zero_fill(distinct_weeks(Inputs(spark, data_dir).read("feature_rows")), FEATURES)
+    rows = distinct_weeks(zero_fill(Inputs(spark, data_dir).read("feature_rows"), FEATURES))
     return align_features(rows, FEATURES_WITH_FIGURES, keep=WEEK_KEY)
 
 

@@ -56,8 +56,10 @@ EQUITY_CURVES = f"""
 
 BUY_AND_HOLD = _performance(f"SELECT *, target_next_week AS net_return FROM ({LABELS})", "ticker")
 
+_RULE_SERIES = "rule_name, ticker"
+
 RULE_BACKTEST = given(
-    _performance(_trades("FROM signals", "direction * sign(weekly_return)", series="rule_name, ticker"), "rule_name, ticker"),
+    _performance(_trades("FROM signals", "direction * sign(weekly_return)", series=_RULE_SERIES), _RULE_SERIES),
     signals=f"""
         SELECT *, lead(weekly_return) OVER (PARTITION BY rule_name, ticker ORDER BY week_end) AS actual
         FROM ({WEEKLY_BARS}), (VALUES ('momentum', 1), ('reversal', -1)) AS rules (rule_name, direction)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from weekahead.errors import MissingInputError
 from weekahead.functions.text import parse_date, parse_number, parse_year, string
-from weekahead.operators.frames import latest_per_key
+from weekahead.operators.frames import latest_per_key, spread, with_columns
 from weekahead.study import BAR_KEY, FIGURES, INDICATORS
 
 PRICE_SUFFIX = "_data.csv"
@@ -69,14 +69,14 @@ def price_lines(files: DataFrame) -> DataFrame:
 
     A file without a Ticker column gives its name to all its lines.
     """
-    parsed = _data_lines(price_files(files), PRICE_HEADERS).selectExpr(
-        "file_name",
-        "line_number",
-        "line",
-        f"IF(ticker_place IS NULL, {_name_before(PRICE_SUFFIX)}, ticker) AS ticker",
-        f"{parse_date('trade_date')} AS trade_date",
-        f"{parse_number('close_price')} AS close_price",
-        f"{parse_number('volume')} AS volume",
+    # Parsing costs far more than moving the lines, so a long file is shared out instead of left to one task.
+    lines = spread(_data_lines(price_files(files), PRICE_HEADERS), _LINE_ORDER)
+    parsed = _parse(
+        lines,
+        ticker=f"IF(ticker_place IS NULL, {_name_before(PRICE_SUFFIX)}, ticker)",
+        trade_date=parse_date("trade_date"),
+        close_price=parse_number("close_price"),
+        volume=parse_number("volume"),
     )
     return parsed.selectExpr(
         "*",
@@ -88,14 +88,12 @@ def price_lines(files: DataFrame) -> DataFrame:
 
 def financial_lines(files: DataFrame) -> DataFrame:
     """The lines of the company files that name a year, with their figures; the ticker is the file's name."""
-    parsed = _data_lines(financial_files(files), FINANCIAL_HEADERS).selectExpr(
-        "file_name",
-        "line_number",
-        f"{_name_before(FINANCIAL_SUFFIX)} AS ticker",
-        f"{parse_year('fiscal_year')} AS fiscal_year",
-        *(f"{parse_number(figure)} AS {figure}" for figure in FIGURES),
+    parsed = _parse(
+        _data_lines(financial_files(files), FINANCIAL_HEADERS),
+        fiscal_year=parse_year("fiscal_year"),
+        **{figure: parse_number(figure) for figure in FIGURES},
     )
-    return parsed.where("fiscal_year IS NOT NULL")
+    return with_columns(parsed.where("fiscal_year IS NOT NULL"), ticker=_name_before(FINANCIAL_SUFFIX))
 
 
 def financial_files_without_year(files: DataFrame) -> DataFrame:
@@ -107,17 +105,16 @@ def financial_files_without_year(files: DataFrame) -> DataFrame:
 def macro_lines(files: DataFrame) -> DataFrame:
     """The dated lines of the macro file. Its headers name the indicators in any case."""
     headers = {"macro_date": "date", **{name: name for name in INDICATORS}}
-    parsed = _data_lines(files.where(f"file_name = '{MACRO_FILE}'"), headers, f"lower({_HEADER})").selectExpr(
-        "file_name",
-        "line_number",
-        f"{parse_date('macro_date')} AS macro_date",
-        *(f"{parse_number(name)} AS {name}" for name in INDICATORS),
+    parsed = _parse(
+        _data_lines(files.where(f"file_name = '{MACRO_FILE}'"), headers, f"lower({_HEADER})"),
+        macro_date=parse_date("macro_date"),
+        **{name: parse_number(name) for name in INDICATORS},
     )
     return parsed.where("macro_date IS NOT NULL")
 
 
 def _data_lines(files: DataFrame, headers: Mapping[str, str], header_line: str = _HEADER) -> DataFrame:
-    """One row per non-empty data line, with the text of each wanted field and its ``_place`` in the header."""
+    """One row per non-empty data line, with the ``_place`` of each wanted column in its file's header."""
     named = files.selectExpr("file_name", "file_text", f"{_column_names(header_line)} AS column_names")
     placed = named.selectExpr(
         "file_name",
@@ -126,14 +123,17 @@ def _data_lines(files: DataFrame, headers: Mapping[str, str], header_line: str =
     )
     places = [f"{name}_place" for name in headers]
     lines = placed.selectExpr("file_name", *places, rf"posexplode(split({_TEXT}, '\n')) AS (line_index, line)")
-    split = lines.where("line_index > 0 AND line != ''").selectExpr("*", "split(line, ',') AS fields")
-    return split.selectExpr(
-        "file_name",
-        "line_index + 1 AS line_number",
-        "line",
-        *places,
-        *(f"trim(get(fields, {name}_place)) AS {name}" for name in headers),
-    )
+    data = lines.where("line_index > 0 AND line != ''")
+    return data.selectExpr("file_name", "line_index + 1 AS line_number", "line", *places)
+
+
+def _parse(lines: DataFrame, **parsers: str) -> DataFrame:
+    """Each line with the named values. Within ``parsers``, a name stands for the text of its field."""
+    split = lines.selectExpr("*", "split(line, ',') AS fields")
+    texts = split.selectExpr("*", *(f"trim(get(fields, {name}_place)) AS {name}" for name in parsers))
+    values = ", ".join(f"{parser} AS {name}" for name, parser in parsers.items())
+    # Through a generator, or the optimizer would copy the parsing into every later filter on these values.
+    return texts.selectExpr(*_LINE_ORDER, "line", f"inline(array(struct({values})))")
 
 
 def _column_names(header_line: str) -> str:

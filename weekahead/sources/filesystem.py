@@ -17,6 +17,10 @@ class FileSystem:
         matches = self._files.globStatus(self._path(pattern))
         return [match.getPath().toString() for match in matches or ()]
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

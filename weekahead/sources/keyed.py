@@ -12,10 +12,11 @@ from weekahead.sources.shared import cached
 from weekahead.sources.tables import small_table
 from weekahead.sources.versions import Version
 
-# After this many batches the table is rewritten as one version, which bounds what a read has to merge.
+# Beyond this many versions the newer ones are rewritten as one, which bounds what a read has to merge.
 COMPACT_AFTER = 32
 
-_COMPACTED = "compacted"
+# Followed by a number: the version takes the place of all versions from that one on.
+_COMPACTED = "compacted-"
 
 
 class KeyedTable:
@@ -47,24 +48,26 @@ class KeyedTable:
     @property
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
-        return [version.label for version in self._folder.done if version.label != _COMPACTED]
+        return [version.label for version in self._folder.done if not version.label.startswith(_COMPACTED)]
 
-    def read(self, periods: Sequence[Period] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those dated within ``periods`` that agree with a row of ``matching``.
+    def history(self, periods: Sequence[Period] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their ``version``, including replaced ones that no compaction has dropped yet.
 
-        ``matching`` has some or all of the key columns.
+        ``periods`` limits their dates. ``matching`` has some or all of the key columns, and limits them to
+        those that agree with one of its rows.
         """
         versions = self._live_versions()
         if not versions:
-            return small_table(self.spark, [], self.schema)
+            return small_table(self.spark, [], f"{self.schema}, version int")
         rows = self._scan(versions)
         if periods is not None:
             rows = rows.where(" OR ".join(map(self._within, periods)) or "false")
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(versions) > 1:
-            rows = self._newest(rows)
-        return rows.selectExpr(*self.columns)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+    def read(self, periods: Sequence[Period] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, limited as in :meth:`history`."""
+        rows = self.history(periods, matching)
+        return (self._newest(rows) if len(self._live_versions()) > 1 else rows).selectExpr(*self.columns)
 
     def lookup(self, rows: DataFrame, periods: Sequence[Period] | None = None) -> DataFrame:
         """The current rows that share their key with one of ``rows``, whose dates lie within ``periods``."""
@@ -78,15 +81,26 @@ class KeyedTable:
             return
         self._write(rows, batch)
         if len(self._live_versions()) > self._compact_after:
-            self._write(self.read(), _COMPACTED)
+            self._compact()
+
+    def _compact(self) -> None:
+        """A version is left alone while it is larger than all newer ones together, so old rows rarely move."""
+        live = self._live_versions()
+        sizes = [self._folder.files.size(version.path) for version in live]
+        start = next((place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :])), -2)
+        self._write(self._newest(self._scan(live[start:])), f"{_COMPACTED}{live[start].number}")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, ["version"])
 
     def _live_versions(self) -> list[Version]:
-        done = self._folder.done
-        start = max((place for place, version in enumerate(done) if version.label == _COMPACTED), default=0)
-        return done[start:]
+        live = []
+        for version in self._folder.done:
+            if version.label.startswith(_COMPACTED):
+                first_replaced = int(version.label.removeprefix(_COMPACTED))
+                live = [older for older in live if older.number < first_replaced]
+            live.append(version)
+        return live
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         folders = "version int, stored_year int" if self.date_column else "version int"

@@ -33,6 +33,16 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/weekahead-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new work folder that is removed again at the end of the block."""
+    own_folder = new_work_folder(spark)
+    try:
+        yield own_folder
+    finally:
+        FileSystem(spark, own_folder).remove(own_folder)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor, and cut their lineage."""
     spark = frame.sparkSession

@@ -1,12 +1,13 @@
 """Streaming jobs on feature rows, forecasts and outcomes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weekahead.functions.dates import within_any
 from weekahead.functions.numeric import sign
 from weekahead.operators.accuracy import current_forecasts, error_metrics, pair_up
 from weekahead.operators.frames import aggregate, derive, with_columns
-from weekahead.operators.samples import distinct_weeks, known_outcomes
+from weekahead.operators.samples import known_outcomes
 from weekahead.operators.scoring import TermScorer
 from weekahead.operators.strategy import DRAWDOWN_PCT, SERIES, long_short
 from weekahead.sources.keyed import AppendTable, KeyedTable, periods_of
@@ -34,7 +35,7 @@ class ModelScoring(StreamJob):
         self.table = AppendTable(out, self.name, schema, PAIR_KEY, "week_end")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        scored = self.scorer.score(distinct_weeks(rows))
+        scored = self.scorer.score(rows)
         self.table.insert_new(with_columns(scored, holding=sign(f"round(prediction, {SIGNAL_DECIMALS})")), batch)
 
 
@@ -63,7 +64,8 @@ class ForecastAccuracy(StreamJob):
         self.forecasts.upsert(issued, batch)
         self.outcomes.insert_new(known_outcomes(rows), batch)
 
-        weeks = rows.select("week_end").distinct()
+        # One row per calendar week, however many rows arrived.
+        weeks = F.broadcast(rows.select("week_end").distinct())
         pairs = pair_up(self.forecasts.read(periods, weeks), self.outcomes.read(periods, weeks))
         self.table.upsert(error_metrics(pairs, self.table.key), batch)
 

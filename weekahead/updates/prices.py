@@ -1,16 +1,18 @@
 """A stored price table that absorbs the feed in yearly batches."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
 from weekahead.functions.dates import Period, utc_date
-from weekahead.operators.bars import BAR_VERSION, HAS_CLOSE, HAS_KEY, current_bars
+from weekahead.operators.bars import BAR_VERSION, HAS_CLOSE, HAS_KEY, trading_days, usable_deliveries
 from weekahead.operators.frames import aggregate, union_all, with_columns
 from weekahead.sources.keyed import KeyedTable
 from weekahead.sources.outputs import Outputs
+from weekahead.sources.shared import scratch_folder
 from weekahead.study import BAR_KEY
 
 log = logging.getLogger(__name__)
@@ -36,30 +38,19 @@ class PriceTable:
         since is applied again.
         """
         labelled = deliveries.selectExpr(*_DELIVERED, f"year({utc_date('fetched_at')}) AS batch_year")
-        staged = Outputs(self.table.spark).write("batches", labelled, partition_by=["batch_year"])
-        contents = aggregate(
-            with_columns(staged, trade_year=f"IF({HAS_KEY} AND {HAS_CLOSE}, year(trade_date), NULL)"),
-            ["batch_year", "trade_year"],
-            row_count="count(*)",
-            digest="sum(CAST(xxhash64(bar_id) AS DECIMAL(20)))",
-            first_date="min(trade_date)",
-            last_date="max(trade_date)",
-        )
-        by_year = sorted(contents.collect(), key=lambda part: part.batch_year)
-        for year, grouped in groupby(by_year, key=lambda part: part.batch_year):
-            parts = list(grouped)
-            rejected = sum(part.row_count for part in parts if part.trade_year is None)
-            log.info("batch %d: %d rows, %d rejected", year, sum(part.row_count for part in parts), rejected)
-            name = f"{year}-{sum(int(part.digest) for part in parts) % 2**64:016x}"
-            periods = [Period(part.first_date, part.last_date) for part in parts if part.trade_year is not None]
-            self.merge(staged.where(f"batch_year = {year}"), year, name, periods)
+        with scratch_folder(self.table.spark) as folder:
+            staged = Outputs(self.table.spark, folder).write("batches", labelled, partition_by=["batch_year"])
+            for year, name, periods in _validated_batches(staged):
+                self.merge(staged.where(f"batch_year = {year}"), year, name, periods)
 
     def merge(self, deliveries: DataFrame, year: int, batch: str, periods: Sequence[Period] | None = None) -> None:
         """Insert the batch's new bars and replace stored ones by later versions; write nothing else."""
         if batch in self.table.batches:
             return
-        arrived = current_bars(deliveries).selectExpr(*_DELIVERED, f"{year} AS first_batch", "false AS is_stored")
-        stored = self.table.lookup(arrived, periods).selectExpr(*_DELIVERED, "first_batch", "true AS is_stored")
+        arrived = usable_deliveries(deliveries).selectExpr(*_DELIVERED, f"{year} AS first_batch", "false AS is_stored")
+        # Replaced rows lose again in the aggregate, so they need not be sorted out first.
+        known = self.table.history(periods, matching=trading_days(deliveries))
+        stored = known.selectExpr(*_DELIVERED, "first_batch", "true AS is_stored")
         merged = aggregate(
             union_all([arrived, stored]),
             BAR_KEY,
@@ -68,3 +59,22 @@ class PriceTable:
         )
         changes = merged.where("NOT winner.is_stored")
         self.table.upsert(changes.selectExpr(*BAR_KEY, "winner.*", "first_batch", f"{year} AS last_batch"), batch)
+
+
+def _validated_batches(staged: DataFrame) -> Iterator[tuple[int, str, list[Period]]]:
+    """Each batch's year, name and the dates of its usable rows, from one pass over all of them."""
+    contents = aggregate(
+        with_columns(staged, trade_year=f"IF({HAS_KEY} AND {HAS_CLOSE}, year(trade_date), NULL)"),
+        ["batch_year", "trade_year"],
+        row_count="count(*)",
+        digest="sum(CAST(xxhash64(bar_id) AS DECIMAL(20)))",
+        first_date="min(trade_date)",
+        last_date="max(trade_date)",
+    )
+    batch_year = attrgetter("batch_year")
+    for year, grouped in groupby(sorted(contents.collect(), key=batch_year), key=batch_year):
+        parts = list(grouped)
+        rejected = sum(part.row_count for part in parts if part.trade_year is None)
+        log.info("batch %d: %d rows, %d rejected", year, sum(part.row_count for part in parts), rejected)
+        name = f"{year}-{sum(int(part.digest) for part in parts) % 2**64:016x}"
+        yield year, name, [Period(part.first_date, part.last_date) for part in parts if part.trade_year is not None]
