@@ -25,8 +25,8 @@ def asof_join(
     next_date = Timeline((), right_date).lead(right_date)
     stretches = right.selectExpr("*", f"coalesce(date_sub({next_date}, 1), {last_day}) AS valid_until")
     calendar = stretches.selectExpr("*", f"explode(sequence({right_date}, valid_until)) AS calendar_day")
-    if period and period.days <= BROADCAST_ROW_LIMIT:
-        calendar = F.broadcast(calendar)
+    is_short = not period or period.days <= BROADCAST_ROW_LIMIT
+    calendar = F.broadcast(calendar) if is_short else calendar.hint("merge")
     joined = left.join(calendar, F.expr(f"least({left_date}, {last_day}) = calendar_day"), "left")
     return joined.drop("valid_until", "calendar_day")
 

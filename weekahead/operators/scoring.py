@@ -80,8 +80,9 @@ class TermScorer:
         salt = f"int(pmod(xxhash64({', '.join(WEEK_KEY)}), {JOIN_SALTS})) AS salt"
         values = cells(rows, self._values, keep=(*WEEK_KEY, "zeroed_slots", salt))
         terms = self._terms.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS salt")
+        # Spark's size estimates overlook that both sides were exploded, so it must not pick one to broadcast.
         return aggregate(
-            values.join(terms, ["slot", "salt"]),
+            values.join(terms.hint("merge"), ["slot", "salt"]),
             PAIR_KEY,
             prediction="sum(value * weight)",
             zeroed_count="sum(bit_get(zeroed_slots, slot))",

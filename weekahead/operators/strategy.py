@@ -31,7 +31,7 @@ def long_cash(pairs: DataFrame, cost_bps: int = COST_BPS, threshold_bps: int = 0
 
 
 def rule_forecasts(labelled_weeks: DataFrame) -> DataFrame:
-    """Pairs of two naive models: this week's return will repeat ('momentum') or turn round ('reversal')."""
+    """Pairs of two naive models: this week's return will repeat ('momentum') or change sign ('reversal')."""
     return labelled_weeks.where("weekly_return IS NOT NULL").selectExpr(
         *WEEK_KEY,
         f"{LABEL} AS actual",

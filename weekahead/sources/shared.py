@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         raise JobError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return _local_folder()
 
@@ -46,8 +46,9 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor, and cut their lineage."""
     spark = frame.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if not f"{in_use}/".startswith(f"{FileSystem(spark, folder).qualified(folder)}/"):
+        spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()
 
 
