@@ -1,5 +1,8 @@
 """A streaming job's table does not depend on the order of arrival, on batch sizes or on stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -78,3 +81,24 @@ def test_outcomes_in_week_order_continue_from_the_stored_figures(spark, tmp_path
         deliver(data_dir, "outcomes", weeks)
         figures = streams.stream_strategy_equity(spark, data_dir, out_dir)
     assert_same_rows(figures, run_sql(STATED[streams.stream_strategy_equity], data_dir))
+
+
+def test_with_an_interval_a_job_follows_a_folder_of_csv_files_until_it_is_stopped(spark, tmp_path):
+    folder, out = tmp_path / "in", Outputs(spark, tmp_path / "out")
+    folder.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(streams.stream_price_files, spark, folder, out.path, interval="1 second")
+        try:
+            for batches, name in enumerate(["A_data.csv", "B_data.csv"], 1):
+                (folder / f"{name}.tmp").write_text("Date,Close\n2020-01-02,1\nnever,2\n")
+                (folder / f"{name}.tmp").rename(folder / name)
+                deadline = time.monotonic() + 120
+                while len(out.folder(prices.PriceFileLoader.name).done) < batches:
+                    assert time.monotonic() < deadline and not following.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    log = following.result().select("file_name", "accepted_count", "rejected_count")
+    assert sorted(log.collect()) == [("A_data.csv", 1, 1), ("B_data.csv", 1, 1)]

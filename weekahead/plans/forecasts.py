@@ -41,4 +41,5 @@ def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_pairs(inputs: Inputs) -> DataFrame:
+    """The issued forecasts that count, each with its outcome."""
     return accuracy.forecast_pairs(inputs.read("forecasts"), inputs.read("outcomes"))

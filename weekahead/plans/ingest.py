@@ -10,6 +10,7 @@ from weekahead.operators.frames import spread, union_all
 from weekahead.operators.macro import indicator_levels, macro_table
 from weekahead.sources import csv_files
 from weekahead.sources.outputs import Outputs
+from weekahead.sources.shared import materialize
 from weekahead.sources.tables import Inputs
 from weekahead.study import BAR_KEY, FIGURES, INDICATORS, PRICES, STUDY_PERIOD
 from weekahead.updates.prices import PriceTable
@@ -75,7 +76,7 @@ def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def load_financial_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the company files into one typed table, and report the files that have no Year column."""
-    files = Inputs(spark, data_dir).files()
+    files = materialize(csv_files.financial_files(Inputs(spark, data_dir).files()))
     undated = Outputs(spark, out_dir).report("files_without_year", csv_files.financial_files_without_year(files))
     log.info("%d company files have no Year column", undated.count())
     return csv_files.financial_lines(files).selectExpr("ticker", "fiscal_year", *FIGURES)

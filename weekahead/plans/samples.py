@@ -56,6 +56,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_samples(inputs: Inputs) -> Samples:
+    """The delivered feature rows, labelled, split by time and filled."""
     return Samples.prepare(inputs.read("feature_rows"), inputs.read("outcomes"))
 
 

@@ -30,16 +30,22 @@ FINANCIAL_HEADERS = {
 # Where a key repeats, the last line of the greatest file name counts.
 _LINE_ORDER = ("file_name", "line_number")
 
+_IS_FINANCIAL = f"endswith(file_name, '{FINANCIAL_SUFFIX}')"
+_IS_MACRO = f"file_name = '{MACRO_FILE}'"
 _TEXT = r"replace(file_text, '\r\n', '\n')"
 _HEADER = rf"substring_index({_TEXT}, '\n', 1)"
 
 
 def price_files(files: DataFrame) -> DataFrame:
-    return files.where(f"endswith(file_name, '{PRICE_SUFFIX}') AND file_name != '{MACRO_FILE}'")
+    return files.where(f"endswith(file_name, '{PRICE_SUFFIX}') AND NOT {_IS_MACRO}")
 
 
 def financial_files(files: DataFrame) -> DataFrame:
-    return files.where(f"endswith(file_name, '{FINANCIAL_SUFFIX}')")
+    return files.where(_IS_FINANCIAL)
+
+
+def financial_and_macro_files(files: DataFrame) -> DataFrame:
+    return files.where(f"{_IS_FINANCIAL} OR {_IS_MACRO}")
 
 
 def require_price_file(files: DataFrame) -> None:
@@ -106,7 +112,7 @@ def macro_lines(files: DataFrame) -> DataFrame:
     """The dated lines of the macro file. Its headers name the indicators in any case."""
     headers = {"macro_date": "date", **{name: name for name in INDICATORS}}
     parsed = _parse(
-        _data_lines(files.where(f"file_name = '{MACRO_FILE}'"), headers, f"lower({_HEADER})"),
+        _data_lines(files.where(_IS_MACRO), headers, f"lower({_HEADER})"),
         macro_date=parse_date("macro_date"),
         **{name: parse_number(name) for name in INDICATORS},
     )
