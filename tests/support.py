@@ -43,12 +43,19 @@ def instant(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def deliver(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
-    """Add one file of rows to an input table. Columns that a row leaves out are null."""
+def deliver(folder: Path, name: str, rows: list[dict] | pa.Table, age_days: int = 0) -> None:
+    """Add one file of rows, last modified that long ago, to an input table. Columns that a row leaves out are null."""
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(","))])
     table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, schema)
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+    path = folder / f"{name}.parquet" / f"{uuid4().hex}.parquet"
+    pq.write_table(table, path)
+    backdate(path, age_days)
+
+
+def backdate(path: Path, days: int) -> None:
+    modified = path.stat().st_mtime - timedelta(days).total_seconds()
+    os.utime(path, (modified, modified))
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

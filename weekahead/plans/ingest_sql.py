@@ -36,8 +36,9 @@ _DATA_LINES = given(
 IS_PRICE_FILE = "ends_with(file_name, '_data.csv') AND file_name <> 'macro_data.csv'"
 
 PRICE_LINES = f"""
-    SELECT *, coalesce(ticker <> '' AND trade_date IS NOT NULL AND close_price IS NOT NULL, false) AS accepted
-    FROM (SELECT file_name, line_number, line,
+    SELECT *, coalesce((ticker <> '' OR is_named_by_file) AND trade_date IS NOT NULL AND close_price IS NOT NULL, false)
+        AS accepted
+    FROM (SELECT file_name, line_number, line, NOT list_contains(headers, 'Ticker') AS is_named_by_file,
                  if(list_contains(headers, 'Ticker'), {_field("Ticker")}, file_name[:-10]) AS ticker,
                  {_date("Date")} AS trade_date, {_number("Close")} AS close_price, {_number("Volume")} AS volume
           FROM ({_DATA_LINES}) WHERE {IS_PRICE_FILE})
@@ -52,7 +53,7 @@ _FINANCIAL_LINES = f"""
 """
 
 FILE_BARS = f"""
-    SELECT ticker, trade_date, close_price, volume FROM ({PRICE_LINES}) WHERE accepted
+    SELECT ticker, trade_date, close_price, volume FROM ({PRICE_LINES}) WHERE accepted AND ticker <> ''
     QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY file_name DESC, line_number DESC) = 1
 """
 
@@ -69,7 +70,7 @@ FILE_MACRO_ROWS = f"""
     QUALIFY line_number = max(line_number) OVER (PARTITION BY macro_date)
 """
 
-PRICE_FILE_ROWS = f"SELECT file_name, ticker, trade_date, close_price, volume FROM ({PRICE_LINES}) WHERE accepted"
+PRICE_FILE_ROWS = f"SELECT file_name, ticker, trade_date, close_price, volume FROM ({PRICE_LINES}) WHERE accepted AND ticker <> ''"
 
 FINANCIAL_FILE_ROWS = f"SELECT * EXCLUDE (line_number) FROM ({_FINANCIAL_LINES})"
 

@@ -6,13 +6,14 @@ Run again with the same output folder, a job goes on where it stopped. With an `
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekahead.functions.dates import Period
 from weekahead.operators.frames import union_all
 from weekahead.operators.macro import macro_table
 from weekahead.sources.outputs import Outputs
 from weekahead.sources.tables import Inputs
 from weekahead.streaming.forecasts import ForecastAccuracy, ModelScoring, StrategyEquity
 from weekahead.streaming.prices import CurrentPrices, MacroEnrichment, PriceFileLoader, RollingIndicators, WeeklyBars
-from weekahead.study import BAR_KEY, PRICES
+from weekahead.study import BAR_KEY, PRICES, STUDY_PERIOD
 
 
 def stream_price_files(
@@ -46,12 +47,19 @@ def stream_rolling_indicators(
 
 
 def stream_macro_enrichment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    period: Period = STUDY_PERIOD,
 ) -> DataFrame:
-    """Add the macro levels in force to every arriving price, and append it to a stored table."""
+    """Add the macro levels in force to every arriving price, and append it to a stored table.
+
+    Only the quotes of ``period`` count, so later prices keep its last levels.
+    """
     inputs = Inputs(spark, data_dir)
-    macro = macro_table(inputs.read_optional("macro_quotes"), inputs.read_optional("macro_symbols"))
-    return MacroEnrichment(Outputs(spark, out_dir), macro).run(inputs.stream("daily_bars"), interval)
+    macro = macro_table(inputs.read_optional("macro_quotes"), inputs.read_optional("macro_symbols"), period)
+    return MacroEnrichment(Outputs(spark, out_dir), macro, period).run(inputs.stream("daily_bars"), interval)
 
 
 def stream_model_scoring(

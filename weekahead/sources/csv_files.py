@@ -14,6 +14,9 @@ from weekahead.functions.text import parse_date, parse_number, parse_year, strin
 from weekahead.operators.frames import latest_per_key, spread, with_columns
 from weekahead.study import BAR_KEY, FIGURES, INDICATORS
 
+# The problem of a sound line whose file names a ticker neither in a column nor before its suffix.
+UNNAMED_FILE = "unnamed file"
+
 PRICE_SUFFIX = "_data.csv"
 FINANCIAL_SUFFIX = "_financials.csv"
 MACRO_FILE = "macro_data.csv"
@@ -79,16 +82,17 @@ def price_lines(files: DataFrame) -> DataFrame:
     lines = spread(_data_lines(price_files(files), PRICE_HEADERS), _LINE_ORDER)
     parsed = _parse(
         lines,
-        ticker=f"IF(ticker_place IS NULL, {_name_before(PRICE_SUFFIX)}, ticker)",
+        ticker=f"IF(ticker_place IS NULL, {_name_before(PRICE_SUFFIX)}, nullif(ticker, ''))",
         trade_date=parse_date("trade_date"),
         close_price=parse_number("close_price"),
         volume=parse_number("volume"),
     )
     return parsed.selectExpr(
         "*",
-        """CASE WHEN trade_date IS NULL THEN 'no date'
-                WHEN close_price IS NULL THEN 'no close'
-                WHEN coalesce(ticker, '') = '' THEN 'no ticker' END AS problem""",
+        f"""CASE WHEN trade_date IS NULL THEN 'no date'
+                 WHEN close_price IS NULL THEN 'no close'
+                 WHEN ticker IS NULL THEN 'no ticker'
+                 WHEN ticker = '' THEN '{UNNAMED_FILE}' END AS problem""",
     )
 
 

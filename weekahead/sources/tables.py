@@ -6,6 +6,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from weekahead.sources.filesystem import FileSystem
@@ -38,6 +39,9 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 2**30
 
+# By default a stream skips files that are a week older than the newest it has seen, such as those of a backfill.
+_ANY_FILE_AGE = "1000000d"
+
 _FILE_COLUMNS = (
     "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
     "_metadata.file_modification_time AS modified_at",
@@ -69,8 +73,8 @@ class Inputs:
         return small_table(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-        """The table as a stream that picks up Parquet files as they are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        """The table as a stream that picks up Parquet files as they are added to it, however old they are."""
+        reader = self._stream_reader(bytes_per_batch).schema(SCHEMAS[name])
         # As a glob, the name matches a single file as well as a folder.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
@@ -85,9 +89,12 @@ class Inputs:
         """The rows of :meth:`files` as a stream."""
         if self.has("raw_files"):
             return self.stream("raw_files", bytes_per_batch)
-        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+        reader = self._stream_reader(bytes_per_batch)
         return reader.text(self.data_dir, wholetext=True, pathGlobFilter="*.csv").selectExpr(*_FILE_COLUMNS)
 
+    def _stream_reader(self, bytes_per_batch: int) -> DataStreamReader:
+        return self.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE)
+
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few local rows, or none, as a table whose exact size the optimizer knows."""

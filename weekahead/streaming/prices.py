@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from weekahead.functions.dates import week_end
+from weekahead.functions.dates import Period, week_end
 from weekahead.functions.numeric import total
 from weekahead.operators import technical
 from weekahead.operators.bars import BAR_VERSION, current_bars, usable_deliveries
 from weekahead.operators.frames import aggregate, derive, ranked, union_all, with_columns
 from weekahead.operators.macro import attach_macro
-from weekahead.sources.csv_files import price_files, price_lines
+from weekahead.sources.csv_files import UNNAMED_FILE, price_files, price_lines
 from weekahead.sources.keyed import AppendTable, KeyedTable
 from weekahead.sources.outputs import Outputs
 from weekahead.sources.shared import cached, materialize
 from weekahead.sources.tables import SCHEMAS
 from weekahead.streaming.runner import StreamJob
-from weekahead.study import BAR_KEY, INDICATORS, PRICES, WEEK_KEY
+from weekahead.study import BAR_KEY, INDICATORS, PRICES, STUDY_PERIOD, WEEK_KEY
 
 # Rows with the same bar_id are copies, so it tells deliveries apart; the bar's key lets lookups prune by date.
 _DELIVERY_KEY = (*BAR_KEY, "bar_id")
@@ -46,7 +46,8 @@ class PriceFileLoader(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         # The log is written last, so a file that it lists has all its lines stored.
         files = rows.join(self.table.read(), "file_name", "left_anti")
-        with cached(price_lines(files).drop("line")) as lines:
+        sound = with_columns(price_lines(files).drop("line"), problem=f"nullif(problem, '{UNNAMED_FILE}')")
+        with cached(sound) as lines:
             self.lines.upsert(lines.where("problem IS NULL"), batch)
             outcomes = lines.selectExpr("file_name", "problem", "IF(problem IS NULL, trade_date, NULL) AS accepted")
             log = aggregate(
@@ -174,9 +175,9 @@ class MacroEnrichment(FeedJob):
 
     name = "enriched_prices"
 
-    def __init__(self, out: Outputs, macro: DataFrame):
+    def __init__(self, out: Outputs, macro: DataFrame, period: Period = STUDY_PERIOD):
         super().__init__(out)
-        self.macro = materialize(macro)
+        self.macro, self.period = materialize(macro), period
         levels = ", ".join(f"{name} double" for name in INDICATORS)
         schema = f"bar_id bigint, ticker string, trade_date date, close_price double, {levels}"
         self.table = AppendTable(out, self.name, schema, _DELIVERY_KEY, "trade_date")
@@ -185,4 +186,5 @@ class MacroEnrichment(FeedJob):
         return super().prepare(stream).selectExpr(*_DELIVERY_KEY, "close_price")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.table.insert_new(attach_macro(rows.dropDuplicates(list(_DELIVERY_KEY)), self.macro), batch)
+        enriched = attach_macro(rows.dropDuplicates(list(_DELIVERY_KEY)), self.macro, self.period)
+        self.table.insert_new(enriched, batch)
