@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.stated import STATED
-from tests.support import assert_same_rows, deliver, friday, run_sql, stop_at_commit
+from tests.support import assert_same_rows, backdate, column, deliver, friday, instant, run_sql, stop_at_commit
 from weekahead.plans import streams
 from weekahead.sources.outputs import Outputs
 from weekahead.sources.tables import Inputs
@@ -28,7 +28,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_shuffled_arrivals_and_a_stop_midway(spark, tmp_path, job):
+def test_shuffled_arrivals_a_backdated_file_and_a_stop_midway(spark, tmp_path, job):
     table, streamed, static = JOBS[job]
     data_dir, out_dir = tmp_path / "in", tmp_path / "out"
     for name in static:
@@ -39,7 +39,7 @@ def test_shuffled_arrivals_and_a_stop_midway(spark, tmp_path, job):
     assert_same_rows(job(spark, data_dir, out_dir), run_sql(STATED[job], data_dir))
 
     for name in streamed:
-        deliver(data_dir, name, awkward.TABLES[name]()[1::2])
+        deliver(data_dir, name, awkward.TABLES[name]()[1::2], age_days=365)
     with stop_at_commit(table), pytest.raises(StreamingQueryException, match="stopped by the test"):
         job(spark, data_dir, out_dir)
     assert_same_rows(job(spark, data_dir, out_dir), run_sql(STATED[job], data_dir))
@@ -83,6 +83,39 @@ def test_outcomes_in_week_order_continue_from_the_stored_figures(spark, tmp_path
     assert_same_rows(figures, run_sql(STATED[streams.stream_strategy_equity], data_dir))
 
 
+def test_a_late_outcome_replays_only_the_bucket_of_its_ticker(spark, tmp_path):
+    data_dir, out_dir = tmp_path / "in", tmp_path / "out"
+    weeks = [{"ticker": f"T{number}", "week_end": friday(week)} for number in range(8) for week in (0, 60)]
+    issued = {"model_name": "m", "prediction": 1.0, "issued_at": instant("2015-01-01")}
+    deliver(data_dir, "forecasts", [{**week, **issued, "forecast_id": number} for number, week in enumerate(weeks)])
+    late, *outcomes = ({**week, "target_next_week": 0.1, "reported_at": instant("2017-01-01")} for week in weeks)
+    deliver(data_dir, "outcomes", outcomes)
+    streams.stream_strategy_equity(spark, data_dir, out_dir)
+
+    # The other buckets are corrupted on purpose, so that reading one would fail the job.
+    own = spark.sql(f"SELECT pmod(hash('T0'), {forecasts.PAIR_BUCKETS})").first()[0]
+    others = [path for path in out_dir.glob("traded_pairs/**/*.parquet") if path.parent.name != f"ticker_bucket={own}"]
+    for path in others:
+        path.write_text("not Parquet")
+    deliver(data_dir, "outcomes", [late])
+    figures = streams.stream_strategy_equity(spark, data_dir, out_dir)
+    assert others
+    assert_same_rows(figures, run_sql(STATED[streams.stream_strategy_equity], data_dir))
+
+
+def test_an_old_csv_file_and_one_without_a_name_are_loaded(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name, age_days in [("A_data.csv", 0), ("B_data.csv", 365)]:
+        (folder / name).write_text("Date,Close\n2020-01-02,1\n")
+        backdate(folder / name, age_days)
+        log = streams.stream_price_files(spark, folder, tmp_path / "out")
+    assert column(log, "accepted_count", "file_name") == [1, 1]
+
+    deliver(tmp_path, "raw_files", [{"file_name": "_data.csv", "file_text": "Date,Close\n2020-01-02,1\n"}])
+    assert streams.stream_price_files(spark, tmp_path).select("accepted_count", "rejected_count").collect() == [(1, 0)]
+
+
 def test_with_an_interval_a_job_follows_a_folder_of_csv_files_until_it_is_stopped(spark, tmp_path):
     folder, out = tmp_path / "in", Outputs(spark, tmp_path / "out")
     folder.mkdir()

@@ -40,6 +40,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, which must not exist."""
+        self._files.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
     def remove(self, path: str) -> None:
         """Only for working data that the caller itself has just made."""
         self._files.delete(self._path(path), True)

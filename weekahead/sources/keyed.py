@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from weekahead.functions.dates import Period
-from weekahead.operators.frames import aggregate, latest_per_key
+from weekahead.operators.frames import aggregate, latest_per_key, with_columns
 from weekahead.sources.outputs import Outputs
 from weekahead.sources.shared import cached
 from weekahead.sources.tables import small_table
@@ -25,7 +25,8 @@ class KeyedTable:
     Each batch is one version of the folder, labelled with the batch's name, so its rows and the record
     that it was applied appear together, and applying it again is skipped. A key's current row is the one
     in the newest version. With ``date_column``, files are split by year and sorted by date, so that a
-    batch reads only the stored days it is about.
+    batch reads only the stored days it is about. With ``ticker_buckets``, they are also split into that
+    many by a hash of the ticker, so that the history of a few tickers can be read alone.
     """
 
     def __init__(
@@ -36,6 +37,7 @@ class KeyedTable:
         key: Sequence[str],
         date_column: str | None = None,
         compact_after: int = COMPACT_AFTER,
+        ticker_buckets: int | None = None,
     ):
         self.spark = out.spark
         self.schema = schema
@@ -44,6 +46,9 @@ class KeyedTable:
         self.date_column = date_column
         self._folder = out.folder(name)
         self._compact_after = compact_after
+        self._subfolders = {"stored_year": f"year({date_column})"} if date_column else {}
+        if ticker_buckets:
+            self._subfolders["ticker_bucket"] = f"pmod(hash(ticker), {ticker_buckets})"
 
     @property
     def batches(self) -> list[str]:
@@ -62,7 +67,12 @@ class KeyedTable:
         rows = self._scan(versions)
         if periods is not None:
             rows = rows.where(" OR ".join(map(self._within, periods)) or "false")
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        if matching is None:
+            return rows
+        if "ticker_bucket" in self._subfolders and "ticker" in matching.columns:
+            buckets = matching.selectExpr(f"collect_set({self._subfolders['ticker_bucket']})").first()[0]
+            rows = rows.where(rows.ticker_bucket.isin(buckets))
+        return rows.join(matching, matching.columns, "left_semi")
 
     def read(self, periods: Sequence[Period] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, limited as in :meth:`history`."""
@@ -86,6 +96,9 @@ class KeyedTable:
     def _compact(self) -> None:
         """A version is left alone while it is larger than all newer ones together, so old rows rarely move."""
         live = self._live_versions()
+        # What the last compaction replaced has been out of use for a whole cycle, so no reader still needs it.
+        for replaced in set(self._folder.done) - set(live):
+            self._folder.release(replaced)
         sizes = [self._folder.files.size(version.path) for version in live]
         start = next((place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :])), -2)
         self._write(self._newest(self._scan(live[start:])), f"{_COMPACTED}{live[start].number}")
@@ -103,7 +116,7 @@ class KeyedTable:
         return live
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        folders = "version int, stored_year int" if self.date_column else "version int"
+        folders = ", ".join(f"{name} int" for name in ("version", *self._subfolders))
         reader = self.spark.read.schema(f"{self.schema}, {folders}").option("basePath", self._folder.path)
         return reader.parquet(*(version.path for version in versions))
 
@@ -112,14 +125,12 @@ class KeyedTable:
         return f"({years} AND {period.contains(self.date_column)})"
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        if self.date_column:
-            dated = rows.selectExpr(*self.columns, f"year({self.date_column}) AS stored_year")
-            sized = dated.hint("rebalance", "stored_year")
-            writer = sized.sortWithinPartitions("stored_year", self.date_column).write.partitionBy("stored_year")
-        else:
-            writer = rows.selectExpr(*self.columns).write
+        rows = with_columns(rows.selectExpr(*self.columns), **self._subfolders)
+        if self._subfolders:
+            order = [*self._subfolders, *filter(None, [self.date_column])]
+            rows = rows.hint("rebalance", *self._subfolders).sortWithinPartitions(*order)
         with self._folder.publish(label) as path:
-            writer.parquet(path, mode="append")
+            rows.write.partitionBy(*self._subfolders).parquet(path, mode="append")
 
 
 class AppendTable(KeyedTable):

@@ -3,7 +3,8 @@
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekahead.errors import MissingInputError
@@ -19,7 +20,7 @@ _CSV_DIALECT = {
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
 # Null is written as nothing and empty text as "". With its default null marker the reader merges the two.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\x00"}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "nullValue": "\x00"}}
 
 
 class Outputs:
@@ -49,14 +50,19 @@ class Outputs:
         """
         folder = self.folder(name)
         layout = {"format": file_format, "schema": frame.schema.jsonValue()}
-        with folder.publish() as path:
+        text_columns = [column for column, kind in frame.dtypes if kind == "string" and file_format == "csv"]
+        if text_columns:
+            has_break = F.concat_ws("", *text_columns).rlike("[\\r\\n]")
+            frame = frame.observe(seen := Observation(), F.count_if(has_break).alias("breaks"))
+        with folder.replace() as path:
             writer = frame.write.partitionBy(*partition_by).options(**_WRITE_OPTIONS[file_format])
             writer.save(path, file_format, mode="append")
+            # Several tasks can share a CSV file only if no value in it holds a line break.
+            layout["multi_line"] = bool(text_columns) and seen.get.get("breaks") != 0
             folder.files.create(f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
-            stored = self._load(path, layout)
             if check:
-                check(stored)
-        return stored
+                check(self._load(path, layout))
+        return self._load(folder.done[-1].path, layout)
 
     def report(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows as CSV with a header under ``reports/``."""
@@ -75,5 +81,6 @@ class Outputs:
 
     def _load(self, path: str, layout: dict) -> DataFrame:
         schema = StructType.fromJson(layout["schema"])
-        rows = self.spark.read.load(path, layout["format"], schema, **_READ_OPTIONS[layout["format"]])
+        reader = self.spark.read.option("multiLine", layout.get("multi_line", True))
+        rows = reader.load(path, layout["format"], schema, **_READ_OPTIONS[layout["format"]])
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)

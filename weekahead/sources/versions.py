@@ -1,10 +1,11 @@
 """All-or-nothing output: each write goes to a new numbered folder, which counts once it is marked done.
 
 A stopped write leaves an unmarked folder that readers ignore, and earlier output stays whole until its
-successor is. Nothing is renamed or deleted, so this also holds on object stores. One writer at a time.
+successor is. Only the marker counts, so this also holds where renaming is not atomic. One writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,7 +31,8 @@ class VersionedFolder:
         self.path = path
         self.files = FileSystem(spark, path)
         markers = [_MARKER.search(found) for found in self.files.glob(f"{path}/version=*/_{{STARTED,DONE-*}}")]
-        self._last_started = max((int(marker["number"]) for marker in markers), default=0)
+        self._started = {int(marker["number"]) for marker in markers}
+        self._written_here: set[Version] = set()
         self.done = sorted(
             self._version(int(marker["number"]), marker["label"]) for marker in markers if marker["label"]
         )
@@ -38,17 +40,54 @@ class VersionedFolder:
     @contextmanager
     def publish(self, label: str = "full") -> Iterator[str]:
         """Give a new folder to write into, and mark it done unless the block raises."""
-        self._last_started += 1
-        version = self._version(self._last_started, label)
+        version = self._start(label)
         self.files.create(f"{version.path}/_STARTED")
         yield version.path
         self.files.create(f"{version.path}/_DONE-{label}")
         self.done.append(version)
+        self._written_here.add(version)
+
+    @contextmanager
+    def replace(self) -> Iterator[str]:
+        """Like :meth:`publish`, for a version that takes the place of all others.
+
+        It is written under ``_aside``, which Spark's readers skip, and the others move there once it is done. Any
+        reader of the folder thus sees one version.
+        """
+        draft = self._aside("draft")
+        self.files.create(f"{draft}/_STARTED")
+        yield draft
+        earlier, version = sorted(self._started), self._start("full")
+        self.files.move(draft, version.path)
+        try:
+            self.files.create(f"{version.path}/_DONE-{version.label}")
+        except BaseException:
+            self.files.move(version.path, draft)
+            self._started.remove(version.number)
+            raise
+        self.done, self._started = [version], {version.number}
+        for number in earlier:
+            self.files.move(self._version(number, "").path, self._aside(f"version-{number}"))
+
+    def release(self, version: Version) -> None:
+        """Free the data of a version that nothing reads any more, if this object wrote it. Its markers stay."""
+        if version in self._written_here:
+            self._written_here.remove(version)
+            for own_data in self.files.glob(f"{version.path}/[!_]*"):
+                self.files.remove(own_data)
 
     def mark(self, label: str) -> None:
         """Record an event as a version without content."""
         with self.publish(label):
             pass
 
+    def _start(self, label: str) -> Version:
+        version = self._version(max(self._started, default=0) + 1, label)
+        self._started.add(version.number)
+        return version
+
+    def _aside(self, name: str) -> str:
+        return f"{self.path}/_aside/{name}-{uuid.uuid4().hex}"
+
     def _version(self, number: int, label: str) -> Version:
         return Version(number, label, f"{self.path}/version={number}")

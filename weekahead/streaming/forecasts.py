@@ -22,6 +22,9 @@ _PAIR_KEY_SCHEMA = "model_name string, ticker string, week_end date"
 # A prediction that is zero up to this many decimals is rounding noise and opens no position.
 SIGNAL_DECIMALS = 12
 
+# Stored pairs are filed in this many buckets of tickers. The number must not change once there are any.
+PAIR_BUCKETS = 16
+
 
 class ModelScoring(StreamJob):
     """Publishes each stored model's prediction and position once for every arriving feature row."""
@@ -74,7 +77,7 @@ class StrategyEquity(StreamJob):
     """Keeps each long/short series' position, equity and worst drawdown as outcomes arrive.
 
     A series whose new weeks all follow its stored ones goes on from its stored figures. A late week
-    changes the trades and peaks after it, so that series alone is replayed from its stored pairs.
+    changes the trades and peaks after it, so that series alone is replayed from its bucket of stored pairs.
     """
 
     name = "live_equity"
@@ -83,7 +86,7 @@ class StrategyEquity(StreamJob):
         super().__init__(out)
         self.forecasts = forecasts
         pairs = f"{_PAIR_KEY_SCHEMA}, actual double, prediction double"
-        self.pairs = AppendTable(out, "traded_pairs", pairs, PAIR_KEY, "week_end")
+        self.pairs = AppendTable(out, "traded_pairs", pairs, PAIR_KEY, "week_end", ticker_buckets=PAIR_BUCKETS)
         figures = (
             "model_name string, ticker string, week_count bigint, last_week date, holding int, "
             "equity double, max_drawdown_pct double, peak double"
