@@ -21,9 +21,6 @@ INLINE_TERM_LIMIT = 500
 # The join has only one key per feature, so each is salted into this many.
 JOIN_SALTS = 256
 
-# Which of a row's values were set to 0 is kept in the bits of one positive long.
-_MASK_BITS = 63
-
 
 class TermScorer:
     """Gives each feature row a ``prediction`` from each model.
@@ -35,25 +32,18 @@ class TermScorer:
     def __init__(self, terms: DataFrame, features: Sequence[str] = FEATURES, inline_limit: int = INLINE_TERM_LIMIT):
         self._features = features
         # A term's slot is the place of its value in this list; slot 0 stands for any unknown feature.
-        self._values = ["0D", "1D", *features]
+        self._values = ["double(NULL)", "1D", *features]
         self._terms = terms.dropDuplicates(["model_name", "feature_name"]).selectExpr(
             "model_name",
             f"int(array_position({strings([INTERCEPT, *features])}, feature_name)) AS slot",
             f"{finite_or('weight', '0D')} AS weight",
         )
-        if len(self._values) > _MASK_BITS:
-            raise ValueError(f"at most {_MASK_BITS - 2} features can be scored")
         head = self._terms.take(inline_limit + 1)
         self._inline_terms = sorted(head) if len(head) <= inline_limit else None
 
     def score(self, feature_rows: DataFrame) -> DataFrame:
         """Score each distinct ticker and week."""
-        gaps = (f"IF({name} IS NULL, {1 << slot}L, 0L)" for slot, name in enumerate(self._features, 2))
-        rows = distinct_weeks(null_non_finite(feature_rows, self._features)).selectExpr(
-            *WEEK_KEY,
-            f"{total(['1L', *gaps])} AS zeroed_slots",
-            *(f"coalesce({name}, 0D) AS {name}" for name in self._features),
-        )
+        rows = distinct_weeks(null_non_finite(feature_rows, self._features))
         scored = self._by_formula(rows, self._inline_terms) if self._inline_terms else self._by_join(rows)
         return scored.selectExpr(*PAIR_KEY, "prediction", "int(zeroed_count) AS zeroed_count")
 
@@ -64,9 +54,8 @@ class TermScorer:
             models[term.model_name].append(term)
 
         def score(name: str, model: Sequence[Row]) -> Column:
-            prediction = total([f"{self._values[term.slot]} * {double(term.weight)}" for term in model])
-            used_slots = sum({1 << term.slot for term in model if term.slot})
-            zeroed = f"bit_count(zeroed_slots & {used_slots}L) + {sum(not term.slot for term in model)}"
+            prediction = total([f"coalesce({self._values[term.slot]}, 0D) * {double(term.weight)}" for term in model])
+            zeroed = total([f"int({self._values[term.slot]} IS NULL)" for term in model])
             return F.struct(
                 F.lit(name).alias("model_name"),
                 F.expr(f"{prediction} AS prediction"),
@@ -78,12 +67,12 @@ class TermScorer:
     def _by_join(self, rows: DataFrame) -> DataFrame:
         """A sparse matrix product: join each value with the terms that use it, and sum per model and row."""
         salt = f"int(pmod(xxhash64({', '.join(WEEK_KEY)}), {JOIN_SALTS})) AS salt"
-        values = cells(rows, self._values, keep=(*WEEK_KEY, "zeroed_slots", salt))
+        values = cells(rows, self._values, keep=(*WEEK_KEY, salt))
         terms = self._terms.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS salt")
         # Spark's size estimates overlook that both sides were exploded, so it must not pick one to broadcast.
         return aggregate(
             values.join(terms.hint("merge"), ["slot", "salt"]),
             PAIR_KEY,
-            prediction="sum(value * weight)",
-            zeroed_count="sum(bit_get(zeroed_slots, slot))",
+            prediction="sum(coalesce(value, 0D) * weight)",
+            zeroed_count="count_if(value IS NULL)",
         )
