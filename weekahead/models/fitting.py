@@ -1,27 +1,19 @@
-"""What all model fits share: the model interface, the layout of training rows and running fits side by side."""
+"""What all model fits share: the model interface, the training rows, and running fits side by side."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from math import ceil
 from typing import Protocol, Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekahead.errors import MissingInputError
-from weekahead.functions.aggregates import mean
+from weekahead.functions.numeric import double
 from weekahead.operators.samples import Samples
-from weekahead.sources.shared import materialize
-from weekahead.study import LABEL, WEEK_KEY
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# A small train set is cut into up to this many partitions, and a large one into as many as it fills.
-SMALL_SET_PARTITIONS = 8
-MAX_PARTITION_ROWS = 250_000
-
 CONCURRENT_FITS = 8
 
 
@@ -43,26 +35,16 @@ class Model(Protocol):
         """The model that :meth:`save` described."""
 
 
-def training_rows(
-    samples: Samples, splits: Sequence[str] = ("train",), min_partition_rows: int = 2_000
-) -> DataFrame:
-    """The rows of the given sets, stored in even partitions of bounded size, in a shuffled but fixed order.
-
-    Seeded sampling follows the position of rows. Placing them by their key alone makes a fit repeatable,
-    whatever the order of the input and whichever tasks are retried.
-    """
+def training_rows(samples: Samples, splits: Sequence[str] = ("train",)) -> DataFrame:
+    """The train rows, or the train and validation rows, as :attr:`Samples.laid_out` has them."""
     require_train_samples(samples)
-    partitions = max(
-        min(ceil(samples.train_count / min_partition_rows), SMALL_SET_PARTITIONS),
-        ceil(samples.train_count / MAX_PARTITION_ROWS),
-    )
-    rows = samples.subset(*splits).selectExpr(*WEEK_KEY, "split_name", LABEL, *samples.features)
-    placed = rows.repartition(partitions, *WEEK_KEY)
-    return materialize(placed.sortWithinPartitions(F.xxhash64(*WEEK_KEY), *WEEK_KEY))
+    return samples.laid_out.where(f"split_name IN ({', '.join(map(repr, splits))})")
 
 
-def mean_label(rows: DataFrame) -> float:
-    return rows.selectExpr(mean(LABEL)).first()[0]
+def chance(seed: int, draw: int) -> str:
+    """A number from 0 to 1 that is fixed for each training row and draw."""
+    # As text, the numbers stay out of the generated code, which all draws can then share.
+    return f"(shiftrightunsigned(xxhash64(row_hash, '{seed}:{draw}'), 11) * {double(2**-53)})"
 
 
 def require_train_samples(samples: Samples) -> None:

@@ -1,101 +1,65 @@
-"""Support for ensembles that take many MLlib fits: features binned once, and fitted trees as plain arrays.
+"""Separately fitted MLlib trees as one model, which MLlib applies, saves and loads like any of its own."""
 
-Saving or applying hundreds of separate MLlib models would take hundreds of Spark jobs or plan nodes. As
-arrays, the trees of a whole ensemble are one small file and are applied in one pass.
-"""
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from math import floor, inf, nextafter
+from py4j.java_gateway import JavaObject
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from weekahead.functions.numeric import double
+from weekahead.operators.frames import with_columns
 
-from weekahead.functions.numeric import doubles
-from weekahead.operators.frames import aggregate, cells
-from weekahead.operators.matrices import vector
 
-# MLlib's default number of bins per feature.
-BINS = 32
+@dataclass(frozen=True)
+class TreeSum:
+    """Predicts ``baseline`` plus a weighted sum of regression trees."""
 
-_BIN_ACCURACY = 1000
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<bin>\S+)\)|Predict: (?P<value>\S+)")
+    features: Sequence[str]
+    baseline: float
+    ensemble: GBTRegressionModel
 
+    @property
+    def tree_count(self) -> int:
+        return self.ensemble.getNumTrees
 
-@dataclass(frozen=True)
-class Tree:
-    """A tree padded to full depth, with its inner nodes level by level. Rows below a threshold go left."""
+    @property
+    def importances(self) -> list[float]:
+        """Each feature's share of the squared error that the splits of all trees together remove."""
+        shares = self.ensemble.featureImportances.toArray().tolist()
+        return shares + [0.0] * (len(self.features) - len(shares))
 
-    features: np.ndarray
-    thresholds: np.ndarray
-    values: np.ndarray
+    def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
+        summed = self.ensemble.transform(assemble(rows, self.features), {self.ensemble.predictionCol: "tree_sum"})
+        return with_columns(summed, **{column: f"{double(self.baseline)} + tree_sum"}).drop("features", "tree_sum")
 
-    def leaves(self, rows: np.ndarray) -> np.ndarray:
-        """The place in ``values`` that each row reaches."""
-        every_row, nodes = np.arange(len(rows)), np.zeros(len(rows), dtype=np.intp)
-        for _ in range(len(self.features).bit_length()):
-            nodes = 2 * nodes + 1 + (rows[every_row, self.features[nodes]] >= self.thresholds[nodes])
-        return nodes - len(self.features)
+    def save(self, path: str) -> dict:
+        self.ensemble.save(f"{path}/trees")
+        return {name: value for name, value in vars(self).items() if name != "ensemble"}
 
-    def predict(self, rows: np.ndarray) -> np.ndarray:
-        return self.values[self.leaves(rows)]
+    @classmethod
+    def load(cls, path: str, parameters: dict) -> Self:
+        return cls(**parameters, ensemble=GBTRegressionModel.load(f"{path}/trees"))
 
 
-@dataclass(frozen=True)
-class Binning:
-    """Quantile bins of each feature. Fits on binned rows skip the costly search for candidate thresholds."""
+def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the columns as MLlib's ``features``."""
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
-    features: Sequence[str]
-    edges: Sequence[Sequence[float]]
 
-    @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str]) -> "Binning":
-        tops = f"percentile_approx(value, {doubles(step / BINS for step in range(1, BINS))}, {_BIN_ACCURACY})"
-        quantiles = sorted(aggregate(cells(rows, features), ["slot"], tops=tops).collect())
-        return cls(features, [sorted({nextafter(top, inf) for top in feature.tops}) for feature in quantiles])
-
-    def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep``, and ``bins`` with one byte per feature."""
-        binned = [f"{name}_bin" for name in self.features]
-        splits = [[-inf, *edges, inf] for edges in self.edges]
-        bucketizer = Bucketizer(inputCols=list(self.features), outputCols=binned, splitsArray=splits)
-        return bucketizer.transform(rows).selectExpr(*keep, f"{vector(binned)}::ARRAY<TINYINT> AS bins")
-
-    def unbinned(self, tree: Tree) -> Tree:
-        """The same tree for rows of the features' own values."""
-        nodes = zip(tree.features, tree.thresholds)
-        thresholds = [self.edges[slot][int(first) - 1] if first < inf else inf for slot, first in nodes]
-        return replace(tree, thresholds=np.array(thresholds))
-
-
-def with_feature_vector(binned: DataFrame) -> DataFrame:
-    """Add the bins as MLlib's ``features``. A VectorAssembler would mark them as unordered categories."""
-    return binned.withColumn("features", array_to_vector("bins"))
-
-
-def trees_of(model: RandomForestRegressionModel, depth: int) -> list[Tree]:
-    """The trees of a model that was fitted on bins."""
-    nodes = list(_NODE.finditer(model.toDebugString))
-    if len(nodes) != model.totalNumNodes:
-        raise ValueError("the model's description does not list its nodes in the expected form")
-    unread = iter(nodes)
-    return [_read_tree(unread, depth) for _ in range(model.getNumTrees)]
-
-
-def _read_tree(nodes: Iterator[re.Match], depth: int) -> Tree:
-    """Take one tree's nodes, which are listed parent first, then left, then right."""
-    inner = 2**depth - 1
-    tree = Tree(np.zeros(inner, int), np.full(inner, inf), np.zeros(inner + 1))
-    pending = [(0, depth)]
-    while pending:
-        (place, levels_below), node = pending.pop(), next(nodes)
-        if node["value"]:
-            tree.values[(place + 1) * 2**levels_below - 1 - inner] = float(node["value"])
-        else:
-            tree.features[place], tree.thresholds[place] = int(node["feature"]), floor(float(node["bin"])) + 1
-            pending += [(2 * place + 2, levels_below - 1), (2 * place + 1, levels_below - 1)]
-    return tree
+def trees_of(model: DecisionTreeRegressionModel | RandomForestRegressionModel | GBTRegressionModel) -> list[JavaObject]:
+    """Handles on a model's trees, which stay in the JVM. That of a single tree lasts only as long as its model."""
+    return [model._java_obj] if isinstance(model, DecisionTreeRegressionModel) else list(model._java_obj.trees())
+
+
+def sum_of(trees: Sequence[JavaObject], weight: float) -> GBTRegressionModel:
+    """The trees, each times ``weight``, as an additive ensemble. PySpark does not wrap this public constructor."""
+    context = SparkSession.active().sparkContext
+    regression = context._jvm.org.apache.spark.ml.regression
+    members = context._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = context._gateway.new_array(context._jvm.double, len(trees))
+    for place, tree in enumerate(trees):
+        members[place], weights[place] = tree, float(weight)
+    return GBTRegressionModel(regression.GBTRegressionModel("tree_sum", members, weights))

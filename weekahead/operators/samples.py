@@ -1,8 +1,10 @@
 """Samples for the models: feature rows with their label, split in time and filled from the train set."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from math import sqrt
+from dataclasses import dataclass, field
+from functools import cached_property
+from math import ceil, sqrt
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,10 @@ from weekahead.operators.splits import split_by_time
 from weekahead.sources.shared import materialize
 from weekahead.study import FEATURES, LABEL, WEEK_KEY
 
+# Rows to train on are cut into up to this many partitions of the least size, and then into as many as they fill.
+SMALL_SET_PARTITIONS = 8
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 4_000, 250_000
+
 
 def distinct_weeks(rows: DataFrame) -> DataFrame:
     """One row per ticker and week, for tables in which rows that agree in both are copies."""
@@ -85,6 +91,7 @@ class Samples:
 
     rows: DataFrame
     scale: FeatureScale
+    _laying_out: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
     def prepare(
@@ -108,5 +115,25 @@ class Samples:
     def train_count(self) -> int:
         return self.scale.row_count
 
+    @property
+    def laid_out(self) -> DataFrame:
+        """The train and validation rows with a ``row_hash``, stored once for all fits in even, shuffled partitions.
+
+        Seeded sampling follows the position of rows. Placing them by their key alone makes a fit repeatable,
+        whatever the order of the input and whichever tasks are retried.
+        """
+        with self._laying_out:
+            return self._stored_layout
+
+    @cached_property
+    def _stored_layout(self) -> DataFrame:
+        partitions = max(
+            min(ceil(self.train_count / MIN_PARTITION_ROWS), SMALL_SET_PARTITIONS),
+            ceil(self.train_count / MAX_PARTITION_ROWS),
+        )
+        row_hash = f"xxhash64({', '.join(WEEK_KEY)}) AS row_hash"
+        rows = self.subset("train", "validation").selectExpr(*WEEK_KEY, row_hash, "split_name", LABEL, *self.features)
+        return materialize(rows.repartition(partitions, *WEEK_KEY).sortWithinPartitions("row_hash", *WEEK_KEY))
+
     def subset(self, *splits: str) -> DataFrame:
         return self.rows.where(f"split_name IN ({', '.join(map(repr, splits))})")

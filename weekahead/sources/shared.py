@@ -5,11 +5,12 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache, partial
+from functools import cache
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from weekahead.errors import JobError
 from weekahead.sources.filesystem import FileSystem
@@ -52,24 +53,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-class RollingCheckpoint:
-    """The checkpoints of a loop. Each is removed once its successor is stored, and the last one on closing."""
-
-    def __init__(self):
-        self._remove_last = None
-
-    def advance(self, frame: DataFrame) -> DataFrame:
-        """Like :func:`materialize`; the frame that the previous call returned can no longer be used."""
-        stored = materialize(frame)
-        self.close()
-        own_folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-        self._remove_last = partial(FileSystem(frame.sparkSession, own_folder).remove, own_folder)
-        return stored
+@contextmanager
+def loop_state(checkpoint_every: int = 10) -> Iterator[Callable[..., tuple[DataFrame, Row]]]:
+    """For rows that a loop derives from their own last value: ``advance(rows, *aggregates)``.
+
+    It keeps the rows on the executors in place of those it was last given, and returns them with the aggregates
+    that computing them yielded. Every so often it takes a checkpoint, which bounds what a lost executor costs.
+    """
+    steps, held = count(1), []
+
+    def advance(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
+        rows = (rows if next(steps) % checkpoint_every else materialize(rows)).persist()
+        held.append(rows)
+        summary = rows.selectExpr(*aggregates).collect()[0]
+        if len(held) > 1:
+            held.pop(0).unpersist()
+        return rows, summary
 
-    def close(self) -> None:
-        if self._remove_last:
-            self._remove_last()
-            self._remove_last = None
+    try:
+        yield advance
+    finally:
+        for rows in held:
+            rows.unpersist()
 
 
 @contextmanager
