@@ -1,5 +1,8 @@
 """The end-to-end run and the command line."""
 
+from datetime import date
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -7,17 +10,18 @@ from tests.planted import QUICK
 from tests.support import column, run_sql, stop_at_commit
 from weekahead import cli
 from weekahead.errors import StageError
+from weekahead.functions.dates import Period
 from weekahead.plans import trading_sql
 from weekahead.plans.stages import Stage, run_all_stages, run_stages
 from weekahead.sources.outputs import Outputs
 from weekahead.sources.tables import Inputs
-from weekahead.study import LABEL
+from weekahead.study import LABEL, Study, Trading
 
 
 @pytest.fixture
 def command(spark, monkeypatch):
     monkeypatch.setattr(cli, "create_session", lambda master: spark)
-    return lambda job, data_dir, out_dir: cli.main([job, "--input", str(data_dir), "--output", str(out_dir)])
+    return lambda job, data_dir, out_dir, *more: cli.main([job, f"--input={data_dir}", f"--output={out_dir}", *more])
 
 
 def test_the_whole_study_resumes_after_a_stop(spark, awkward_dir, tmp_path):
@@ -26,8 +30,8 @@ def test_the_whole_study_resumes_after_a_stop(spark, awkward_dir, tmp_path):
     assert not Outputs(spark, tmp_path).has("training_set")
 
     summary = run_all_stages(spark, awkward_dir, tmp_path, settings=QUICK).toPandas()
-    writes = {"prices": 1, "weekly_panel": 1, "training_set": 2}
-    assert {name: len(list((tmp_path / name).iterdir())) for name in writes} == writes
+    for name in ("prices", "weekly_panel"):
+        assert len(list((tmp_path / name).rglob("_DONE-*"))) == 1
 
     tested = Outputs(spark, tmp_path).read("training_set").where("split_name = 'test'").toPandas()
     growth = (1 + tested[LABEL]).groupby(tested.ticker)
@@ -44,6 +48,21 @@ def test_finished_stages_run_again_only_on_a_restart(spark, tmp_path):
     assert ran == [1, 2, 1, 2]
 
 
+def test_other_choices_on_the_command_line_start_the_run_anew(spark, command, tmp_path):
+    ran = []
+
+    def one_stage(inputs, out, settings, study):
+        return [Stage("only", lambda: ran.append(study))]
+
+    chosen = "--end 2026-01-01 --features all --split position --models linear --cost 0.002 --capital 5".split()
+    with patch("weekahead.plans.stages.study_stages", one_stage), patch("weekahead.plans.stages.series_summary"):
+        for options in ([], [], chosen, chosen):
+            assert command("run_all_stages", tmp_path, tmp_path, *options) == 0
+        assert command("run_all_stages", tmp_path, tmp_path, "--resamples", "0") == 1
+    period = Period(date(2010, 1, 1), date(2025, 12, 31))
+    assert ran == [Study(), Study(period, "all", "position", ("linear",), Trading(cost=0.002, capital=5))]
+
+
 def test_a_failed_stage_is_named_and_ends_with_an_error_status(command, tmp_path, caplog):
     assert command("run_all_stages", tmp_path, tmp_path / "out") == 1
     assert "stage ingest_prices failed: its input is missing: daily_bars, watchlist" in caplog.text

@@ -1,6 +1,6 @@
 """Batch updates survive stops and repeats, and write no more than what changed."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,6 +8,7 @@ import pytest
 from tests import awkward
 from tests.support import assert_same_rows, deliver, instant, run_sql, stop_at_commit
 from weekahead.plans import ingest, ingest_sql, panel, panel_sql
+from weekahead.updates import panel as updating
 
 
 def versions(out_dir: Path, name: str) -> list[Path]:
@@ -51,3 +52,35 @@ def test_a_refresh_is_right_when_only_recent_bars_arrive(spark, tmp_path):
     deliver(tmp_path, "financials", [row for row in awkward.financials() if row["filed_at"] < panel.UPDATE_SINCE])
     deliver(tmp_path, "macro_quotes", [row for row in awkward.macro_quotes() if row["fetched_at"] < panel.UPDATE_SINCE])
     assert_same_rows(panel.refresh_weekly_panel(spark, tmp_path), run_sql(panel_sql.REFRESHED_PANEL, tmp_path))
+
+
+def test_an_update_reads_and_recomputes_only_what_it_can_reach(spark, tmp_path, monkeypatch):
+    old, new = instant("2024-06-01"), instant("2024-08-01")
+    days = [date(2019, 1, 1) + timedelta(days=5 * step) for step in range(390)]
+    tickers = ["NEW_BAR", "RESTATED", "UNDEFINED", "FIRST_FILING", "QUIET"]
+    bars = [(ticker, day, old) for ticker in tickers for day in days]
+    bars += [(ticker, date(2024, 7, 9), new) for ticker in ("NEW_BAR", "UNDEFINED")]
+    filings = [("NEW_BAR", 2020, 2.0, old), ("NEW_BAR", 2024, 3.0, old), ("FIRST_FILING", 2023, 1.0, new)]
+    filings += [("RESTATED", 2019, 1.0, old), ("RESTATED", 2022, 2.0, old), ("RESTATED", 2022, 4.0, new)]
+    filings += [("UNDEFINED", 2019, 2.0, old), ("UNDEFINED", 2021, -1e-6, old)]
+    filings += [("QUIET", 2020, 5.0, old), ("QUIET", 2020, 5.0, new)]
+    names = ("bar_id", "ticker", "trade_date", "fetched_at", "close_price")
+    deliver(tmp_path, "daily_bars", [dict(zip(names, (n, *bar, 10.0 + n % 7))) for n, bar in enumerate(bars)])
+    names = ("filing_id", "ticker", "fiscal_year", "eps", "filed_at")
+    deliver(tmp_path, "financials", [dict(zip(names, (n, *filing))) for n, filing in enumerate(filings)])
+    deliver(tmp_path, "watchlist", [{"ticker": ticker, "list_order": n} for n, ticker in enumerate(tickers)])
+    for name in ("macro_quotes", "macro_symbols"):
+        deliver(tmp_path, name, [])
+
+    recompute, seen = updating.weekly_panel_since, {}
+
+    def watched(bars, *rest):
+        weeks = recompute(bars, *rest)
+        seen["first_years"] = {ticker: day.year for ticker, day in bars.groupBy("ticker").agg({"trade_date": "min"}).collect()}
+        seen["weeks"] = weeks.where("ticker = 'NEW_BAR'").count()
+        return weeks
+
+    monkeypatch.setattr(updating, "weekly_panel_since", watched)
+    assert_same_rows(panel.refresh_weekly_panel(spark, tmp_path), run_sql(panel_sql.REFRESHED_PANEL, tmp_path))
+    first_years = {"NEW_BAR": 2023, "RESTATED": 2020, "UNDEFINED": 2020, "FIRST_FILING": 2019}
+    assert seen == {"first_years": first_years, "weeks": 1}

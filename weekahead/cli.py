@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+import shlex
+from collections.abc import Callable, Collection, Sequence
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from weekahead.errors import JobError
+from weekahead.functions.dates import Period
 from weekahead.plans import (
     audits,
     correlations,
@@ -21,15 +23,17 @@ from weekahead.plans import (
     samples,
     stages,
     streams,
+    studies,
     trading,
     training,
 )
 from weekahead.session import create_session
 from weekahead.sources.outputs import Outputs
+from weekahead.study import FEATURE_SETS, MODEL_NAMES, SPLIT_MODES, STUDY_PERIOD, Study, Trading
 
 log = logging.getLogger(__name__)
 
-_PLANS = (stages, ingest, audits, features, panel, samples, correlations, models, training)
+_PLANS = (stages, studies, ingest, audits, features, panel, samples, correlations, models, training)
 _PLANS += (forecasts, trading, risk, streams)
 
 
@@ -38,11 +42,69 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-# Offered for the jobs that have a parameter of the same name.
+def _named_run(text: str) -> tuple[str, Study]:
+    parser = argparse.ArgumentParser(prog="--run")
+    parser.add_argument("name")
+    _add_options(parser, ["study"])
+    options = parser.parse_args(shlex.split(text))
+    try:
+        return options.name, _study(options)
+    except JobError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _period(options: argparse.Namespace) -> Period:
+    return Period(options.start, options.end - timedelta(days=1))
+
+
+def _trading(options: argparse.Namespace) -> Trading:
+    return Trading(options.cost, options.threshold, options.resamples, options.capital)
+
+
+def _study(options: argparse.Namespace) -> Study:
+    return Study(_period(options), options.features, options.split, tuple(options.models), _trading(options))
+
+
+_PERIOD_OPTIONS = {
+    "start": {"type": date.fromisoformat, "default": STUDY_PERIOD.first, "help": "first day of the period"},
+    "end": {"type": date.fromisoformat, "default": STUDY_PERIOD.last + timedelta(days=1), "help": "first day after it"},
+}
+_TRADING_OPTIONS = {
+    "cost": {"type": float, "default": Trading.cost, "help": "cost of trading one unit, as a fraction"},
+    "threshold": {"type": float, "default": Trading.threshold, "help": "long/cash invests above this prediction"},
+    "resamples": {"type": int, "default": Trading.resamples, "help": "resampled futures of each series"},
+    "capital": {"type": float, "default": Trading.capital, "help": "what each resampled future starts with"},
+}
+_STUDY_OPTIONS = {
+    **_PERIOD_OPTIONS,
+    "features": {"choices": FEATURE_SETS, "default": Study.feature_set, "help": "'all' adds the company figures"},
+    "split": {"choices": SPLIT_MODES, "default": Study.split, "help": "how the samples are cut into sets"},
+    "models": {"choices": MODEL_NAMES, "nargs": "+", "default": MODEL_NAMES, "help": "the models to fit"},
+    **_TRADING_OPTIONS,
+}
+
+# The options that a job is offered for each of these parameters.
 _OPTIONS = {
-    "restart": {"action": "store_true", "help": "run all stages anew instead of resuming"},
-    "since": {"type": _instant, "help": "take in the rows received from this ISO time on (UTC unless stated)"},
-    "interval": {"help": "keep following the input at this interval, such as '1 minute'"},
+    "restart": {"restart": {"action": "store_true", "help": "do all work anew instead of resuming"}},
+    "since": {"since": {"type": _instant, "help": "take in rows received from this ISO time on (UTC unless stated)"}},
+    "interval": {"interval": {"help": "keep following the input at this interval, such as '1 minute'"}},
+    "period": _PERIOD_OPTIONS,
+    "trading": _TRADING_OPTIONS,
+    "study": _STUDY_OPTIONS,
+    "runs": {
+        "run": {
+            "type": _named_run,
+            "action": "append",
+            "help": "a name and options of run_all_stages in one argument, such as 'dear --cost 0.005'; repeatable",
+        }
+    },
+}
+# The parameters that are not simply the value of the option of the same name.
+_ARGUMENTS = {
+    "period": _period,
+    "trading": _trading,
+    "study": _study,
+    "runs": lambda options: options.run and dict(options.run),
 }
 
 
@@ -66,10 +128,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark, job = create_session(options.master), jobs()[options.job]
-    chosen = {name: value for name, value in vars(options).items() if name in _OPTIONS and value is not None}
     try:
         if "out_dir" in _parameters(job):
-            result = job(spark, options.input, options.output, **chosen)
+            result = job(spark, options.input, options.output, **_arguments(job, options))
         else:
             result = Outputs(spark, options.output).write(f"results/{options.job}", job(spark, options.input))
     except JobError as error:
@@ -89,10 +150,21 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of input tables")
         command.add_argument("--output", required=True, help="folder for tables, models and reports")
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
-        for option in _OPTIONS.keys() & set(_parameters(job)):
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+        _add_options(command, _parameters(job))
     return parser
 
 
+def _add_options(parser: argparse.ArgumentParser, parameters: Collection[str]) -> None:
+    for parameter in parameters:
+        for option, details in _OPTIONS.get(parameter, {}).items():
+            parser.add_argument(f"--{option}", **details)
+
+
+def _arguments(job: Callable, options: argparse.Namespace) -> dict[str, object]:
+    offered = [name for name in _parameters(job) if name in _OPTIONS]
+    values = {name: _ARGUMENTS[name](options) if name in _ARGUMENTS else vars(options)[name] for name in offered}
+    return {name: value for name, value in values.items() if value is not None}
+
+
 def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)

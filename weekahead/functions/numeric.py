@@ -47,6 +47,6 @@ def sign(value: str) -> str:
     return f"int(signum({value}))"
 
 
-def from_basis_points(value: str | int) -> str:
+def from_basis_points(value: str | float) -> str:
     """Basis points as a fraction."""
     return f"({value} / 10000D)"

@@ -20,12 +20,12 @@ PERFORMANCE = ("total_return_pct", "sharpe", "max_drawdown_pct")
 DRAWDOWN_PCT = f"100D * {growth('equity', 'peak')}"
 
 
-def long_short(pairs: DataFrame, cost_bps: int = COST_BPS, opening: str = "0") -> DataFrame:
+def long_short(pairs: DataFrame, cost_bps: float = COST_BPS, opening: str = "0") -> DataFrame:
     """Hold the sign of the prediction. Entering costs one unit and flipping two."""
     return _trade(pairs, sign("prediction"), cost_bps, opening)
 
 
-def long_cash(pairs: DataFrame, cost_bps: int = COST_BPS, threshold_bps: int = 0) -> DataFrame:
+def long_cash(pairs: DataFrame, cost_bps: float = COST_BPS, threshold_bps: float = 0) -> DataFrame:
     """Be invested while the prediction is above the threshold, else in cash."""
     return _trade(pairs, _is_invested("prediction", threshold_bps), cost_bps, opening="0")
 
@@ -75,7 +75,7 @@ def held_weeks(pairs: DataFrame) -> DataFrame:
     return aggregate(pairs, WEEK_KEY, net_return="max(actual)")
 
 
-def cost_scenarios(pairs: DataFrame, costs_bps: Sequence[int] = COST_LEVELS_BPS) -> DataFrame:
+def cost_scenarios(pairs: DataFrame, costs_bps: Sequence[float] = COST_LEVELS_BPS) -> DataFrame:
     """Rank, per ticker and cost, every model's long/short strategy and buying and holding."""
     charged = with_columns(_for_each(long_short(pairs), "cost_bps", costs_bps), net_return=_net_return("cost_bps"))
     traded = performance(charged, Timeline((*SERIES_KEY, "cost_bps"), "week_end"))
@@ -91,7 +91,7 @@ def cost_scenarios(pairs: DataFrame, costs_bps: Sequence[int] = COST_LEVELS_BPS)
     )
 
 
-def strategy_curves(pairs: DataFrame, cost_bps: int = COST_BPS) -> DataFrame:
+def strategy_curves(pairs: DataFrame, cost_bps: float = COST_BPS) -> DataFrame:
     """The weekly equity behind :func:`cost_scenarios` at one cost."""
     columns = ("ticker", "strategy", "model_name", "week_end", "equity", "drawdown_pct")
     traded = with_columns(equity_curve(long_short(pairs, cost_bps)), strategy="'long_short'")
@@ -113,7 +113,7 @@ def portfolio(trades: DataFrame) -> DataFrame:
 
 
 def sweep_long_cash(
-    pairs: DataFrame, thresholds_bps: Sequence[int] = THRESHOLDS_BPS, costs_bps: Sequence[int] = COST_LEVELS_BPS
+    pairs: DataFrame, thresholds_bps: Sequence[int] = THRESHOLDS_BPS, costs_bps: Sequence[float] = COST_LEVELS_BPS
 ) -> DataFrame:
     """Each model's long/cash results for every threshold and cost.
 
@@ -162,7 +162,7 @@ def leaderboard(trades: DataFrame) -> DataFrame:
     return ranked(by_error, "return_rank", ["round(mean_net, 9) DESC", "model_name"], ["week_year"])
 
 
-def _trade(pairs: DataFrame, holding: str, cost_bps: int, opening: str) -> DataFrame:
+def _trade(pairs: DataFrame, holding: str, cost_bps: float, opening: str) -> DataFrame:
     """Add the position, its change from the week before (``opening`` at first) and what it earned."""
     steps = [
         {"holding": holding},
@@ -175,13 +175,13 @@ def _trade(pairs: DataFrame, holding: str, cost_bps: int, opening: str) -> DataF
     return derive(pairs, steps)
 
 
-def _net_return(cost_bps: str | int) -> str:
+def _net_return(cost_bps: str | float) -> str:
     return f"gross_return - turnover * {from_basis_points(cost_bps)}"
 
 
-def _is_invested(prediction: str, threshold_bps: str | int) -> str:
+def _is_invested(prediction: str, threshold_bps: str | float) -> str:
     return f"int({prediction} > {from_basis_points(threshold_bps)})"
 
 
-def _for_each(frame: DataFrame, name: str, levels: Sequence[int]) -> DataFrame:
+def _for_each(frame: DataFrame, name: str, levels: Sequence[float]) -> DataFrame:
     return frame.selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS {name}")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekahead.functions.dates import Period
 from weekahead.operators import profiles
 from weekahead.operators.bars import trading_days, usable_deliveries
 from weekahead.operators.macro import current_quotes
@@ -16,14 +17,14 @@ def audit_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_arrivals(inputs, usable_deliveries(inputs.read("daily_bars")))
 
 
-def audit_arrivals(inputs: Inputs, bars: DataFrame) -> DataFrame:
-    """Compare usable bars and the delivered quotes of the study period with the series that are expected."""
+def audit_arrivals(inputs: Inputs, bars: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Compare usable bars and the delivered quotes of the period with the series that are expected."""
     symbols = inputs.read_optional("macro_symbols")
     price_series = ("'price' AS kind", "ticker AS series_name")
     macro_series = ("'macro' AS kind", "indicator_name AS series_name")
     expected = inputs.read("watchlist").selectExpr(*price_series).unionByName(symbols.selectExpr(*macro_series))
-    price_days = bars.where(STUDY_PERIOD.contains("trade_date")).selectExpr(*price_series, "trade_date AS day")
-    quotes = current_quotes(inputs.read_optional("macro_quotes"), symbols)
+    price_days = bars.where(period.contains("trade_date")).selectExpr(*price_series, "trade_date AS day")
+    quotes = current_quotes(inputs.read_optional("macro_quotes"), symbols, period)
     macro_days = quotes.selectExpr(*macro_series, "quote_date AS day")
     return profiles.audit_series(expected, price_days.unionByName(macro_days))
 

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.errors import MissingInputError
-from weekahead.operators.bars import current_bars, select_universe, usable_deliveries
+from weekahead.functions.dates import Period
+from weekahead.operators.bars import current_bars, select_universe
 from weekahead.operators.frames import spread, union_all
 from weekahead.operators.macro import indicator_levels, macro_table
 from weekahead.sources import csv_files
@@ -24,30 +25,35 @@ MACRO_OUTPUT = "macro"
 _TICKER_FOLDER = r"IF(ticker RLIKE r'\A[A-Z0-9.-]{0,62}[A-Z0-9]\z', ticker, sha2(ticker, 256))"
 
 
-def ingest_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the watched tickers' current bars for the study period as CSV, in one folder per ticker.
+def ingest_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Store the watched tickers' current bars for the period as CSV, in one folder per ticker.
 
     Watched tickers that delivered nothing are reported. If none delivered, the job fails and earlier
-    output stays current.
+    output stays current. The feed is read once.
     """
     inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    watchlist, deliveries = inputs.read("watchlist"), usable_deliveries(inputs.read("daily_bars"))
-    delivering = deliveries.where(STUDY_PERIOD.contains("trade_date")).select("ticker").distinct()
-    silent_count = out.report("silent_tickers", watchlist.join(delivering, "ticker", "left_anti")).count()
+    watchlist = inputs.read("watchlist")
+    current = select_universe(current_bars(inputs.read("daily_bars")), watchlist, period)
+    bars = materialize(spread(current.selectExpr(*BAR_KEY, *PRICES, "volume"), ["ticker"]))
+
+    silent = watchlist.join(bars.select("ticker").distinct(), "ticker", "left_anti")
+    silent_count = out.report("silent_tickers", silent).count()
     if silent_count == watchlist.count():
         raise MissingInputError("no watched ticker has a usable bar in the study period")
     log.info("%d watched tickers delivered nothing", silent_count)
 
-    bars = spread(select_universe(current_bars(deliveries), watchlist, STUDY_PERIOD), ["ticker"])
-    filed = bars.selectExpr(*BAR_KEY, *PRICES, "volume", f"{_TICKER_FOLDER} AS series")
-    stored = out.write(PRICES_OUTPUT, filed.sortWithinPartitions("series", "trade_date"), "csv", ["series"])
-    return stored.drop("series")
+    filed = bars.selectExpr("*", f"{_TICKER_FOLDER} AS series").sortWithinPartitions("series", "trade_date")
+    return out.write(PRICES_OUTPUT, filed, "csv", ["series"]).drop("series")
 
 
-def build_macro_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the gap-free daily table of the seven macro indicators as CSV."""
+def build_macro_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Store the gap-free daily table of the seven macro indicators for the period as CSV."""
     inputs = Inputs(spark, data_dir)
-    table = macro_table(inputs.read_optional("macro_quotes"), inputs.read_optional("macro_symbols"))
+    table = macro_table(inputs.read_optional("macro_quotes"), inputs.read_optional("macro_symbols"), period)
     stored = Outputs(spark, out_dir).write(MACRO_OUTPUT, table, "csv")
     counts = stored.selectExpr(*(f"count({name}) AS {name}" for name in INDICATORS)).first()
     log.info("days with a value, by indicator: %s", counts.asDict())

@@ -1,7 +1,11 @@
 """What the study covers: its period, its columns and its trading assumptions."""
 
+import hashlib
+import json
+from dataclasses import asdict, dataclass
 from datetime import date
 
+from weekahead.errors import JobError
 from weekahead.functions.dates import Period
 
 STUDY_PERIOD = Period(date(2010, 1, 1), date(2024, 12, 31))
@@ -59,3 +63,67 @@ NOT_FEATURES = ("close_price", "mean_return", "weekly_return", "price_to_ma20",
 
 FEATURES_WITH_FIGURES = tuple(name for name in PANEL_COLUMNS if name not in NOT_FEATURES)
 FEATURES = tuple(name for name in FEATURES_WITH_FIGURES if name not in FIGURES + FIGURE_RATIOS)
+FEATURE_SETS = {"market": FEATURES, "all": FEATURES_WITH_FIGURES}
+
+SPLIT_MODES = ("time", "position")
+MODEL_NAMES = ("linear", "forest", "boosted", "neural")
+
+
+@dataclass(frozen=True)
+class Trading:
+    """``cost`` is per unit traded, and long/cash invests on predictions above ``threshold``; both are fractions.
+
+    Risk is judged from ``resamples`` futures that start with ``capital``.
+    """
+
+    cost: float = COST_BPS / 10_000
+    threshold: float = 0.0
+    resamples: int = 2000
+    capital: float = 10_000.0
+
+    def __post_init__(self):
+        if self.cost < 0 or self.resamples < 1 or self.capital <= 0:
+            raise JobError("the cost must not be negative, and resamples and capital must be positive")
+
+    @property
+    def cost_bps(self) -> float:
+        return _basis_points(self.cost)
+
+    @property
+    def threshold_bps(self) -> float:
+        return _basis_points(self.threshold)
+
+
+@dataclass(frozen=True)
+class Study:
+    """The choices of one run, from the bars and macro quotes that count to how its forecasts are traded."""
+
+    period: Period = STUDY_PERIOD
+    feature_set: str = "market"
+    split: str = "time"
+    models: tuple[str, ...] = MODEL_NAMES
+    trading: Trading = Trading()
+
+    def __post_init__(self):
+        if self.period.days < 1:
+            raise JobError("the period ends before it starts")
+        if self.feature_set not in FEATURE_SETS or self.split not in SPLIT_MODES:
+            raise JobError(f"the feature set is {' or '.join(FEATURE_SETS)}, and the split {' or '.join(SPLIT_MODES)}")
+        if not self.models or not set(self.models) <= set(MODEL_NAMES):
+            raise JobError(f"choose models among {', '.join(MODEL_NAMES)}")
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return FEATURE_SETS[self.feature_set]
+
+    def as_json(self) -> str:
+        return json.dumps(asdict(self), default=str)
+
+    def fingerprint(self, model_settings: object = None) -> str:
+        """A short name that differs wherever the choices or the models' settings do."""
+        return hashlib.sha256(f"{self.as_json()} {model_settings or None!r}".encode()).hexdigest()[:16]
+
+
+def _basis_points(fraction: float) -> float:
+    points = round(fraction * 10_000.0, 9)
+    return int(points) if points.is_integer() else points

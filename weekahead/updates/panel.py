@@ -1,72 +1,121 @@
 """A stored weekly panel that is brought up to date instead of being rebuilt."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from weekahead.functions.dates import date_literal, instant_literal
-from weekahead.operators.bars import usable_deliveries
-from weekahead.operators.frames import aggregate, union_all, with_columns
+from weekahead.functions.dates import Period, date_literal, instant_literal
+from weekahead.functions.numeric import padded_ratio
+from weekahead.functions.windows import Timeline
+from weekahead.operators.bars import select_universe, usable_deliveries
+from weekahead.operators.frames import aggregate, derive, with_columns
+from weekahead.operators.gaps import fill_gaps
 from weekahead.operators.market import MarketData
 from weekahead.operators.panel import weekly_panel, weekly_panel_since
+from weekahead.operators.technical import LOOKBACK_BARS
 from weekahead.sources.keyed import KeyedTable
 from weekahead.sources.outputs import Outputs
 from weekahead.sources.shared import materialize
-from weekahead.study import PANEL_COLUMNS, WEEK_KEY
+from weekahead.study import FIGURES, PANEL_COLUMNS, WEEK_KEY
+from weekahead.updates.prices import PriceTable
 
 _SCHEMA = "ticker string, week_end date, added_since timestamp, " + ", ".join(
     f"{name} double" for name in PANEL_COLUMNS
 )
 _VALUES = f"array({', '.join(PANEL_COLUMNS)})"
-_FROM_THE_START = "DATE'0001-01-01'"
+
+_YEAR_KEY = ["ticker", "fiscal_year"]
+_YEAR_SCHEMA = "ticker string, fiscal_year int, bar_count bigint, figures array<double>"
+_FIGURES = f"array({', '.join(FIGURES)})"
+_YEARS, _YEARS_BACKWARD = Timeline(("ticker",), "fiscal_year"), Timeline(("ticker",), "fiscal_year DESC")
+# A ratio that a year leaves undefined is carried in from earlier years, so reading cannot start in such a year.
+_DEFINES_RATIOS = " AND ".join(
+    f"({divisor} IS NULL OR {padded_ratio('1D', divisor)} IS NOT NULL)" for divisor in ("eps", "total_revenue")
+)
 
 
 class StoredPanel:
-    """The weekly panel. ``added_since`` names the update that inserted a week, and is null on the first load."""
+    """The weekly panel. ``added_since`` names the update that inserted a week, and is null on the first load.
+
+    Beside it lie the current bars, so that an update reads only the new rows of the feed, and one row for each
+    ticker and year with its number of bars and the company figures that the panel gave them.
+    """
 
     def __init__(self, out: Outputs):
         self.table = KeyedTable(out, "refreshed_panel", _SCHEMA, WEEK_KEY, "week_end")
+        self.prices = PriceTable(out, "refreshed_bars")
+        self.years = KeyedTable(out, "refreshed_years", _YEAR_SCHEMA, _YEAR_KEY)
 
-    def load(self, data: MarketData) -> None:
-        """Store the first panel, unless there is one."""
-        if not self.table.batches:
-            panel = weekly_panel(data.bars(), data.filings(), data.macro())
-            self.table.upsert(with_columns(panel, added_since="timestamp(NULL)"), "load")
+    def load(self, data: MarketData, before: datetime) -> None:
+        """Store the first panel from the rows received before that time, unless there is one."""
+        if self.table.batches:
+            return
+        data = data.received_before(before)
+        self._merge_prices(data, before)
+        bars = select_universe(self.prices.table.read(), data.watchlist)
+        years = _with_figures(_per_year(bars, bar_count="count(*)"), data)
+        self.years.upsert(with_columns(years, figures=_FIGURES), _next_batch(self.years))
+        panel = weekly_panel(bars, data.filings(), data.macro())
+        self.table.upsert(with_columns(panel, added_since="timestamp(NULL)"), "load")
 
     def refresh(self, data: MarketData, since: datetime) -> None:
         """Take in the rows received from ``since`` on; the stored panel must reflect all earlier ones.
 
-        Only the weeks that those rows can reach are recomputed, and only the ones that differ are written,
-        so repeating an update writes no row.
+        Only the weeks that those rows can reach are recomputed, from the years of bars that they look back to.
+        Only weeks that differ are written, so repeating an update writes no row.
         """
+        self._merge_prices(data.received_since(since), since)
         macro = materialize(data.macro())
-        starts = _changed_from(data, macro, since)
-        weeks = materialize(weekly_panel_since(data.bars(), data.filings(), macro, starts))
+        years = materialize(self._years_to_read(data, macro, since))
+        first_year = years.selectExpr("min(fiscal_year)").first()[0]
+        if first_year is None:
+            return
+        starts = aggregate(years, ["ticker"], changed_from="min(changed_from)", first_year="min(fiscal_year)")
+        recent = self.prices.table.read([Period(date(first_year, 1, 1), date.max)], starts.select("ticker"))
+        bars = materialize(recent.join(starts, "ticker").where("year(trade_date) >= first_year"))
+
+        weeks = materialize(weekly_panel_since(bars, years, macro, starts))
         stored = self.table.lookup(weeks).selectExpr(*WEEK_KEY, "added_since", f"{_VALUES} AS stored_values")
         changed = weeks.join(stored, list(WEEK_KEY), "left").where(f"NOT stored_values <=> {_VALUES}")
         added_since = f"IF(stored_values IS NULL, {instant_literal(since)}, added_since)"
-        self.table.upsert(with_columns(changed, added_since=added_since), f"update-{len(self.table.batches)}")
+        self.table.upsert(with_columns(changed, added_since=added_since), _next_batch(self.table))
+        # Written last, so that an update that stopped before this finds the same changes again.
+        counted = _per_year(bars, bar_count="count(*)").join(years.drop("bar_count"), _YEAR_KEY)
+        self.years.upsert(with_columns(counted, figures=_FIGURES), _next_batch(self.years))
 
+    def _merge_prices(self, data: MarketData, instant: datetime) -> None:
+        self.prices.merge(data.deliveries, instant.year, _next_batch(self.prices.table))
 
-def _changed_from(data: MarketData, macro: DataFrame, since: datetime) -> DataFrame:
-    """Per affected ticker, the first day whose features may have changed.
+    def _years_to_read(self, data: MarketData, macro: DataFrame, since: datetime) -> DataFrame:
+        """The years of bars that the update needs, with their figures and the ticker's ``changed_from``.
 
-    Features look backward, so a new bar or macro level matters from its own date on. Company figures are
-    also filled backward: a new filing, or a new bar in a year that has a filing, can reach the first bar.
-    """
-    news = data.received_since(since)
-    bar_years = aggregate(
-        with_columns(usable_deliveries(news.deliveries), fiscal_year="year(trade_date)"),
-        ["ticker", "fiscal_year"],
-        first_date="min(trade_date)",
-    )
-    causes = [
-        bar_years.join(data.filings(), ["ticker", "fiscal_year"], "left").selectExpr(
-            "ticker", f"IF(filing_id IS NULL, first_date, {_FROM_THE_START}) AS day"
-        ),
-        news.financials.selectExpr("ticker", f"{_FROM_THE_START} AS day"),
-    ]
-    first_macro_change = macro.subtract(data.received_before(since).macro()).selectExpr("min(macro_date)").first()[0]
-    if first_macro_change:
-        causes.append(data.watchlist.selectExpr("ticker", f"{date_literal(first_macro_change)} AS day"))
-    return aggregate(union_all(causes), ["ticker"], changed_from="min(day)")
+        Features look backward, so a new bar or macro level matters from its own date on, and a filing from the
+        first year whose filled figures it changes.
+        """
+        arrived = select_universe(usable_deliveries(data.received_since(since).deliveries), data.watchlist)
+        years = self.years.read().join(_per_year(arrived, first_arrival="min(trade_date)"), _YEAR_KEY, "full")
+        macro_change = macro.subtract(data.received_before(since).macro()).selectExpr("min(macro_date)").first()[0]
+        causes = (
+            "first_arrival",
+            f"IF(figures != {_FIGURES}, make_date(fiscal_year, 1, 1), NULL)",
+            f"IF(fiscal_year >= year({date_literal(macro_change)}), {date_literal(macro_change)}, NULL)",
+        )
+        steps = [
+            {"changed_from": _YEARS.whole(f"min(least({', '.join(causes)}))")},
+            {"lead_in": _YEARS_BACKWARD.so_far("sum(IF(fiscal_year < year(changed_from - 6), bar_count, 0))")},
+            {"read_from": _YEARS.whole(f"max(IF(lead_in > {LOOKBACK_BARS} AND {_DEFINES_RATIOS}, fiscal_year, 0))")},
+        ]
+        return derive(_with_figures(years, data), steps).where("changed_from IS NOT NULL AND fiscal_year >= read_from")
+
+
+def _per_year(bars: DataFrame, **aggregates: str) -> DataFrame:
+    return aggregate(with_columns(bars, fiscal_year="year(trade_date)"), _YEAR_KEY, **aggregates)
+
+
+def _with_figures(years: DataFrame, data: MarketData) -> DataFrame:
+    """The figures that the bars of each year get: the year's own, filled along the ticker's years with bars."""
+    return fill_gaps(years.join(data.filings().select(*_YEAR_KEY, *FIGURES), _YEAR_KEY, "left"), FIGURES, _YEARS)
+
+
+def _next_batch(table: KeyedTable) -> str:
+    return f"update-{len(table.batches)}"

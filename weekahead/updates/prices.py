@@ -27,8 +27,8 @@ _DELIVERED = (*BAR_KEY, *BAR_VERSION, "close_price", "volume")
 class PriceTable:
     """One row per ticker and day, with the years of the batches that inserted it and last replaced it."""
 
-    def __init__(self, out: Outputs):
-        self.table = KeyedTable(out, "merged_prices", _SCHEMA, BAR_KEY, "trade_date")
+    def __init__(self, out: Outputs, name: str = "merged_prices"):
+        self.table = KeyedTable(out, name, _SCHEMA, BAR_KEY, "trade_date")
 
     def merge_by_year(self, deliveries: DataFrame) -> None:
         """Apply the deliveries in one batch per UTC year of their arrival, oldest first.
