@@ -76,7 +76,8 @@ def test_an_update_reads_and_recomputes_only_what_it_can_reach(spark, tmp_path,
 
     def watched(bars, *rest):
         weeks = recompute(bars, *rest)
-        seen["first_years"] = {ticker: day.year for ticker, day in bars.groupBy("ticker").agg({"trade_date": "min"}).collect()}
+        years = bars.selectExpr("ticker", "year(trade_date) AS year")
+        seen["first_years"] = dict(years.groupBy("ticker").min("year").collect())
         seen["weeks"] = weeks.where("ticker = 'NEW_BAR'").count()
         return weeks
 

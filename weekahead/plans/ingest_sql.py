@@ -70,7 +70,9 @@ FILE_MACRO_ROWS = f"""
     QUALIFY line_number = max(line_number) OVER (PARTITION BY macro_date)
 """
 
-PRICE_FILE_ROWS = f"SELECT file_name, ticker, trade_date, close_price, volume FROM ({PRICE_LINES}) WHERE accepted AND ticker <> ''"
+PRICE_FILE_ROWS = f"""
+    SELECT file_name, ticker, trade_date, close_price, volume FROM ({PRICE_LINES}) WHERE accepted AND ticker <> ''
+"""
 
 FINANCIAL_FILE_ROWS = f"SELECT * EXCLUDE (line_number) FROM ({_FINANCIAL_LINES})"
 
