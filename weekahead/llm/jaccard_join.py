@@ -101,7 +101,8 @@ def _candidate_sets(texts: DataFrame, groups: int, similarity: Similarity, folde
     def gather(blocks: pa.Table) -> pa.Table:
         values, keys = Ragged.from_arrow(blocks["signatures"]), Ragged.from_arrow(blocks["keys"]).values
         has_met = np.repeat(blocks["has_met"].to_numpy(), values.lengths)
-        return pa.table({"key": np.union1d(keys[has_met], _meet(values.values[~has_met], keys[~has_met])[2])})
+        met = np.union1d(keys[has_met], _meet(values.values[~has_met], keys[~has_met])[2])
+        return pa.table(nest({"bucket": met % groups}, {"keys": met}))
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         return {"shingles": shingle_sets(batch["text"], similarity.shingle_words).to_lists()}
@@ -111,7 +112,9 @@ def _candidate_sets(texts: DataFrame, groups: int, similarity: Similarity, folde
     offers = map_slices(
         keyed.sortWithinPartitions("key"), offer, "group long, has_met boolean, signatures array<long>, keys array<long>"
     )
-    sharing = stage(offers.groupBy("group").applyInArrow(gather, "key long").distinct(), folder)
+    met = offers.groupBy("group").applyInArrow(gather, "bucket long, keys array<long>")
+    met = met.groupBy("bucket").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
+    sharing = stage(met.select(F.explode("keys").alias("key")), folder)
     distinct = keyed.join(sharing, "key", "left_semi").select("text").distinct().withColumn("digest", _digest())
     sets = map_slices(distinct, shingle, "shingles array<long>", keep=["digest"])
     return stage(sets.withColumn("node", F.monotonically_increasing_id()), folder)
