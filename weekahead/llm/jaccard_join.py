@@ -173,22 +173,22 @@ def _rarest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _unsettled_blocks(followers: DataFrame, components: DataFrame, shingles: DataFrame) -> DataFrame:
     """The sets in buckets that span several components, each with those ``signatures`` and a ``block``.
 
-    Sets of one pivot lie in the same blocks. Those in the pivot's own component have blocks to themselves, whose
-    ``sole_component`` says that they need not be compared with each other.
+    A set's home is the component of the pivot of its largest bucket, and sets of one home fill the same blocks.
+    Those that belong to their home have blocks to themselves, whose ``sole_component`` says that they need not be
+    compared with each other.
     """
     placed = _with_component(followers, components)
-    spread = placed.groupBy("signature").agg((F.min("component") < F.max("component")).alias("is_mixed"))
-    nodes = (
-        placed.join(spread.where("is_mixed"), "signature", "left_semi")
-        .groupBy("node", "component")
-        .agg(F.min("pivot").alias("pivot"), F.collect_list("signature").alias("signatures"))
-    )
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    mixed = placed.groupBy("signature").agg(is_mixed, F.count("*").alias("members")).where("is_mixed")
+    main_pivot = F.max(F.struct("members", "pivot"))["pivot"].alias("pivot")
+    nodes = placed.join(mixed, "signature").groupBy("node", "component")
+    nodes = nodes.agg(main_pivot, F.collect_list("signature").alias("signatures"))
     nodes = _with_component(nodes, components, "pivot", "home").join(shingles, "node")
     nodes = nodes.withColumn("at_home", F.col("component") == F.col("home"))
     load = F.sum(F.size("shingles") + _SHINGLES_PER_TEXT) / _SHINGLES_PER_BLOCK
-    block_counts = nodes.groupBy("pivot", "at_home").agg(F.ceil(load).alias("blocks"))
-    return nodes.join(block_counts, ["pivot", "at_home"]).select(
-        F.xxhash64("pivot", "at_home", F.pmod(F.xxhash64("node"), "blocks")).alias("block"),
+    block_counts = nodes.groupBy("home", "at_home").agg(F.ceil(load).alias("blocks"))
+    return nodes.join(block_counts, ["home", "at_home"]).select(
+        F.xxhash64("home", "at_home", F.pmod(F.xxhash64("node"), "blocks")).alias("block"),
         F.when(F.col("at_home"), F.col("component")).alias("sole_component"),
         "component",
         "signatures",
