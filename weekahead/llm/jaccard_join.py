@@ -1,7 +1,7 @@
 """Near-duplicate classes from an exact Jaccard self-join on word shingles, with PartEnum signatures.
 
-1. Texts that share no prefix signature with a different text have no links and drop out; in most corpora, that is
-   nearly all. Exact copies count as one text from here on.
+1. Exact copies become one text. Texts that share no prefix signature with another have no links and drop out; in
+   most corpora, that is nearly all.
 2. The others choose their prefixes again, rarest signatures first, so that a common passage makes no candidates.
    The texts that offer one signature are a bucket.
 3. Each text is compared with the most typical text of its buckets. That joins a family of near copies with a
@@ -49,7 +49,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    """SHA-256 of the text. Spark is told that it is never null, or a join would hash every text again to find out."""
+    return F.coalesce(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), F.lit(b""))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -61,8 +62,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", "text", _digest().alias("digest"))
     with scratch_folder(docs.sparkSession) as folder:
         members = stage(map_slices(texts, measure, "n_shingles long", keep=["doc_id", "digest"]), folder)
-        total = members.agg(F.sum("n_shingles")).first()[0] or 0
-        sets = _candidate_sets(texts, group_count(docs.sparkSession, total, _SHINGLES_PER_GROUP), similarity, folder)
+        sets = stage(_candidate_sets(texts, members, similarity), folder)
         classes = _with_component(sets.select("node", "digest"), _link(sets, similarity, folder))
         return stage(_name_classes(members, classes.select("digest", "component")))
 
@@ -85,8 +85,9 @@ def _with_component(frame: DataFrame, components: DataFrame, node: str = "node",
     return frame.join(components.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _candidate_sets(texts: DataFrame, groups: int, similarity: Similarity, folder: str) -> DataFrame:
+def _candidate_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct texts that share a prefix signature with another: ``node``, ``digest`` and ``shingles``."""
+    groups = group_count(texts.sparkSession, members.agg(F.sum("n_shingles")).first()[0] or 0, _SHINGLES_PER_GROUP)
 
     def offer(batch: pa.RecordBatch) -> Columns:
         signatures = Signatures(shingle_sets(batch["text"], similarity.shingle_words), similarity)
@@ -107,26 +108,24 @@ def _candidate_sets(texts: DataFrame, groups: int, similarity: Similarity, folde
     def shingle(batch: pa.RecordBatch) -> Columns:
         return {"shingles": shingle_sets(batch["text"], similarity.shingle_words).to_lists()}
 
-    keyed = texts.select("text", F.xxhash64("text").alias("key"))
+    # The one shuffle of the texts serves both the signing and the join back.
+    distinct, key = texts.select("digest", "text").dropDuplicates(["digest"]), F.xxhash64("digest").alias("key")
     # In a fixed order, a task that runs again cuts the same slices.
-    offers = map_slices(
-        keyed.sortWithinPartitions("key"), offer, "group long, has_met boolean, signatures array<long>, keys array<long>"
-    )
+    keyed = distinct.sortWithinPartitions("digest").select(key, "text")
+    offers = map_slices(keyed, offer, "group long, has_met boolean, signatures array<long>, keys array<long>")
     met = offers.groupBy("group").applyInArrow(gather, "bucket long, keys array<long>")
     met = met.groupBy("bucket").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
-    sharing = stage(met.select(F.explode("keys").alias("key")), folder)
-    distinct = keyed.join(sharing, "key", "left_semi").select("text").distinct().withColumn("digest", _digest())
-    sets = map_slices(distinct, shingle, "shingles array<long>", keep=["digest"])
-    return stage(sets.withColumn("node", F.monotonically_increasing_id()), folder)
+    sharing = members.select("digest", key).distinct().join(met.select(F.explode("keys").alias("key")), "key")
+    sets = map_slices(distinct.join(sharing, "digest", "left_semi"), shingle, "shingles array<long>", keep=["digest"])
+    return sets.withColumn("node", F.monotonically_increasing_id())
 
 
 def _meet(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct signatures, one key that holds each, and the keys that share a signature with another key."""
+    """The distinct signatures, one key that holds each, and the keys that share a signature."""
     order = np.argsort(signatures)
     signatures, keys = signatures[order], keys[order]
     first = run_starts(signatures)
-    runs = Ragged(run_starts(keys) & ~first, run_offsets(first))
-    return signatures[first], keys[first], np.unique(keys[np.repeat(runs.sums() > 0, runs.lengths)])
+    return signatures[first], keys[first], np.unique(keys[~(first & np.roll(first, -1))])
 
 
 def _link(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
