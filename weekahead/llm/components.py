@@ -7,7 +7,7 @@ task needs all the neighbours of a node, and the number of steps grows with the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekahead.llm.staging import stage
+from weekahead.llm.staging import stage, with_group_figures
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
@@ -16,21 +16,21 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
     edges = stage(edges, folder)
     while not _is_forest_of_stars(edges):
-        edges = stage(_small_star(_large_star(edges)), folder)
+        edges = stage(_small_star(_large_star(edges, folder), folder), folder)
     return edges.toDF("node", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, folder: str) -> DataFrame:
     """Move the low end of each edge on to its own smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    return edges.join(stage(smallest, folder), "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, folder: str) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    edges = with_group_figures(edges, ["high"], folder, F.min("low").alias("smallest"))
     tied = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(tied.alias("high"), F.col("smallest").alias("low")).distinct()
+    return edges.select(tied.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -21,7 +21,7 @@ from weekahead.llm.arrays import Ragged, nest, run_offsets, run_starts
 from weekahead.llm.batches import Columns, map_slices
 from weekahead.llm.components import connected_components
 from weekahead.llm.partenum import Signatures, Similarity
-from weekahead.llm.staging import group_count, stage
+from weekahead.llm.staging import group_count, stage, with_group_figures
 from weekahead.llm.words import shingle_sets
 from weekahead.sources.shared import scratch_folder
 
@@ -64,15 +64,15 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = stage(map_slices(texts, measure, "n_shingles long", keep=["doc_id", "digest"]), folder)
         sets = stage(_candidate_sets(texts, members, similarity), folder)
         classes = _with_component(sets.select("node", "digest"), _link(sets, similarity, folder))
-        return stage(_name_classes(members, classes.select("digest", "component")))
+        return stage(_name_classes(members, classes.select("digest", "component"), folder))
 
 
-def _name_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _name_classes(members: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
     copies = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     linked = copies.join(classes, "digest")
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest")).alias("first")
-    firsts = linked.join(linked.groupBy("component").agg(first), "component").select("digest", "first")
-    return members.join(copies.join(firsts, "digest", "left"), "digest").selectExpr(
+    firsts = with_group_figures(linked, ["component"], folder, first).select("digest", "first")
+    return members.join(stage(copies.join(firsts, "digest", "left"), folder), "digest").selectExpr(
         "doc_id",
         "n_shingles",
         "if(n_shingles = 0, doc_id, coalesce(first.first_id, first_id)) AS component_id",
@@ -130,21 +130,21 @@ def _meet(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _link(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """The connected components of the links between the sets."""
-    buckets = stage(_rarest_prefixes(sets, similarity), folder)
-    pivots = buckets.groupBy("signature").agg(F.min(F.struct("oddness", "node"))["node"].alias("pivot"))
-    followers = buckets.join(pivots, "signature").where("node != pivot").select("signature", "node", "pivot")
-    followers = stage(followers, folder)
+    buckets = stage(_rarest_prefixes(sets, similarity, folder), folder)
+    pivot = F.min(F.struct("oddness", "node"))["node"].alias("pivot")
+    followers = with_group_figures(buckets, ["signature"], folder, pivot).where("node != pivot")
+    followers = stage(followers.select("signature", "node", "pivot"), folder)
 
     shingles = sets.select("node", "shingles")
     pairs = followers.select("node", "pivot").distinct().join(shingles, "node").join(shingles.toDF("pivot", "other"), "pivot")
     sizes = [F.size(held).cast("long") for held in (F.array_intersect("shingles", "other"), "shingles", "other")]
     components = connected_components(pairs.where(similarity.holds(*sizes)).select("node", "pivot"), folder)
 
-    blocks = stage(_unsettled_blocks(followers, components, shingles), folder)
+    blocks = stage(_unsettled_blocks(followers, components, shingles, folder), folder)
     return connected_components(components.union(_compare_tiles(blocks, similarity)), folder)
 
 
-def _rarest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _rarest_prefixes(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """``node`` and ``signature`` for the shared signatures of each prefix; ``oddness`` is the share of unshared ones."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
@@ -164,12 +164,12 @@ def _rarest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     sets = sets.select("node", "shingles")
     signed = map_slices(sets, sign, "node long, signature long", by="shingles")
-    counted = signed.join(signed.groupBy("signature").count().where("count > 1"), "signature")
+    counted = signed.join(stage(signed.groupBy("signature").count().where("count > 1"), folder), "signature")
     shared = counted.groupBy("node").agg(F.collect_list(F.struct("signature", "count")).alias("shared"))
     return map_slices(sets.join(shared, "node"), choose, "signature long, node long, oddness double", by="shingles")
 
 
-def _unsettled_blocks(followers: DataFrame, components: DataFrame, shingles: DataFrame) -> DataFrame:
+def _unsettled_blocks(followers: DataFrame, components: DataFrame, shingles: DataFrame, folder: str) -> DataFrame:
     """The sets in buckets that span several components, each with those ``signatures`` and a ``block``.
 
     A set's home is the component of the pivot of its largest bucket, and sets of one home fill the same blocks.
@@ -180,13 +180,12 @@ def _unsettled_blocks(followers: DataFrame, components: DataFrame, shingles: Dat
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
     mixed = placed.groupBy("signature").agg(is_mixed, F.count("*").alias("members")).where("is_mixed")
     main_pivot = F.max(F.struct("members", "pivot"))["pivot"].alias("pivot")
-    nodes = placed.join(mixed, "signature").groupBy("node", "component")
+    nodes = placed.join(stage(mixed, folder), "signature").groupBy("node", "component")
     nodes = nodes.agg(main_pivot, F.collect_list("signature").alias("signatures"))
     nodes = _with_component(nodes, components, "pivot", "home").join(shingles, "node")
-    nodes = nodes.withColumn("at_home", F.col("component") == F.col("home"))
+    nodes = stage(nodes.withColumn("at_home", F.col("component") == F.col("home")), folder)
     load = F.sum(F.size("shingles") + _SHINGLES_PER_TEXT) / _SHINGLES_PER_BLOCK
-    block_counts = nodes.groupBy("home", "at_home").agg(F.ceil(load).alias("blocks"))
-    return nodes.join(block_counts, ["home", "at_home"]).select(
+    return with_group_figures(nodes, ["home", "at_home"], folder, F.ceil(load).alias("blocks")).select(
         F.xxhash64("home", "at_home", F.pmod(F.xxhash64("node"), "blocks")).alias("block"),
         F.when(F.col("at_home"), F.col("component")).alias("sole_component"),
         "component",

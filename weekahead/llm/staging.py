@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from weekahead.sources.shared import new_work_folder
 
@@ -26,6 +26,15 @@ def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def with_group_figures(rows: DataFrame, keys: list[str], folder: str, *aggregates: Column) -> DataFrame:
+    """Give each row the aggregates of its group, without bringing any group together in one task.
+
+    Spark splits a skewed join only if both sides are shuffled for that very join. A summary that came straight from
+    its own shuffle would prevent that, so it is stored first.
+    """
+    return rows.join(stage(rows.groupBy(*keys).agg(*aggregates), folder), keys)
+
+
 def group_count(spark: SparkSession, items: int, group_size: int) -> int:
     """Enough groups to hold about ``group_size`` items each at most, and to use every shuffle partition."""
     return max(-(-items // group_size), int(spark.conf.get("spark.sql.shuffle.partitions")))
