@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekahead.llm.arrays import Ragged, nest, run_offsets, run_starts
+from weekahead.llm.arrays import Ragged, nest, run_starts
 from weekahead.llm.batches import Columns, map_slices
 from weekahead.llm.components import connected_components
 from weekahead.llm.partenum import Signatures, Similarity
 from weekahead.llm.staging import group_count, stage, with_group_figures
+from weekahead.llm.tiles import link_components, list_links
 from weekahead.llm.words import shingle_sets
 from weekahead.sources.shared import scratch_folder
 
@@ -40,6 +41,23 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     return _classify(docs, similarity).select("doc_id", "n_shingles", "component_id")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Every link between two different texts, each named by its smallest id: ``doc_id``, ``other_id``, ``jaccard``.
+
+    All buckets are compared in full for this, and a family of near copies has links in the square of its size.
+    Where classes will do, :func:`similarity_classes` is far cheaper.
+    """
+    with scratch_folder(docs.sparkSession) as folder:
+        members, sets = _members_and_sets(docs, similarity, folder)
+        buckets, components = _link_to_pivots(sets, similarity, folder)
+        blocks = stage(_blocks(buckets, components, sets, folder, only_mixed=False), folder)
+        first_ids = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+        names = stage(first_ids.join(sets, "digest").select("node", "doc_id"), folder)
+        pairs = list_links(blocks, similarity).join(names, "node").join(names.toDF("other", "other_id"), "other")
+        ids = F.sort_array(F.array("doc_id", "other_id"))
+        return stage(pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, with all its columns: that of the smallest id. Wordless texts stay, once for each id."""
     firsts = _classify(docs, similarity).where("doc_id <=> component_id AND digest = first_digest")
@@ -55,16 +73,24 @@ def _digest() -> Column:
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """As :func:`similarity_classes`, with the ``digest`` of the text and the ``first_digest`` of its class."""
+    with scratch_folder(docs.sparkSession) as folder:
+        members, sets = _members_and_sets(docs, similarity, folder)
+        buckets, components = _link_to_pivots(sets, similarity, folder)
+        blocks = stage(_blocks(buckets.where("node != pivot"), components, sets, folder, only_mixed=True), folder)
+        components = connected_components(components.union(link_components(blocks, similarity)), folder)
+        classes = _with_component(sets.select("node", "digest"), components).select("digest", "component")
+        return stage(_name_classes(members, classes, folder))
+
+
+def _members_and_sets(docs: DataFrame, similarity: Similarity, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id``, ``digest`` and ``n_shingles``, and the result of :func:`_candidate_sets`."""
 
     def measure(batch: pa.RecordBatch) -> Columns:
         return {"n_shingles": shingle_sets(batch["text"], similarity.shingle_words).lengths}
 
     texts = docs.select("doc_id", "text", _digest().alias("digest"))
-    with scratch_folder(docs.sparkSession) as folder:
-        members = stage(map_slices(texts, measure, "n_shingles long", keep=["doc_id", "digest"]), folder)
-        sets = stage(_candidate_sets(texts, members, similarity), folder)
-        classes = _with_component(sets.select("node", "digest"), _link(sets, similarity, folder))
-        return stage(_name_classes(members, classes.select("digest", "component"), folder))
+    members = stage(map_slices(texts, measure, "n_shingles long", keep=["doc_id", "digest"]), folder)
+    return members, stage(_candidate_sets(texts, members, similarity), folder)
 
 
 def _name_classes(members: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
@@ -128,24 +154,21 @@ def _meet(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return signatures[first], keys[first], np.unique(keys[~(first & np.roll(first, -1))])
 
 
-def _link(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """The connected components of the links between the sets."""
-    buckets = stage(_rarest_prefixes(sets, similarity, folder), folder)
+def _link_to_pivots(sets: DataFrame, similarity: Similarity, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The buckets as ``signature``, ``node`` and ``pivot``, and the components of the links to those pivots."""
+    offered = stage(_rarest_prefixes(sets, similarity, folder), folder)
     pivot = F.min(F.struct("oddness", "node"))["node"].alias("pivot")
-    followers = with_group_figures(buckets, ["signature"], folder, pivot).where("node != pivot")
-    followers = stage(followers.select("signature", "node", "pivot"), folder)
+    buckets = stage(with_group_figures(offered, ["signature"], folder, pivot).drop("oddness"), folder)
 
     shingles = sets.select("node", "shingles")
-    pairs = followers.select("node", "pivot").distinct().join(shingles, "node").join(shingles.toDF("pivot", "other"), "pivot")
+    pairs = buckets.where("node != pivot").select("node", "pivot").distinct()
+    pairs = pairs.join(shingles, "node").join(shingles.toDF("pivot", "other"), "pivot")
     sizes = [F.size(held).cast("long") for held in (F.array_intersect("shingles", "other"), "shingles", "other")]
-    components = connected_components(pairs.where(similarity.holds(*sizes)).select("node", "pivot"), folder)
-
-    blocks = stage(_unsettled_blocks(followers, components, shingles, folder), folder)
-    return connected_components(components.union(_compare_tiles(blocks, similarity)), folder)
+    return buckets, connected_components(pairs.where(similarity.holds(*sizes)).select("node", "pivot"), folder)
 
 
 def _rarest_prefixes(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """``node`` and ``signature`` for the shared signatures of each prefix; ``oddness`` is the share of unshared ones."""
+    """Each shared ``signature`` in the prefix of each ``node``, whose ``oddness`` is its share of unshared ones."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
         signatures = Signatures(Ragged.from_arrow(batch["shingles"]), similarity)
@@ -169,68 +192,24 @@ def _rarest_prefixes(sets: DataFrame, similarity: Similarity, folder: str) -> Da
     return map_slices(sets.join(shared, "node"), choose, "signature long, node long, oddness double", by="shingles")
 
 
-def _unsettled_blocks(followers: DataFrame, components: DataFrame, shingles: DataFrame, folder: str) -> DataFrame:
-    """The sets in buckets that span several components, each with those ``signatures`` and a ``block``.
+def _blocks(buckets: DataFrame, components: DataFrame, sets: DataFrame, folder: str, only_mixed: bool) -> DataFrame:
+    """The sets of the buckets, or of those that span several components, as :mod:`weekahead.llm.tiles` takes them.
 
     A set's home is the component of the pivot of its largest bucket, and sets of one home fill the same blocks.
-    Those that belong to their home have blocks to themselves, whose ``sole_component`` says that they need not be
-    compared with each other.
+    Those that belong to their home have blocks to themselves.
     """
-    placed = _with_component(followers, components)
+    placed = _with_component(buckets, components)
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    mixed = placed.groupBy("signature").agg(is_mixed, F.count("*").alias("members")).where("is_mixed")
+    wanted = placed.groupBy("signature").agg(is_mixed, F.count("*").alias("members"))
+    wanted = stage(wanted.where("is_mixed") if only_mixed else wanted, folder)
     main_pivot = F.max(F.struct("members", "pivot"))["pivot"].alias("pivot")
-    nodes = placed.join(stage(mixed, folder), "signature").groupBy("node", "component")
+    nodes = placed.join(wanted, "signature").groupBy("node", "component")
     nodes = nodes.agg(main_pivot, F.collect_list("signature").alias("signatures"))
-    nodes = _with_component(nodes, components, "pivot", "home").join(shingles, "node")
+    nodes = _with_component(nodes, components, "pivot", "home").join(sets.select("node", "shingles"), "node")
     nodes = stage(nodes.withColumn("at_home", F.col("component") == F.col("home")), folder)
     load = F.sum(F.size("shingles") + _SHINGLES_PER_TEXT) / _SHINGLES_PER_BLOCK
     return with_group_figures(nodes, ["home", "at_home"], folder, F.ceil(load).alias("blocks")).select(
         F.xxhash64("home", "at_home", F.pmod(F.xxhash64("node"), "blocks")).alias("block"),
         F.when(F.col("at_home"), F.col("component")).alias("sole_component"),
-        "component",
-        "signatures",
-        "shingles",
-    )
-
-
-def _compare_tiles(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components, from every tile of two blocks that have a signature in common."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        block, component = tile["block"].to_numpy(), tile["component"].to_numpy()
-        signatures, shingles = _Overlaps(tile["signatures"]), _Overlaps(tile["shingles"])
-        merged, right = component.copy(), np.flatnonzero(block == block.max())
-        for row in np.flatnonzero(block == block.min()):
-            others = right[merged[right] != merged[row]]
-            others = others[signatures.shared(row, others) > 0]
-            others = others[similarity.holds(shingles.shared(row, others), shingles.sizes[row], shingles.sizes[others])]
-            merged[np.isin(merged, merged[others])] = merged[row]
-        links = np.unique(np.stack([component, merged])[:, component != merged], axis=1)
-        return pa.table({"node": links[0], "component": links[1]})
-
-    offered = blocks.select("block", "sole_component", F.explode("signatures").alias("signature")).distinct()
-    tiles = (
-        offered.join(offered.toDF("other_block", "other_component", "signature"), "signature")
-        .where("block <= other_block AND coalesce(sole_component != other_component, true)")
-        .select(F.array("block", "other_block").alias("tile"))
-        .distinct()
+        *("node", "component", "signatures", "shingles"),
     )
-    members = tiles.withColumn("block", F.explode(F.array_distinct("tile"))).join(blocks, "block")
-    return members.groupBy("tile").applyInArrow(compare, "node long, component long")
-
-
-class _Overlaps:
-    """Counts what one set of a tile has in common with others."""
-
-    def __init__(self, column: pa.ChunkedArray):
-        sets = Ragged.from_arrow(column)
-        distinct, codes = np.unique(sets.values, return_inverse=True)
-        self.sizes = sets.lengths
-        self._sets = Ragged(codes, sets.offsets)
-        self._holder = np.full(len(distinct), -1)
-
-    def shared(self, row: int, others: np.ndarray) -> np.ndarray:
-        self._holder[self._sets[row]] = row
-        taken = self._sets.take(others)
-        return Ragged(self._holder[taken.values] == row, taken.offsets).sums()
