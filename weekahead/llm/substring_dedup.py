@@ -89,7 +89,7 @@ def _suspect_passages(texts: DataFrame, window: int, group_size: int, folder: st
 
     partition = PrefixPartition.fit(texts, window, group_size, folder)
     leaves = repeated_suffixes(texts.withColumn("start", F.lit(0)), ["doc_id"], LetterPaths, partition)
-    suspects = stage(leaves.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")), folder)
+    suspects = stage(leaves, folder)
     return map_slices(texts.join(suspects, "doc_id"), chain_up, "doc_id long, version long, start int, end int, text binary")
 
 

@@ -66,7 +66,7 @@ class PrefixPartition:
             if not len(growing):
                 break
             prefixes[growing] = extend_hash(prefixes[growing], hashes[at[growing] + length])
-        return (scramble(prefixes) % np.uint64(self.groups)).astype(np.int64)
+        return _deal(prefixes, self.groups)
 
 
 class LetterPaths:
@@ -152,7 +152,7 @@ def deep_nodes(levels: Iterator[np.ndarray], count: int) -> Ragged:
 def repeated_suffixes(
     texts: DataFrame, keys: Sequence[str], paths: type[LetterPaths | WordPaths], partition: PrefixPartition
 ) -> DataFrame:
-    """The leaves that ``paths`` reports below deep nodes: rows of the ``keys`` and some of their ``starts``.
+    """The leaves that ``paths`` reports below deep nodes: one row of ``starts`` for each value of the ``keys``.
 
     ``texts`` has the integer ``keys``, ``text``, and ``start``, the number of its first word. A suffix is earlier
     than another by its keys and then by its start.
@@ -173,7 +173,7 @@ def repeated_suffixes(
         later = _later_leaves(nodes, [np.arange(len(at))])
         sent = _by_group(np.delete(np.arange(len(at)), later), group)
         # What the slice has settled passes through groups of negative number, which are dealt by position.
-        passing = -1 - (scramble(place[keys[0]]) % np.uint64(groups)).astype(np.int64)
+        passing = -1 - _deal(place[keys[0]], groups)
         settled = _by_group(nodes.values if paths.reports_earliest else later, passing)
         blocks = sent.extend(settled)
         return {
@@ -188,13 +188,22 @@ def repeated_suffixes(
             nodes = deep_nodes(paths.unpack(blocks["paths"], depth).levels(), len(place["start"]))
             found = nodes.values if paths.reports_earliest else _later_leaves(nodes, list(place.values()))
             place = {name: values[found] for name, values in place.items()}
+        return pa.table(nest({"bucket": _deal(place[keys[0]], groups)}, place))
+
+    def gather(blocks: pa.Table) -> pa.Table:
+        place = {name: Ragged.from_arrow(blocks[name]).values for name in places}
         return pa.table(nest({name: place[name] for name in keys}, {"starts": place["start"]}))
 
     # In this order a slice's first suffix is its earliest, and a task that runs again cuts the same slices.
     ordered = texts.select(*places, "text").sortWithinPartitions(*places)
-    lists = "".join(f"{name} array<long>, " for name in keys)
-    blocks = map_slices(ordered, scatter, f"group long, paths binary, {lists}start array<int>", size=paths.slice_bytes)
-    return blocks.groupBy("group").applyInArrow(grow, "".join(f"{name} long, " for name in keys) + "starts array<int>")
+    lists = "".join(f"{name} array<long>, " for name in keys) + "start array<int>"
+    blocks = map_slices(ordered, scatter, f"group long, paths binary, {lists}", size=paths.slice_bytes)
+    leaves = blocks.groupBy("group").applyInArrow(grow, f"bucket long, {lists}").groupBy("bucket")
+    return leaves.applyInArrow(gather, "".join(f"{name} long, " for name in keys) + "starts array<int>")
+
+
+def _deal(values: np.ndarray, groups: int) -> np.ndarray:
+    return (scramble(values) % np.uint64(groups)).astype(np.int64)
 
 
 def _later_leaves(nodes: Ragged, places: Sequence[np.ndarray]) -> np.ndarray:
