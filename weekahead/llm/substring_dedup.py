@@ -1,10 +1,13 @@
 """Removing every passage that has occurred before, in any document, by prefix-partitioned suffix trees.
 
-The trees are grown twice. The first forest holds every suffix of the corpus, spelled in a few bits per word; nearly
-all end as leaves. The others chain into maximal passages that may repeat. The second forest holds only the distinct
-ones among those passages, spelled in their very words, so no word is ever removed on the strength of a hash.
+The trees are grown three times, over less and less text. The first forest holds every suffix of the corpus, spelled
+in a few bits per word; nearly all end as leaves. The others chain into maximal passages that may repeat. Of equal
+passages the earliest stays, and a second forest finds the parts of those that may still repeat elsewhere. The third
+holds these parts spelled in their very words, so no word is ever removed on the strength of a hash.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +25,7 @@ WINDOW = 20
 GROUP_SIZE = 2**20
 
 _DOCUMENT = ["doc_id", "version"]
+_PLACE = [*_DOCUMENT, "start"]
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE) -> DataFrame:
@@ -58,39 +62,47 @@ def _cut(docs: DataFrame, window: int, group_size: int, keep: list[str]) -> Data
 def _repeated_spans(texts: DataFrame, window: int, group_size: int) -> DataFrame:
     """For each document that has any, the ``spans`` of words that repeat earlier ones. They may overlap."""
     with scratch_folder(texts.sparkSession) as folder:
-        passages = stage(_suspect_passages(texts, window, group_size, folder), folder)
-        place = [*_DOCUMENT, "start"]
-        distinct = passages.groupBy("text").agg(F.min(F.struct(*place)).alias("first")).select("first.*", "text")
-        distinct = stage(distinct, folder)
-        copies = passages.join(distinct, place, "left_anti").select(*place, "end")
+        texts, repeats = texts.withColumn("start", F.lit(0)), []
+        for key in (F.col("doc_id"), F.xxhash64(*_PLACE)):
+            passages = stage(_suspect_passages(texts.withColumn("key", key), window, group_size, folder), folder)
+            earliest = passages.groupBy("text").agg(F.min(F.struct(*_PLACE)).alias("first"))
+            texts = stage(earliest.select("first.*", "text"), folder)
+            repeats.append(passages.join(texts, _PLACE, "left_anti").select(*_PLACE, "end"))
 
-        partition = PrefixPartition.fit(distinct, window, max(group_size // window, 1), folder)
-        leaves = repeated_suffixes(distinct, _DOCUMENT, WordPaths, partition)
-        windows = leaves.select(*_DOCUMENT, F.explode("starts").alias("start")).withColumn("end", F.col("start") + window)
-        spans = F.collect_list(F.struct("start", "end")).alias("spans")
-        return stage(copies.union(windows).groupBy(*_DOCUMENT).agg(spans))
+        partition = PrefixPartition.fit(texts, window, max(group_size // window, 1), folder)
+        leaves = repeated_suffixes(texts, _DOCUMENT, WordPaths, partition)
+        windows = leaves.select(*_DOCUMENT, F.explode("starts").alias("start"))
+        spans = reduce(DataFrame.union, repeats, windows.withColumn("end", F.col("start") + window))
+        return stage(spans.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
 def _suspect_passages(texts: DataFrame, window: int, group_size: int, folder: str) -> DataFrame:
-    """The ``text`` from word ``start`` up to ``end`` of each maximal run of suffixes below deep nodes."""
+    """The ``text`` from word ``start`` up to ``end`` of each maximal run of suffixes below deep nodes.
+
+    Suffixes find their way back by ``key``. Texts that share one get each other's too, which only adds suspects.
+    """
 
     def chain_up(batch: pa.RecordBatch) -> Columns:
         words, starts = Words(batch["text"]), Ragged.from_arrow(batch["starts"])
         row = owners(starts.lengths)
-        fits = starts.values + window <= words.counts[row]
-        marked = np.unique((row << 32 | starts.values)[fits])
+        marked = np.unique((row << 32 | starts.values)[starts.values + window <= words.counts[row]])
         opens = run_starts(marked - np.arange(len(marked)))
         row, start = np.divmod(marked[opens], 2**32)
         end = marked[np.roll(opens, -1)] % 2**32 + window
         first_byte = words.starts[words.offsets[row] + start]
         sizes = words.ends[words.offsets[row] + end - 1] - first_byte
-        text = Ragged(words.texts.values[ranges(first_byte, sizes)], offsets_of(sizes)).to_binary()
-        return {**{name: batch[name].take(row) for name in _DOCUMENT}, "start": start, "end": end, "text": text}
+        origin = batch["start"].to_numpy()[row]
+        return {
+            **{name: batch[name].take(row) for name in _DOCUMENT},
+            "start": origin + start,
+            "end": origin + end,
+            "text": Ragged(words.texts.values[ranges(first_byte, sizes)], offsets_of(sizes)).to_binary(),
+        }
 
     partition = PrefixPartition.fit(texts, window, group_size, folder)
-    leaves = repeated_suffixes(texts.withColumn("start", F.lit(0)), ["doc_id"], LetterPaths, partition)
-    suspects = stage(leaves, folder)
-    return map_slices(texts.join(suspects, "doc_id"), chain_up, "doc_id long, version long, start int, end int, text binary")
+    leaves = repeated_suffixes(texts.withColumn("start", F.lit(0)), ["key"], LetterPaths, partition)
+    suspects = texts.join(stage(leaves, folder), "key")
+    return map_slices(suspects, chain_up, "doc_id long, version long, start int, end int, text binary")
 
 
 def _remove_spans(batch: pa.RecordBatch) -> Columns:
