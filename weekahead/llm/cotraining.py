@@ -63,12 +63,12 @@ class QualityModel:
 
     @classmethod
     def fit(cls, described: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> "QualityModel":
-        """Co-train on stored rows of :func:`~weekahead.llm.quality_views.describe` and ``labels`` (``doc_id``, ``quality``).
+        """Co-train on stored rows of :func:`describe`, and ``labels`` (``doc_id``, ``quality``).
 
         A null label is none, and of several for an id, 0 wins. Without labels to calibrate on, every score is 0.5.
         """
-        known = labels.select("doc_id", F.col("quality").cast("int")).dropna()
-        rows = described.where("has_words").join(known.groupBy("doc_id").agg(F.min("quality").alias("label")), "doc_id", "left")
+        known = labels.select("doc_id", F.col("quality").cast("int")).dropna().groupBy("doc_id")
+        rows = described.where("has_words").join(known.agg(F.min("quality").alias("label")), "doc_id", "left")
         draw = F.xxhash64(F.col("doc_id").cast("long"))
         set_aside = F.col("label").isNotNull() & (F.pmod(draw, settings.calibrate_every) == 0)
         with scratch_folder(described.sparkSession) as folder:
@@ -82,7 +82,7 @@ class QualityModel:
         return cls(views, Calibration((0, 0, 0)).refit(margins, held["label"].to_numpy()))
 
     def score(self, described: DataFrame) -> DataFrame:
-        """For every row: ``doc_id``, ``score``, ``content_score`` and ``page_score``. All are 0 for a text without words."""
+        """For every row: ``doc_id``, ``score``, ``content_score`` and ``page_score``; 0 for a wordless text."""
 
         def predict(batch: pa.RecordBatch) -> Columns:
             scores = {f"{name}_score": view.probabilities(batch) for name, view in self.views.items()}
@@ -100,7 +100,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining =
 
 
 def _moments(rows: DataFrame, teachers: dict[str, ViewClassifier], confidence: float) -> dict[str, np.ndarray]:
-    """For each view, the sums of products of its features and the label as ±1: over true labels, and over passed ones."""
+    """For each view, the sums of products of its features and the label as ±1, over true and over passed labels."""
     shapes = {view: (2, width + 1, width + 1) for view, width in WIDTHS.items()}
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

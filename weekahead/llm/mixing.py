@@ -39,7 +39,7 @@ class Mixture:
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(*weights, self.budget) < 0 or min(self.most_passes, self.block_words) < 1:
-            raise ValueError("weights and budget must not be negative, and most_passes and block_words must be positive")
+            raise ValueError("weights and budget must not be negative, nor most_passes or block_words below 1")
 
 
 def mixture_schedule(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -100,7 +100,7 @@ def _with_taken(rows: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def _totals_before(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
-    """Add the sum of each value over the earlier rows of the same keys. Rows are ordered by ``bucket``, then ``order``."""
+    """Add the sum of each value over the earlier rows of the same keys: by ``bucket``, then by ``order``."""
     across = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(*keys, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     totals = frame.groupBy(*keys, "bucket").agg(*(F.sum(value).alias(name) for name, value in values.items()))
@@ -133,7 +133,8 @@ def _source_targets(rows: DataFrame, mixture: Mixture, folder: str) -> DataFrame
     # Sources run out in the order of their supply per weight. Had just those before a source run out, the rest would
     # get a certain number of words per weight; the highest of these numbers is the one that holds in the end.
     by_supply = ["supply_per_weight", "source_rank"]
-    ranked = _in_ranges(ranked.withColumn("supply_per_weight", F.try_divide(supply, F.col("weight"))), by_supply, folder)
+    ranked = ranked.withColumn("supply_per_weight", F.try_divide(supply, F.col("weight")))
+    ranked = _in_ranges(ranked, by_supply, folder)
     words, weight = ranked.agg(F.zeroifnull(F.sum("source_size")), F.zeroifnull(F.sum("weight"))).first()
     spent = _totals_before(ranked.where("weight > 0"), [], by_supply, spent_words=supply, spent_weight=F.col("weight"))
     level = F.try_divide(mixture.budget * words - F.col("spent_words"), weight - F.col("spent_weight"))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekahead.llm.rows import restore_rows, row_without_text
 from weekahead.llm.words import WORD
 
 # Characters of markup and decoration, marks that end a sentence, and what stands between the items of a menu.
@@ -67,8 +68,7 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge` keeps, with all their columns and the cleaned ``text``."""
     verdict = F.explode(F.array(_verdict(F.coalesce("text", F.lit("")), rules))).alias("verdict")
-    kept = docs.select(F.struct("*").alias("row"), verdict).where("verdict.kept")
-    return kept.select(F.col("row").withField("text", F.col("verdict.clean_text")).alias("row")).select("row.*")
+    return restore_rows(docs.select(row_without_text(), verdict).where("verdict.kept"), "verdict.clean_text")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -84,12 +84,13 @@ def _verdict(text: Column, rules: QualityRules) -> Column:
     def measure(lines: Column) -> Column:
         worded = F.filter(lines, lambda line: line.chars > 0)["text"]
         failed = F.filter(lines, lambda line: line.broken_rule.isNotNull())
+        repeated = _let(F.flatten(lines.words), lambda words: _repeated_words(words, rules.repeat_window))
         return F.struct(
             _total(lines, lambda line: F.size(line.words)).alias("n_words"),
             _total(lines, lambda line: line.chars).alias("word_chars"),
             _total(lines, lambda line: line.symbols).alias("n_symbols"),
             (F.size(worded) - F.size(F.array_distinct(worded))).cast("long").alias("n_dup_lines"),
-            _let(F.flatten(lines.words), lambda words: _repeated_words(words, rules.repeat_window)).alias("n_repeat_words"),
+            repeated.alias("n_repeat_words"),
             F.size(failed).cast("long").alias("n_failed_lines"),
             _total(failed, lambda line: line.chars).alias("lost_chars"),
             F.sort_array(F.array_distinct(failed["broken_rule"])).alias("failed_rules"),
@@ -100,8 +101,9 @@ def _verdict(text: Column, rules: QualityRules) -> Column:
         repetitive = 100 * found.n_repeat_words > rules.most_repeated_percent * found.n_words
         base_failed = (found.n_words < rules.fewest_words) | repetitive
         kept = ~base_failed & (100 * found.lost_chars <= rules.most_lost_percent * found.word_chars)
+        measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         return F.struct(
-            *(found[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+            *(found[name].alias(name) for name in measures),
             base_failed.alias("base_failed"),
             kept.alias("kept"),
             *(found[name].alias(name) for name in ("n_failed_lines", "lost_chars", "failed_rules", "clean_text")),
@@ -115,8 +117,8 @@ def _judge_line(line: Column, rules: QualityRules) -> Column:
         return F.regexp_count(line, F.lit(pattern)).cast("long")
 
     def judged(found: Column) -> Column:
-        words = F.size(found.words)
-        is_menu = _let(count(SEPARATOR), lambda marks: (marks >= 2) & (words - marks < rules.words_per_separator * marks))
+        words, spacing = F.size(found.words), rules.words_per_separator
+        is_menu = _let(count(SEPARATOR), lambda marks: (marks >= 2) & (words - marks < spacing * marks))
         is_notice = (words <= rules.notice_words) & line.rlike(_any_of(BOILERPLATE))
         is_noisy = words < rules.words_per_noise * (found.symbols + count("[!?]{2,}"))
         broken_rule = (
@@ -133,7 +135,8 @@ def _judge_line(line: Column, rules: QualityRules) -> Column:
             broken_rule.alias("broken_rule"),
         )
 
-    return _let(F.struct(F.regexp_extract_all(line, F.lit(WORD), 0).alias("words"), count(SYMBOL).alias("symbols")), judged)
+    counted = F.struct(F.regexp_extract_all(line, F.lit(WORD), 0).alias("words"), count(SYMBOL).alias("symbols"))
+    return _let(counted, judged)
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:

@@ -24,7 +24,8 @@ _KINDS = (
     b",;:'\"()-",
     b"!?",
 )
-_KIND_OF = np.array([next((kind for kind, held in enumerate(_KINDS) if byte in held), 7) for byte in range(256)], np.uint8)
+_KNOWN_KINDS = {byte: kind for kind, held in enumerate(_KINDS) for byte in held}
+_KIND_OF = np.array([_KNOWN_KINDS.get(byte, len(_KINDS)) for byte in range(256)], np.uint8)
 _WORD_BUCKETS = 128
 _REPEAT_LENGTHS = 4
 _NAME_BUCKETS = {"source": 32, "lang": 8}
@@ -44,7 +45,7 @@ WIDTHS = {
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``has_words`` and the views ``content`` and ``page``. A null source or language is a name of its own."""
+    """``doc_id``, ``has_words`` and the views ``content`` and ``page``. Null counts as a source or language."""
 
     def views(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])

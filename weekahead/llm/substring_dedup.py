@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekahead.llm.arrays import Ragged, offsets_of, owners, ranges, run_starts
+from weekahead.llm.arrays import Ragged, offsets_of, owners, ranges, run_offsets, run_starts
 from weekahead.llm.batches import Columns, map_slices
+from weekahead.llm.rows import restore_rows, row_without_text
 from weekahead.llm.staging import stage
 from weekahead.llm.suffix_trees import LetterPaths, PrefixPartition, WordPaths, repeated_suffixes
 from weekahead.llm.words import Words
@@ -26,6 +27,8 @@ GROUP_SIZE = 2**20
 
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "start"]
+# A longer run goes on in a further passage, so that spelling out the suffixes of one takes bounded memory.
+_SUFFIXES_PER_PASSAGE = 2**13
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE) -> DataFrame:
@@ -43,11 +46,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, group_size: int = GROU
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE) -> DataFrame:
-    """The rows with all their columns and the ``text`` that :func:`remove_repeats` leaves, unless it takes every word."""
-    others = [name for name in docs.columns if name != "text"]
-    rows = docs.select("doc_id", "text", F.struct(*others).alias("row"))
-    kept = _cut(rows, window, group_size, ["row"]).where("n_removed = 0 OR n_removed < n_words")
-    return kept.select("row.*", "text").select(*docs.columns)
+    """The rows, with all columns and the ``text`` that :func:`remove_repeats` leaves, unless it takes every word."""
+    cut = _cut(docs.select("doc_id", "text", row_without_text()), window, group_size, ["row"])
+    return restore_rows(cut.where("n_removed = 0 OR n_removed < n_words"))
 
 
 def _cut(docs: DataFrame, window: int, group_size: int, keep: list[str]) -> DataFrame:
@@ -86,7 +87,8 @@ def _suspect_passages(texts: DataFrame, window: int, group_size: int, folder: st
         words, starts = Words(batch["text"]), Ragged.from_arrow(batch["starts"])
         row = owners(starts.lengths)
         marked = np.unique((row << 32 | starts.values)[starts.values + window <= words.counts[row]])
-        opens = run_starts(marked - np.arange(len(marked)))
+        runs = np.diff(run_offsets(run_starts(marked - np.arange(len(marked)))))
+        opens = ranges(0, runs) % _SUFFIXES_PER_PASSAGE == 0
         row, start = np.divmod(marked[opens], 2**32)
         end = marked[np.roll(opens, -1)] % 2**32 + window
         first_byte = words.starts[words.offsets[row] + start]
@@ -122,10 +124,11 @@ def _remove_spans(batch: pa.RecordBatch) -> Columns:
     stays = np.ones(len(words.texts.values), bool)
     stays[ranges(words.starts[start], last_byte - words.starts[start])] = False
     text = words.texts.filter(stays).to_binary().view(pa.string())
-    merged = pa.StructArray.from_arrays([start - words.offsets[span_row], end - words.offsets[span_row]], ["start", "end"])
+    merged = pa.StructArray.from_arrays([edge - words.offsets[span_row] for edge in (start, end)], ["start", "end"])
+    span_offsets = np.searchsorted(span_row, np.arange(len(batch) + 1)).astype(np.int32)
     return {
         "n_words": words.counts,
         "n_removed": np.bincount(row, minlength=len(batch)),
-        "removed": pa.ListArray.from_arrays(np.searchsorted(span_row, np.arange(len(batch) + 1)).astype(np.int32), merged),
+        "removed": pa.ListArray.from_arrays(span_offsets, merged),
         "text": pc.if_else(batch["text"].is_null(), None, text),
     }

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from weekahead.llm.arrays import Ragged, owners, ranges, run_starts
 from weekahead.llm.batches import Columns, map_slices
 from weekahead.llm.calibration import Calibration
+from weekahead.llm.rows import restore_rows, row_without_text
 from weekahead.llm.staging import stage
 from weekahead.llm.transducers import INSULT, INTENT, NEGATION, OTHER, QUOTE, REPORT, TARGET, VIOLENCE, Grammar
 from weekahead.llm.words import Words
@@ -81,7 +82,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, learning: Learning = Learning()) -> "ToxicityModel":
-        """Learn from ``labels`` (``doc_id``, ``toxic``). Null labels are ignored; of several for an id or a text, 1 wins."""
+        """Learn from ``labels`` (``doc_id``, ``toxic``). Null is no label; of several for an id or a text, 1 wins."""
         known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
         sample = known.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(learning.most_documents)
         examples = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
@@ -100,16 +101,15 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row, whatever its id: ``doc_id`` and a ``score`` from 0 to 1 that depends on the text alone.
 
-        It is explained by ``n_words``, ``n_clauses`` matched, their summed ``evidence`` and the ``worst_clause``. A text
-        without a match, such as a null or empty one, scores 0.
+        It is explained by ``n_words``, ``n_clauses`` matched, their summed ``evidence`` and the ``worst_clause``.
+        A text without a match, such as a null or empty one, scores 0.
         """
         return self._with_scores(docs.select("doc_id", "text"), ["doc_id"])
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold, with all their columns."""
-        rows = docs.select("text", F.struct(*(name for name in docs.columns if name != "text")).alias("row"))
-        kept = self._with_scores(rows, ["row", "text"]).where(F.col("score") < threshold)
-        return kept.select("row.*", "text").select(*docs.columns)
+        scored = self._with_scores(docs.select("text", row_without_text()), ["row", "text"])
+        return restore_rows(scored.where(F.col("score") < threshold))
 
     def _with_scores(self, texts: DataFrame, keep: list[str]) -> DataFrame:
         lexicon = _Lexicon(self.insults)
@@ -133,7 +133,8 @@ class _Lexicon:
     def __init__(self, insults: Mapping[str, float]):
         built_in = {word: word_class for word_class, words in WORDS.items() for word in words.split()}
         self._words, self._classes = pa.array(list(built_in)), pa.array(list(built_in.values()), pa.int8())
-        self._terms, self._weights = pa.array(list(insults), pa.string()), pa.array(list(insults.values()), pa.float64())
+        self._terms = pa.array(list(insults), pa.string())
+        self._weights = pa.array(list(insults.values()), pa.float64())
 
     def read(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The class and the weight of each word."""
