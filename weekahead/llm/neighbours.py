@@ -6,6 +6,7 @@ The windows then widen (virtual rehashing) until they answer for the distance of
 
 A further coordinate brings all vectors to the same length, which turns the largest inner product into the smallest
 distance. Vectors are indexed in shards and queries go in blocks, both of bounded size; a task holds one of each.
+All that is broadcast is one row for each vector length that occurs.
 """
 
 import math
@@ -109,11 +110,12 @@ class CollisionIndex:
                     yield shard.search(ids[some], values[some], count)
 
         blocks = _deal(_usable(queries), hashing.block_values).groupBy("dimension", "part")
-        blocks = stage(blocks.applyInArrow(pack_block, "dimension int, block long, query_ids array<long>, query_values array<double>"))
-        block_numbers = blocks.groupBy("dimension").agg(F.collect_list("block").alias("blocks"))
-        tiles = self.shards.select("dimension", "shard").join(block_numbers, "dimension")
-        tiles = tiles.select("dimension", "shard", F.explode("blocks").alias("block"))
-        tiles = tiles.join(blocks, ["dimension", "block"]).join(self.shards, ["dimension", "shard"])
+        schema = "dimension int, block long, query_ids array<long>, query_values array<double>"
+        blocks = stage(blocks.applyInArrow(pack_block, schema))
+        # Each side is copied once for each part of the other, so that tiles spread evenly over the tasks.
+        tiles = _for_each(blocks, self.shards, "shard").join(
+            _for_each(self.shards, blocks, "block").hint("merge"), ["dimension", "shard", "block"]
+        )
         found = tiles.mapInArrow(search_tiles, "query_id long, vec_id long, score double")
 
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -125,11 +127,15 @@ class _Shard:
     """One shard of the index in a task's memory."""
 
     def __init__(self, row: pa.RecordBatch, hashing: Hashing):
-        ids, values, fences, pages = (Ragged.from_arrow(row[name]).values for name in ("ids", "values", "fences", "pages"))
+        parts = row.select(["ids", "values", "fences", "pages"]).columns
+        ids, values, fences, pages = (Ragged.from_arrow(part).values for part in parts)
         self._hashing, self._ids, self._values = hashing, ids, values.reshape(len(ids), -1)
-        self._fences, self._pages = fences.reshape(hashing.projections, -1), pages.reshape(hashing.projections, -1)
+        self._fences = fences.reshape(hashing.projections, -1)
+        # For each sorted array and page, the set of the vectors before that page, in bits.
+        numbers = np.arange(_PAGES + 1, dtype=np.uint8)[:, None]
+        self._before = [np.packbits(line < numbers, axis=1) for line in pages.reshape(hashing.projections, -1)]
         self._directions = hashing.directions(self._values.shape[1])[:, :-1]
-        self._scale = _largest_norm(self._values)
+        self._scale, self._repeated_ids = _largest_norm(self._values), len(ids) - len(np.unique(ids))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> pa.RecordBatch:
         lengths = np.hypot.reduce(queries, axis=1, initial=0)
@@ -138,7 +144,7 @@ class _Shard:
         best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
         radii, searching = np.full(len(queries), _FIRST_RADIUS), np.arange(len(queries))
         while len(searching):
-            frequent = self._collisions(centres[:, searching], radii[searching]) >= self._hashing.threshold
+            frequent = self._frequent(centres[:, searching], radii[searching])
             frequent[radii[searching] > _LARGEST_DISTANCE] = True
             frequent &= unverified[searching]
             unverified[searching] &= ~frequent
@@ -154,15 +160,13 @@ class _Shard:
         asked = np.repeat(query_ids, [len(found) for found in ids])
         return pa.record_batch({"query_id": asked, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
-    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each query and vector, the number of arrays in which the vector lies in the query's window."""
+    def _frequent(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each query and vector, whether the vector lies in enough of the query's windows."""
         reach = self._hashing.half_width * radii
-        counts = np.zeros((len(radii), len(self._ids)), np.min_scalar_type(self._hashing.projections))
-        for fences, pages, centre in zip(self._fences, self._pages, centres):
-            first, last = np.searchsorted(fences, [centre - reach, centre + reach]).astype(np.uint8)[:, :, None]
-            # A page before the first wraps around to a large number.
-            counts += (pages - first <= last - first).view(np.uint8)
-        return counts
+        edges = np.stack([centres - reach, centres + reach], axis=1)
+        pages = (fences.searchsorted(edge) for fences, edge in zip(self._fences, edges))
+        windows = (bits.take(last + 1, 0) ^ bits.take(first, 0) for bits, (first, last) in zip(self._before, pages))
+        return np.unpackbits(_at_least(windows, self._hashing.threshold), axis=1, count=len(self._ids)).view(bool)
 
     def _verify(
         self, best: tuple[np.ndarray, np.ndarray], rows: np.ndarray, query: np.ndarray, count: int
@@ -170,13 +174,34 @@ class _Shard:
         """The ids and scores of the best so far and these rows together."""
         if not len(rows):
             return best
-        ids = np.append(best[0], self._ids[rows])
-        scores = np.append(best[1], (self._values[rows] * query).sum(axis=1))
+        scores = np.einsum("ij,j->i", self._values.take(rows, axis=0), query)
+        if len(rows) > (enough := count + self._repeated_ids):
+            contends = scores >= np.partition(scores, -enough)[-enough]
+            rows, scores = rows[contends], scores[contends]
+        ids, scores = np.append(best[0], self._ids[rows]), np.append(best[1], scores)
         order = np.lexsort([ids, -scores])
         order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
         return ids[order], scores[order]
 
 
+def _at_least(sets: Iterable[np.ndarray], threshold: int) -> np.ndarray:
+    """The bits that so many of the sets hold. Counts are kept as planes of binary digits, and summed by full adders."""
+    planes, digits = list(sets), []
+    while planes:
+        carries = []
+        while len(planes) > 1:
+            first, second, third = planes.pop(), planes.pop(), planes.pop() if planes else 0
+            either = first ^ second
+            planes.append(either ^ third)
+            carries.append(first & second | either & third)
+        digits.append(planes[0])
+        planes = carries
+    reached = np.full_like(digits[0], 0xFF)
+    for place, digit in enumerate(digits):
+        reached = reached & digit if max(threshold, 0) >> place & 1 else reached | digit
+    return reached
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -188,11 +213,16 @@ def _deal(vectors: DataFrame, values_per_part: int) -> DataFrame:
     sized = vectors.withColumn("dimension", F.size("embedding"))
     load = F.count("*") * F.greatest("dimension", F.lit(64)) / values_per_part
     parts = sized.groupBy("dimension").agg(F.ceil(load).alias("parts"))
-    # One row per vector length that occurs; d lengths take d * d / 2 numbers of input.
     dealt = sized.join(F.broadcast(parts), "dimension")
     return dealt.withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), "parts")).drop("parts")
 
 
+def _for_each(parts: DataFrame, others: DataFrame, number: str) -> DataFrame:
+    """Each of the parts with the ``number`` of each of the others that has its dimension."""
+    last = others.groupBy("dimension").agg(F.max(number).alias(number))
+    return parts.join(F.broadcast(last), "dimension").withColumn(number, F.explode(F.sequence(F.lit(0), number)))
+
+
 def _stack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), Ragged.from_arrow(rows["embedding"]).values.reshape(len(rows), -1)
 
