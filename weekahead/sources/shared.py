@@ -54,27 +54,35 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def loop_state(checkpoint_every: int = 10) -> Iterator[Callable[..., tuple[DataFrame, Row]]]:
+def loop_state(spark: SparkSession, key: str, store_every: int = 10) -> Iterator[Callable[..., tuple[DataFrame, Row]]]:
     """For rows that a loop derives from their own last value: ``advance(rows, *aggregates)``.
 
     It keeps the rows on the executors in place of those it was last given, and returns them with the aggregates
-    that computing them yielded. Every so often it takes a checkpoint, which bounds what a lost executor costs.
+    that computing them yielded. Every so often it stores them in place of the last stored copy, which bounds what a
+    lost executor costs. They are then laid out by ``key``, so that their order does not depend on the files.
     """
-    steps, held = count(1), []
+    steps, held, stored = count(1), [], []
 
     def advance(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
-        rows = (rows if next(steps) % checkpoint_every else materialize(rows)).persist()
-        held.append(rows)
-        summary = rows.selectExpr(*aggregates).collect()[0]
+        if (step := next(steps)) % store_every == 0:
+            stored.append(f"{own_folder}/step-{step}")
+            rows.write.parquet(stored[-1])
+            reread = spark.read.schema(rows.schema).parquet(stored[-1])
+            rows = reread.repartition(max(rows.rdd.getNumPartitions(), 1), key).sortWithinPartitions(key)
+        held.append(rows.persist())
+        (summary,) = rows.selectExpr(*aggregates).collect()
         if len(held) > 1:
             held.pop(0).unpersist()
+        if len(stored) > 1:
+            FileSystem(spark, own_folder).remove(stored.pop(0))
         return rows, summary
 
-    try:
-        yield advance
-    finally:
-        for rows in held:
-            rows.unpersist()
+    with scratch_folder(spark) as own_folder:
+        try:
+            yield advance
+        finally:
+            for rows in held:
+                rows.unpersist()
 
 
 @contextmanager
