@@ -46,6 +46,15 @@ def test_every_prefix_count_is_that_of_encoding_the_prefix(counter, library_ids,
     assert counter.tables(pa.array(texts)).to_lists().to_pylist() == expected
 
 
+@pytest.mark.parametrize("segment_bytes", [1, 3, 50])
+def test_a_piece_that_is_merged_in_segments_gets_the_same_ids(codec, tiktoken_ids, monkeypatch, segment_bytes):
+    monkeypatch.setattr(bpe, "_SEGMENT_BYTES", segment_bytes)
+    rng = random.Random(segment_bytes)
+    alphabets = ["a", "ab", "=", "=-*", " \n", "日本é", ["inter", "national", "iz", "ation"]]
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(20, 150))) for alphabet in alphabets * 2]
+    assert codec.encode(pa.array(texts)).to_lists().to_pylist() == [tiktoken_ids(text) for text in texts]
+
+
 def test_forgetting_chunks_changes_no_result(codec, tiktoken_ids, monkeypatch):
     monkeypatch.setattr(chunks, "_MEMO_BYTES", 0)
     for text in ("first words", "other first words"):

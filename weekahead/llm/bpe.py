@@ -20,6 +20,8 @@ from weekahead.llm.chunks import SPLIT_PATTERN, ChunkMemo
 # The rank of a pair that does not merge, which also pads the matrices.
 _NONE = np.iinfo(np.int32).max
 _FREE = -1
+# A step takes time with the width of its matrix, so a longer piece passes through one in segments.
+_SEGMENT_BYTES = 2048
 
 
 class PairTable:
@@ -92,6 +94,9 @@ class BytePairCodec:
         ids = np.full(len(spelled.values), _NONE, np.int32)
         ids[starts] = [self._ranks.get(piece, _NONE) for piece in pieces]
         buckets = np.where(ids[starts] == _NONE, np.ceil(2 * np.log2(lengths)), 0)
+        for row in np.flatnonzero((buckets > 0) & (lengths > _SEGMENT_BYTES)):
+            merged = self._merge_in_segments(spelled[row])
+            ids[starts[row] : starts[row] + len(merged)], buckets[row] = merged, 0
         for bucket in np.unique(buckets[buckets > 0]):
             rows = np.flatnonzero(buckets == bucket)
             places = ranges(starts[rows], lengths[rows])
@@ -101,6 +106,23 @@ class BytePairCodec:
             ids[places] = self._merge_rows(matrix)[filled]
         return Ragged(ids, spelled.offsets).filter(ids != _NONE)
 
+    def _merge_in_segments(self, piece: np.ndarray) -> list[int]:
+        """Merge each segment together with the last few tokens before it.
+
+        Tokens are the encoding of their bytes exactly if each adjacent two are. So once the first reopened token comes
+        out as it was, all before it stand; until then, more are reopened.
+        """
+        ids, done, reopened = [], 0, 2
+        while done < len(piece):
+            kept = max(len(ids) - reopened, 0)
+            start = done - sum(len(self._tokens[token].as_py()) for token in ids[kept:])
+            (merged,) = self._merge_rows(np.append(self._byte_ids[piece[start : done + _SEGMENT_BYTES]], _NONE)[None])
+            if kept and merged[0] != ids[kept]:
+                reopened *= 2
+            else:
+                ids[kept:], done, reopened = merged[merged != _NONE].tolist(), done + _SEGMENT_BYTES, 2
+        return ids
+
     def _merge_rows(self, tokens: np.ndarray) -> np.ndarray:
         """Merge each row as far as it goes. The last column is padding, so no pair reaches past either end."""
         merged = np.full_like(tokens, _NONE)
