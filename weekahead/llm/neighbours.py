@@ -25,7 +25,7 @@ from weekahead.llm.staging import stage
 # Windows take in whole pages of a sorted array, so that a vector's place in it is one byte.
 _PAGES = 255
 _QUERIES_AT_ONCE = 32
-_FIRST_RADIUS = 0.25
+_FIRST_RADIUS, _WARM_START = 0.25, 0.9
 _LARGEST_DISTANCE = 2.0
 
 
@@ -97,7 +97,7 @@ class CollisionIndex:
         hashing = self.hashing
 
         def pack_block(rows: pa.Table) -> pa.Table:
-            ids, values = _stack(rows)
+            ids, values = _stack(rows.sort_by("vec_id"))
             names = {"dimension": rows["dimension"][:1], "block": rows["part"][:1]}
             return pa.table({**names, "query_ids": [ids], "query_values": [values.ravel()]})
 
@@ -136,26 +136,28 @@ class _Shard:
         self._before = [np.packbits(line < numbers, axis=1) for line in pages.reshape(hashing.projections, -1)]
         self._directions = hashing.directions(self._values.shape[1])[:, :-1]
         self._scale, self._repeated_ids = _largest_norm(self._values), len(ids) - len(np.unique(ids))
+        self._first_radius = _FIRST_RADIUS
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> pa.RecordBatch:
         lengths = np.hypot.reduce(queries, axis=1, initial=0)
         centres = self._directions @ (queries / lengths[:, None]).T
         unverified = self._ids != query_ids[:, None]
         best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
-        radii, searching = np.full(len(queries), _FIRST_RADIUS), np.arange(len(queries))
+        radii, needed = np.full(len(queries), self._first_radius), np.full(len(queries), np.inf)
+        searching = np.arange(len(queries))
         while len(searching):
             frequent = self._frequent(centres[:, searching], radii[searching])
             frequent[radii[searching] > _LARGEST_DISTANCE] = True
             frequent &= unverified[searching]
             unverified[searching] &= ~frequent
-            needed = np.full(len(searching), np.inf)
-            for place, query in enumerate(searching):
-                best[query] = self._verify(best[query], np.flatnonzero(frequent[place]), queries[query], count)
+            for query, candidates in zip(searching, frequent):
+                best[query] = self._verify(best[query], np.flatnonzero(candidates), queries[query], count)
                 if len(scores := best[query][1]) == count:
-                    needed[place] = math.sqrt(max(2 - 2 * scores[-1] / lengths[query] / self._scale, 0))
-            goes_on = needed > radii[searching]
-            searching = searching[goes_on]
-            radii[searching] = np.minimum(self._hashing.growth * radii[searching], needed[goes_on])
+                    needed[query] = math.sqrt(max(2 - 2 * scores[-1] / lengths[query] / self._scale, 0))
+            searching = np.flatnonzero((needed > radii) & (radii <= _LARGEST_DISTANCE))
+            radii[searching] = np.minimum(self._hashing.growth * radii[searching], needed[searching])
+        # The next queries skip the windows that were too narrow for most of these. A wider start only finds more.
+        self._first_radius = np.clip(_WARM_START * np.median(needed), _FIRST_RADIUS, _LARGEST_DISTANCE)
         ids, scores = zip(*best)
         asked = np.repeat(query_ids, [len(found) for found in ids])
         return pa.record_batch({"query_id": asked, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
@@ -186,16 +188,15 @@ class _Shard:
 
 def _at_least(sets: Iterable[np.ndarray], threshold: int) -> np.ndarray:
     """The bits that so many of the sets hold. Counts are kept as planes of binary digits, and summed by full adders."""
-    planes, digits = list(sets), []
-    while planes:
+    planes, digits = iter(sets), []
+    while (digit := next(planes, None)) is not None:
         carries = []
-        while len(planes) > 1:
-            first, second, third = planes.pop(), planes.pop(), planes.pop() if planes else 0
-            either = first ^ second
-            planes.append(either ^ third)
-            carries.append(first & second | either & third)
-        digits.append(planes[0])
-        planes = carries
+        for second in planes:
+            third, either = next(planes, 0), digit ^ second
+            carries.append(digit & second | either & third)
+            digit = either ^ third
+        digits.append(digit)
+        planes = iter(carries)
     reached = np.full_like(digits[0], 0xFF)
     for place, digit in enumerate(digits):
         reached = reached & digit if max(threshold, 0) >> place & 1 else reached | digit
