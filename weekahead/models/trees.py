@@ -1,17 +1,19 @@
 """Separately fitted MLlib trees as one model, which MLlib applies, saves and loads like any of its own."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.functions.numeric import double
 from weekahead.operators.frames import with_columns
 
+_REGRESSION = "org.apache.spark.ml.regression"
+
 
 @dataclass(frozen=True)
 class TreeSum:
@@ -49,17 +51,33 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def trees_of(model: DecisionTreeRegressionModel | RandomForestRegressionModel | GBTRegressionModel) -> list[JavaObject]:
-    """Handles on a model's trees, which stay in the JVM. That of a single tree lasts only as long as its model."""
-    return [model._java_obj] if isinstance(model, DecisionTreeRegressionModel) else list(model._java_obj.trees())
+def trees_of(model: RandomForestRegressionModel | GBTRegressionModel) -> list[JavaObject]:
+    """Handles on a model's trees, which stay in the JVM."""
+    return list(model._java_obj.trees())
+
+
+def tree_fitter(regressor: DecisionTreeRegressor) -> Callable[[DataFrame], JavaObject]:
+    """``regressor.fit`` for a loop. It gives a handle, and spares copying every setting to the JVM and back."""
+    regressor._transfer_params_to_java()
+    return lambda rows: regressor._java_obj.fit(rows._jdf)
 
 
 def sum_of(trees: Sequence[JavaObject], weight: float) -> GBTRegressionModel:
-    """The trees, each times ``weight``, as an additive ensemble. PySpark does not wrap this public constructor."""
-    context = SparkSession.active().sparkContext
-    regression = context._jvm.org.apache.spark.ml.regression
-    members = context._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = context._gateway.new_array(context._jvm.double, len(trees))
+    """The trees, each times ``weight``, as an additive ensemble."""
+    return GBTRegressionModel(_joined(trees, weight))
+
+
+def with_sum_of(rows: DataFrame, trees: Sequence[JavaObject], weight: float) -> DataFrame:
+    """Add the ``prediction`` of :func:`sum_of`, without making a Python model that is used only once."""
+    return DataFrame(_joined(trees, weight).transform(rows._jdf), rows.sparkSession)
+
+
+def _joined(trees: Sequence[JavaObject], weight: float) -> JavaObject:
+    """PySpark does not wrap this public constructor."""
+    gateway = SparkSession.active().sparkContext._gateway
+    members = gateway.new_array(getattr(gateway.jvm, f"{_REGRESSION}.DecisionTreeRegressionModel"), len(trees))
     for place, tree in enumerate(trees):
-        members[place], weights[place] = tree, float(weight)
-    return GBTRegressionModel(regression.GBTRegressionModel("tree_sum", members, weights))
+        members[place] = tree
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    getattr(gateway.jvm, "java.util.Arrays").fill(weights, float(weight))
+    return getattr(gateway.jvm, f"{_REGRESSION}.GBTRegressionModel")("tree_sum", members, weights)
