@@ -88,6 +88,9 @@ _OPTIONS = {
     "restart": {"restart": {"action": "store_true", "help": "do all work anew instead of resuming"}},
     "since": {"since": {"type": _instant, "help": "take in rows received from this ISO time on (UTC unless stated)"}},
     "interval": {"interval": {"help": "keep following the input at this interval, such as '1 minute'"}},
+    "date_formats": {
+        "date-formats": {"nargs": "+", "help": "patterns to accept besides yyyy-MM-dd, such as 'M/d/yyyy'"}
+    },
     "period": _PERIOD_OPTIONS,
     "trading": _TRADING_OPTIONS,
     "study": _STUDY_OPTIONS,

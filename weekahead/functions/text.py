@@ -1,6 +1,6 @@
 """Strict parsing of text fields. Spark's casts alone also accept text such as ``NaN``, ``1d`` or ``2020-1``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from weekahead.functions.numeric import finite_or
 
@@ -25,9 +25,17 @@ def parse_number(text: str) -> str:
     return _cast_matching(text, NUMBER_PATTERN, finite_or(f"try_cast({text} AS DOUBLE)"))
 
 
-def parse_date(text: str) -> str:
-    """A real calendar day written as yyyy-MM-dd; anything else is null."""
-    return _cast_matching(text, DATE_PATTERN, f"try_cast({text} AS DATE)")
+def parse_date(text: str, formats: Sequence[str] = ()) -> str:
+    """A real calendar day written as yyyy-MM-dd, or else in the first of the formats that fits; otherwise null.
+
+    Formats are Spark's datetime patterns. The day counts as written: a time or zone after it does not move it.
+    """
+    plain = _cast_matching(text, DATE_PATTERN, f"try_cast({text} AS DATE)")
+    others = [
+        f"IF(year(try_to_timestamp({text}, {pattern})) > 0, date(to_timestamp_ntz({text}, {pattern})), NULL)"
+        for pattern in map(string, formats)
+    ]
+    return f"coalesce({', '.join([plain, *others])})"
 
 
 def parse_year(text: str) -> str:

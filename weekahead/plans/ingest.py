@@ -1,6 +1,7 @@
 """Getting delivered prices, quotes and files into stored, typed tables."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,14 +67,17 @@ def macro_indicator_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator_levels(inputs.read("macro_quotes"), inputs.read("macro_symbols"))
 
 
-def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_price_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Read the price files into one typed table, setting unreadable lines aside with their file and reason.
 
     One pass stores both kinds of line, under ``is_usable=true`` and ``is_usable=false``. Repeats stay.
+    ``date_formats`` are Spark datetime patterns to accept besides yyyy-MM-dd.
     """
     files = Inputs(spark, data_dir).files()
     csv_files.require_price_file(files)
-    lines = csv_files.price_lines(files).selectExpr(
+    lines = csv_files.price_lines(files, date_formats).selectExpr(
         "* EXCEPT (line)", "IF(problem IS NULL, NULL, line) AS line", "problem IS NULL AS is_usable"
     )
     stored = Outputs(spark, out_dir).write("price_lines", lines, partition_by=["is_usable"])

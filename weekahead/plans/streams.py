@@ -4,6 +4,8 @@ Run again with the same output folder, a job goes on where it stopped. With an `
 ``"1 minute"`` it keeps following its input instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.functions.dates import Period
@@ -17,10 +19,14 @@ from weekahead.study import BAR_KEY, PRICES, STUDY_PERIOD
 
 
 def stream_price_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load price files into a stored table as they land, each exactly once, and return the log per file."""
-    return PriceFileLoader(Outputs(spark, out_dir)).run(Inputs(spark, data_dir).stream_files(), interval)
+    return PriceFileLoader(Outputs(spark, out_dir), date_formats).run(Inputs(spark, data_dir).stream_files(), interval)
 
 
 def stream_price_upserts(

@@ -3,9 +3,10 @@
 Spark's CSV reader applies one header to a whole scan, but these files differ in their columns and their
 order. They are read as ``(file_name, file_text)`` rows instead and cut into lines and fields here. Lines
 end in LF or CRLF; fields are split at every comma, are never quoted and lose surrounding spaces.
+Dates are read as yyyy-MM-dd, and also in any ``date_formats`` given, such as ``yyyy-MM-dd HH:mm:ssXXX``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -56,9 +57,9 @@ def require_price_file(files: DataFrame) -> None:
         raise MissingInputError(f"there is no price file (<ticker>{PRICE_SUFFIX})")
 
 
-def bars(files: DataFrame) -> DataFrame:
+def bars(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """One close and volume per ticker and day."""
-    usable = price_lines(files).where("problem IS NULL")
+    usable = price_lines(files, date_formats).where("problem IS NULL")
     return latest_per_key(usable, BAR_KEY, _LINE_ORDER).selectExpr(*BAR_KEY, "close_price", "volume")
 
 
@@ -68,12 +69,13 @@ def filings(files: DataFrame) -> DataFrame:
     return latest_per_key(financial_lines(files), key, _LINE_ORDER).selectExpr(*key, *FIGURES)
 
 
-def macro_rows(files: DataFrame) -> DataFrame:
+def macro_rows(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """One row of indicator levels per date, gaps included."""
-    return latest_per_key(macro_lines(files), ["macro_date"], _LINE_ORDER).selectExpr("macro_date", *INDICATORS)
+    lines = macro_lines(files, date_formats)
+    return latest_per_key(lines, ["macro_date"], _LINE_ORDER).selectExpr("macro_date", *INDICATORS)
 
 
-def price_lines(files: DataFrame) -> DataFrame:
+def price_lines(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Every non-empty data line of the price files, parsed. ``problem`` is null on a usable line.
 
     A file without a Ticker column gives its name to all its lines.
@@ -83,7 +85,7 @@ def price_lines(files: DataFrame) -> DataFrame:
     parsed = _parse(
         lines,
         ticker=f"IF(ticker_place IS NULL, {_name_before(PRICE_SUFFIX)}, nullif(ticker, ''))",
-        trade_date=parse_date("trade_date"),
+        trade_date=parse_date("trade_date", date_formats),
         close_price=parse_number("close_price"),
         volume=parse_number("volume"),
     )
@@ -112,12 +114,12 @@ def financial_files_without_year(files: DataFrame) -> DataFrame:
     return financial_files(files).where(f"{year_place} IS NULL").select("file_name")
 
 
-def macro_lines(files: DataFrame) -> DataFrame:
+def macro_lines(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The dated lines of the macro file. Its headers name the indicators in any case."""
     headers = {"macro_date": "date", **{name: name for name in INDICATORS}}
     parsed = _parse(
         _data_lines(files.where(_IS_MACRO), headers, f"lower({_HEADER})"),
-        macro_date=parse_date("macro_date"),
+        macro_date=parse_date("macro_date", date_formats),
         **{name: parse_number(name) for name in INDICATORS},
     )
     return parsed.where("macro_date IS NOT NULL")

@@ -1,5 +1,7 @@
 """Streaming jobs on the price feed and on arriving price files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from weekahead.functions.dates import Period, week_end
@@ -25,8 +27,9 @@ class PriceFileLoader(StreamJob):
 
     name = "price_file_log"
 
-    def __init__(self, out: Outputs):
+    def __init__(self, out: Outputs, date_formats: Sequence[str] = ()):
         super().__init__(out)
+        self.date_formats = date_formats
         self.lines = AppendTable(
             out,
             "price_file_lines",
@@ -46,7 +49,8 @@ class PriceFileLoader(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         # The log is written last, so a file that it lists has all its lines stored.
         files = rows.join(self.table.read(), "file_name", "left_anti")
-        sound = with_columns(price_lines(files).drop("line"), problem=f"nullif(problem, '{UNNAMED_FILE}')")
+        parsed = price_lines(files, self.date_formats).drop("line")
+        sound = with_columns(parsed, problem=f"nullif(problem, '{UNNAMED_FILE}')")
         with cached(sound) as lines:
             self.lines.upsert(lines.where("problem IS NULL"), batch)
             outcomes = lines.selectExpr("file_name", "problem", "IF(problem IS NULL, trade_date, NULL) AS accepted")
