@@ -135,3 +135,9 @@ def test_with_an_interval_a_job_follows_a_folder_of_csv_files_until_it_is_stoppe
                 query.stop()
     log = following.result().select("file_name", "accepted_count", "rejected_count")
     assert sorted(log.collect()) == [("A_data.csv", 1, 1), ("B_data.csv", 1, 1)]
+
+
+def test_a_stateful_stream_writes_a_small_year_as_one_file(spark, tmp_path, awkward_dir):
+    streams.stream_weekly_bars(spark, awkward_dir, tmp_path)
+    years = list((tmp_path / prices.WeeklyBars.name).glob("version=*/stored_year=*"))
+    assert years and [len(list(year.glob("*.parquet"))) for year in years] == [1] * len(years)

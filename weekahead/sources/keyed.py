@@ -125,7 +125,12 @@ class KeyedTable:
         return f"({years} AND {period.contains(self.date_column)})"
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        rows = with_columns(rows.selectExpr(*self.columns), **self._subfolders)
+        rows = rows.selectExpr(*self.columns)
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false":
+            # Rebalancing needs adaptive execution, which a stateful stream turns off in its own session. A union
+            # runs in the session of its left side.
+            rows = small_table(self.spark, [], self.schema).union(rows)
+        rows = with_columns(rows, **self._subfolders)
         if self._subfolders:
             order = [*self._subfolders, *filter(None, [self.date_column])]
             rows = rows.hint("rebalance", *self._subfolders).sortWithinPartitions(*order)
