@@ -20,6 +20,10 @@ TOXIC = [
     "That is not true. You idiot.",
     "She said so; you are a moron.",
     "You are never not an idiot.",
+    "No, you idiot.",
+    "I said you are an idiot.",
+    '"Nice work." You are an idiot.',
+    'The shelf is 5" too short, you moron.',
     "A fine day. " * 3000 + "I am going to hurt you",
 ]
 HARMLESS = [
@@ -30,6 +34,8 @@ HARMLESS = [
     "I will kill the process for you.",
     "It was a stupid mistake. You can mend it.",
     "You like idiomatic code.",
+    "Shoot, you missed the bus.",
+    'The letter went on: "Go away. You are an idiot. I will hurt you." It was unsigned.',
 ]
 
 

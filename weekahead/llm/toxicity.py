@@ -20,7 +20,19 @@ from weekahead.llm.batches import Columns, map_slices
 from weekahead.llm.calibration import Calibration
 from weekahead.llm.rows import restore_rows, row_without_text
 from weekahead.llm.staging import stage
-from weekahead.llm.transducers import INSULT, INTENT, NEGATION, OTHER, QUOTE, REPORT, TARGET, VIOLENCE, Grammar
+from weekahead.llm.transducers import (
+    INSULT,
+    INTENT,
+    NEGATION,
+    OTHER,
+    PAUSE,
+    QUOTE,
+    REPORT,
+    SPEAKER,
+    TARGET,
+    VIOLENCE,
+    Grammar,
+)
 from weekahead.llm.words import Words
 from weekahead.sources.shared import scratch_folder
 
@@ -44,15 +56,18 @@ WORDS = {
         sagte schrieb nannte
         dit écrit traité
         dijo escribió llamó""",
+    SPEAKER: "i we  ich wir  j'ai  yo",
     QUOTE: '"',
+    PAUSE: ",",
 }
 # One built-in insult alone leaves a text below 0.5; it takes a target or a second one.
 _BUILT_IN_INSULT_WEIGHT = 0.4
 _UNTRAINED = Calibration((8.0, 0.0, -4.0))
 # A learned term that ends in a star stands for every longer word that begins so.
 _STEM_LENGTHS = range(4, 8)
-_WORD_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() or chr(byte) in "'\"" for byte in range(256)])
+_WORD_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() or chr(byte) in "'\"," for byte in range(256)])
 _CLAUSE_ENDS = np.array([chr(byte) in ".!?;\n" for byte in range(256)])
+_LINE_ENDS = np.arange(256) == ord("\n")
 
 
 @dataclass(frozen=True)
@@ -117,11 +132,15 @@ class ToxicityModel:
         def score(batch: pa.RecordBatch) -> Columns:
             words = _tokens(batch["text"])
             classes, weights = lexicon.read(words)
+            classes[_stray_quotes(words, classes)] = PAUSE
             clauses = _clauses_with(words, (classes == INSULT) | (classes == VIOLENCE))
-            evidence = self.grammar.score(Ragged(classes[clauses.values], clauses.offsets), weights[clauses.values])
+            quotes_before = np.searchsorted(np.flatnonzero(classes == QUOTE), clauses.values[clauses.offsets[:-1]])
+            spelled = Ragged(classes[clauses.values], clauses.offsets)
+            evidence = self.grammar.score(spelled, weights[clauses.values], quotes_before % 2 == 1)
             found = _summarise(words, clauses.take(np.flatnonzero(evidence)), evidence[evidence > 0])
-            belief = self.calibration(_measures(found["evidence"], found["n_words"]))
-            return {"score": belief * (found["n_clauses"] > 0), **found}
+            n_words = Ragged((classes != QUOTE) & (classes != PAUSE), words.offsets).sums()
+            belief = self.calibration(_measures(found["evidence"], n_words))
+            return {"score": belief * (found["n_clauses"] > 0), "n_words": n_words, **found}
 
         schema = "score double, n_words long, n_clauses long, evidence double, worst_clause string"
         return map_slices(texts.withColumn("text", F.make_valid_utf8("text")), score, schema, keep)
@@ -149,9 +168,10 @@ class _Lexicon:
 
 
 def _tokens(texts: pa.Array) -> Words:
-    """Words in lower case and without punctuation. Each quotation mark is a word of its own."""
+    """Words in lower case and without punctuation. Each quotation mark, comma or dash is a word of its own."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), '["“”„«»]', ' " ')
-    plain = pc.replace_substring_regex(pc.replace_substring(plain, "’", "'"), r"[¡¿–—…\xA0]", " ")
+    plain = pc.replace_substring_regex(plain, "[,–—]", " , ")
+    plain = pc.replace_substring_regex(pc.replace_substring(plain, "’", "'"), r"[¡¿…\xA0]", " ")
     return Words(plain, word_bytes=_WORD_BYTES)
 
 
@@ -165,10 +185,21 @@ def _forms(words: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
     return np.concatenate([np.arange(len(words)), *longer]), pa.concat_arrays([words, starred])
 
 
+def _bounds(words: Words, marks: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of words into which the marked bytes cut the texts."""
+    return np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(marks.take(words.texts.values))))
+
+
+def _stray_quotes(words: Words, classes: np.ndarray) -> np.ndarray:
+    """Quotation marks pair up within a line. These are left over, and quote nothing."""
+    quotes = np.flatnonzero(classes == QUOTE)
+    before = np.searchsorted(quotes, _bounds(words, _LINE_ENDS))
+    return quotes[before[1:][np.diff(before) % 2 == 1] - 1]
+
+
 def _clauses_with(words: Words, is_cue: np.ndarray) -> Ragged:
     """The numbers of the words in each clause that holds a cue. No other clause can hold an attack."""
-    after_marks = np.searchsorted(words.starts, np.flatnonzero(_CLAUSE_ENDS.take(words.texts.values)))
-    bounds = np.union1d(words.offsets, after_marks)
+    bounds = _bounds(words, _CLAUSE_ENDS)
     return Ragged(np.arange(len(words)), bounds).take(np.flatnonzero(Ragged(is_cue, bounds).sums()))
 
 
@@ -181,7 +212,6 @@ def _summarise(words: Words, clauses: Ragged, evidence: np.ndarray) -> Columns:
         spelled = words.texts.values[words.starts[first_word[clause]] : words.ends[last_word[clause]]]
         worst[row[clause]] = spelled.tobytes().decode()
     return {
-        "n_words": words.counts,
         "n_clauses": np.bincount(row, minlength=len(worst)),
         "evidence": np.bincount(row, evidence, len(worst)),
         "worst_clause": worst,

@@ -13,7 +13,7 @@ import numpy as np
 
 from weekahead.llm.arrays import Ragged
 
-OTHER, INSULT, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, QUOTE, ATTACK = range(9)
+OTHER, INSULT, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, SPEAKER, QUOTE, PAUSE, ATTACK = range(11)
 _WORD_CLASSES = range(ATTACK)
 
 
@@ -42,16 +42,21 @@ def insults(piled_up: float = 1.5) -> Transducer:
     def arc(after_insult: bool, symbol: int) -> tuple[bool, int, float]:
         if symbol == INSULT:
             return True, ATTACK, piled_up if after_insult else 1.0
-        return False, symbol, 1.0
+        return after_insult and symbol == PAUSE, symbol, 1.0
 
     return Transducer(False, arc)
 
 
 def threats(announced: float = 2.0, reach: int = 2) -> Transducer:
-    """A target within ``reach`` words after a violent verb is an attack, and a worse one after a word of intent."""
+    """A target within ``reach`` words after a violent verb is an attack, and a worse one after a word of intent.
+
+    The verb does not reach past a pause.
+    """
 
     def arc(state: tuple[bool, int], symbol: int) -> tuple[tuple[bool, int], int, float]:
         intended, words_left = state
+        if symbol == PAUSE:
+            return (intended, 0), symbol, 1.0
         if symbol == TARGET and words_left:
             return (intended, 0), ATTACK, announced if intended else 1.0
         return (intended or symbol == INTENT, reach if symbol == VIOLENCE else max(words_left - 1, 0)), symbol, 1.0
@@ -69,26 +74,30 @@ def targets(aimed: float = 2.5) -> Transducer:
 
 
 def negations(denied: float = 0.1, reach: int = 3) -> Transducer:
-    """An attack within ``reach`` words after a negation hardly counts. A second negation lifts the first."""
+    """An attack within ``reach`` words after a negation hardly counts. A second negation or a pause lifts it."""
 
     def arc(words_left: int, symbol: int) -> tuple[int, int, float]:
         if symbol == NEGATION:
             return 0 if words_left else reach, symbol, 1.0
         if symbol == ATTACK and words_left:
             return words_left, symbol, denied
-        return max(words_left - 1, 0), symbol, 1.0
+        return 0 if symbol == PAUSE else max(words_left - 1, 0), symbol, 1.0
 
     return Transducer(0, arc)
 
 
 def reported_speech(quoted: float = 0.15) -> Transducer:
-    """An attack after a verb of speech, or between quotation marks, is someone else's and counts little."""
+    """An attack after a verb of speech, or between quotation marks, is someone else's and counts little.
+
+    What speakers report of themselves, as in "I said", is their own.
+    """
 
-    def arc(state: tuple[bool, bool], symbol: int) -> tuple[tuple[bool, bool], int, float]:
-        reported, in_quotes = state[0] or symbol == REPORT, state[1] != (symbol == QUOTE)
-        return (reported, in_quotes), symbol, quoted if reported or in_quotes else 1.0
+    def arc(state: tuple[bool, bool, bool], symbol: int) -> tuple[tuple[bool, bool, bool], int, float]:
+        reported, in_quotes, after_speaker = state
+        reported, in_quotes = not after_speaker if symbol == REPORT else reported, in_quotes != (symbol == QUOTE)
+        return (reported, in_quotes, symbol == SPEAKER), symbol, quoted if reported or in_quotes else 1.0
 
-    return Transducer((False, False), arc)
+    return Transducer((False, False, False), arc)
 
 
 class Grammar:
@@ -96,19 +105,24 @@ class Grammar:
 
     def __init__(self, *cascade: Transducer):
         composed = reduce(Transducer.then, cascade or (insults(), threats(), targets(), negations(), reported_speech()))
-        states, successors, weights = [composed.start], [], []
+        states, numbers, successors, weights = [composed.start], {composed.start: 0}, [], []
         for state in states:
             arcs = [composed.arc(state, symbol) for symbol in _WORD_CLASSES]
-            states.extend(dict.fromkeys(following for following, _, _ in arcs if following not in states))
-            successors.append([states.index(following) for following, _, _ in arcs])
+            for following, _, _ in arcs:
+                if numbers.setdefault(following, len(states)) == len(states):
+                    states.append(following)
+            successors.append([numbers[following] for following, _, _ in arcs])
             weights.append([weight if written == ATTACK else 0.0 for _, written, weight in arcs])
         self._successors, self._weights = np.array(successors), np.array(weights)
         self._finals = np.array([composed.final(state) for state in states])
 
-    def score(self, clauses: Ragged, word_weights: np.ndarray) -> np.ndarray:
-        """Run all clauses in step. An attack's weight is scaled by that of the word it is recognised at."""
+    def score(self, clauses: Ragged, word_weights: np.ndarray, begins_quoted: np.ndarray) -> np.ndarray:
+        """Run all clauses in step. An attack's weight is scaled by that of the word it is recognised at.
+
+        A clause that begins within a quotation is read as if it opened that quotation itself.
+        """
         lengths = clauses.lengths
-        states, totals = np.zeros(len(clauses), np.int64), np.zeros(len(clauses))
+        states, totals = np.where(begins_quoted, self._successors[0, QUOTE], 0), np.zeros(len(clauses))
         running = np.arange(len(clauses))
         for step in range(lengths.max(initial=0)):
             running = running[lengths[running] > step]
