@@ -20,7 +20,7 @@ from tests.support import assert_same_rows
 from weekahead.llm import jaccard_join, queries, queries_sql
 from weekahead.llm.arrays import Ragged
 from weekahead.llm.components import connected_components
-from weekahead.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from weekahead.llm.jaccard_join import classes_with_link_counts, drop_near_duplicates, similar_pairs, similarity_classes
 from weekahead.llm.partenum import Signatures, Similarity
 from weekahead.sources.tables import small_table
 
@@ -80,6 +80,14 @@ def test_small_tiles_and_another_threshold_lose_no_link(spark, monkeypatch):
     assert [row.component_id for row in classes.sort("doc_id").collect()] == expected + expected[:3]
     assert sorted(similar_pairs(docs, similarity).collect()) == links
 
+    rows = sets + sets[:3]
+    counts = [sum(100 * len(own & other) >= 60 * len(own | other) for other in rows) - 1 for own in rows]
+    counted = classes_with_link_counts(documents(spark, [*texts, *texts[:3], None, None]), similarity)
+    counted = counted.toArrow().sort_by("doc_id").to_pydict()
+    assert counted["n_links"] == [*counts, 0, 0]
+    assert counted["component_id"] == [*expected, *expected[:3], 123, 124]
+    assert counted["original_id"] == [*range(120), 0, 1, 2, 123, 123]
+
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     rows = [(4, "a b"), (4, "a b"), (9, "A  b"), (None, "a b"), (4, "other"), (None, "unnamed"), (5, None), (6, " ")]

@@ -22,7 +22,7 @@ from weekahead.llm.batches import Columns, map_slices
 from weekahead.llm.components import connected_components
 from weekahead.llm.partenum import Signatures, Similarity
 from weekahead.llm.staging import group_count, stage, with_group_figures
-from weekahead.llm.tiles import link_components, list_links
+from weekahead.llm.tiles import count_links, link_components, list_links
 from weekahead.llm.words import shingle_sets
 from weekahead.sources.shared import scratch_folder
 
@@ -41,6 +41,28 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     return _classify(docs, similarity).select("doc_id", "n_shingles", "component_id")
 
 
+def classes_with_link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """As :func:`similarity_classes`, with ``n_links``, the number of other rows that a row is linked with.
+
+    Exact copies and repeated rows count, and a wordless text has no links. ``original_id`` is the smallest id of the
+    row's very text, by which :func:`similar_pairs` names it. Links are counted within tiles and never become rows,
+    but all buckets are compared in full.
+    """
+    with scratch_folder(docs.sparkSession) as folder:
+        members, sets = _members_and_sets(docs, similarity, folder)
+        buckets, components = _link_to_pivots(sets, similarity, folder)
+        texts = members.groupBy("digest").agg(F.min("doc_id").alias("original_id"), F.count("*").alias("copies"))
+        texts, nodes = stage(texts, folder), sets.select("node", "digest")
+        blocks = _blocks(buckets, components, sets, folder, only_mixed=False)
+        blocks = stage(blocks.join(nodes.join(texts, "digest").select("node", "copies"), "node"), folder)
+
+        counted = stage(texts.join(count_links(blocks, similarity).join(nodes, "node"), "digest", "left"), folder)
+        classes = _text_classes(sets, components, blocks, similarity, folder)
+        rows = stage(_name_classes(members, classes, folder), folder).join(counted, "digest")
+        links = "if(n_shingles = 0, 0, copies - 1 + coalesce(n_links, 0)) AS n_links"
+        return stage(rows.selectExpr("doc_id", "n_shingles", "component_id", "original_id", links))
+
+
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between two different texts, each named by its smallest id: ``doc_id``, ``other_id``, ``jaccard``.
 
@@ -77,9 +99,15 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members, sets = _members_and_sets(docs, similarity, folder)
         buckets, components = _link_to_pivots(sets, similarity, folder)
         blocks = stage(_blocks(buckets.where("node != pivot"), components, sets, folder, only_mixed=True), folder)
-        components = connected_components(components.union(link_components(blocks, similarity)), folder)
-        classes = _with_component(sets.select("node", "digest"), components).select("digest", "component")
-        return stage(_name_classes(members, classes, folder))
+        return stage(_name_classes(members, _text_classes(sets, components, blocks, similarity, folder), folder))
+
+
+def _text_classes(
+    sets: DataFrame, components: DataFrame, blocks: DataFrame, similarity: Similarity, folder: str
+) -> DataFrame:
+    """The ``component`` of each set's ``digest``, once the links within the blocks are added to those known."""
+    components = connected_components(components.union(link_components(blocks, similarity)), folder)
+    return _with_component(sets.select("node", "digest"), components).select("digest", "component")
 
 
 def _members_and_sets(docs: DataFrame, similarity: Similarity, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -33,13 +33,36 @@ def list_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair of similar sets once: ``node``, ``other`` and their ``jaccard`` similarity."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        node, block = tile["node"].to_numpy(), tile["block"].to_numpy()
-        matches = _matches(tile, similarity, lambda row, others: (block[others] != block[row]) | (others > row))
+        node, matches = tile["node"].to_numpy(), _all_matches(tile, similarity)
         links = [(np.full(len(others), node[row]), node[others], jaccard) for row, others, jaccard in matches]
         return pa.table([np.concatenate(column) for column in zip(*links)], ["node", "other", "jaccard"])
 
-    unsettled = blocks.withColumn("sole_component", F.lit(None).cast("long"))
-    return _tiles(unsettled).applyInArrow(compare, "node long, other long, jaccard double")
+    return _all_tiles(blocks).applyInArrow(compare, "node long, other long, jaccard double")
+
+
+def count_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that has similar sets, and as ``n_links`` the sum of a further column of theirs, ``copies``."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        copies = tile["copies"].to_numpy()
+        links = np.zeros_like(copies)
+        for row, others, _ in _all_matches(tile, similarity):
+            links[row] += copies[others].sum()
+            links[others] += copies[row]
+        return pa.table({"node": tile["node"], "n_links": links}).filter(links > 0)
+
+    per_tile = _all_tiles(blocks).applyInArrow(compare, "node long, n_links long")
+    return per_tile.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _all_tiles(blocks: DataFrame) -> GroupedData:
+    return _tiles(blocks.withColumn("sole_component", F.lit(None).cast("long")))
+
+
+def _all_matches(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As :func:`_matches`, with each pair once."""
+    block = tile["block"].to_numpy()
+    return _matches(tile, similarity, lambda row, others: (block[others] != block[row]) | (others > row))
 
 
 def _tiles(blocks: DataFrame) -> GroupedData:
