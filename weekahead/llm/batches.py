@@ -30,6 +30,11 @@ def slices(batches: Iterable[pa.RecordBatch], by: str = "text", size: int = SLIC
             yield batch.slice(start, end - start)
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own, for tables whose rows are whole blocks of an index."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def map_slices(
     frame: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from weekahead.llm import bpe, quality_rules, token_counts, token_files
 from weekahead.llm.cotraining import classify_quality
 from weekahead.llm.jaccard_join import similarity_classes
+from weekahead.llm.lexical_search import SignatureIndex
 from weekahead.llm.mixing import mixture_shares
 from weekahead.llm.neighbours import CollisionIndex
+from weekahead.llm.periodic_runs import detect_runs
 from weekahead.llm.substring_dedup import remove_repeats
 from weekahead.llm.toxicity import ToxicityModel
+from weekahead.llm.warc import Archive
 from weekahead.llm.words import SPACES
 from weekahead.sources.shared import new_work_folder
 
@@ -21,6 +24,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+SEARCH_RESULTS = 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,9 +116,39 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, how many repeat an earlier passage, and SHA-256 of the others joined by spaces."""
-    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "))
     cut = remove_repeats(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as a web archive and read every record back: its payload's size and digest, and its kind."""
+    archive = Archive.write(read_table(spark, data_dir, "pages"), output_dir or new_work_folder(spark))
+    return archive.records().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best by BM25. A leaked item shows among them."""
+    index = SignatureIndex.build(read_table(spark, data_dir, "documents"))
+    return index.search(read_table(spark, data_dir, "benchmark"), SEARCH_RESULTS)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the longest of them, and SHA-256 of all runs and of the kept words."""
+    longest = F.get(F.filter("runs", lambda run: run.length == F.col("most_words")), 0)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    measured = detect_runs(docs).withColumn("most_words", F.array_max("runs.length"))
+    return measured.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def _digest_of_words() -> Column:
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " ")), 256)
 
 
 def _verdict() -> list[Column | str]:

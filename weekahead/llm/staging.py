@@ -1,28 +1,47 @@
 """Intermediate results as Parquet tables in the cluster's shared folder, where they outlive any executor."""
 
 import uuid
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from weekahead.sources.shared import new_work_folder
+from weekahead.sources.shared import new_work_folder, scratch_folder
+
+# Parquet options for rows of some megabytes each. A reader decodes a whole row group of those at once.
+LARGE_ROWS = {"parquet.block.size": 2**23, "parquet.page.size.row.check.min": 1}
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TASKS_PER_SHORTLIST = 1024
+
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+_writers_lock, _writers, _setting_before = Lock(), Counter(), {}
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """The tables behind the results that operators return within this block are removed at its end."""
+    with scratch_folder(spark) as folder:
+        token = _workspace.set(folder)
+        try:
+            yield
+        finally:
+            _workspace.reset(token)
 
 
-def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write the rows to a new table under ``folder``, by default a new work folder, and read them back.
+def stage(frame: DataFrame, folder: str | None = None, **options: object) -> DataFrame:
+    """Write the rows to a new table and read them back.
 
-    Nothing needs the shuffle files behind a written table, so Spark is asked to drop them at once. A job of
-    many steps then needs the disk of its largest step, not of their sum.
+    The table lies under ``folder``, or else in the current :func:`workspace`, or else in a new work folder.
     """
     spark = frame.sparkSession
-    path = f"{folder or new_work_folder(spark)}/{uuid.uuid4().hex}"
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        frame.write.parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    path = f"{folder or _workspace.get() or new_work_folder(spark)}/{uuid.uuid4().hex}"
+    with _dropping_shuffle_files(spark):
+        frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -35,6 +54,39 @@ def with_group_figures(rows: DataFrame, keys: list[str], folder: str, *aggregate
     return rows.join(stage(rows.groupBy(*keys).agg(*aggregates), folder), keys)
 
 
+def best_per_key(found: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Of the few rows that each task found for a key, the ``count`` best in all, with their ``rank``.
+
+    They are shortlisted for every thousand tasks first, so that no one task hears from all the others.
+    """
+    found = found.withColumn("shortlist", F.floor(F.spark_partition_id() / _TASKS_PER_SHORTLIST))
+    for within in ([*keys, "shortlist"], keys):
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        found = found.withColumn("rank", rank).where(F.col("rank") <= count)
+    return found.drop("shortlist")
+
+
 def group_count(spark: SparkSession, items: int, group_size: int) -> int:
     """Enough groups to hold about ``group_size`` items each at most, and to use every shuffle partition."""
     return max(-(-items // group_size), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Nothing needs the shuffle files behind a written table. Without them, a job takes the disk of its largest step.
+
+    The setting belongs to the whole session, so the last of its threads to finish puts it back.
+    """
+    with _writers_lock:
+        if not _writers[spark]:
+            _setting_before[spark] = spark.conf.get(_DROP_SHUFFLE_FILES)
+            spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_DROP_SHUFFLE_FILES, _setting_before.pop(spark))

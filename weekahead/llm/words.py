@@ -40,6 +40,19 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return owners(counts), ranges(self.offsets[:-1], counts)
 
+    def covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The numbers of the words that lie in any of the spans from a start up to its end."""
+        opened, closed = (np.bincount(edges, minlength=len(self) + 1) for edges in (starts, ends))
+        return np.flatnonzero(np.cumsum(opened - closed))
+
+    def without(self, removed: np.ndarray) -> pa.StringArray:
+        """The texts less the words of these numbers, each of which goes with the white space after it."""
+        text_ends = self.texts.offsets[np.searchsorted(self.offsets, removed, side="right")]
+        ends = np.minimum(np.append(self.starts, len(self.texts.values))[removed + 1], text_ends)
+        stays = np.ones(len(self.texts.values), bool)
+        stays[ranges(self.starts[removed], ends - self.starts[removed])] = False
+        return self.texts.filter(stays).to_binary().view(pa.string())
+
     def coded(self) -> tuple[np.ndarray, pa.StringArray]:
         """Each word as an index into the list of distinct words, and that list."""
         strings = Ragged(self.texts.values[self._in_word], offsets_of(self.ends - self.starts)).to_binary()
