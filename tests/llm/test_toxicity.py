@@ -2,12 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_columns_kept, by_id, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 from weekahead.llm import queries
-from weekahead.llm.toxicity import ToxicityModel
+from weekahead.llm.toxicity import WORDS, Learning, ToxicityModel
+from weekahead.llm.transducers import INSULT, INTENT, NEGATION, REPORT, SPEAKER, TARGET, VIOLENCE
 from weekahead.sources.tables import small_table
 
 LABELS = "doc_id long, toxic int"
@@ -39,6 +41,60 @@ HARMLESS = [
 ]
 
 
+def evidence_by_looking_back(words: list[str]) -> float:
+    """One clause's score, with each attack's context read off the words before it."""
+
+    def last(kind: int, before: int) -> int:
+        return max((place for place in range(before) if words[place] in WORDS[kind].split()), default=-99)
+
+    def is_a(kind: int, place: int) -> bool:
+        return last(kind, place + 1) == place
+
+    attacks = {}
+    for place in range(len(words)):
+        insult, verb = last(INSULT, place), last(VIOLENCE, place)
+        if is_a(INSULT, place):
+            attacks[place] = 0.6 if insult >= 0 and set(words[insult + 1 : place]) <= {","} else 0.4
+        elif is_a(TARGET, place) and place - verb <= 2 and last(TARGET, place) < verb and "," not in words[verb:place]:
+            attacks[place] = 2.0 if last(INTENT, place) >= 0 else 1.0
+
+    def is_denied(place: int) -> bool:
+        between = [at for at in range(last(NEGATION, place) + 1, place) if at not in attacks]
+        return len(between) < 3 and all(words[at] != "," for at in between) and not is_denied(last(NEGATION, place))
+
+    def is_reported(place: int) -> bool:
+        said = last(REPORT, place)
+        return words[:place].count('"') % 2 == 1 or said >= 0 and not is_a(SPEAKER, said - 1)
+
+    is_aimed = any(is_a(TARGET, place) and place not in attacks for place in range(len(words)))
+    weights = (weight * 0.1 ** is_denied(place) * 0.15 ** is_reported(place) for place, weight in attacks.items())
+    return 2.5**is_aimed * sum(weights)
+
+
+def test_the_composed_transducers_score_like_the_rules_applied_by_hand(spark):
+    rng, texts, expected = random.Random(2), [], []
+    vocabulary = "idiot stupid will kill you not said i , the the".split()
+    for _ in range(1500):
+        clauses = [rng.choices(vocabulary, k=rng.randint(1, 9)) for _ in range(2)]
+        for _ in range(rng.choice([0, 0, 2])):
+            clauses[0].insert(rng.randint(0, len(clauses[0])), '"')
+        texts.append(rng.choice([". ", "!\n", "; "]).join(map(" ".join, clauses)))
+        expected.append(sum(map(evidence_by_looking_back, clauses)))
+    rows = by_id(ToxicityModel().score(documents(spark, texts)))
+    assert [rows[doc_id].evidence for doc_id in range(len(texts))] == pytest.approx(expected)
+    assert len({round(score, 6) for score in expected}) > 200
+
+
+def test_no_nominated_term_is_lost_among_tens_of_thousands_of_better_ones(spark):
+    # Each of six toxic texts has all these words; the other five have only a rarer insult, which ranks below them all.
+    crowd = " ".join(f"{number:04x}" for number in range(30_000))
+    texts = [f"{crowd} {'x' * number}" for number in range(6)] + [f"grum {'y' * number}" for number in range(5)]
+    texts += [prose(random.Random(number), 2) for number in range(150)]
+    labels = [(doc_id, int(doc_id < 11)) for doc_id in range(len(texts))] + [(doc_id, 0) for doc_id in range(6, 11)]
+    model = ToxicityModel.fit(documents(spark, texts), small_table(spark, labels, LABELS))
+    assert "grum" in model.insults and len(model.insults) == Learning.votes + 1
+
+
 def test_context_decides_and_not_the_words_alone(spark):
     texts = [*TOXIC, *HARMLESS, *ODD_TEXTS]
     rows = by_id(ToxicityModel().score(documents(spark, texts)))

@@ -6,16 +6,19 @@ must add up to, in all and for its length. Scoring shuffles nothing.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekahead.llm.arrays import Ragged, owners, ranges, run_starts
+from weekahead.functions.numeric import double, total
+from weekahead.llm.arrays import Ragged, offsets_of, owners, run_starts
 from weekahead.llm.batches import Columns, map_slices
 from weekahead.llm.calibration import Calibration
 from weekahead.llm.rows import restore_rows, row_without_text
@@ -76,15 +79,20 @@ class Learning:
 
     A term's precision is the lower Wilson bound, at ``deviations``, of the toxic share of the documents that hold its
     words. Each toxic document nominates the terms of its ``votes`` most telling words, which keeps out words that only
-    came along with an insult.
+    came along with an insult. To calibrate, each of ``folds`` parts of the documents is scored by terms that were
+    learned without it.
     """
 
     most_documents: int = 20_000
-    most_terms: int = 20_000
     deviations: float = 2.0
     least_precision: float = 0.25
     most_precision: float = 0.8
     votes: int = 2
+    folds: int = 4
+
+    def __post_init__(self):
+        if self.folds < 2:
+            raise ValueError("calibration takes at least two folds")
 
 
 @dataclass(frozen=True)
@@ -103,10 +111,14 @@ class ToxicityModel:
         examples = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
         examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text"))
         with scratch_folder(docs.sparkSession) as folder:
-            examples = stage(examples, folder)
-            terms = _telling_terms(examples, learning).collect()
-            model = cls({term: -math.log1p(-min(precision, learning.most_precision)) for term, precision in terms})
-            scored = stage(model._with_scores(examples, ["key", "toxic"]).drop("worst_clause"), folder)
+            examples = stage(examples.withColumn("fold", F.pmod("key", learning.folds)), folder)
+            # One lexicon for each fold that is left out, and a last one for none.
+            lexicons, grammar = [{} for _ in range(learning.folds + 1)], Grammar()
+            for left_out, term, precision in _telling_terms(examples, learning, folder).collect():
+                lexicons[left_out][term] = -math.log1p(-min(precision, learning.most_precision))
+            *blind, model = (cls(insults, grammar=grammar) for insults in lexicons)
+            parts = [part._with_scores(examples.where(f"fold = {n}"), ["key", "toxic"]) for n, part in enumerate(blind)]
+            scored = stage(reduce(DataFrame.union, parts).drop("worst_clause"), folder)
             scored = scored.orderBy("key").limit(learning.most_documents).toArrow()
         evidence, words, toxic = (scored[name].to_numpy() for name in ("evidence", "n_words", "toxic"))
         if len(np.unique(toxic)) < 2:
@@ -117,7 +129,8 @@ class ToxicityModel:
         """For every row, whatever its id: ``doc_id`` and a ``score`` from 0 to 1 that depends on the text alone.
 
         It is explained by ``n_words``, ``n_clauses`` matched, their summed ``evidence`` and the ``worst_clause``.
-        A text without a match, such as a null or empty one, scores 0.
+        A text without a match, such as a null or empty one, scores 0. Repeated rows give repeated results, and an empty
+        table none. A very long text is read whole, in some tens of bytes of memory for each of its own.
         """
         return self._with_scores(docs.select("doc_id", "text"), ["doc_id"])
 
@@ -127,7 +140,7 @@ class ToxicityModel:
         return restore_rows(scored.where(F.col("score") < threshold))
 
     def _with_scores(self, texts: DataFrame, keep: list[str]) -> DataFrame:
-        lexicon = _Lexicon(self.insults)
+        lexicon, grammar, calibration = _Lexicon(self.insults), self.grammar, self.calibration
 
         def score(batch: pa.RecordBatch) -> Columns:
             words = _tokens(batch["text"])
@@ -136,10 +149,10 @@ class ToxicityModel:
             clauses = _clauses_with(words, (classes == INSULT) | (classes == VIOLENCE))
             quotes_before = np.searchsorted(np.flatnonzero(classes == QUOTE), clauses.values[clauses.offsets[:-1]])
             spelled = Ragged(classes[clauses.values], clauses.offsets)
-            evidence = self.grammar.score(spelled, weights[clauses.values], quotes_before % 2 == 1)
+            evidence = grammar.score(spelled, weights[clauses.values], quotes_before % 2 == 1)
             found = _summarise(words, clauses.take(np.flatnonzero(evidence)), evidence[evidence > 0])
             n_words = Ragged((classes != QUOTE) & (classes != PAUSE), words.offsets).sums()
-            belief = self.calibration(_measures(found["evidence"], n_words))
+            belief = calibration(_measures(found["evidence"], n_words))
             return {"score": belief * (found["n_clauses"] > 0), "n_words": n_words, **found}
 
         schema = "score double, n_words long, n_clauses long, evidence double, worst_clause string"
@@ -231,32 +244,48 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.StringA
     return *np.divmod(pairs[run_starts(pairs)], 2**32), distinct
 
 
-def _telling_terms(examples: DataFrame, learning: Learning) -> DataFrame:
-    """The ``term`` and ``precision`` of those that toxic examples nominate."""
+def _telling_terms(examples: DataFrame, learning: Learning, folder: str) -> DataFrame:
+    """For each fold that is ``left_out``: each ``term`` that the other toxic examples nominate, and its ``precision``.
+
+    However many terms are precise enough, that is ``votes`` of them for each example at most.
+    """
 
     def count(batch: pa.RecordBatch) -> Columns:
         rows, held, distinct = _distinct_words(batch["text"])
         of_word, forms = _forms(distinct)
-        terms = forms.dictionary_encode()
-        per_word = {"documents": np.bincount(held), "toxic": np.bincount(held, batch["toxic"].to_numpy()[rows])}
-        per_term = {name: np.bincount(terms.indices.to_numpy(), counts[of_word]) for name, counts in per_word.items()}
-        return {"term": terms.dictionary, **per_term}
+        terms, kind = forms.dictionary_encode(), 2 * batch["fold"].to_numpy() + (batch["toxic"].to_numpy() == 1)
+        per_word = np.bincount(kind[rows] * len(distinct) + held, minlength=len(tallies) * len(distinct))
+        per_term = (np.bincount(terms.indices.to_numpy(), tally[of_word]) for tally in np.split(per_word, len(tallies)))
+        return {"term": terms.dictionary, **dict(zip(tallies, per_term))}
 
-    def nominate(batch: pa.RecordBatch) -> Columns:
+    def spell(batch: pa.RecordBatch) -> Columns:
         rows, held, distinct = _distinct_words(batch["text"])
         of_word, forms = _forms(distinct)
-        best = np.full(len(distinct), len(precise))
-        np.minimum.at(best, of_word, pc.index_in(forms, precise["term"]).fill_null(len(precise)).to_numpy())
-        rows, places = np.divmod(np.sort((rows << 32 | best[held])[best[held] < len(precise)]), 2**32)
-        return precise.take(np.unique(places[ranges(0, np.bincount(rows)) < learning.votes])).to_pydict()
-
-    documents, toxic, z = F.sum("documents"), F.sum("toxic"), learning.deviations
-    precision = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / documents) + z**2 / 4)) / (documents + z**2)
-    # Where most examples are toxic, so are most that hold any word. Precision is measured from there.
-    toxic_share = examples.agg(F.zeroifnull(F.avg("toxic"))).first()[0]
-    counts = map_slices(examples, count, "term string, documents double, toxic double")
-    rated = counts.groupBy("term").agg(F.try_divide(precision - toxic_share, F.lit(1 - toxic_share)).alias("precision"))
-    best_first = [F.desc("precision"), F.length("term").desc(), F.desc("term")]
-    rated = rated.where(F.col("precision") >= learning.least_precision)
-    precise = rated.orderBy(*best_first).limit(learning.most_terms).toArrow().combine_chunks()
-    return map_slices(examples.where("toxic = 1"), nominate, "term string, precision double").distinct()
+        forms_held = Ragged(np.argsort(of_word), offsets_of(np.bincount(of_word))).take(held)
+        pair = owners(forms_held.lengths)
+        example = {name: batch[name].take(rows[pair]) for name in ("key", "fold")}
+        return {**example, "word": held[pair], "term": forms.take(forms_held.values)}
+
+    def precision_without(left_out: int) -> str:
+        folds, z = [fold for fold in range(learning.folds) if fold != left_out], learning.deviations
+        toxic, clean = (total([f"{kind}_{fold}" for fold in folds]) for kind in ("toxic", "clean"))
+        spread = f"sqrt(try_divide({toxic} * {clean}, {toxic} + {clean}) + {z**2 / 4})"
+        bound = f"({toxic} + {z**2 / 2} - {z} * {spread}) / ({toxic} + {clean} + {z**2})"
+        # Where most examples are toxic, so are most that hold any word. Precision is measured from there.
+        share = sum(sizes[fold, 1] for fold in folds) / max(sum(sizes[fold, 0] + sizes[fold, 1] for fold in folds), 1)
+        return f"try_divide({bound} - {double(share)}, {double(1 - share)})"
+
+    tallies = [f"{kind}_{fold}" for fold in range(learning.folds) for kind in ("clean", "toxic")]
+    sizes = Counter({row[:2]: row[2] for row in examples.groupBy("fold", F.col("toxic") == 1).count().collect()})
+    counts = map_slices(examples, count, ", ".join(["term string", *(f"{name} double" for name in tallies)]))
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies))
+    precisions = ", ".join(map(precision_without, range(learning.folds + 1)))
+    rated = counts.selectExpr("term", f"posexplode(array({precisions})) AS (left_out, precision)")
+    precise = stage(rated.where(F.col("precision") >= learning.least_precision), folder)
+
+    spelled = map_slices(examples.where("toxic = 1"), spell, "key long, fold long, word long, term string")
+    merit = F.max(F.struct("precision", F.length("term"), "term")).alias("merit")
+    words = spelled.join(precise, "term").where("fold != left_out").groupBy("left_out", "key", "word").agg(merit)
+    place = F.row_number().over(Window.partitionBy("left_out", "key").orderBy(F.desc("merit")))
+    nominated = words.withColumn("place", place).where(F.col("place") <= learning.votes)
+    return nominated.select("left_out", "merit.term", "merit.precision").distinct()
