@@ -135,6 +135,13 @@ def test_sequences_of_several_files_are_read_without_copying(spark, tmp_path, to
     assert token_files.read_documents(spark, str(tmp_path)).count() == len(texts)
 
 
+def test_token_files_keep_the_order_of_a_mix(spark, tmp_path, tokenizer_path):
+    docs = documents(spark, ["a", "bb", "a  ", "cccc"], [9, 2, 9, 5])
+    token_files.write_token_files(docs, tokenizer_path, str(tmp_path), order_by="n_chars")
+    stored = token_files.read_documents(spark, str(tmp_path)).sort("start")
+    assert [row.doc_id for row in stored.collect()] == [9, 2, 9, 5]
+
+
 def test_empty_tables_give_no_rows(spark, data_dir):
     folder = data_dir(documents=documents(spark, []))
     for query in (queries.bpe_round_trip, queries.document_token_counts, queries.token_file_round_trip):

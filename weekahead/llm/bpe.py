@@ -5,6 +5,7 @@ lowest rank at once, and rows with nothing left to merge leave the matrix. No ro
 """
 
 import base64
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -144,18 +145,19 @@ class BytePairCodec:
         return merged
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id`` and the ``ids`` of the whole text, for every row, also those with a null or repeated id.
+def encode(docs: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns to ``keep`` and the ``ids`` of the whole text, for every row, also those with a null or repeated id.
 
-    A null or empty text has no ids. There are no special tokens: their strings are ordinary text.
+    A null or empty text has no ids, and an empty table no rows. There are no special tokens: their strings are ordinary
+    text. Time and memory grow in proportion to a text's length, however long it is.
     """
     codec = per_worker(docs.sparkSession, Path(ranks_path).read_bytes(), BytePairCodec)
 
     def to_ids(batch: pa.RecordBatch) -> Columns:
         return {"ids": codec().encode(batch["text"]).to_lists()}
 
-    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return map_slices(texts, to_ids, "ids array<int>", keep=["doc_id"])
+    texts = docs.select(*keep, F.make_valid_utf8("text").alias("text"))
+    return map_slices(texts, to_ids, "ids array<int>", keep)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by a low-discrepancy schedule, in DataFrame operations alone.
 
-Each source is shuffled, anew for every pass over it, and cut into blocks of equal word count until it reaches its
-target. The mix is a sequence of slots. A slot's van der Corput point, mapped through the cumulative weights, names
-its source, and a source's k-th slot holds its k-th block. Any stretch of the mix thus has every source at close to
-its share. The points of ``2**n`` slots are evenly spaced, so in the end each source has just the slots it needs.
+Each source is shuffled, anew for every pass that it may be read in, and cut into blocks of equal word count. The mix is
+a sequence of slots. A slot's van der Corput point, mapped through the cumulative weights, names its source, and a
+source's k-th slot takes its k-th block. Blocks that no slot takes stay out of the mix. Any stretch of the mix thus has
+every source at close to its share, and as the points of ``2**n`` slots are evenly spaced, the whole has them exactly.
 
 Running totals are taken in two levels, within buckets and over them, so no task ever orders a whole source.
 """
@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekahead.llm.staging import stage
+from weekahead.llm.staging import group_count, stage
 from weekahead.llm.words import WORD
 from weekahead.sources.shared import scratch_folder
 
 _POINTS_PER_CELL = 64
+_WORDS_PER_PARTITION = 2**24
 
 
 @dataclass(frozen=True)
@@ -54,23 +55,35 @@ def mixture_schedule(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
 
 
 def mixture_shares(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """For every row: ``doc_id``, its ``size`` in words, its ``source_size`` and ``target``, and the words ``taken``.
+    """For every row: ``doc_id``, its ``size`` in words, ``source_size``, ``target``, ``taken`` and ``first_slot``.
 
-    Null is a source like any other. A null or wordless text has size 0 and is never taken. Every row is a document
-    of its own, also if it is repeated or has a null id. The same rows give the same mix, however they are laid out.
+    ``taken`` sums the row's words in all slots; if that is 0, it has no first slot. Null is a source like any other. A
+    null or wordless text has size 0, and a very long one just spans many blocks. Every row is a document of its own,
+    also if it is repeated or has a null id. The same rows give the same mix however they lie, and no rows give none.
     """
     with scratch_folder(docs.sparkSession) as folder:
-        rows = _with_taken(*_plan(_measure(docs, mixture, folder), mixture, folder))
-        return stage(rows.select("doc_id", "size", "source_size", "target", "taken"))
+        rows, pieces = _plan(_measure(docs, mixture, folder), mixture, folder)
+        taken = pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
+        shares = rows.join(taken, "row_id", "left").fillna(0, "taken")
+        return stage(shares.select("doc_id", "size", "source_size", "target", "taken", "first_slot"))
 
 
-def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The mix in whole documents: each row, with all its columns, once for every pass that takes half of it or more."""
-    rows = _measure(docs, mixture, None, F.struct("*").alias("row"))
-    with scratch_folder(docs.sparkSession) as folder:
-        taken = _with_taken(*_plan(rows.drop("row"), mixture, folder)).where("taken > 0")
-        passes = stage(taken.select("row_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("passes")))
-    return rows.join(passes, "row_id").select(F.inline(F.array_repeat("row", F.col("passes"))))
+def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), position: str | None = None) -> DataFrame:
+    """The mix in whole documents: each row, with all its columns, once for every pass that takes half of it or more.
+
+    A document stands where its first word does, and the rows are in that order, within partitions and across them.
+    Name a ``position`` column to also get a number that sorts them so.
+    """
+    spark, rows = docs.sparkSession, _measure(docs, mixture, None, F.struct("*").alias("row"))
+    with scratch_folder(spark) as folder:
+        _, pieces = _plan(rows.drop("row"), mixture, folder)
+        place = F.min(F.col("slot") * mixture.block_words + F.col("slot_offset")).alias("place")
+        visits = pieces.groupBy("row_id", "pass_number", "size").agg(place, F.sum("n_words").alias("taken"))
+        visits = stage(visits.where("2 * taken >= size").select("row_id", "place"))
+    end = visits.agg(F.zeroifnull(F.max("place"))).first()[0] + 1
+    parts = group_count(spark, end, _WORDS_PER_PARTITION)
+    dealt = rows.join(visits, "row_id").repartitionById(parts, F.expr(f"int(place div {-(-end // parts)})"))
+    return dealt.sortWithinPartitions("place").select("row.*", *([F.col("place").alias(position)] if position else []))
 
 
 def _measure(docs: DataFrame, mixture: Mixture, folder: str | None, *carried: Column) -> DataFrame:
@@ -91,12 +104,8 @@ def _plan(rows: DataFrame, mixture: Mixture, folder: str) -> tuple[DataFrame, Da
     sources = _source_targets(rows, mixture, folder)
     named = sources.withColumnRenamed("source", "name")
     rows = stage(rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name", "bucket"), folder)
-    return rows, _shuffled_blocks(rows, mixture).join(_ranked_slots(sources), ["source_rank", "block"])
-
-
-def _with_taken(rows: DataFrame, pieces: DataFrame) -> DataFrame:
-    taken = pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
-    return rows.join(taken, "row_id", "left").fillna(0, "taken")
+    slotted = _shuffled_blocks(rows, mixture).join(_ranked_slots(sources, mixture), ["source_rank", "block"])
+    return rows, slotted.withColumn("n_words", F.expr("least(n_words, room - slot_offset)")).where("n_words > 0")
 
 
 def _totals_before(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
@@ -146,45 +155,52 @@ def _source_targets(rows: DataFrame, mixture: Mixture, folder: str) -> DataFrame
     return ranked.withColumns(figures).select("source", "source_rank", "source_size", "documents", "bucket", *figures)
 
 
-def _ranked_slots(sources: DataFrame) -> DataFrame:
-    """Each ``slot`` with its ``source_rank`` and its rank among the slots of that source, as ``block``.
+def _van_der_corput(number: Column, digits: int) -> Column:
+    """The number with its binary digits mirrored: its point, scaled to the integers below ``2**digits``."""
+    return F.conv(F.reverse(F.lpad(F.bin(number), digits, "0")), 2, 10).cast("long")
+
+
+def _ranked_slots(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``slot`` with its ``source_rank``, its rank among that source's slots as ``block``, and ``room`` for words.
 
-    Points are scaled to the integers below a power of two, and a source's weight is its number of blocks.
+    A source's weight is its target in blocks, rounded up. Its last slot has room only for what is left of the target.
     """
     total = sources.agg(F.zeroifnull(F.sum("blocks"))).first()[0]
     digits = max(total - 1, 1).bit_length()
-    mirrored = F.conv(F.reverse(F.lpad(F.bin("slot"), digits, "0")), 2, 10).cast("long")
-    slots = sources.sparkSession.range(2**digits).toDF("slot").withColumn("point", mirrored)
+    slots = sources.sparkSession.range(2**digits).toDF("slot")
+    slots = slots.withColumn("point", _van_der_corput(slots.slot, digits))
 
     cumulative = _totals_before(sources.where("blocks > 0"), [], ["source_rank"], low=F.col("blocks"))
     cells = cumulative.selectExpr(
         "source_rank",
+        "quota",
         "low",
         "low + blocks AS high",
         f"explode(sequence(low div {_POINTS_PER_CELL}, (low + blocks - 1) div {_POINTS_PER_CELL})) AS cell",
     )
     placed = slots.withColumn("cell", F.expr(f"point div {_POINTS_PER_CELL}")).join(cells, "cell")
     placed = placed.where("low <= point AND point < high").withColumn("bucket", F.shiftright("slot", digits // 2))
-    return _totals_before(placed, ["source_rank"], ["slot"], block=F.lit(1)).select("slot", "source_rank", "block")
+    ranked, width = _totals_before(placed, ["source_rank"], ["slot"], block=F.lit(1)), mixture.block_words
+    return ranked.selectExpr("slot", "source_rank", "block", f"least(quota - block * {width}, {width}) AS room")
 
 
 def _shuffled_blocks(rows: DataFrame, mixture: Mixture) -> DataFrame:
-    """The pieces into which the blocks of each source cut its shuffled documents, pass after pass, up to its quota."""
-    passes = F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) div source_size")))
-    visits = rows.where("size > 0 AND quota > 0").withColumn("pass_number", passes)
+    """The pieces into which the blocks of each source cut its shuffled documents, for all passes that it allows."""
+    passes = F.explode(F.sequence(F.lit(0), F.lit(mixture.most_passes - 1)))
+    visits = rows.where("size > 0").withColumn("pass_number", passes)
     visits = visits.withColumn("draw", F.xxhash64("draw", "pass_number"))
     # Rows that are equal in id and text draw alike; their row ids only keep them from sharing a place.
     visits = visits.withColumn("bucket", F.pmod("draw", F.ceil(F.sqrt("documents"))))
     visits = _totals_before(visits, ["source_rank", "pass_number"], ["draw", "row_id"], before=F.col("size"))
 
     width = mixture.block_words
-    spans = visits.withColumn("start", F.expr("pass_number * source_size + before")).where("start < quota")
-    spans = spans.withColumn("end", F.expr("least(start + size, quota)"))
+    spans = visits.withColumn("start", F.expr("pass_number * source_size + before"))
+    spans = spans.withColumn("end", F.col("start") + F.col("size"))
     pieces = spans.withColumn("block", F.expr(f"explode(sequence(start div {width}, (end - 1) div {width}))"))
     block_start = F.col("block") * width
     piece_start = F.greatest("start", block_start)
     return pieces.select(
-        *("row_id", "doc_id", "source", "source_rank", "pass_number", "block"),
+        *("row_id", "doc_id", "size", "source", "source_rank", "pass_number", "block"),
         (piece_start - block_start).alias("slot_offset"),
         (piece_start - F.col("start")).alias("first_word"),
         (F.least("end", block_start + width) - piece_start).alias("n_words"),

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,19 @@ def stage(frame: DataFrame, folder: str | None = None, **options: object) -> Dat
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def written_order(rows: DataFrame) -> Column:
+    """A number that sorts the rows of a table as they were when Spark wrote it, which reading does not keep.
+
+    For rows that do not come straight from Parquet files, it sorts them as they are now.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    partition = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(F.zeroifnull(partition), 33) + file["row_index"]
+
+
 def with_group_figures(rows: DataFrame, keys: list[str], folder: str, *aggregates: Column) -> DataFrame:
     """Give each row the aggregates of its group, without bringing any group together in one task.
 

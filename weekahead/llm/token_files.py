@@ -1,6 +1,6 @@
 """Token ids as Arrow stream files of equal-length sequences, which a trainer maps into memory and indexes freely.
 
-Documents are laid end to end in ``doc_id`` order, each closed by an end id, and cut into sequences. A file holds
+Documents are laid end to end in a chosen order, each closed by an end id, and cut into sequences. A file holds
 whole documents, and one row per sequence:
 
 - ``input_ids``, ``attention_mask``: fixed-size lists. The mask is false on the padding of a file's last sequence.
@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from weekahead.llm.arrays import Ragged, offsets_of
 from weekahead.llm.batches import per_worker, slices
 from weekahead.llm.chunks import ChunkMemo, join_chunks, read_byte_level_tokenizer
+from weekahead.llm.files import create_file, locate
 from weekahead.llm.staging import stage
 from weekahead.sources.shared import scratch_folder
 
@@ -45,7 +46,7 @@ class TokenFile:
     """One written file. A local file is mapped into memory, and its sequences are views of that mapping."""
 
     def __init__(self, path: str):
-        files, name = _locate(path)
+        files, name = locate(path)
         source = pa.memory_map(name) if isinstance(files, fs.LocalFileSystem) else files.open_input_stream(name)
         with source:
             self._table = pa.ipc.open_stream(source).read_all()
@@ -97,12 +98,15 @@ class _Encoder:
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_offsets))
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, layout: Layout = Layout()) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, tokenizer_path: str, folder: str, layout: Layout = Layout(), order_by: str = "doc_id"
+) -> DataFrame:
     """Encode every whole text and write the ids into ``folder``, which must not hold a manifest yet.
 
     Returns the manifest: ``file_name``, ``n_documents``, ``n_sequences``, ``n_tokens``, and ``first_sequence`` and
-    ``first_token``, the totals of all files before. A null or empty text is just the end id. Every row is written:
-    null ids come first, and rows of one id are ordered by text. Without rows, the manifest is empty.
+    ``first_token``, the totals of all files before. A null or empty text is just the end id. Every row is written,
+    sorted by the column ``order_by``, such as its position in a mix: nulls first, and ties by id and text. A very long
+    text is never divided, and makes its file that much larger. Without rows, the manifest is empty.
     """
     spark = docs.sparkSession
     encoder = per_worker(spark, read_byte_level_tokenizer(tokenizer_path), _Encoder)
@@ -116,8 +120,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, layout:
             sizes = {"n_documents": len(ids), "n_sequences": len(sequences), "n_tokens": len(ids.values)}
             yield pa.RecordBatch.from_pylist([{"part": part, "number": number, "file_name": name, **sizes}])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    text = F.make_valid_utf8("text").alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text, docs[order_by].alias("turn"))
+    ordered = texts.repartitionByRange("turn", "doc_id").sortWithinPartitions("turn", "doc_id", "text").drop("turn")
     written = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(
         write_range, "part long, number long, file_name string, n_documents long, n_sequences long, n_tokens long"
     )
@@ -193,11 +198,5 @@ def _cut_sequences(doc_ids: pa.Array, ids: Ragged, layout: Layout) -> pa.Table:
 
 
 def _write_stream(path: str, sequences: pa.Table) -> None:
-    files, name = _locate(path)
-    files.create_dir(name.rpartition("/")[0])
-    with files.open_output_stream(name) as sink, pa.ipc.new_stream(sink, sequences.schema) as writer:
+    with create_file(path) as sink, pa.ipc.new_stream(sink, sequences.schema) as writer:
         writer.write_table(sequences, _SEQUENCES_PER_BATCH)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
