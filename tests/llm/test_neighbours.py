@@ -18,8 +18,8 @@ def table(spark, vectors: np.ndarray):
 
 @pytest.mark.parametrize(
     ("spread", "hashing"),
-    [(0, Hashing()), (0.5, Hashing(shard_values=2**16, block_values=2**12))],
-    ids=["equal lengths in one shard", "unequal lengths in several shards and blocks"],
+    [(0, Hashing()), (0.5, Hashing(shard_values=2**16, round_values=2**13))],
+    ids=["equal lengths in one shard", "unequal lengths in several shards and rounds"],
 )
 def test_recall_against_brute_force(spark, spread, hashing):
     rng = np.random.default_rng(1)
@@ -37,13 +37,37 @@ def test_recall_against_brute_force(spark, spread, hashing):
     assert np.mean(found.score >= np.sort(products)[found.query_id, -20] - 1e-12) > 0.95
 
 
+def test_the_floor_from_long_vectors_spares_the_short_ones(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = (rng.normal(size=(8000, 64)) * rng.lognormal(0, 0.5, (8000, 1))).astype(np.float32).astype(float)
+    verified, visits = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class Counting(neighbours._Shard):
+        def search(self, asked, count):
+            visits.add(len(asked))
+            return super().search(asked, count)
+
+        def _verify(self, best, rows, query, count):
+            verified.add(len(rows))
+            return super()._verify(best, rows, query, count)
+
+    monkeypatch.setattr(neighbours, "_Shard", Counting)
+    rows = table(spark, vectors)
+    index = CollisionIndex.build(rows, Hashing(shard_values=2**15))
+    found = index.search(rows.where("vec_id % 20 = 0"), 20).toPandas()
+    products = vectors[::20] @ vectors.T
+    products[np.arange(400), np.arange(0, 8000, 20)] = -INF
+    assert len(found) == 400 * 20 and np.mean(found.score >= np.sort(products)[found.query_id // 20, -20] - 1e-9) > 0.95
+    assert 0 < verified.value < 400 * 8000 / 6 and visits.value < 400 * index.shards.count() * 0.9
+
+
 def test_few_vectors_pass_the_collision_threshold(spark):
     vectors, hashing = np.random.default_rng(2).normal(size=(2000, 64)), Hashing()
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     (stored,) = CollisionIndex.build(table(spark, vectors)).shards.toArrow().combine_chunks().to_batches()
     centres = hashing.directions(64)[:, :-1] @ vectors[:10].T
     passing = neighbours._Shard(stored, hashing)._frequent(centres, np.ones(10))
-    assert passing.diagonal().all() and passing.mean() < 0.1
+    assert passing[:, np.argsort(stored["ids"].flatten())].diagonal().all() and passing.mean() < 0.1
 
 
 @pytest.mark.parametrize("count", [1, 2, 7, 128])

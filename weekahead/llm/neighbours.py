@@ -4,29 +4,40 @@ The index keeps one sorted array for each of many random projections. A query op
 projection in each array; a vector that falls into enough of the windows is a candidate, and is verified exactly.
 The windows then widen (virtual rehashing) until they answer for the distance of the query's last neighbour.
 
-A further coordinate brings all vectors to the same length, which turns the largest inner product into the smallest
-distance. Vectors are indexed in shards and queries go in blocks, both of bounded size; a task holds one of each.
-All that is broadcast is one row for each vector length that occurs.
+A further coordinate brings the vectors of a shard to the same length, which turns the largest inner product into the
+smallest distance. Shards hold vectors of similar length and are searched where they lie, in growing waves from the
+longest down. Queries come to them in rounds of bounded size, each with the last score of its ranking so far. That floor
+sets the width of its windows, and it passes over every shard whose longest vector cannot reach it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekahead.llm.arrays import Ragged
-from weekahead.llm.staging import stage
+from weekahead.llm.arrays import Ragged, run_offsets, run_starts
+from weekahead.llm.batches import single_rows, slices
+from weekahead.llm.staging import LARGE_ROWS, best_per_key, stage
+from weekahead.sources.shared import scratch_folder
 
 # Windows take in whole pages of a sorted array, so that a vector's place in it is one byte.
 _PAGES = 255
 _QUERIES_AT_ONCE = 32
 _FIRST_RADIUS, _WARM_START = 0.25, 0.9
 _LARGEST_DISTANCE = 2.0
+# A product may exceed the product of the two lengths by rounding, though by far less than this factor.
+_ROUNDING_MARGIN = 1 + 1e-9
+_SHARD = (
+    "dimension int, part int, longest double, ids array<long>, values array<double>, fences array<double>, pages binary"
+)
 
 
 @dataclass(frozen=True)
@@ -34,7 +45,8 @@ class Hashing:
     """A window reaches ``half_width`` times the radius to either side, and the radius grows ``growth``-fold at most.
 
     The collision threshold is such that a vector at the very radius is found with probability ``success``; nearer
-    ones are found more surely. Shards and blocks hold about ``shard_values`` and ``block_values`` numbers.
+    ones are found more surely. A shard holds up to ``shard_values`` numbers and a round of queries about
+    ``round_values``. Each wave of shards ends ``wave_growth`` times as far down as the one before.
     """
 
     projections: int = 128
@@ -42,7 +54,8 @@ class Hashing:
     growth: float = 2.0
     success: float = 0.97
     shard_values: int = 2**19
-    block_values: int = 2**16
+    round_values: int = 2**21
+    wave_growth: int = 4
     seed: int = 42
 
     @property
@@ -71,22 +84,21 @@ class CollisionIndex:
         """Index every usable row of ``vec_id`` and ``embedding``. Nothing is fitted to the data.
 
         A row is unusable if its id is null, or its vector is null, empty or zero or holds a null or non-finite number.
-        Repeated rows count once.
+        Repeated rows count once, and an empty table gives an empty index.
         """
 
-        def sort_shard(rows: pa.Table) -> pa.Table:
-            ids, values = _stack(rows.sort_by("vec_id"))
-            scaled = values / _largest_norm(values)
-            lifted = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
-            projected = hashing.directions(values.shape[1]) @ lifted.T
-            fences = np.sort(projected, axis=1)[:, np.arange(1, _PAGES) * len(ids) // _PAGES]
-            pages = np.array([np.searchsorted(*line) for line in zip(fences, projected)], np.uint8)
-            packed = {"ids": [ids], "values": [values.ravel()], "fences": [fences.ravel()], "pages": [pages.tobytes()]}
-            return pa.table({"dimension": rows["dimension"][:1], "shard": rows["part"][:1], **packed})
+        def sort_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in slices(batches, "embedding", 8 * hashing.shard_values):
+                for start, end in pairwise(run_offsets(run_starts(rows["dimension"].to_numpy()))):
+                    yield _sorted_shard(rows.slice(start, end - start), hashing)
 
-        schema = "dimension int, shard long, ids array<long>, values array<double>, fences array<double>, pages binary"
-        dealt = _deal(_usable(vectors), hashing.shard_values)
-        return cls(stage(dealt.groupBy("dimension", "part").applyInArrow(sort_shard, schema)), hashing)
+        with scratch_folder(vectors.sparkSession) as folder:
+            usable = stage(_usable(vectors), folder)
+            parts = _parts(usable, hashing.shard_values)
+            order = ["dimension", F.desc("length"), "vec_id"]
+            ranged = usable.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+            shards = ranged.withColumn("part", F.spark_partition_id()).mapInArrow(sort_shards, _SHARD)
+            return cls(stage(shards, **LARGE_ROWS), hashing)
 
     def search(self, queries: DataFrame, count: int) -> DataFrame:
         """Each usable query's ``count`` best: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
@@ -94,33 +106,48 @@ class CollisionIndex:
         Candidates are the indexed vectors of the query's own dimension and of another id; if there are too few, all
         are returned. Ties go to the smaller id. Where an id has several vectors, the best product counts.
         """
-        hashing = self.hashing
-
-        def pack_block(rows: pa.Table) -> pa.Table:
-            ids, values = _stack(rows.sort_by("vec_id"))
-            names = {"dimension": rows["dimension"][:1], "block": rows["part"][:1]}
-            return pa.table({**names, "query_ids": [ids], "query_values": [values.ravel()]})
-
-        def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tile in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-                shard, ids = _Shard(tile, hashing), Ragged.from_arrow(tile["query_ids"]).values
-                values = Ragged.from_arrow(tile["query_values"]).values.reshape(len(ids), -1)
-                for first in range(0, len(ids), _QUERIES_AT_ONCE):
-                    some = slice(first, first + _QUERIES_AT_ONCE)
-                    yield shard.search(ids[some], values[some], count)
-
-        blocks = _deal(_usable(queries), hashing.block_values).groupBy("dimension", "part")
-        schema = "dimension int, block long, query_ids array<long>, query_values array<double>"
-        blocks = stage(blocks.applyInArrow(pack_block, schema))
-        # Each side is copied once for each part of the other, so that tiles spread evenly over the tasks.
-        tiles = _for_each(blocks, self.shards, "shard").join(
-            _for_each(self.shards, blocks, "block").hint("merge"), ["dimension", "shard", "block"]
-        )
-        found = tiles.mapInArrow(search_tiles, "query_id long, vec_id long, score double")
-
-        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+        with scratch_folder(queries.sparkSession) as folder:
+            asked, waves = stage(_usable(queries).withColumnRenamed("vec_id", "query_id"), folder), self._waves()
+            rounds, rankings = _parts(asked, self.hashing.round_values), []
+            for number in range(rounds):
+                in_turn = asked.where(F.pmod(F.xxhash64("query_id"), rounds) == number)
+                best = in_turn.selectExpr("query_id", "0L AS vec_id", "0D AS score", "0 AS rank").limit(0)
+                for wave in waves:
+                    best = self._improve(best, in_turn, wave, count, folder)
+                rankings.append(best)
+            return stage(reduce(DataFrame.union, rankings).select("query_id", "rank", "vec_id", "score"))
+
+    def _waves(self) -> list[DataFrame]:
+        """The shards of each wave, counted within each dimension from its longest vectors."""
+        spans = self.shards.groupBy("dimension").agg(F.min("part"), F.max("part")).collect()
+        first_parts = ", ".join(f"{dimension}, {first}" for dimension, first, _ in spans)
+        ends = [0]
+        while any(first + ends[-1] <= last for _, first, last in spans):
+            ends.append(max(self.hashing.wave_growth * ends[-1], ends[-1] + 1))
+        depth = f"part - map({first_parts})[dimension]"
+        return [self.shards.where(f"{depth} BETWEEN {start} AND {end - 1}") for start, end in pairwise(ends)]
+
+    def _improve(self, best: DataFrame, queries: DataFrame, wave: DataFrame, count: int, folder: str) -> DataFrame:
+        """The rankings of one round of queries after one more wave."""
+        floors = best.where(F.col("rank") == count).select("query_id", F.col("score").alias("floor"))
+        hashing, asked = self.hashing, queries.join(floors, "query_id", "left").fillna(-math.inf, "floor").toArrow()
+        shared = queries.sparkSession.sparkContext.broadcast(asked.sort_by("query_id"))
+
+        def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in single_rows(batches):
+                in_reach = pc.field("length") * (row["longest"][0].as_py() * _ROUNDING_MARGIN) >= pc.field("floor")
+                hopeful = shared.value.filter((pc.field("dimension") == row["dimension"][0]) & in_reach)
+                shard = len(hopeful) and _Shard(row, hashing)
+                for first in range(0, len(hopeful), _QUERIES_AT_ONCE):
+                    yield shard.search(hopeful.slice(first, _QUERIES_AT_ONCE), count)
+
+        shortest_useful = np.min(asked["floor"].to_numpy() / asked["length"].to_numpy(), initial=math.inf)
+        useful = wave.where(F.col("longest") >= float(shortest_useful) / _ROUNDING_MARGIN)
+        found = useful.mapInArrow(search_shards, "query_id long, vec_id long, score double").union(best.drop("rank"))
+        pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        improved = stage(best_per_key(pairs, ["query_id"], [F.desc("score"), "vec_id"], count), folder)
+        shared.destroy()
+        return improved
 
 
 class _Shard:
@@ -135,16 +162,18 @@ class _Shard:
         numbers = np.arange(_PAGES + 1, dtype=np.uint8)[:, None]
         self._before = [np.packbits(line < numbers, axis=1) for line in pages.reshape(hashing.projections, -1)]
         self._directions = hashing.directions(self._values.shape[1])[:, :-1]
-        self._scale, self._repeated_ids = _largest_norm(self._values), len(ids) - len(np.unique(ids))
+        self._scale, self._repeated_ids = row["longest"][0].as_py(), len(ids) - len(np.unique(ids))
         self._first_radius = _FIRST_RADIUS
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> pa.RecordBatch:
-        lengths = np.hypot.reduce(queries, axis=1, initial=0)
+    def search(self, asked: pa.Table, count: int) -> pa.RecordBatch:
+        """The best vectors of this shard for each query, of those that reach its ``floor``."""
+        queries = _stack(asked)
+        query_ids, lengths, floors = (asked[name].to_numpy() for name in ("query_id", "length", "floor"))
         centres = self._directions @ (queries / lengths[:, None]).T
         unverified = self._ids != query_ids[:, None]
         best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
-        radii, needed = np.full(len(queries), self._first_radius), np.full(len(queries), np.inf)
-        searching = np.arange(len(queries))
+        needed = self._distance(floors, lengths)
+        radii, searching = np.minimum(self._first_radius, needed), np.arange(len(queries))
         while len(searching):
             frequent = self._frequent(centres[:, searching], radii[searching])
             frequent[radii[searching] > _LARGEST_DISTANCE] = True
@@ -153,14 +182,19 @@ class _Shard:
             for query, candidates in zip(searching, frequent):
                 best[query] = self._verify(best[query], np.flatnonzero(candidates), queries[query], count)
                 if len(scores := best[query][1]) == count:
-                    needed[query] = math.sqrt(max(2 - 2 * scores[-1] / lengths[query] / self._scale, 0))
+                    needed[query] = min(needed[query], self._distance(scores[-1], lengths[query]))
             searching = np.flatnonzero((needed > radii) & (radii <= _LARGEST_DISTANCE))
             radii[searching] = np.minimum(self._hashing.growth * radii[searching], needed[searching])
         # The next queries skip the windows that were too narrow for most of these. A wider start only finds more.
         self._first_radius = np.clip(_WARM_START * np.median(needed), _FIRST_RADIUS, _LARGEST_DISTANCE)
-        ids, scores = zip(*best)
-        asked = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.record_batch({"query_id": asked, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+        query = np.repeat(np.arange(len(queries)), [len(ids) for ids, _ in best])
+        ids, scores = map(np.concatenate, zip(*best))
+        found = pa.record_batch({"query_id": query_ids[query], "vec_id": ids, "score": scores})
+        return found.filter(scores >= floors[query])
+
+    def _distance(self, scores: np.ndarray, query_lengths: np.ndarray) -> np.ndarray:
+        """How far from its query a vector with such a score lies, once both have length 1."""
+        return np.sqrt(np.maximum(2 * _ROUNDING_MARGIN - 2 * scores / query_lengths / self._scale, 0))
 
     def _frequent(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """For each query and vector, whether the vector lies in enough of the query's windows."""
@@ -204,30 +238,27 @@ def _at_least(sets: Iterable[np.ndarray], threshold: int) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """``vec_id``, ``embedding``, its ``dimension`` and its ``length``."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)).distinct()
-
-
-def _deal(vectors: DataFrame, values_per_part: int) -> DataFrame:
-    """Add the ``dimension`` and a ``part`` within it. Parts are drawn by id, so copies of a vector spread evenly."""
-    sized = vectors.withColumn("dimension", F.size("embedding"))
-    load = F.count("*") * F.greatest("dimension", F.lit(64)) / values_per_part
-    parts = sized.groupBy("dimension").agg(F.ceil(load).alias("parts"))
-    dealt = sized.join(F.broadcast(parts), "dimension")
-    return dealt.withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), "parts")).drop("parts")
+    measures = {"dimension": F.size("embedding"), "length": F.expr("aggregate(embedding, 0D, (a, b) -> hypot(a, b))")}
+    return rows.dropna().distinct().withColumns(measures).where((F.col("length") > 0) & (F.col("length") < math.inf))
 
 
-def _for_each(parts: DataFrame, others: DataFrame, number: str) -> DataFrame:
-    """Each of the parts with the ``number`` of each of the others that has its dimension."""
-    last = others.groupBy("dimension").agg(F.max(number).alias(number))
-    return parts.join(F.broadcast(last), "dimension").withColumn(number, F.explode(F.sequence(F.lit(0), number)))
+def _parts(vectors: DataFrame, values_per_part: int) -> int:
+    """A short vector counts for 64 numbers, since much of its cost does not depend on its dimension."""
+    return vectors.selectExpr("zeroifnull(sum(greatest(dimension, 64)))").first()[0] // values_per_part + 1
 
 
-def _stack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), Ragged.from_arrow(rows["embedding"]).values.reshape(len(rows), -1)
+def _sorted_shard(rows: pa.RecordBatch, hashing: Hashing) -> pa.RecordBatch:
+    values, longest = _stack(rows), pc.max(rows["length"]).as_py()
+    lifted = np.column_stack([values / longest, np.sqrt(1 - (rows["length"].to_numpy() / longest) ** 2)])
+    projected = hashing.directions(values.shape[1]) @ lifted.T
+    fences = np.sort(projected, axis=1)[:, np.arange(1, _PAGES) * len(rows) // _PAGES]
+    pages = np.array([np.searchsorted(*line) for line in zip(fences, projected)], np.uint8)
+    names = {"dimension": rows["dimension"][:1], "part": rows["part"][:1], "longest": [longest]}
+    arrays = {"ids": [rows["vec_id"].to_numpy()], "values": [values.ravel()], "fences": [fences.ravel()]}
+    return pa.record_batch({**names, **arrays, "pages": [pages.tobytes()]})
 
 
-def _largest_norm(values: np.ndarray) -> float:
-    largest = np.abs(values).max()
-    return largest * np.linalg.norm(values / largest, axis=1).max()
+def _stack(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return Ragged.from_arrow(rows["embedding"]).values.reshape(len(rows), -1)
