@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import assert_same_rows
-from weekahead.llm import jaccard_join, queries, queries_sql
+from weekahead.llm import jaccard_join, queries, queries_sql, tiles
 from weekahead.llm.arrays import Ragged
 from weekahead.llm.components import connected_components
 from weekahead.llm.jaccard_join import classes_with_link_counts, drop_near_duplicates, similar_pairs, similarity_classes
@@ -89,6 +89,51 @@ def test_small_tiles_and_another_threshold_lose_no_link(spark, monkeypatch):
     assert counted["original_id"] == [*range(120), 0, 1, 2, 123, 123]
 
 
+def classes_by_all_pairs(texts: list[str]) -> list[int]:
+    sets = [set(zip(*(words[start:] for start in range(5)))) for words in map(words_of, texts)]
+    classes = list(range(len(texts)))
+    for left, right in combinations(classes, 2):
+        shared = len(sets[left] & sets[right])
+        if classes[left] != classes[right] and 100 * shared >= 80 * (len(sets[left]) + len(sets[right]) - shared):
+            joined = (classes[left], classes[right])
+            classes = [min(joined) if label in joined else label for label in classes]
+    return classes
+
+
+def templated_pages(own_words: list[int]) -> list[str]:
+    template = " ".join(invent_words(random.Random(6), 160))
+    return [template + "".join(f" {page}-{word}" for word in range(count)) for page, count in enumerate(own_words)]
+
+
+def test_pages_of_one_template_are_linked_as_by_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_SHINGLES_PER_BLOCK", 6 * jaccard_join._SHINGLES_PER_TEXT)
+    monkeypatch.setattr(tiles, "_BLOCKS_PER_SALT", 2)
+    rng = random.Random(7)
+    texts = templated_pages([rng.randint(12, 60) for _ in range(250)])
+    texts += [text + " and a little more" for text in texts[:30]] + families(rng)
+    expected = classes_by_all_pairs(texts)
+    classes = similarity_classes(documents(spark, texts))
+    assert [row.component_id for row in classes.sort("doc_id").collect()] == expected
+    assert 100 < len(set(expected[:250])) < 200
+
+
+def test_thousands_of_unlinked_pages_of_one_template_need_few_tiles(spark, monkeypatch):
+    block_pairs, sizes = tiles.block_pairs, []
+
+    def counted(blocks, folder):
+        pairs = block_pairs(blocks, folder)
+        sizes.extend([blocks.select("block").distinct().count(), pairs.count()])
+        return pairs
+
+    monkeypatch.setattr(tiles, "block_pairs", counted)
+    own_words = [15 + page % 50 for page in range(4000)]
+    classes = similarity_classes(documents(spark, templated_pages(own_words)))
+    # Pages are linked if they have 39 words of their own between them, or fewer.
+    assert classes.select("component_id").distinct().count() == 1 + sum(count > 39 - 15 for count in own_words)
+    blocks, pairs = sizes
+    assert blocks > 15 and pairs < blocks
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     rows = [(4, "a b"), (4, "a b"), (9, "A  b"), (None, "a b"), (4, "other"), (None, "unnamed"), (5, None), (6, " ")]
     ids, texts = zip(*rows)

@@ -7,14 +7,15 @@
 3. Each text is compared with the most typical text of its buckets. That joins a family of near copies with a
    number of comparisons in proportion to its size.
 4. Buckets that still span several classes are compared in full, in tiles of bounded size. Pairs never become rows.
+   Texts that have too many shingles of their own to be linked, like the pages of one template, share no tile.
 
-The only pairs left uncompared are in one class already, so the classes are those of the complete join.
+The only pairs left uncompared are in one class already or cannot be linked, so no link is lost.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekahead.llm.arrays import Ragged, nest, run_starts
@@ -30,13 +31,15 @@ _SHINGLES_PER_GROUP = 2**21
 # A block of a tile holds about this many shingles, where each text counts for a fixed number more than it has.
 _SHINGLES_PER_BLOCK = 2**18
 _SHINGLES_PER_TEXT = 2**10
+_LEVELS = 512
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to from it.
 
     A null or wordless text is linked with nothing. A row is linked by its own text, even if its id is null or
-    repeated; a class in which all ids are null has a null ``component_id``.
+    repeated; a class in which all ids are null has a null ``component_id``. An empty table gives no rows. A very long
+    text is compared whole, as eight bytes for each of its shingles.
     """
     return _classify(docs, similarity).select("doc_id", "n_shingles", "component_id")
 
@@ -53,10 +56,11 @@ def classes_with_link_counts(docs: DataFrame, similarity: Similarity = Similarit
         buckets, components = _link_to_pivots(sets, similarity, folder)
         texts = members.groupBy("digest").agg(F.min("doc_id").alias("original_id"), F.count("*").alias("copies"))
         texts, nodes = stage(texts, folder), sets.select("node", "digest")
-        blocks = _blocks(buckets, components, sets, folder, only_mixed=False)
+        blocks = _blocks(buckets, components, sets, similarity, folder, only_mixed=False)
         blocks = stage(blocks.join(nodes.join(texts, "digest").select("node", "copies"), "node"), folder)
 
-        counted = stage(texts.join(count_links(blocks, similarity).join(nodes, "node"), "digest", "left"), folder)
+        counted = count_links(blocks, similarity, folder).join(nodes, "node")
+        counted = stage(texts.join(counted, "digest", "left"), folder)
         classes = _text_classes(sets, components, blocks, similarity, folder)
         rows = stage(_name_classes(members, classes, folder), folder).join(counted, "digest")
         links = "if(n_shingles = 0, 0, copies - 1 + coalesce(n_links, 0)) AS n_links"
@@ -72,10 +76,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with scratch_folder(docs.sparkSession) as folder:
         members, sets = _members_and_sets(docs, similarity, folder)
         buckets, components = _link_to_pivots(sets, similarity, folder)
-        blocks = stage(_blocks(buckets, components, sets, folder, only_mixed=False), folder)
+        blocks = stage(_blocks(buckets, components, sets, similarity, folder, only_mixed=False), folder)
         first_ids = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
         names = stage(first_ids.join(sets, "digest").select("node", "doc_id"), folder)
-        pairs = list_links(blocks, similarity).join(names, "node").join(names.toDF("other", "other_id"), "other")
+        pairs = list_links(blocks, similarity, folder)
+        pairs = pairs.join(names, "node").join(names.toDF("other", "other_id"), "other")
         ids = F.sort_array(F.array("doc_id", "other_id"))
         return stage(pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard"))
 
@@ -98,7 +103,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with scratch_folder(docs.sparkSession) as folder:
         members, sets = _members_and_sets(docs, similarity, folder)
         buckets, components = _link_to_pivots(sets, similarity, folder)
-        blocks = stage(_blocks(buckets.where("node != pivot"), components, sets, folder, only_mixed=True), folder)
+        buckets = buckets.where("node != pivot")
+        blocks = stage(_blocks(buckets, components, sets, similarity, folder, only_mixed=True), folder)
         return stage(_name_classes(members, _text_classes(sets, components, blocks, similarity, folder), folder))
 
 
@@ -106,7 +112,7 @@ def _text_classes(
     sets: DataFrame, components: DataFrame, blocks: DataFrame, similarity: Similarity, folder: str
 ) -> DataFrame:
     """The ``component`` of each set's ``digest``, once the links within the blocks are added to those known."""
-    components = connected_components(components.union(link_components(blocks, similarity)), folder)
+    components = connected_components(components.union(link_components(blocks, similarity, folder)), folder)
     return _with_component(sets.select("node", "digest"), components).select("digest", "component")
 
 
@@ -220,7 +226,9 @@ def _rarest_prefixes(sets: DataFrame, similarity: Similarity, folder: str) -> Da
     return map_slices(sets.join(shared, "node"), choose, "signature long, node long, oddness double", by="shingles")
 
 
-def _blocks(buckets: DataFrame, components: DataFrame, sets: DataFrame, folder: str, only_mixed: bool) -> DataFrame:
+def _blocks(
+    buckets: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity, folder: str, only_mixed: bool
+) -> DataFrame:
     """The sets of the buckets, or of those that span several components, as :mod:`weekahead.llm.tiles` takes them.
 
     A set's home is the component of the pivot of its largest bucket, and sets of one home fill the same blocks.
@@ -234,10 +242,27 @@ def _blocks(buckets: DataFrame, components: DataFrame, sets: DataFrame, folder:
     nodes = placed.join(wanted, "signature").groupBy("node", "component")
     nodes = nodes.agg(main_pivot, F.collect_list("signature").alias("signatures"))
     nodes = _with_component(nodes, components, "pivot", "home").join(sets.select("node", "shingles"), "node")
-    nodes = stage(nodes.withColumn("at_home", F.col("component") == F.col("home")), folder)
-    load = F.sum(F.size("shingles") + _SHINGLES_PER_TEXT) / _SHINGLES_PER_BLOCK
-    return with_group_figures(nodes, ["home", "at_home"], folder, F.ceil(load).alias("blocks")).select(
-        F.xxhash64("home", "at_home", F.pmod(F.xxhash64("node"), "blocks")).alias("block"),
+    nodes = stage(nodes.selectExpr("*", "component = home AS at_home", "bigint(size(shingles)) AS size"), folder)
+    return nodes.join(stage(_fill_blocks(nodes, similarity, folder), folder), "node").select(
         F.when(F.col("at_home"), F.col("component")).alias("sole_component"),
-        *("node", "component", "signatures", "shingles"),
+        *("block", "node", "component", "size", "reach", "signatures", "shingles"),
+    )
+
+
+def _fill_blocks(nodes: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
+    """Each ``node``'s ``reach`` and ``block``. Blocks fill in order of the share of shingles that no other set has."""
+    holders = nodes.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    own = alone.groupBy("node").agg(F.count("*").alias("own"))
+    measured = nodes.join(own, "node", "left").fillna(0, "own").select(
+        *("node", "home", "at_home"),
+        similarity.largest_partner(F.col("size"), F.col("size") - F.col("own")).alias("reach"),
+        F.floor(_LEVELS * F.col("own") / F.col("size")).alias("level"),
+        (F.col("size") + _SHINGLES_PER_TEXT).alias("load"),
     )
+    measured, level = stage(measured, folder), ["home", "at_home", "level"]
+    loads = measured.groupBy(level).agg(F.sum("load").alias("level_load"))
+    loads = loads.withColumn("end", F.sum("level_load").over(Window.partitionBy("home", "at_home").orderBy("level")))
+    place = F.col("end") - 1 - F.pmod(F.xxhash64("node"), "level_load")
+    block = F.xxhash64("home", "at_home", F.floor(place / _SHINGLES_PER_BLOCK)).alias("block")
+    return measured.join(stage(loads, folder), level).select("node", "reach", block)

@@ -38,6 +38,10 @@ class Similarity:
         """The threshold in integers, for numbers, arrays or columns."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 
+    def largest_partner(self, size, shareable):
+        """The largest set that one of this size can be linked with, if it can share only so many elements."""
+        return shareable * (100 + self.percent) / self.percent - size
+
     def most_differences(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 

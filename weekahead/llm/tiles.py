@@ -1,7 +1,8 @@
 """Comparing all sets that share a signature, two bounded blocks at a time, without making a row of each candidate.
 
 A row of ``blocks`` is a set: its ``node``, ``shingles`` and ``signatures``, the ``component`` it is known to lie in,
-and its ``block``. ``sole_component`` is null unless all sets of the block lie in that one component.
+and its ``block``. ``sole_component`` is null unless all sets of the block lie in that one component. The set
+has ``size`` shingles, and can be linked with none that has more than its ``reach``.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 
 from weekahead.llm.arrays import Ragged
 from weekahead.llm.partenum import Similarity
+from weekahead.llm.staging import stage
 
+_BLOCKS_PER_SALT = 16
 
-def link_components(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+
+def link_components(blocks: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """Pairs of components, enough to connect all that hold similar sets."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -26,10 +30,10 @@ def link_components(blocks: DataFrame, similarity: Similarity) -> DataFrame:
         links = np.unique(np.stack([component, merged])[:, component != merged], axis=1)
         return pa.table({"node": links[0], "other": links[1]})
 
-    return _tiles(blocks).applyInArrow(compare, "node long, other long")
+    return _tiles(blocks, folder).applyInArrow(compare, "node long, other long")
 
 
-def list_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+def list_links(blocks: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """Every pair of similar sets once: ``node``, ``other`` and their ``jaccard`` similarity."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -37,10 +41,10 @@ def list_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
         links = [(np.full(len(others), node[row]), node[others], jaccard) for row, others, jaccard in matches]
         return pa.table([np.concatenate(column) for column in zip(*links)], ["node", "other", "jaccard"])
 
-    return _all_tiles(blocks).applyInArrow(compare, "node long, other long, jaccard double")
+    return _all_tiles(blocks, folder).applyInArrow(compare, "node long, other long, jaccard double")
 
 
-def count_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+def count_links(blocks: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """Each ``node`` that has similar sets, and as ``n_links`` the sum of a further column of theirs, ``copies``."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -51,12 +55,33 @@ def count_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
             links[others] += copies[row]
         return pa.table({"node": tile["node"], "n_links": links}).filter(links > 0)
 
-    per_tile = _all_tiles(blocks).applyInArrow(compare, "node long, n_links long")
+    per_tile = _all_tiles(blocks, folder).applyInArrow(compare, "node long, n_links long")
     return per_tile.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _all_tiles(blocks: DataFrame) -> GroupedData:
-    return _tiles(blocks.withColumn("sole_component", F.lit(None).cast("long")))
+def block_pairs(blocks: DataFrame, folder: str) -> DataFrame:
+    """Each ``tile``: two blocks that have a signature in common, are in each other's reach and lie in no one component.
+
+    Two blocks that are each out of their own reach cannot both be in the other's, so such pairs are not even formed. A
+    signature of many blocks is salted, and its pairs are formed by many tasks.
+    """
+    offers = blocks.withColumn("signature", F.explode("signatures")).groupBy("signature", "block", "sole_component")
+    offered = stage(offers.agg(F.min("size").alias("size"), F.max("reach").alias("reach")), folder)
+    leading = offered.where("size <= reach")
+    salts = stage(leading.groupBy("signature").agg(F.ceil(F.count("*") / _BLOCKS_PER_SALT).alias("salts")), folder)
+    one = leading.join(salts, "signature").withColumn("salt", F.pmod("block", "salts")).alias("one")
+    other = offered.join(salts, "signature").selectExpr("*", "explode(sequence(0, salts - 1)) AS salt").alias("other")
+    return (
+        one.join(other.hint("merge"), ["signature", "salt"])
+        .where("one.size <= other.reach AND other.size <= one.reach")
+        .where("coalesce(one.sole_component != other.sole_component, true)")
+        .selectExpr("sort_array(array(one.block, other.block)) AS tile")
+        .distinct()
+    )
+
+
+def _all_tiles(blocks: DataFrame, folder: str) -> GroupedData:
+    return _tiles(blocks.withColumn("sole_component", F.lit(None).cast("long")), folder)
 
 
 def _all_matches(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -65,16 +90,9 @@ def _all_matches(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int,
     return _matches(tile, similarity, lambda row, others: (block[others] != block[row]) | (others > row))
 
 
-def _tiles(blocks: DataFrame) -> GroupedData:
-    """The sets of each two blocks that have a signature in common, unless both lie within one component."""
-    offered = blocks.select("block", "sole_component", F.explode("signatures").alias("signature")).distinct()
-    tiles = (
-        offered.join(offered.toDF("other_block", "other_component", "signature"), "signature")
-        .where("block <= other_block AND coalesce(sole_component != other_component, true)")
-        .select(F.array("block", "other_block").alias("tile"))
-        .distinct()
-    )
-    return tiles.withColumn("block", F.explode(F.array_distinct("tile"))).join(blocks, "block").groupBy("tile")
+def _tiles(blocks: DataFrame, folder: str) -> GroupedData:
+    tiles = block_pairs(blocks, folder).withColumn("block", F.explode(F.array_distinct("tile")))
+    return tiles.join(blocks, "block").groupBy("tile")
 
 
 def _matches(
