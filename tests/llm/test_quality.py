@@ -1,7 +1,10 @@
 """Line rules and the co-trained classifier keep prose and reject junk. All texts here are made up."""
 
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import (
@@ -14,12 +17,14 @@ from tests.llm.corpus import (
     prose,
     run_sql,
     with_clashing_columns,
+    words_of,
 )
 from tests.support import assert_same_rows
-from weekahead.llm import queries, queries_sql
+from weekahead.llm import quality_rules, queries, queries_sql
+from weekahead.llm.calibration import Calibration
 from weekahead.llm.cotraining import CoTraining, QualityModel, classify_quality
 from weekahead.llm.quality_rules import clean_documents, judge
-from weekahead.llm.quality_views import describe
+from weekahead.llm.quality_views import describe, matrix
 from weekahead.llm.staging import stage
 from weekahead.sources.tables import small_table
 
@@ -39,6 +44,37 @@ def junk(rng: random.Random) -> str:
     )
 
 
+def verdict_by_hand(text: str | None) -> tuple:
+    def fails(line: str) -> bool:
+        words, marks = len(words_of(line)), len(re.findall(quality_rules.SEPARATOR, line, re.ASCII))
+        noise = len(re.findall(quality_rules.SYMBOL + "|[!?]{2,}", line))
+        is_button = re.sub(r"^[\W_]+|[\W_]+$", "", line).lower() in quality_rules.MENU_ITEMS
+        is_notice = words <= 40 and any(phrase in line.lower() for phrase in quality_rules.BOILERPLATE)
+        is_sentence = words >= 3 * noise and re.search(quality_rules.SENTENCE_END, line, re.ASCII)
+        return words > 0 and (is_button or (marks >= 2 and words < 6 * marks) or is_notice or not is_sentence)
+
+    words, lines = words_of(text), (text or "").split("\n")
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    counts, worded = Counter(windows), [line for line in lines if words_of(line)]
+    repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
+    chars, lost = len("".join(words)), sum(len("".join(words_of(line))) for line in filter(fails, lines))
+    base_failed = len(words) < 20 or 100 * repeated > 30 * len(words)
+    measures = len(words), chars, sum(map("".join(words).count, "#*$%&|<>")), len(worded) - len(set(worded)), repeated
+    clean = "\n".join(line for line in lines if not fails(line))
+    return *measures, base_failed, not base_failed and 2 * lost <= chars, sum(map(fails, lines)), lost, clean
+
+
+def test_verdicts_match_the_rules_applied_by_hand(spark):
+    rng = random.Random(4)
+    russian = " ".join(f"слово{letter}" for letter in "абвгдежзиклмнопрстуфхцчш") + " print."
+    fixed = ["» Print «", "", " ", "We use cookies.", russian]
+    lines = [*fixed, *(prose(rng, 3) for _ in range(25)), *(junk(rng)[:150] for _ in range(12))]
+    texts = [russian, *ODD_TEXTS, *("\n".join(rng.choices(lines, k=rng.randint(1, 7))) for _ in range(200))]
+    rows = by_id(judge(documents(spark, texts)).drop("failed_rules"))
+    assert [rows[doc_id][1:] for doc_id in range(len(texts))] == list(map(verdict_by_hand, texts))
+    assert rows[0].kept and 50 < sum(row.kept for row in rows.values()) < 180
+
+
 def test_measures_match_the_sql(spark, data_dir):
     rng = random.Random(1)
     repeats = ["a " * 8, "a " * 9, "x\n\n \n \nx\nx \nx\r\nx", f"{ARTICLE}\n{ARTICLE[:150]}", prose(rng, 3000)]
@@ -77,17 +113,20 @@ def test_cleaning_keeps_all_columns_whatever_the_ids(spark):
 
 @pytest.fixture(scope="module")
 def mixed_corpus(spark):
+    """Prose and junk, which mostly come from different sources."""
     rng = random.Random(2)
     quality = [int(rng.random() < 0.7) for _ in range(900)]
     texts = [prose(rng, rng.randint(4, 20)) if good else junk(rng) for good in quality]
-    return documents(spark, texts + ODD_TEXTS), quality
+    sources = [f"{good != (rng.random() < 0.01)} {rng.randrange(2)}" for good in quality]
+    odd = [*ODD_TEXTS, prose(rng, 5000)]
+    return documents(spark, texts + odd, sources=sources + [None] * len(odd)), quality
 
 
 def test_few_labels_classify_the_rest(spark, data_dir, mixed_corpus):
     docs, quality = mixed_corpus
     labels = small_table(spark, [*enumerate(quality[:150]), (0, quality[0]), (200, None), (None, 1)], LABELS)
     rows = by_id(queries.quality_scores(spark, data_dir(documents=with_clashing_columns(docs), labels=labels)))
-    assert len(rows) == len(quality) + len(ODD_TEXTS) and all(0 <= row.score <= 1 for row in rows.values())
+    assert len(rows) == len(quality) + len(ODD_TEXTS) + 1 and all(0 <= row.score <= 1 for row in rows.values())
     for view in ("score", "content_score", "page_score"):
         assert sum((rows[doc_id][view] >= 0.5) == quality[doc_id] for doc_id in range(150, 900)) > 0.95 * 750
     assert [rows[900 + place].score for place in range(3)] == [0, 0, 0]
@@ -102,6 +141,46 @@ def test_each_view_learns_from_labels_that_the_other_passes_on(spark, mixed_corp
         assert (view.weights != alone.views[name].weights).any()
 
 
+def test_the_views_share_no_input(spark):
+    rows = [(text, source, url) for text in (ARTICLE, "a|b") for source in ("x", "y") for url in ("http://a.org", "?:")]
+    schema = "doc_id long, text string, source string, url string"
+    docs = small_table(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)], schema)
+    described = describe(docs).sort("doc_id").collect()
+    assert [row.page for row in described[:4]] == [row.page for row in described[4:]]
+    assert len({row.page for row in described}) == 4 and len({row.content for row in described}) == 2
+
+
+def test_telling_metadata_teaches_the_content_view_as_in_plain_numpy(spark):
+    rng = random.Random(5)
+    quality, vocabulary = np.array([number % 2 for number in range(3000)]), [f"w{number}" for number in range(100)]
+    leanings = [[1 + (number % 2 == good) for number in range(100)] for good in (0, 1)]
+    texts = [" ".join(rng.choices(vocabulary, leanings[good], k=30)) for good in quality]
+    described = stage(describe(documents(spark, texts, sources=[f"site {good}" for good in quality]).drop("n_chars")))
+    settings = CoTraining(exchanges=2, pseudo_weight=30, calibrate_every=2)
+    # Where an id has both labels, 0 wins.
+    labels = small_table(spark, [*enumerate(quality[:80].tolist()), (0, 1), (2, 1)], LABELS)
+    scores = QualityModel.fit(described, labels, settings).score(described).toArrow().sort_by("doc_id")
+
+    set_aside = "doc_id < 80 AND pmod(xxhash64(doc_id), 2) = 0 AS aside"
+    table = described.selectExpr("*", set_aside).toArrow().sort_by("doc_id")
+    aside, unlabelled = table["aside"].to_numpy(), np.arange(3000) >= 80
+    beliefs, accuracies = {view: np.full(3000, 0.5) for view in ("content", "page")}, []
+    for _ in range(3):
+        teachers, margins = dict(zip(reversed(beliefs), beliefs.values())), {}
+        for view in beliefs:
+            passed, true = unlabelled & (np.abs(teachers[view] - 0.5) >= 0.45), ~unlabelled & ~aside
+            weights = true + passed * min(30 * true.sum() / max(passed.sum(), 1), 1)
+            rows, signs = matrix(table, view) / 255, np.where(true, 2 * quality - 1, np.sign(teachers[view] - 0.5))
+            system = rows.T * weights @ rows + settings.penalty * np.eye(rows.shape[1])
+            margins[view] = rows @ np.linalg.solve(system, rows.T * weights @ signs)
+            beliefs[view] = Calibration((0, 0)).refit([margins[view][aside]], quality[aside])([margins[view]])
+        accuracies.append(np.mean((beliefs["content"] >= 0.5) == quality))
+    blend = Calibration((0, 0, 0)).refit([margin[aside] for margin in margins.values()], quality[aside])
+    np.testing.assert_allclose(scores["content_score"], beliefs["content"], atol=1e-6)
+    np.testing.assert_allclose(scores["score"], blend(list(margins.values())), atol=1e-6)
+    assert accuracies[0] + 0.08 < accuracies[-1] > 0.9
+
+
 @pytest.mark.parametrize("texts", [[], [ARTICLE] * 3], ids=["no rows", "no labels"])
 def test_without_labels_the_classifier_has_no_opinion(spark, texts):
     docs = documents(spark, texts, [None, 1, 1])

@@ -83,10 +83,11 @@ class QualityModel:
 
     def score(self, described: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``score``, ``content_score`` and ``page_score``; 0 for a wordless text."""
+        views, blend = self.views, self.blend
 
         def predict(batch: pa.RecordBatch) -> Columns:
-            scores = {f"{name}_score": view.probabilities(batch) for name, view in self.views.items()}
-            scores["score"] = self.blend([view.margins(batch) for view in self.views.values()])
+            scores = {f"{name}_score": view.probabilities(batch) for name, view in views.items()}
+            scores["score"] = blend([view.margins(batch) for view in views.values()])
             return {name: score * batch["has_words"].to_numpy(zero_copy_only=False) for name, score in scores.items()}
 
         schema = "score double, content_score double, page_score double"
@@ -94,7 +95,11 @@ class QualityModel:
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
-    """Fit on the documents and score each row, whatever its id: the probability that its quality is good."""
+    """Fit on the documents and score each row, whatever its id: the probability that its quality is good.
+
+    Repeated rows count as often as they come, and an empty table gives no rows. A text of any length is read whole,
+    once.
+    """
     described = stage(describe(docs))
     return QualityModel.fit(described, labels, settings).score(described)
 

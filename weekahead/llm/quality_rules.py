@@ -16,7 +16,8 @@ from weekahead.llm.words import WORD
 SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…:]["'”’»)\]]*(\s|$)|[。！？।؟]"""
 SEPARATOR = r"\s[|»›>•·/](?=\s)"
-# Lines that are nothing but a link or a button.
+# Lines that are nothing but a link or a button, and what may stand around one: no letter or digit of any script.
+DECORATION = r"[^\p{L}\p{N}]*+"
 MENU_ITEMS = (
     "home", "menu", "search", "log in", "login", "sign in", "sign up", "register", "next", "previous", "back to top",
     "read more", "share", "print", "about us", "contact us", "skip to content", "skip to main content",
@@ -60,7 +61,8 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     - ``n_failed_lines``; ``lost_chars``, their share of ``word_chars``; ``failed_rules``, the rules that they broke.
     - ``clean_text``: the other lines, blank ones included.
 
-    A null text is an empty one: all its counts are 0 and it is not kept.
+    A null text is an empty one: all its counts are 0 and it is not kept. Repeated rows give repeated results, and an
+    empty table none. A very long text is judged whole, in memory for some dozen copies of it.
     """
     return docs.select("doc_id", F.inline(F.array(_verdict(F.coalesce("text", F.lit("")), rules))))
 
@@ -123,7 +125,7 @@ def _judge_line(line: Column, rules: QualityRules) -> Column:
         is_noisy = words < rules.words_per_noise * (found.symbols + count("[!?]{2,}"))
         broken_rule = (
             F.when(words == 0, None)
-            .when(is_menu | line.rlike(rf"^\W*+{_any_of(MENU_ITEMS)}\W*+$"), "navigation")
+            .when(is_menu | line.rlike(f"^{DECORATION}{_any_of(MENU_ITEMS)}{DECORATION}$"), "navigation")
             .when(is_notice, "boilerplate")
             .when(is_noisy | ~line.rlike(SENTENCE_END), "punctuation")
         )

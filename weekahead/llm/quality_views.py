@@ -6,9 +6,7 @@ order of rows. The last feature of a view is constant.
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weekahead.llm.arrays import Ragged, owners, run_starts, scramble
 from weekahead.llm.batches import Columns, map_slices
@@ -28,32 +26,34 @@ _KNOWN_KINDS = {byte: kind for kind, held in enumerate(_KINDS) for byte in held}
 _KIND_OF = np.array([_KNOWN_KINDS.get(byte, len(_KINDS)) for byte in range(256)], np.uint8)
 _WORD_BUCKETS = 128
 _REPEAT_LENGTHS = 4
-_NAME_BUCKETS = {"source": 32, "lang": 8}
-# The knots of the tent functions through which each measure of a page is seen.
-_KNOTS = {
-    "log_chars": np.linspace(2, 12, 11),
-    "log_lines": np.linspace(0, 7, 8),
-    "log_line_bytes": np.linspace(2, 10, 9),
-    "word_bytes": np.linspace(3, 13, 21),
-    "stored_share": np.linspace(0, 1.2, 25),
+# The metadata that a table may have, and into how many features each is hashed. Lengths go by half powers of two.
+_PAGE_COLUMNS = ("source", "lang", "n_chars", "url")
+_PAGE_FACTS = {
+    "source": 64,
+    "lang": 8,
+    "floor(2 * log2(greatest(try_cast(n_chars AS BIGINT), 1)))": 64,
+    "lower(try_parse_url(url, 'HOST'))": 64,
+    "regexp_count(try_parse_url(url, 'FILE'), '[/?&]')": 8,
 }
 
-WIDTHS = {
-    "content": 64 + _WORD_BUCKETS + _REPEAT_LENGTHS + 1,
-    "page": sum(_NAME_BUCKETS.values()) + sum(map(len, _KNOTS.values())) + 1,
-}
+WIDTHS = {"content": 64 + _WORD_BUCKETS + _REPEAT_LENGTHS + 1, "page": sum(_PAGE_FACTS.values()) + 1}
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``has_words`` and the views ``content`` and ``page``. Null counts as a source or language."""
+    """``doc_id``, ``has_words``, the view ``content`` from the text alone, and the view ``page`` from all but the text.
+
+    The page is described by ``source``, ``lang``, the stated ``n_chars``, and the host and depth of a ``url``. Null is
+    a value like any other, and a column that the table lacks is null.
+    """
 
     def views(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"])
-        return {"has_words": words.counts > 0, "content": _pack(_content(words)), "page": _pack(_page(batch, words))}
+        words, facts = Words(batch["text"]), Ragged.from_arrow(batch["facts"]).values.reshape(len(batch), -1)
+        page = [np.eye(buckets)[bucket] for bucket, buckets in zip(facts.T, _PAGE_FACTS.values())]
+        return {"has_words": words.counts > 0, "content": _pack(_content(words)), "page": _pack(page)}
 
-    names = [F.pmod(F.xxhash64(name), buckets).alias(name) for name, buckets in _NAME_BUCKETS.items()]
-    stated_length = F.coalesce(F.col("n_chars").cast("long"), F.length("text"), F.lit(0)).alias("n_chars")
-    rows = docs.select("doc_id", "text", stated_length, *names)
+    known = [f"string({name if name in docs.columns else 'NULL'}) AS {name}" for name in _PAGE_COLUMNS]
+    hashed = ", ".join(f"pmod(xxhash64({fact}), {buckets})" for fact, buckets in _PAGE_FACTS.items())
+    rows = docs.selectExpr("doc_id", "text", *known).selectExpr("doc_id", "text", f"array({hashed}) AS facts")
     return map_slices(rows, views, "has_words boolean, content binary, page binary", keep=["doc_id"])
 
 
@@ -89,22 +89,3 @@ def _content(words: Words) -> list[np.ndarray]:
 def _root_shares(symbols: Ragged, alphabet: int) -> np.ndarray:
     counts = np.array([np.bincount(symbols[row], minlength=alphabet) for row in range(len(symbols))])
     return np.sqrt(counts / np.maximum(symbols.lengths, 1)[:, None])
-
-
-def _page(batch: pa.RecordBatch, words: Words) -> list[np.ndarray]:
-    """Source, language, and sizes: the stated length, lines, bytes per line and per word, and the compressed share."""
-    texts, deflate = words.texts, zstandard.ZstdCompressor(level=1).compress
-    lines = 1 + np.diff(np.searchsorted(np.flatnonzero(texts.values == ord("\n")), texts.offsets))
-    stored = np.array([len(deflate(texts[row])) for row in range(len(texts))])
-    measures = {
-        "log_chars": np.log1p(np.maximum(batch["n_chars"].to_numpy(), 0)),
-        "log_lines": np.log(lines),
-        "log_line_bytes": np.log1p(texts.lengths / lines),
-        "word_bytes": texts.lengths / np.maximum(words.counts, 1),
-        "stored_share": stored / np.maximum(texts.lengths, 1),
-    }
-    features = [np.eye(buckets)[batch[name].to_numpy()] for name, buckets in _NAME_BUCKETS.items()]
-    for name, knots in _KNOTS.items():
-        distances = np.abs(np.clip(measures[name], knots[0], knots[-1])[:, None] - knots)
-        features.append(np.maximum(1 - distances / (knots[1] - knots[0]), 0))
-    return features
