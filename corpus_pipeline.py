@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix: drop toxic texts and near copies, cut repeats, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns of ``documents``. Results are stored as Parquet in the cluster's shared folder between stages.
+the columns of ``documents``. Results are stored as Parquet in the cluster's shared folder between stages, and only the
+last is left there. Every stage reads texts of any length whole, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +12,46 @@ from weekahead.llm import bpe
 from weekahead.llm.jaccard_join import drop_near_duplicates
 from weekahead.llm.mixing import mixed_documents
 from weekahead.llm.queries import RANKS_FILE, read_table, training_labels, vocabulary_path
-from weekahead.llm.staging import stage
+from weekahead.llm.staging import stage, workspace, written_order
 from weekahead.llm.substring_dedup import without_repeats
 from weekahead.llm.toxicity import ToxicityModel
 from weekahead.sources.shared import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that score below 0.5. Null and empty texts stay."""
+    """The documents that score below 0.5, repeated rows as often as they come. Null and empty texts stay."""
     return ToxicityModel.fit(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, the document of smallest id."""
+    """Of each class of exact and near copies, one row of the smallest id. Null and empty texts stay, once per id."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents less the passages seen before, with their new length. Those that lose every word go."""
+    """The documents less the passages seen before, with their new length. Those that lose every word go.
+
+    Rows with a null text or id stay whole. Repeated rows are one document, and all get its result.
+    """
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, from not at all to three times. Those without words go."""
+    """Each row as often as the mix takes it, from not at all to three times, in the order of the mix.
+
+    Null and wordless texts go. Null is a source like any other, and repeated rows are documents of their own.
+    """
     return mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` for each row."""
-    return bpe.encode(docs, vocabulary_path(RANKS_FILE)).withColumn("n_tokens", F.size("ids").cast("long"))
+    """For each row, repeated or not: ``doc_id``, ``ids``, ``n_tokens``, and a ``position`` that sorts them as the mix.
+
+    A null text has no ids.
+    """
+    placed = docs.select("doc_id", "text", written_order(docs).alias("position"))
+    encoded = bpe.encode(placed, vocabulary_path(RANKS_FILE), keep=["doc_id", "position"])
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "position")
 
 
 STAGES = [
@@ -57,5 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     with scratch_folder(spark) as folder:
         for _, step in earlier:
-            docs = stage(step(spark, docs, sf_dir), folder)
+            with workspace(spark):
+                docs = stage(step(spark, docs, sf_dir), folder)
         return stage(last(spark, docs, sf_dir))
