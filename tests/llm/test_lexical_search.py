@@ -33,7 +33,8 @@ def rank_all(docs: list[tuple], items: list[tuple], count: int = 10, k1: int = 8
         asked, scores = terms_of(text), []
         for doc_id, held, size in counted:
             norm = k1 * (100 - b + b * size * len(counted) // length)
-            gains = (weights[term] * (10**9 * held[term] // (1000 * held[term] + norm)) for term in asked if term in held)
+            shared = [term for term in asked if term in held]
+            gains = (weights[term] * (10**9 * held[term] // (1000 * held[term] + norm)) for term in shared)
             scores.append((-sum(gains), doc_id))
         best = [pair for pair in sorted(scores)[:count] if pair[0]]
         rows += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(best, 1)]

@@ -1,10 +1,14 @@
 """Every stage's decisions reach the encoded mix. The abuse here is made up."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
 from weekahead.llm import bpe
+from weekahead.llm.mixing import mixed_documents
+from weekahead.llm.staging import stage, written_order
 from weekahead.sources.tables import small_table
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -12,7 +16,7 @@ LABELS = "doc_id long, quality int, toxic int"
 
 def test_planted_faults_go_and_clean_documents_stay(spark, data_dir, ranks_path, monkeypatch):
     rng = random.Random(1)
-    clean, own_words = [prose(rng, 30) for _ in range(4)], prose(rng, 30)
+    clean, own_words = [prose(rng, sentences) for sentences in (30, 4000, 30, 30)], prose(rng, 30)
     passage = " ".join(words_of(clean[2])[50:110])
     faulty = [f"{prose(rng, 5)} You stupid idiot.", clean[0], clean[1] + " More.", f"{passage} {own_words}", None, ""]
     docs = with_clashing_columns(documents(spark, [*clean, *faulty, clean[3]], [*range(10), 3]))
@@ -25,9 +29,30 @@ def test_planted_faults_go_and_clean_documents_stay(spark, data_dir, ranks_path,
         return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, checked(step)) for name, step in corpus_pipeline.STAGES])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    tables_before = set(shared.glob("*/*/_SUCCESS"))
     encoded = corpus_pipeline.run(spark, data_dir(documents=docs, labels=small_table(spark, [], LABELS)))
     texts = sorted((row.doc_id, row.decoded.decode()) for row in bpe.decode(encoded, ranks_path).collect())
     assert texts == [*enumerate(clean), (7, own_words)]
+    assert len(set(shared.glob("*/*/_SUCCESS")) - tables_before) == 1
+
+    ids, kept = zip(*texts)
+    in_mix_order = [row.doc_id for row in mixed_documents(documents(spark, kept, ids)).collect()]
+    assert [row.doc_id for row in encoded.sort("position").collect()] == in_mix_order != list(ids)
+
+
+def test_a_stored_table_remembers_the_order_of_its_rows(spark):
+    growing = spark.range(0, 300, 1, 12).selectExpr("id", "repeat(sha2(string(id), 256), int(id)) AS text")
+    for rows in (growing, stage(growing)):
+        numbered = rows.select("id", written_order(rows).alias("position"))
+        assert [row.id for row in numbered.sort("position").collect()] == list(range(300))
+
+
+def test_threads_that_store_tables_leave_the_settings_alone(spark):
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(lambda size: stage(spark.range(size)).count(), range(8))) == list(range(8))
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before == "false"
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Bloom signatures of many documents, stored by bit rather than by document (Faloutsos, 1985; Goodwin and others, 2017).
+"""Bloom signatures of many documents, stored by bit and not by document (Faloutsos, 1985; Goodwin and others, 2017).
 
 A slice is the bitmap of the documents whose signature has one certain bit. The documents that may hold a key are the
 AND of the slices that the key hashes to: all that do hold it, and about one in a hundred of the others. Signatures are
@@ -35,7 +35,8 @@ class BitSlices:
         slices = cls(np.frexp(_LEAST_BITS_PER_KEY * np.bincount(holder, minlength=documents))[1].astype(np.int8))
         shelf = slices._shelf[holder]
         last_slice, stride = slices._slice_counts[shelf] - 1, 8 * slices._slice_bytes[shelf]
-        first_bit, is_set = 8 * slices._shelf_offsets[shelf] + slices._place[holder], np.zeros(8 * len(slices.bits), bool)
+        first_bit = 8 * slices._shelf_offsets[shelf] + slices._place[holder]
+        is_set = np.zeros(8 * len(slices.bits), bool)
         for probe in _probes(keys):
             is_set[first_bit + (probe & last_slice) * stride] = True
         slices.bits[:] = np.packbits(is_set)

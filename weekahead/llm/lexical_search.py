@@ -44,8 +44,8 @@ _BLOCK = (
 class Ranking:
     """BM25 in integers, so that scores and ties are the same everywhere. ``k1`` is in tenths and ``b`` in percent.
 
-    Of ``N`` documents with ``L`` terms in all, let ``df`` hold a term, and one of ``n`` terms hold it ``tf`` times. Each
-    time that the query has the term, that document gains ``w * (10**9 * tf // (1000 * tf + k1 * m))``, where
+    Of ``N`` documents with ``L`` terms in all, let ``df`` hold a term, and one of ``n`` terms hold it ``tf`` times.
+    Each time that the query has the term, that document gains ``w * (10**9 * tf // (1000 * tf + k1 * m))``, where
     ``w = floor(1000 * ln((2 * N + 2) / (2 * df + 1)))`` and ``m = 100 - b + b * n * N // L``.
     """
 
@@ -131,7 +131,8 @@ class SignatureIndex:
                 for own, best in rankings:
                     block.improve(best, keys[:, own], codes[own], weights[own])
             for query, (_, best) in zip(shared.value["query"].to_numpy(), rankings):
-                yield pa.record_batch({"query": np.full(len(best.ids), query), "doc_id": best.ids, "score": best.scores})
+                asker = np.full(len(best.ids), query)
+                yield pa.record_batch({"query": asker, "doc_id": best.ids, "score": best.scores})
 
         found = self.blocks.drop("holders").mapInArrow(search_blocks, "query long, doc_id long, score long")
         best = stage(best_per_key(found, ["query"], [F.desc("score"), "doc_id"], count), folder)

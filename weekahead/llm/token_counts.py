@@ -103,7 +103,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``text`` and ``prefix_counts``, whose item ``i`` is the token count of the first ``i`` characters.
 
     Counts are those of the ``tokenizers`` library without added begin or end tokens; a special token's string in
-    a text is one token. Every row is answered, also with a null or repeated id. A null or empty text has ``[0]``.
+    a text is one token. Every row is answered, also with a null or repeated id. A null or empty text has ``[0]``,
+    and an empty table no rows. A very long text is counted whole, and its table takes four bytes for each character.
     """
     counter = per_worker(docs.sparkSession, read_byte_level_tokenizer(tokenizer_path), PrefixCounter)
 
