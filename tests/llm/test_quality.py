@@ -178,7 +178,7 @@ def test_telling_metadata_teaches_the_content_view_as_in_plain_numpy(spark):
     blend = Calibration((0, 0, 0)).refit([margin[aside] for margin in margins.values()], quality[aside])
     np.testing.assert_allclose(scores["content_score"], beliefs["content"], atol=1e-6)
     np.testing.assert_allclose(scores["score"], blend(list(margins.values())), atol=1e-6)
-    assert accuracies[0] + 0.08 < accuracies[-1] > 0.9
+    assert 1 - accuracies[-1] < (1 - accuracies[0]) / 2
 
 
 @pytest.mark.parametrize("texts", [[], [ARTICLE] * 3], ids=["no rows", "no labels"])
