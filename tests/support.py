@@ -1,7 +1,7 @@
 """Helpers to build small input folders and to compare results."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
@@ -13,7 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.sources.filesystem import FileSystem
 from weekahead.sources.tables import SCHEMAS
@@ -81,6 +81,31 @@ def stop_at_commit(name: str, after: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the jobs that ran within it."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "counted by a test")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def column(frame: DataFrame, name: str, *order: str) -> list:
     """One column's values, sorted by other columns."""
     return frame.toArrow().sort_by([(key, "ascending") for key in order or [name]])[name].to_pylist()

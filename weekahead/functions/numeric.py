@@ -6,9 +6,9 @@ from collections.abc import Iterable, Sequence
 EPSILON = 1e-6
 
 
-def double(value: float) -> str:
+def double(value: float | None) -> str:
     """A literal that Spark reads as exactly this double, never as a decimal."""
-    return f"double('{float(value)!r}')"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def doubles(values: Iterable[float]) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Protocol, Self, TypeVar
+from typing import Protocol, Self, TypeVar, runtime_checkable
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ Result = TypeVar("Result")
 CONCURRENT_FITS = 8
 
 
+@runtime_checkable
 class Model(Protocol):
     """A fitted model."""
 
@@ -41,10 +42,10 @@ def training_rows(samples: Samples, splits: Sequence[str] = ("train",)) -> DataF
     return samples.laid_out.where(f"split_name IN ({', '.join(map(repr, splits))})")
 
 
-def chance(seed: int, draw: int) -> str:
-    """A number from 0 to 1 that is fixed for each training row and draw."""
-    # As text, the numbers stay out of the generated code, which all draws can then share.
-    return f"(shiftrightunsigned(xxhash64(row_hash, '{seed}:{draw}'), 11) * {double(2**-53)})"
+def chance(draw: str) -> str:
+    """A number from 0 to 1 that is fixed for each training row and each value of the text expression ``draw``."""
+    # Unlike a number, a text stays out of the generated code, which all draws can then share.
+    return f"(shiftrightunsigned(xxhash64(row_hash, {draw}), 11) * {double(2**-53)})"
 
 
 def require_train_samples(samples: Samples) -> None:

@@ -1,7 +1,12 @@
-"""Separately fitted MLlib trees as one model, which MLlib applies, saves and loads like any of its own."""
+"""MLlib trees that are grown one by one, each on rows of the caller's choice, and then applied and saved as one model.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+PySpark wraps neither the separate steps of a tree's fit nor the constructor of an ensemble. This module alone reaches
+into MLlib for them, which ties it to classic sessions of Spark 4.1.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, fields
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -11,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekahead.functions.numeric import double
 from weekahead.operators.frames import with_columns
+from weekahead.sources.shared import materialize, scratch_folder
+
+Tree = JavaObject
 
-_REGRESSION = "org.apache.spark.ml.regression"
+_ML = "org.apache.spark.ml"
 
 
 @dataclass(frozen=True)
@@ -33,13 +41,30 @@ class TreeSum:
         shares = self.ensemble.featureImportances.toArray().tolist()
         return shares + [0.0] * (len(self.features) - len(shares))
 
+    @property
+    def depths(self) -> list[int]:
+        """The splits on the longest path of each tree."""
+        return [tree.depth() for tree in trees_of(self.ensemble)]
+
+    def nodes(self) -> DataFrame:
+        """Each ``node`` of each ``tree_number`` from 1: ``is_leaf``, its ``row_count`` and its ``prediction``.
+
+        Nodes are numbered in preorder, as are the leaves in MLlib's leaf column.
+        """
+        spark = SparkSession.active()
+        with scratch_folder(spark) as folder:
+            self.ensemble.save(folder)
+            saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+            named = ("treeID + 1 AS tree_number", "id AS node", "leftChild < 0 AS is_leaf", "rawCount AS row_count")
+            return materialize(saved.selectExpr(*named, "prediction"))
+
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         summed = self.ensemble.transform(assemble(rows, self.features), {self.ensemble.predictionCol: "tree_sum"})
         return with_columns(summed, **{column: f"{double(self.baseline)} + tree_sum"}).drop("features", "tree_sum")
 
     def save(self, path: str) -> dict:
         self.ensemble.save(f"{path}/trees")
-        return {name: value for name, value in vars(self).items() if name != "ensemble"}
+        return {field.name: getattr(self, field.name) for field in fields(self) if field.name != "ensemble"}
 
     @classmethod
     def load(cls, path: str, parameters: dict) -> Self:
@@ -51,33 +76,71 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def trees_of(model: RandomForestRegressionModel | GBTRegressionModel) -> list[JavaObject]:
+def trees_of(model: RandomForestRegressionModel | GBTRegressionModel) -> list[Tree]:
     """Handles on a model's trees, which stay in the JVM."""
     return list(model._java_obj.trees())
 
 
-def tree_fitter(regressor: DecisionTreeRegressor) -> Callable[[DataFrame], JavaObject]:
-    """``regressor.fit`` for a loop. It gives a handle, and spares copying every setting to the JVM and back."""
-    regressor._transfer_params_to_java()
-    return lambda rows: regressor._java_obj.fit(rows._jdf)
+@contextmanager
+def tree_grower(
+    rows: DataFrame, regressor: DecisionTreeRegressor, features_per_split: int | str = "all"
+) -> Iterator[Callable[[DataFrame, int], Tree]]:
+    """``grow(bag, seed)``: what ``regressor.fit(bag)`` does, less the three passes that it starts with.
+
+    Those count the rows and find the thresholds that splits may choose among. They run here once, on ``rows``, so a
+    tree costs one pass for each of its levels. A bag may have other labels and repeated rows, but must not be empty.
+    """
+    spark = rows.sparkSession
+    jvm, none = spark._jvm, spark._jvm.scala.Option.empty()
 
+    def step(owner: str, name: str) -> Callable:
+        return getattr(getattr(getattr(jvm, f"{_ML}.{owner}$"), "MODULE$"), name)
 
-def sum_of(trees: Sequence[JavaObject], weight: float) -> GBTRegressionModel:
+    as_instances = step("util.DatasetUtils", "extractInstances")
+    as_bins = step("tree.impl.TreePoint", "convertToTreeRDD")
+    as_bag, run = step("tree.impl.BaggedPoint", "convertToBaggedRDD"), step("tree.impl.RandomForest", "runBagged")
+    unit_weights = step("tree.impl.BaggedPoint", "convertToBaggedRDD$default$5")()
+    in_memory_or_on_disk = getattr(jvm, "org.apache.spark.storage.StorageLevel").MEMORY_AND_DISK()
+
+    regressor._transfer_params_to_java()
+    estimator, offered = regressor._java_obj, str(features_per_split)
+    strategy = estimator.getOldStrategy(jvm.PythonUtils.toScalaMap({}))
+    instances = as_instances(estimator, rows._jdf, none)
+    counted = step("tree.impl.DecisionTreeMetadata", "buildMetadata")(instances, strategy, 1, offered)
+    thresholds = step("tree.impl.RandomForest", "findSplits")(instances, counted, regressor.getSeed())
+    shared_thresholds = spark._jsc.broadcast(thresholds)
+
+    def grow(bag: DataFrame, seed: int) -> Tree:
+        binned = as_bins(as_instances(estimator, bag._jdf, none), thresholds, counted)
+        # One bag that takes all of these rows, each once.
+        held = as_bag(binned, 1.0, 1, False, unit_weights, seed).persist(in_memory_or_on_disk)
+        try:
+            # One tree, with MLlib's defaults for the rest: no instrumentation, pruned, no parent, no size limit.
+            return run(held, counted, shared_thresholds, strategy, 1, offered, seed, none, True, none, 0)[0]
+        finally:
+            held.unpersist(False)
+
+    try:
+        yield grow
+    finally:
+        shared_thresholds.destroy()
+
+
+def sum_of(trees: Sequence[Tree], weight: float) -> GBTRegressionModel:
     """The trees, each times ``weight``, as an additive ensemble."""
     return GBTRegressionModel(_joined(trees, weight))
 
 
-def with_sum_of(rows: DataFrame, trees: Sequence[JavaObject], weight: float) -> DataFrame:
+def with_sum_of(rows: DataFrame, trees: Sequence[Tree], weight: float) -> DataFrame:
     """Add the ``prediction`` of :func:`sum_of`, without making a Python model that is used only once."""
     return DataFrame(_joined(trees, weight).transform(rows._jdf), rows.sparkSession)
 
 
-def _joined(trees: Sequence[JavaObject], weight: float) -> JavaObject:
-    """PySpark does not wrap this public constructor."""
+def _joined(trees: Sequence[Tree], weight: float) -> JavaObject:
     gateway = SparkSession.active().sparkContext._gateway
-    members = gateway.new_array(getattr(gateway.jvm, f"{_REGRESSION}.DecisionTreeRegressionModel"), len(trees))
+    members = gateway.new_array(getattr(gateway.jvm, f"{_ML}.regression.DecisionTreeRegressionModel"), len(trees))
     for place, tree in enumerate(trees):
         members[place] = tree
     weights = gateway.new_array(gateway.jvm.double, len(trees))
     getattr(gateway.jvm, "java.util.Arrays").fill(weights, float(weight))
-    return getattr(gateway.jvm, f"{_REGRESSION}.GBTRegressionModel")("tree_sum", members, weights)
+    return getattr(gateway.jvm, f"{_ML}.regression.GBTRegressionModel")("tree_sum", members, weights)

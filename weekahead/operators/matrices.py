@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,32 +27,38 @@ def summarize(
     row_vector: str,
     digest: Callable[[Iterator[np.ndarray]], Iterator[Summary]],
     merge: Callable[[Summary, Summary], Summary],
+    tasks: int | None = None,
+    gathered: int = MERGE_FAN_IN,
 ) -> Summary | None:
     """Reduce all rows to one summary whose size does not depend on their number; None without rows.
 
-    ``digest`` turns a partition, given as matrices of its rows' ``row_vector``, into summaries. They are
-    merged within each task and then in a tree. The rows should be stored ones: counting their partitions
+    ``digest`` turns a partition, given as matrices of its rows' ``row_vector``, into summaries. They are merged within
+    each task, then in a tree on the executors, and the last ``gathered`` of them on the driver, always in the order of
+    the partitions. Unless the rows are stored ones, tell about how many ``tasks`` read them: counting their partitions
     would run any shuffle before them a second time.
     """
 
     def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
         first = next(summaries, None)
         if first is not None:
-            yield pa.record_batch({"summary": [cloudpickle.dumps(reduce(merge, summaries, first))]})
+            packed = cloudpickle.dumps(reduce(merge, summaries, first))
+            yield pa.record_batch({"place": [TaskContext.get().partitionId()], "summary": [packed]})
 
     def digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return merged(digest(as_matrix(batch.column(0)) for batch in batches if batch.num_rows))
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(cloudpickle.loads(packed) for batch in batches for packed in batch.column(0).to_pylist())
+        return merged(cloudpickle.loads(packed) for batch in batches for packed in batch["summary"].to_pylist())
 
     vectors = rows.selectExpr(f"{row_vector} AS row_vector")
-    summaries = vectors.mapInArrow(digest_partition, "summary binary")
-    remaining = vectors.rdd.getNumPartitions()
-    while remaining > MERGE_FAN_IN:
-        remaining = ceil(remaining / MERGE_FAN_IN)
-        summaries = summaries.repartition(remaining).mapInArrow(merge_partition, "summary binary")
-    parts = [cloudpickle.loads(row.summary) for row in summaries.collect()]
+    summaries = vectors.mapInArrow(digest_partition, "place long, summary binary")
+    remaining = tasks or vectors.rdd.getNumPartitions()
+    while remaining > gathered:
+        fan_in = min(ceil(remaining / gathered), MERGE_FAN_IN)
+        remaining = ceil(remaining / fan_in)
+        neighbours = summaries.repartitionById(remaining, F.expr(f"int(place div {fan_in})"))
+        summaries = neighbours.sortWithinPartitions("place").mapInArrow(merge_partition, summaries.schema)
+    parts = [cloudpickle.loads(row.summary) for row in sorted(summaries.collect())]
     return reduce(merge, parts) if parts else None
 
 

@@ -131,9 +131,13 @@ class Samples:
             min(ceil(self.train_count / MIN_PARTITION_ROWS), SMALL_SET_PARTITIONS),
             ceil(self.train_count / MAX_PARTITION_ROWS),
         )
-        row_hash = f"xxhash64({', '.join(WEEK_KEY)}) AS row_hash"
-        rows = self.subset("train", "validation").selectExpr(*WEEK_KEY, row_hash, "split_name", LABEL, *self.features)
+        rows = self.hashed("train", "validation")
         return materialize(rows.repartition(partitions, *WEEK_KEY).sortWithinPartitions("row_hash", *WEEK_KEY))
 
+    def hashed(self, *splits: str) -> DataFrame:
+        """The rows of some sets with the ``row_hash`` of their key, from which all their random draws follow."""
+        row_hash = f"xxhash64({', '.join(WEEK_KEY)}) AS row_hash"
+        return self.subset(*splits).selectExpr(*WEEK_KEY, row_hash, "split_name", LABEL, *self.features)
+
     def subset(self, *splits: str) -> DataFrame:
         return self.rows.where(f"split_name IN ({', '.join(map(repr, splits))})")
