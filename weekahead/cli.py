@@ -21,6 +21,7 @@ from weekahead.plans import (
     panel,
     risk,
     samples,
+    saved_models,
     stages,
     streams,
     studies,
@@ -34,7 +35,7 @@ from weekahead.study import FEATURE_SETS, MODEL_NAMES, SPLIT_MODES, STUDY_PERIOD
 log = logging.getLogger(__name__)
 
 _PLANS = (stages, studies, ingest, audits, features, panel, samples, correlations, models, training)
-_PLANS += (forecasts, trading, risk, streams)
+_PLANS += (saved_models, forecasts, trading, risk, streams)
 
 
 def _instant(text: str) -> datetime:
@@ -91,6 +92,16 @@ _OPTIONS = {
     "date_formats": {
         "date-formats": {"nargs": "+", "help": "patterns to accept besides yyyy-MM-dd, such as 'M/d/yyyy'"}
     },
+    "buckets": {"buckets": {"type": int, "help": "buckets of tickers; by default one for each shuffle partition"}},
+    "kind": {"kind": {"choices": MODEL_NAMES, "help": "the model to fit"}},
+    "challengers": {
+        "challenger": {
+            "nargs": 2,
+            "action": "append",
+            "metavar": ("NAME", "PATH"),
+            "help": "a saved PipelineModel to score in place of the ridge regression; repeatable",
+        }
+    },
     "period": _PERIOD_OPTIONS,
     "trading": _TRADING_OPTIONS,
     "study": _STUDY_OPTIONS,
@@ -108,6 +119,7 @@ _ARGUMENTS = {
     "trading": _trading,
     "study": _study,
     "runs": lambda options: options.run and dict(options.run),
+    "challengers": lambda options: options.challenger and dict(options.challenger),
 }
 
 
