@@ -1,8 +1,8 @@
 """Typed rows from the provider's CSV files, each read by its own header.
 
 Spark's CSV reader applies one header to a whole scan, but these files differ in their columns and their
-order. They are read as ``(file_name, file_text)`` rows instead and cut into lines and fields here. Lines
-end in LF or CRLF; fields are split at every comma, are never quoted and lose surrounding spaces.
+order. They are read as lines instead, in either shape of :mod:`weekahead.sources.raw_files`, and cut into fields
+here. Fields are split at every comma, are never quoted and lose surrounding spaces.
 Dates are read as yyyy-MM-dd, and also in any ``date_formats`` given, such as ``yyyy-MM-dd HH:mm:ssXXX``.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from weekahead.errors import MissingInputError
 from weekahead.functions.text import parse_date, parse_number, parse_year, string
 from weekahead.operators.frames import latest_per_key, spread, with_columns
+from weekahead.sources import raw_files
 from weekahead.study import BAR_KEY, FIGURES, INDICATORS
 
 # The problem of a sound line whose file names a ticker neither in a column nor before its suffix.
@@ -36,8 +37,6 @@ _LINE_ORDER = ("file_name", "line_number")
 
 _IS_FINANCIAL = f"endswith(file_name, '{FINANCIAL_SUFFIX}')"
 _IS_MACRO = f"file_name = '{MACRO_FILE}'"
-_TEXT = r"replace(file_text, '\r\n', '\n')"
-_HEADER = rf"substring_index({_TEXT}, '\n', 1)"
 
 
 def price_files(files: DataFrame) -> DataFrame:
@@ -80,8 +79,10 @@ def price_lines(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame
 
     A file without a Ticker column gives its name to all its lines.
     """
-    # Parsing costs far more than moving the lines, so a long file is shared out instead of left to one task.
-    lines = spread(_data_lines(price_files(files), PRICE_HEADERS), _LINE_ORDER)
+    lines = _data_lines(price_files(files), PRICE_HEADERS)
+    if raw_files.are_whole(files):
+        # Parsing costs far more than moving the lines, so a long file is shared out instead of left to one task.
+        lines = spread(lines, _LINE_ORDER)
     parsed = _parse(
         lines,
         ticker=f"IF(ticker_place IS NULL, {_name_before(PRICE_SUFFIX)}, nullif(ticker, ''))",
@@ -110,33 +111,25 @@ def financial_lines(files: DataFrame) -> DataFrame:
 
 def financial_files_without_year(files: DataFrame) -> DataFrame:
     """The names of the company files whose figures cannot be dated."""
-    year_place = _place_of(FINANCIAL_HEADERS["fiscal_year"], _column_names(_HEADER))
-    return financial_files(files).where(f"{year_place} IS NULL").select("file_name")
+    year_place = _place_of(FINANCIAL_HEADERS["fiscal_year"])
+    return raw_files.headers(financial_files(files)).where(f"{year_place} IS NULL").select("file_name")
 
 
 def macro_lines(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The dated lines of the macro file. Its headers name the indicators in any case."""
     headers = {"macro_date": "date", **{name: name for name in INDICATORS}}
     parsed = _parse(
-        _data_lines(files.where(_IS_MACRO), headers, f"lower({_HEADER})"),
+        _data_lines(files.where(_IS_MACRO), headers, "lower(header)"),
         macro_date=parse_date("macro_date", date_formats),
         **{name: parse_number(name) for name in INDICATORS},
     )
     return parsed.where("macro_date IS NOT NULL")
 
 
-def _data_lines(files: DataFrame, headers: Mapping[str, str], header_line: str = _HEADER) -> DataFrame:
+def _data_lines(files: DataFrame, headers: Mapping[str, str], header_line: str = "header") -> DataFrame:
     """One row per non-empty data line, with the ``_place`` of each wanted column in its file's header."""
-    named = files.selectExpr("file_name", "file_text", f"{_column_names(header_line)} AS column_names")
-    placed = named.selectExpr(
-        "file_name",
-        "file_text",
-        *(f"{_place_of(header, 'column_names')} AS {name}_place" for name, header in headers.items()),
-    )
-    places = [f"{name}_place" for name in headers]
-    lines = placed.selectExpr("file_name", *places, rf"posexplode(split({_TEXT}, '\n')) AS (line_index, line)")
-    data = lines.where("line_index > 0 AND line != ''")
-    return data.selectExpr("file_name", "line_index + 1 AS line_number", "line", *places)
+    places = {f"{name}_place": _place_of(header, header_line) for name, header in headers.items()}
+    return raw_files.data_lines(files, **places)
 
 
 def _parse(lines: DataFrame, **parsers: str) -> DataFrame:
@@ -148,11 +141,8 @@ def _parse(lines: DataFrame, **parsers: str) -> DataFrame:
     return texts.selectExpr(*_LINE_ORDER, "line", f"inline(array(struct({values})))")
 
 
-def _column_names(header_line: str) -> str:
-    return f"transform(split({header_line}, ','), name -> trim(name))"
-
-
-def _place_of(header: str, column_names: str) -> str:
+def _place_of(header: str, header_line: str = "header") -> str:
+    column_names = f"transform(split({header_line}, ','), name -> trim(name))"
     return f"nullif(int(array_position({column_names}, {string(header)})), 0) - 1"
 
 

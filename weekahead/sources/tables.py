@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from weekahead.sources.filesystem import FileSystem
+from weekahead.sources.raw_files import scan_folder
 from weekahead.study import FEATURES
 
 log = logging.getLogger(__name__)
@@ -42,12 +43,6 @@ BYTES_PER_BATCH = 64 * 2**30
 # By default a stream skips files that are a week older than the newest it has seen, such as those of a backfill.
 _ANY_FILE_AGE = "1000000d"
 
-_FILE_COLUMNS = (
-    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-    "_metadata.file_modification_time AS modified_at",
-    "value AS file_text",
-)
-
 
 class Inputs:
     """Reads the tables of one data folder with their declared schemas."""
@@ -79,18 +74,16 @@ class Inputs:
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     def files(self) -> DataFrame:
-        """One row per raw file: the ``raw_files`` table, or else the CSV files lying in the folder."""
+        """The whole files in the ``raw_files`` table, or else the lines of the CSV files lying in the folder."""
         if self.has("raw_files"):
             return self.read("raw_files")
-        texts = self.spark.read.text(self.data_dir, wholetext=True, pathGlobFilter="*.csv")
-        return texts.selectExpr(*_FILE_COLUMNS)
+        return scan_folder(self.spark.read, self.data_dir, "*.csv")
 
     def stream_files(self, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """The rows of :meth:`files` as a stream."""
         if self.has("raw_files"):
             return self.stream("raw_files", bytes_per_batch)
-        reader = self._stream_reader(bytes_per_batch)
-        return reader.text(self.data_dir, wholetext=True, pathGlobFilter="*.csv").selectExpr(*_FILE_COLUMNS)
+        return scan_folder(self._stream_reader(bytes_per_batch), self.data_dir, "*.csv")
 
     def _stream_reader(self, bytes_per_batch: int) -> DataStreamReader:
         return self.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE)

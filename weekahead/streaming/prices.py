@@ -8,7 +8,7 @@ from weekahead.functions.dates import Period, week_end
 from weekahead.functions.numeric import total
 from weekahead.operators import technical
 from weekahead.operators.bars import BAR_VERSION, current_bars, usable_deliveries
-from weekahead.operators.frames import aggregate, derive, ranked, union_all, with_columns
+from weekahead.operators.frames import aggregate, derive, join_summary, ranked, union_all, with_columns
 from weekahead.operators.macro import attach_macro
 from weekahead.sources.csv_files import UNNAMED_FILE, price_files, price_lines
 from weekahead.sources.keyed import AppendTable, KeyedTable
@@ -33,7 +33,7 @@ class PriceFileLoader(StreamJob):
         self.lines = AppendTable(
             out,
             "price_file_lines",
-            "file_name string, line_number int, ticker string, trade_date date, close_price double, volume double",
+            "file_name string, line_number bigint, ticker string, trade_date date, close_price double, volume double",
             ["file_name", "line_number"],
         )
         self.table = AppendTable(
@@ -48,14 +48,14 @@ class PriceFileLoader(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         # The log is written last, so a file that it lists has all its lines stored.
-        files = rows.join(self.table.read(), "file_name", "left_anti")
-        parsed = price_lines(files, self.date_formats).drop("line")
+        files = materialize(rows.select("file_name").distinct().join(self.table.read(), "file_name", "left_anti"))
+        parsed = join_summary(price_lines(rows, self.date_formats).drop("line"), files, ["file_name"])
         sound = with_columns(parsed, problem=f"nullif(problem, '{UNNAMED_FILE}')")
         with cached(sound) as lines:
             self.lines.upsert(lines.where("problem IS NULL"), batch)
             outcomes = lines.selectExpr("file_name", "problem", "IF(problem IS NULL, trade_date, NULL) AS accepted")
             log = aggregate(
-                union_all([outcomes, files.select("file_name")]),
+                union_all([outcomes, files]),
                 ["file_name"],
                 accepted_count="count(accepted)",
                 rejected_count="count(problem)",
