@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekahead.sources.shared import materialize
@@ -89,10 +89,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> Dat
 
 def spread(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition by ``key`` for work that is heavy per byte, which adaptive execution would pack too tightly."""
-    spark = frame.sparkSession
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle before adaptive execution merges any, and at least one for each core."""
     uncoalesced = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(uncoalesced or spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(partitions, spark.sparkContext.defaultParallelism), *key)
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def _column(expression: str | Column, name: str | None = None) -> Column:

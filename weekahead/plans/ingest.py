@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from weekahead.errors import MissingInputError
 from weekahead.functions.dates import Period
 from weekahead.operators.bars import current_bars, select_universe
-from weekahead.operators.frames import spread, union_all
+from weekahead.operators.frames import shuffle_partitions, spread, union_all
 from weekahead.operators.macro import indicator_levels, macro_table
 from weekahead.sources import csv_files
-from weekahead.sources.outputs import Outputs
+from weekahead.sources.outputs import Buckets, Outputs
 from weekahead.sources.shared import materialize
 from weekahead.sources.tables import Inputs
 from weekahead.study import BAR_KEY, FIGURES, INDICATORS, PRICES, STUDY_PERIOD
@@ -20,6 +20,7 @@ from weekahead.updates.prices import PriceTable
 log = logging.getLogger(__name__)
 
 PRICES_OUTPUT = "prices"
+BUCKETED_PRICES_OUTPUT = "bucketed_prices"
 MACRO_OUTPUT = "macro"
 
 # A ticker names its folder only if that is safe on every file system, including those that ignore case.
@@ -49,6 +50,20 @@ def ingest_prices(
     return out.write(PRICES_OUTPUT, filed, "csv", ["series"]).drop("series")
 
 
+def bucket_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store all current bars of the watched tickers in buckets of tickers, each sorted by ticker and day.
+
+    This pays once for the two shuffles that every job on the feed starts with. Whatever is then computed per ticker
+    from the stored table needs none, and one ticker's history is read from one file.
+    """
+    inputs, layout = Inputs(spark, data_dir), Buckets(buckets or shuffle_partitions(spark), ["ticker"], ["trade_date"])
+    current = select_universe(current_bars(inputs.read("daily_bars")), inputs.read("watchlist"))
+    bars = current.selectExpr(*BAR_KEY, *PRICES, "volume")
+    return Outputs(spark, out_dir).write_bucketed(BUCKETED_PRICES_OUTPUT, bars, layout)
+
+
 def build_macro_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:

@@ -110,3 +110,8 @@ MERGED_PRICES = f"""
     FROM (SELECT *, year(make_timestamp(epoch_us(fetched_at)))::INT AS batch FROM ({USABLE_DELIVERIES}))
     QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at DESC, bar_id DESC) = 1
 """
+
+WATCHED_PRICE_HISTORY = f"""
+    SELECT ticker, trade_date, open_price, high_price, low_price, close_price, volume
+    FROM ({CURRENT_BARS}) SEMI JOIN watchlist USING (ticker)
+"""

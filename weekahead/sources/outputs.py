@@ -1,13 +1,18 @@
 """The output folder of a run: named Parquet tables and CSV reports, each replaced as a whole."""
 
 import json
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekahead.errors import MissingInputError
+from weekahead.functions.text import string
+from weekahead.sources.filesystem import FileSystem
 from weekahead.sources.shared import new_work_folder
 from weekahead.sources.versions import VersionedFolder
 
@@ -23,6 +28,31 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "nullValue": "\x00"}}
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows lie in ``count`` files by the hash of their ``key``, sorted by it and then by ``order``.
+
+    Spark knows this of what it reads from them. It joins, groups and runs windows by the key without a shuffle, and
+    opens one file to look up one key.
+    """
+
+    count: int
+    key: Sequence[str]
+    order: Sequence[str] = ()
+
+    @contextmanager
+    def table(self, spark: SparkSession, path: str, schema: StructType) -> Iterator[str]:
+        """The name of a table over the files, which tells Spark of the buckets. It ends with the block; they stay."""
+        name, key = f"weekahead_{uuid.uuid4().hex}", ", ".join(self.key)
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({', '.join([key, *self.order])}) INTO {self.count} BUCKETS"
+        location = string(FileSystem(spark, path).qualified(path))
+        spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION {location}")
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 class Outputs:
     """Stored results under ``path``; without one, under a new folder in the cluster's shared folder."""
 
@@ -64,6 +94,16 @@ class Outputs:
                 check(self._load(path, layout))
         return self._load(folder.done[-1].path, layout)
 
+    def write_bucketed(self, name: str, frame: DataFrame, buckets: Buckets) -> DataFrame:
+        """As :meth:`write`, in Parquet files that any later session reads back as these buckets."""
+        folder = self.folder(name)
+        layout = {"format": "parquet", "schema": frame.schema.jsonValue(), "buckets": asdict(buckets)}
+        with folder.replace() as path, buckets.table(self.spark, path, frame.schema) as table:
+            # Shuffles and buckets hash alike, so each task writes exactly one file.
+            frame.repartition(buckets.count, *buckets.key).write.insertInto(table)
+            folder.files.create(f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
+        return self._load(folder.done[-1].path, layout)
+
     def report(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows as CSV with a header under ``reports/``."""
         return self.write(f"reports/{name}", frame, "csv", partition_by)
@@ -73,14 +113,25 @@ class Outputs:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table, with the schema they were written with."""
+        return self._load(*self._current(name))
+
+    def buckets(self, name: str) -> Buckets | None:
+        """How a table is bucketed, if it is."""
+        _, layout = self._current(name)
+        return Buckets(**layout["buckets"]) if "buckets" in layout else None
+
+    def _current(self, name: str) -> tuple[str, dict]:
         folder = self.folder(name)
         if not folder.done:
             raise MissingInputError(f"{folder.path} holds no finished output")
         path = folder.done[-1].path
-        return self._load(path, json.loads(folder.files.read_text(f"{path}/{_LAYOUT_FILE}")))
+        return path, json.loads(folder.files.read_text(f"{path}/{_LAYOUT_FILE}"))
 
     def _load(self, path: str, layout: dict) -> DataFrame:
         schema = StructType.fromJson(layout["schema"])
+        if "buckets" in layout:
+            with Buckets(**layout["buckets"]).table(self.spark, path, schema) as table:
+                return self.spark.table(table)
         reader = self.spark.read.option("multiLine", layout.get("multi_line", True))
         rows = reader.load(path, layout["format"], schema, **_READ_OPTIONS[layout["format"]])
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
