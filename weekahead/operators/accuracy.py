@@ -8,6 +8,7 @@ from weekahead.functions.aggregates import mean_squared_error, r_squared, varies
 from weekahead.functions.numeric import doubles, is_finite
 from weekahead.operators.frames import aggregate, join_summary, latest_per_key, ranked, with_columns
 from weekahead.operators.samples import known_outcomes
+from weekahead.operators.selection import exact_quantiles
 from weekahead.sources.shared import materialize
 from weekahead.study import LABEL, PAIR_KEY, SERIES_KEY, WEEK_KEY
 
@@ -120,3 +121,12 @@ def residual_quantiles(
     return aggregate(pairs, by, pair_count="count(*)", estimates=estimates).selectExpr(
         *by, "pair_count", *(f"estimates[{place}] AS {name}" for place, name in enumerate(quantiles))
     )
+
+
+def exact_residual_spread(
+    pairs: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = RESIDUAL_QUANTILES
+) -> DataFrame:
+    """The same quantiles exactly and interpolated, for a few more passes. Groups may still be of any size."""
+    residuals = materialize(pairs.selectExpr(*by, f"{RESIDUAL} AS residual"))
+    found = exact_quantiles(residuals, by, "residual", quantiles)
+    return found.selectExpr(*by, "value_count AS pair_count", *quantiles)

@@ -40,6 +40,11 @@ def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.residual_quantiles(pairs, ["model_name", "week_year"])
 
 
+def exact_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the exact 1%, 5%, 50%, 95% and 99% quantiles of each model's forecast errors over all its pairs."""
+    return accuracy.exact_residual_spread(read_pairs(Inputs(spark, data_dir)), ["model_name"])
+
+
 def read_pairs(inputs: Inputs) -> DataFrame:
     """The issued forecasts that count, each with its outcome."""
     return accuracy.forecast_pairs(inputs.read("forecasts"), inputs.read("outcomes"))

@@ -58,3 +58,9 @@ PREDICTION_DIAGNOSTICS = given(
         FROM pairs GROUP BY model_name
     """,
 )
+
+RESIDUAL_QUANTILES = f"""
+    SELECT model_name, count(*) AS pair_count,
+           {each("quantile_cont(actual - prediction, 0.$) AS p$", ("01", "05", "50", "95", "99"))}
+    FROM ({FORECAST_PAIRS}) GROUP BY model_name
+"""
