@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekahead.operators.comoments import correlate_pairwise
 from weekahead.operators.correlations import (
     correlations_with,
     extremes,
@@ -11,10 +12,11 @@ from weekahead.operators.correlations import (
 )
 from weekahead.operators.market import MarketData
 from weekahead.operators.panel import weekly_panel
+from weekahead.operators.samples import distinct_weeks, known_outcomes
 from weekahead.plans.samples import attach_labels, read_samples
 from weekahead.sources.outputs import Outputs
 from weekahead.sources.tables import Inputs
-from weekahead.study import FEATURES, LABEL
+from weekahead.study import FEATURES, LABEL, WEEK_KEY
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,17 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return strongest_correlation_matrix(read_samples(Inputs(spark, data_dir)))
 
 
+def pairwise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate all features and the label with each other, each pair over the rows that have both.
+
+    Nothing is filled or dropped: a row without a label, or without a third feature, still counts for the pairs it has.
+    """
+    inputs = Inputs(spark, data_dir)
+    labels = known_outcomes(inputs.read("outcomes"))
+    rows = distinct_weeks(inputs.read("feature_rows")).join(labels, list(WEEK_KEY), "left")
+    return correlate_pairwise(rows, [*FEATURES, LABEL])
+
+
 def same_week_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlate every column of the unlabelled weekly panel with the same week's mean daily return.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from weekahead.plans.common_sql import IMPUTED_SAMPLES, LABELLED_ROWS, each, given
+from weekahead.plans.common_sql import FINITE_FEATURE_ROWS, IMPUTED_SAMPLES, LABELLED_ROWS, LABELS, each, given
 from weekahead.plans.panel_sql import WEEKLY_PANEL
 from weekahead.study import FEATURES, LABEL, PANEL_COLUMNS
 
@@ -61,3 +61,21 @@ CORRELATION_MATRIX = given(
         WHERE feature_name = '{LABEL}' OR feature_name IN (FROM strongest)
     """,
 )
+
+PAIRWISE_CORRELATIONS = given(
+    """
+    SELECT a.name AS feature_a, b.name AS feature_b, coalesce(pair_count, 0) AS pair_count, correlation
+    FROM variables a CROSS JOIN variables b LEFT JOIN measured ON (name_a, name_b) = (a.name, b.name)
+    """,
+    variables=f"SELECT unnest([{each("'$'", (*FEATURES, LABEL))}]) AS name",
+    cells=f"""
+        SELECT * FROM (SELECT * FROM ({FINITE_FEATURE_ROWS}) LEFT JOIN ({LABELS}) USING (ticker, week_end))
+        UNPIVOT (amount FOR name IN ({each("$", (*FEATURES, LABEL))}))
+    """,
+    measured="""
+        SELECT a.name AS name_a, b.name AS name_b, count(*) AS pair_count,
+               if(min(a.amount) < max(a.amount) AND min(b.amount) < max(b.amount), corr(a.amount, b.amount), NULL)
+                   AS correlation
+        FROM cells a JOIN cells b USING (ticker, week_end) GROUP BY a.name, b.name
+    """,
+)
