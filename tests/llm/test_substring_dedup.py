@@ -1,8 +1,10 @@
 """The suffix trees remove exactly the words that a scan over all windows does."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
+from unittest.mock import patch
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -17,10 +19,10 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import assert_same_rows
-from weekahead.llm import queries, queries_sql
-from weekahead.llm.substring_dedup import remove_repeats, without_repeats
-from weekahead.llm.suffix_trees import PrefixPartition, deep_nodes
-from weekahead.llm.words import Words
+from weekahead.llm import queries, queries_sql, suffix_trees
+from weekahead.llm.substring_dedup import GROUP_WORDS, maximal_repeats, remove_repeats, without_repeats
+from weekahead.llm.suffix_trees import VARIOUS, SuffixTree, shortest_prefixes
+from weekahead.sources.tables import small_table
 
 
 def patchwork(rng: random.Random, count: int) -> list[str]:
@@ -45,7 +47,7 @@ def test_removals_match_the_sql(spark, data_dir):
 @pytest.mark.parametrize("window", [1, 40])
 def test_other_windows_and_small_groups(spark, window):
     texts, seen = patchwork(random.Random(window), 80), set()
-    rows = by_id(remove_repeats(documents(spark, texts), window, group_size=200))
+    rows = by_id(remove_repeats(documents(spark, texts), window, group_words=200 * window))
     for doc_id, words in enumerate(map(words_of, texts)):
         removed = set()
         for start in range(len(words) - window + 1):
@@ -72,16 +74,48 @@ def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
-def test_common_prefixes_grow_until_the_groups_are_even(spark, tmp_path):
-    rng = random.Random(3)
-    texts = [" ".join(f"of the {rng.getrandbits(40)}" for _ in range(200)) for _ in range(50)]
-    partition = PrefixPartition.fit(documents(spark, texts), 20, 2000, str(tmp_path))
-    words = Words(pa.array(texts))
-    sizes = np.bincount(partition.group_of(words.hashes(), words.windows(20)[1]))
-    assert len(partition.too_common) == 3 and sizes.max() < 2400
-
-
-def test_deep_nodes_are_the_paths_that_several_suffixes_share():
-    paths = np.array([[1, 2, 3], [1, 2, 4], [1, 2, 3], [2, 2, 3], [7, 7, 7], [7, 7, 7], [7, 7, 7]])
-    nodes = deep_nodes(iter(paths.T), len(paths))
-    assert [sorted(leaves) for leaves in nodes.to_lists().to_pylist()] == [[0, 2], [4, 5, 6]]
+def repeats_by_listing_all_sequences(texts: list[str]) -> list[tuple]:
+    padded, places = [[(doc_id,), *words_of(text), (doc_id,)] for doc_id, text in enumerate(texts)], defaultdict(list)
+    for doc_id, words in enumerate(padded):
+        for start, end in combinations(range(1, len(words)), 2):
+            if end - start >= 20:
+                places[tuple(words[start:end])].append((doc_id, start - 1, words[start - 1], words[end]))
+    return sorted(
+        (*found[0][:2], len(sequence), len(found), doc_id, start)
+        for sequence, found in places.items()
+        if all(len({place[side] for place in found}) > 1 for side in (2, 3))
+        for doc_id, start, _, _ in found
+    )
+
+
+@pytest.mark.parametrize("group_words", [GROUP_WORDS, 4000], ids=["whole subtrees", "a passage split below its end"])
+def test_deep_nodes_are_the_maximal_repeats_and_their_later_places_go(spark, group_words):
+    rng = random.Random(4)
+    notice = " ".join(invent_words(rng, 25))
+    texts = patchwork(rng, 25) + 2 * [" ".join([notice, *invent_words(rng, 6)]) for _ in range(30)]
+    expected, docs = repeats_by_listing_all_sequences(texts), documents(spark, texts)
+    with patch.object(suffix_trees, "shortest_prefixes", wraps=shortest_prefixes) as partitioning:
+        assert sorted(maximal_repeats(docs, group_words=group_words).collect()) == expected
+    assert (partitioning.call_count > 1) == (group_words < GROUP_WORDS) and max(row[2] for row in expected) > 40
+
+    later = {(row[4], row[5] + word) for row in expected if row[:2] != row[4:] for word in range(row[2])}
+    cut = remove_repeats(docs, group_words=group_words).collect()
+    assert {(row.doc_id, word) for row in cut for span in row.removed for word in range(*span)} == later
+
+
+def test_crowded_prefixes_grow_until_their_suffixes_fit(spark, tmp_path):
+    beginnings = {"of the ": 400, "of a ": 10, "it was a dark and stormy ": 300, "": 50}
+    texts = [f"{beginning}{number} end " for beginning, count in beginnings.items() for number in range(count)]
+    rows = [(text, text, text.count(" ")) for text in texts]
+    leaves = small_table(spark, rows, "digest string, text string, n_words int")
+    prefixes = shortest_prefixes(leaves, 100, str(tmp_path)).toPandas()
+    assert prefixes.prefix_words.value_counts().to_dict() == {3: 400, 2: 10, 7: 300, 1: 50}
+    assert prefixes.prefix.nunique() == 400 + 1 + 300 + 50
+
+
+def test_the_tree_has_a_node_only_where_a_suffix_ends_or_paths_part():
+    texts = ["a b ", "a b c d ", "a b c e ", "a bb c ", "z "]
+    suffixes = {"text": texts, "copies": [1, 2, 1, 1, 1], "first": [7, 5, 3, 1, 9], "before": [4, 8, 8, 8, 8]}
+    tree = SuffixTree(pa.table(suffixes))
+    nodes = list(zip(tree.depth, tree.places, tree.first, tree.before, (tree.depth[node] for node in tree.parent)))
+    assert nodes[0] == (2, 4, 2, VARIOUS, 1) and nodes[tree.root + 1 :] == [(3, 3, 2, 8, 2), (1, 5, 3, VARIOUS, 0)]

@@ -9,7 +9,7 @@ from itertools import groupby
 
 import numpy as np
 
-from weekahead.llm.arrays import owners, ranges, run_starts
+from weekahead.llm.arrays import common_extension
 
 
 def lyndon_lengths(symbols: np.ndarray) -> np.ndarray:
@@ -66,24 +66,6 @@ def find_runs(symbols: np.ndarray, min_repeats: int) -> tuple[np.ndarray, np.nda
     return start, length, period
 
 
-def common_extension(symbols: np.ndarray, at: np.ndarray, gap: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
-    """For how many steps, ``most`` at most, the symbols from each ``at`` equal those ``gap`` places further on.
-
-    All pairs are compared together, over stretches that double, so the work is in proportion to the answers.
-    """
-    matched, going, stride = np.zeros_like(at), np.arange(len(at)), 1
-    while len(going := going[matched[going] < most[going]]):
-        counts = np.minimum(stride, (most - matched)[going])
-        pair, steps = going[owners(counts)], ranges(matched[going], counts)
-        places = at[pair] + step * steps
-        differs = np.flatnonzero(symbols[places] != symbols[places + gap[pair]])
-        first = differs[run_starts(pair[differs])]
-        matched[going] += counts
-        matched[pair[first]] = steps[first]
-        going, stride = np.setdiff1d(going, pair[first], assume_unique=True), 2 * stride
-    return matched
-
-
 def _extend_roots(symbols: np.ndarray, lengths: np.ndarray, min_repeats: int) -> np.ndarray:
     """Rows of start, period and length for the runs whose roots are among the Lyndon words of these lengths."""
     root = np.flatnonzero(symbols >= 0)

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekahead.sources.shared import new_work_folder, scratch_folder
@@ -18,6 +18,7 @@ LARGE_ROWS = {"parquet.block.size": 2**23, "parquet.page.size.row.check.min": 1}
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TASKS_PER_SHORTLIST = 1024
+_GROUPS_PER_TASK = 16
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 _writers_lock, _writers, _setting_before = Lock(), Counter(), {}
@@ -85,6 +86,11 @@ def group_count(spark: SparkSession, items: int, group_size: int) -> int:
     return max(-(-items // group_size), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def evenly_grouped(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Groups that are numbered from 0, dealt to tasks in turn. By their hashes, some tasks would get several more."""
+    return rows.repartitionById(group_count(rows.sparkSession, groups, _GROUPS_PER_TASK), number).groupBy(number)
+
+
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Nothing needs the shuffle files behind a written table. Without them, a job takes the disk of its largest step.

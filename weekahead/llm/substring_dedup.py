@@ -1,12 +1,12 @@
-"""Removing every passage that has occurred before, in any document, by prefix-partitioned suffix trees.
+"""Finding the maximal repeats of a corpus, and removing every passage that has occurred before, by suffix trees.
 
-The trees are grown three times, over less and less text. The first forest holds every suffix of the corpus, spelled
-in a few bits per word; nearly all end as leaves. The others chain into maximal passages that may repeat. Of equal
-passages the earliest stays, and a second forest finds the parts of those that may still repeat elsewhere. The third
-holds these parts spelled in their very words, so no word is ever removed on the strength of a hash.
+Only suffixes at which a maximal repeat can start enter the trees, and two screens find them. The first leaves the
+passages whose windows may all repeat. The second rules out each window there that follows the same word wherever it
+occurs, since a repeat that starts with it extends to the left. What repeats, how far and where first is then read from
+the trees' deep internal nodes, in :mod:`weekahead.llm.suffix_trees`. No word is removed on the strength of a hash.
 """
 
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,121 +14,181 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekahead.llm.arrays import Ragged, offsets_of, owners, ranges, run_offsets, run_starts
-from weekahead.llm.batches import Columns, map_slices
+from weekahead.llm.arrays import Ragged, offsets_of, owners, run_offsets, run_starts
+from weekahead.llm.batches import SLICE_BYTES, Columns, map_slices, single_rows
+from weekahead.llm.fingerprints import suspect_windows
 from weekahead.llm.rows import restore_rows, row_without_text
-from weekahead.llm.staging import stage
-from weekahead.llm.suffix_trees import LetterPaths, PrefixPartition, WordPaths, repeated_suffixes
-from weekahead.llm.words import Words
+from weekahead.llm.staging import LARGE_ROWS, stage
+from weekahead.llm.suffix_trees import PLACE, VARIOUS, deep_nodes, word_before
+from weekahead.llm.words import Words, window_hashes
 from weekahead.sources.shared import scratch_folder
 
 WINDOW = 20
-GROUP_SIZE = 2**20
+GROUP_WORDS = 2**20
 
 _DOCUMENT = ["doc_id", "version"]
-_PLACE = [*_DOCUMENT, "start"]
-# A longer run goes on in a further passage, so that spelling out the suffixes of one takes bounded memory.
-_SUFFIXES_PER_PASSAGE = 2**13
+# Spelling out a block's suffixes can take a window's worth of copies of it.
+_BLOCK_BYTES = SLICE_BYTES // 4
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, group_words: int = GROUP_WORDS) -> DataFrame:
     """Cut each word that lies in ``window`` consecutive words which also start earlier in the corpus.
 
-    Earlier is in a document of smaller id, or further up in the same one, before anything is cut. ``group_size`` is
-    the number of suffixes whose trees are held in memory together.
+    Earlier is in a document of smaller id, or further up in the same one, before anything is cut. These are the words
+    in all places but the first of all :func:`maximal_repeats`. Subtrees of ``group_words`` are held in memory together.
 
     Every row gives ``doc_id``, ``n_words``, ``n_removed``, ``removed`` (the maximal spans, as word numbers from
     ``start`` up to ``end``) and ``text``, which keeps its own white space. A null text stays null. A row with a null
     id stays whole and is earlier than none. Rows equal in id and text are one document and get the same result;
-    different texts of one id are ordered by their hash.
+    different texts of one id are ordered by their hash. An empty table gives no rows, and a very long text costs in
+    proportion to its length.
     """
-    return _cut(docs.select("doc_id", "text"), window, group_size, ["doc_id"])
+    return _cut(docs.select("doc_id", "text"), window, group_words, ["doc_id"])
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, group_words: int = GROUP_WORDS) -> DataFrame:
     """The rows, with all columns and the ``text`` that :func:`remove_repeats` leaves, unless it takes every word."""
-    cut = _cut(docs.select("doc_id", "text", row_without_text()), window, group_size, ["row"])
+    cut = _cut(docs.select("doc_id", "text", row_without_text()), window, group_words, ["row"])
     return restore_rows(cut.where("n_removed = 0 OR n_removed < n_words"))
 
 
-def _cut(docs: DataFrame, window: int, group_size: int, keep: list[str]) -> DataFrame:
-    if window < 1:
-        raise ValueError("window must be at least 1")
-    texts = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text")})
-    spans = _repeated_spans(texts.select(*_DOCUMENT, "text").where("doc_id IS NOT NULL"), window, group_size)
+def maximal_repeats(docs: DataFrame, window: int = WINDOW, group_words: int = GROUP_WORDS) -> DataFrame:
+    """Every place of every sequence of ``window`` words or more that occurs twice and that no word extends everywhere.
+
+    The sequence is named by ``first_doc_id``, ``first_start`` and ``length``. It has ``n_places``, and each row has
+    one, as ``doc_id`` and ``start``. Documents count as in :func:`remove_repeats`. A large family of near copies, or a
+    long periodic text, has places in the square of its length, and listing them costs as much; removing them does not.
+    """
+    with scratch_folder(docs.sparkSession) as folder:
+        found = _repeats(_versioned(docs.select("doc_id", "text")), window, group_words, True, folder)
+        first = ["first.doc_id AS first_doc_id", "first.start AS first_start"]
+        return stage(found.selectExpr(*first, "length", "n_places", "place.doc_id", "place.start"))
+
+
+def _versioned(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text")})
+
+
+def _cut(docs: DataFrame, window: int, group_words: int, keep: list[str]) -> DataFrame:
+    texts = _versioned(docs)
+    with scratch_folder(docs.sparkSession) as folder:
+        later = _repeats(texts, window, group_words, False, folder).where("place != first").select("place.*", "length")
+        spans = stage(later.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "length")).alias("spans")))
     schema = "n_words long, n_removed long, removed array<struct<start: int, end: int>>, text string"
     return map_slices(texts.join(spans, _DOCUMENT, "left"), _remove_spans, schema, keep)
 
 
-def _repeated_spans(texts: DataFrame, window: int, group_size: int) -> DataFrame:
-    """For each document that has any, the ``spans`` of words that repeat earlier ones. They may overlap."""
-    with scratch_folder(texts.sparkSession) as folder:
-        texts, repeats = texts.withColumn("start", F.lit(0)), []
-        for key in (F.col("doc_id"), F.xxhash64(*_PLACE)):
-            passages = stage(_suspect_passages(texts.withColumn("key", key), window, group_size, folder), folder)
-            earliest = passages.groupBy("text").agg(F.min(F.struct(*_PLACE)).alias("first"))
-            texts = stage(earliest.select("first.*", "text"), folder)
-            repeats.append(passages.join(texts, _PLACE, "left_anti").select(*_PLACE, "end"))
-
-        partition = PrefixPartition.fit(texts, window, max(group_size // window, 1), folder)
-        leaves = repeated_suffixes(texts, _DOCUMENT, WordPaths, partition)
-        windows = leaves.select(*_DOCUMENT, F.explode("starts").alias("start"))
-        spans = reduce(DataFrame.union, repeats, windows.withColumn("end", F.col("start") + window))
-        return stage(spans.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+def _repeats(texts: DataFrame, window: int, group_words: int, every_repeat: bool, folder: str) -> DataFrame:
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    blocks = _suspect_passages(texts.select(*_DOCUMENT, "text").where("doc_id IS NOT NULL"), window, folder)
+    return deep_nodes(_suffixes(blocks, window, every_repeat, folder), window, group_words, every_repeat, folder)
 
 
-def _suspect_passages(texts: DataFrame, window: int, group_size: int, folder: str) -> DataFrame:
-    """The ``text`` from word ``start`` up to ``end`` of each maximal run of suffixes below deep nodes.
+def _suspect_passages(texts: DataFrame, window: int, folder: str) -> DataFrame:
+    """The maximal runs of suspect windows, as rows of a ``block`` of ``texts`` and their ``places``.
 
-    Suffixes find their way back by ``key``. Texts that share one get each other's too, which only adds suspects.
+    They are sorted by their least fingerprint, which brings overlapping passages into one block.
     """
 
     def chain_up(batch: pa.RecordBatch) -> Columns:
         words, starts = Words(batch["text"]), Ragged.from_arrow(batch["starts"])
         row = owners(starts.lengths)
+        # Different texts of one id get each other's windows too, which only adds suspects.
         marked = np.unique((row << 32 | starts.values)[starts.values + window <= words.counts[row]])
-        runs = np.diff(run_offsets(run_starts(marked - np.arange(len(marked)))))
-        opens = ranges(0, runs) % _SUFFIXES_PER_PASSAGE == 0
-        row, start = np.divmod(marked[opens], 2**32)
-        end = marked[np.roll(opens, -1)] % 2**32 + window
-        first_byte = words.starts[words.offsets[row] + start]
-        sizes = words.ends[words.offsets[row] + end - 1] - first_byte
-        origin = batch["start"].to_numpy()[row]
+        runs = run_offsets(run_starts(marked - np.arange(len(marked))))
+        row, start = np.divmod(marked[runs[:-1]], 2**32)
+        passages = words.spelled(words.offsets[row] + start, np.diff(runs) + window - 1)
+        place = [*(batch[name].take(row) for name in _DOCUMENT), start]
         return {
-            **{name: batch[name].take(row) for name in _DOCUMENT},
-            "start": origin + start,
-            "end": origin + end,
-            "text": Ragged(words.texts.values[ranges(first_byte, sizes)], offsets_of(sizes)).to_binary(),
+            "least": np.minimum.reduceat(_Windows(passages, window).fingerprints, runs[:-1]),
+            "place": pa.StructArray.from_arrays(place, [*_DOCUMENT, "start"]),
+            "text": passages,
         }
 
-    partition = PrefixPartition.fit(texts, window, group_size, folder)
-    leaves = repeated_suffixes(texts.withColumn("start", F.lit(0)), ["key"], LetterPaths, partition)
-    suspects = texts.join(stage(leaves, folder), "key")
-    return map_slices(suspects, chain_up, "doc_id long, version long, start int, end int, text binary")
+    def pack(batch: pa.RecordBatch) -> Columns:
+        return {f"{name}s": pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in ("text", "place")}
+
+    suspects = texts.join(stage(suspect_windows(texts, window), folder), "doc_id")
+    passages = map_slices(suspects, chain_up, f"least long, place {PLACE}, text string").distinct()
+    ordered = stage(passages, folder).repartitionByRange("least", "place").sortWithinPartitions("least")
+    blocks = map_slices(ordered, pack, f"texts array<string>, places array<{PLACE}>", size=_BLOCK_BYTES)
+    return stage(blocks.withColumn("block", F.monotonically_increasing_id()), folder, **LARGE_ROWS)
+
+
+def _suffixes(blocks: DataFrame, window: int, to_the_end: bool, folder: str) -> DataFrame:
+    """The suffixes whose first window follows various words, up to the end of their passages; each once per block.
+
+    Unless they go ``to_the_end``, they stop after the first window of the next such suffix. A repeat that runs on from
+    there is then found in that one's subtree, so each word is spelled a window's worth of times at most.
+    """
+
+    def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in single_rows(batches):
+            windows = _Windows(row["texts"].flatten(), window)
+            distinct, held = np.unique(windows.fingerprints, return_inverse=True)
+            block = np.repeat(row["block"].to_numpy(), len(distinct))
+            yield pa.record_batch({"block": block, "fingerprint": distinct, "before": _agreed(windows.before, held)})
+
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in single_rows(batches):
+            windows = _Windows(row["texts"].flatten(), window)
+            opens, words = np.isin(windows.fingerprints, row["openings"].flatten()), windows.words
+            passage, first = windows.passage[opens], windows.first_word[opens]
+            end = words.offsets[passage + 1]
+            if not to_the_end:
+                end[:-1] = np.minimum(end[:-1], first[1:] + window)
+            data, spans = words.texts.values.tobytes(), zip(words.starts[first].tolist(), words.ends[end - 1].tolist())
+            texts = pa.array([data[start : stop + 1] for start, stop in spans], pa.large_binary()).dictionary_encode()
+
+            held, (*document, start) = texts.indices.to_numpy(), row["places"].flatten().take(passage).flatten()
+            start = start.to_numpy() + first - words.offsets[passage]
+            places = pa.StructArray.from_arrays([*document, start], [*_DOCUMENT, "start"]).take(np.argsort(held))
+            yield pa.record_batch(
+                {
+                    "text": texts.dictionary.cast(pa.binary()).view(pa.string()),
+                    "places": pa.ListArray.from_arrays(offsets_of(np.bincount(held)).astype(np.int32), places),
+                    "before": _agreed(windows.before[opens], held),
+                }
+            )
+
+    offers = stage(blocks.drop("places").mapInArrow(offer, "block long, fingerprint long, before long"), folder)
+    various = stage(offers.groupBy("fingerprint").agg(word_before()).where(F.col("before") == VARIOUS), folder)
+    openings = offers.join(various, "fingerprint").groupBy("block").agg(F.collect_list("fingerprint").alias("openings"))
+    opened = blocks.join(stage(openings, folder, **LARGE_ROWS), "block")
+    return opened.mapInArrow(spell, f"text string, places array<{PLACE}>, before long")
+
+
+class _Windows:
+    """All windows of some passages, each with its ``passage``, ``first_word``, fingerprint and the word ``before``."""
+
+    def __init__(self, passages: pa.StringArray, window: int):
+        self.words = Words(passages)
+        hashes, (self.passage, self.first_word) = self.words.hashes(), self.words.windows(window)
+        self.fingerprints = window_hashes(hashes, self.first_word, window).view(np.int64)
+        self.before = np.where(run_starts(self.passage), VARIOUS, hashes.view(np.int64)[self.first_word - 1])
+
+
+def _agreed(before: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each group, the word that all its members follow, or else ``VARIOUS``."""
+    agreed = np.empty(group.max() + 1, np.int64)
+    agreed[group] = before
+    agreed[group[agreed[group] != before]] = VARIOUS
+    return agreed
 
 
 def _remove_spans(batch: pa.RecordBatch) -> Columns:
     words, spans = Words(batch["text"]), batch["spans"]
-    first_word = np.repeat(words.offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
-    opened, closed = (
-        np.bincount(first_word + spans.flatten().field(name).to_numpy(), minlength=len(words) + 1)
-        for name in ("start", "end")
-    )
-    removed = np.flatnonzero(np.cumsum(opened - closed))
+    starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
+    starts = starts + np.repeat(words.offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
+    removed = words.covered(starts, starts + lengths)
     row = owners(words.counts)[removed]
     opens = run_starts(removed - np.arange(len(removed))) | run_starts(row)
-    start, end, span_row = removed[opens], removed[np.roll(opens, -1)] + 1, row[opens]
-
-    # A span goes with the white space after it.
-    last_byte = np.minimum(np.append(words.starts, len(words.texts.values))[end], words.texts.offsets[span_row + 1])
-    stays = np.ones(len(words.texts.values), bool)
-    stays[ranges(words.starts[start], last_byte - words.starts[start])] = False
-    text = words.texts.filter(stays).to_binary().view(pa.string())
-    merged = pa.StructArray.from_arrays([edge - words.offsets[span_row] for edge in (start, end)], ["start", "end"])
-    span_offsets = np.searchsorted(span_row, np.arange(len(batch) + 1)).astype(np.int32)
+    edges = [edge - words.offsets[row[opens]] for edge in (removed[opens], removed[np.roll(opens, -1)] + 1)]
+    span_offsets = np.searchsorted(row[opens], np.arange(len(batch) + 1)).astype(np.int32)
     return {
         "n_words": words.counts,
         "n_removed": np.bincount(row, minlength=len(batch)),
-        "removed": pa.ListArray.from_arrays(span_offsets, merged),
-        "text": pc.if_else(batch["text"].is_null(), None, text),
+        "removed": pa.ListArray.from_arrays(span_offsets, pa.StructArray.from_arrays(edges, ["start", "end"])),
+        "text": pc.if_else(batch["text"].is_null(), None, words.without(removed)),
     }

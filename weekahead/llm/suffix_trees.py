@@ -1,219 +1,164 @@
-"""A suffix tree over the words of a corpus, built as independent subtrees (Mansour and others, 2011).
+"""A compacted suffix tree over words, built as independent subtrees (Mansour and others, 2011).
 
-Suffixes are grouped by their first words: one word for most, and as many as it takes where a prefix is too common
-to fit in memory. Each group's subtrees are grown from the top, to a fixed depth. A suffix that is alone below a node
-is a leaf and is not followed further; the internal nodes left at full depth are the repeated sequences.
+Suffixes are grouped by their shortest prefix under which they fit in memory: one word for most, and as many as it takes
+where a prefix is crowded. Each group builds its subtrees from the very words. An internal node is a sequence that
+occurs in several places and goes on differently in some; if it also follows different words, it is a maximal repeat.
 
-Each slice of texts grows its own trees first and sends on only the earliest suffix of each deep node. A passage
-that fills a third of the corpus thus reaches its group once for each slice.
+Equal suffixes are counted before they travel and enter a tree as one. Where the split lies so deep that nodes above it
+matter too, the suffixes are cut back to it, and the top of the tree is built from those stumps in the same way.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekahead.llm.arrays import Ragged, nest, offsets_of, ranges, run_offsets, run_starts, scramble
-from weekahead.llm.batches import SLICE_BYTES, Columns, map_slices
-from weekahead.llm.staging import group_count, stage
-from weekahead.llm.words import Words, extend_hash
+from weekahead.llm.arrays import common_extension
+from weekahead.llm.staging import evenly_grouped, group_count, stage
+from weekahead.llm.words import Words
+
+PLACE = "struct<doc_id: long, version: long, start: long>"
+# Stands for the word before some places, where that differs among them or one of them has none.
+VARIOUS = 0
 
 _PREFIXES_PER_GROUP = 8
-_SAMPLES_PER_GROUP = 512
-_MOST_LONG_PREFIXES = 2**24
-
-
-@dataclass(frozen=True)
-class PrefixPartition:
-    """Deals suffixes to ``groups`` by their shortest prefix whose hash is not among the ``too_common``."""
-
-    depth: int
-    groups: int
-    too_common: np.ndarray
-
-    @classmethod
-    def fit(cls, texts: DataFrame, depth: int, group_size: int, folder: str) -> "PrefixPartition":
-        """Size the groups from a sample of the suffixes. The sample affects their balance, and no result."""
-        rate = min(_SAMPLES_PER_GROUP / group_size, 1)
-
-        def sample(batch: pa.RecordBatch) -> Columns:
-            words = Words(batch["text"])
-            _, at = words.windows(depth)
-            at = at[np.random.default_rng(len(words)).random(len(at)) < rate]
-            prefixes = words.hashes((at[:, None] + np.arange(depth)).ravel()).reshape(-1, depth)
-            for length in range(1, depth):
-                prefixes[:, length] = extend_hash(prefixes[:, length - 1], prefixes[:, length])
-            return {"prefixes": Ragged(prefixes.ravel().view(np.int64), depth * np.arange(len(at) + 1)).to_lists()}
-
-        sampled = stage(map_slices(texts.select("text"), sample, "prefixes array<long>"), folder)
-        samples = sampled.count()
-        # The second term bounds the number of prefixes that are collected, whatever the size of the corpus.
-        least = max(rate * group_size / _PREFIXES_PER_GROUP, samples * depth / _MOST_LONG_PREFIXES)
-        common = sampled.select(F.explode("prefixes").alias("prefix")).groupBy("prefix").count()
-        too_common = common.where(F.col("count") > least).toArrow()["prefix"].to_numpy().view(np.uint64)
-        return cls(depth, group_count(texts.sparkSession, round(samples / rate), group_size), too_common)
-
-    def group_of(self, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        prefixes, growing = hashes[at], np.arange(len(at))
-        for length in range(1, self.depth):
-            growing = growing[pc.is_in(prefixes[growing], pa.array(self.too_common)).to_numpy(zero_copy_only=False)]
-            if not len(growing):
-                break
-            prefixes[growing] = extend_hash(prefixes[growing], hashes[at[growing] + length])
-        return _deal(prefixes, self.groups)
-
-
-class LetterPaths:
-    """Suffixes spelled with one of a few letters for each word, so that a whole path fits in 32 bits.
-
-    Equal words have equal letters, so no repeat is lost, but a few deep nodes arise by chance. Which leaf of a node
-    is the earliest therefore means nothing, and all are reported.
+_FIRST_PREFIX_WORDS = 4
+
+
+class SuffixTree:
+    """The tree of distinct suffixes, given in the order of their ``text``, with ``copies``, ``first`` and ``before``.
+
+    Node ``i`` is where suffix ``i`` ends, and further nodes are where paths part. For each there is its ``depth`` in
+    words, its ``parent``, the ``places`` below it, the suffix that has the ``first`` of them, and the word ``before``.
+    """
+
+    def __init__(self, suffixes: pa.Table):
+        words, self.root = Words(suffixes["text"]), len(suffixes)
+        most = np.minimum(words.counts[:-1], words.counts[1:])
+        shared = common_extension(words.coded()[0], words.offsets[:-2], words.counts[:-1], most, 1).tolist()
+        self._rank = np.argsort(np.lexsort(suffixes.select(["first"]).flatten().columns[::-1])).tolist()
+        self.depth, self.parent, self.first = words.counts.tolist(), [self.root] * self.root, list(range(self.root))
+        self.places, self.before = suffixes["copies"].to_pylist(), suffixes["before"].to_pylist()
+
+        path = [self._branch(0, 0), 0]
+        for following, common in enumerate([*shared, 0], 1):
+            while self.depth[path[-1]] > common:
+                closed = path.pop()
+                if self.depth[path[-1]] < common:
+                    path.append(self._branch(common, closed))
+                self._attach(closed, path[-1])
+            path.append(following)
+
+    def maximal_repeats(self, suffix: int, least_depth: int) -> list[int]:
+        """All nodes on the suffix's path that are maximal repeats."""
+        return [node for node in self._repeats_above(suffix, least_depth) if self.before[node] == VARIOUS]
+
+    def longest_repeats(self, suffix: int, least_depth: int) -> Iterator[int]:
+        """For the first place of the suffix and for its others, the deepest node that also has an earlier place."""
+        for node in self._repeats_above(suffix, least_depth):
+            if self.first[node] != suffix:
+                yield node
+                return
+            if node == suffix:
+                yield node
+
+    def _repeats_above(self, node: int, least_depth: int) -> Iterator[int]:
+        while self.depth[node] >= least_depth:
+            if self.places[node] > 1:
+                yield node
+            node = self.parent[node]
+
+    def _branch(self, depth: int, child: int) -> int:
+        """A new node that this child will be the first to hang from."""
+        self.depth.append(depth)
+        self.parent.append(self.root)
+        self.places.append(0)
+        self.first.append(self.first[child])
+        self.before.append(self.before[child])
+        return len(self.depth) - 1
+
+    def _attach(self, child: int, node: int) -> None:
+        self.parent[child] = node
+        self.places[node] += self.places[child]
+        self.first[node] = min(self.first[node], self.first[child], key=self._rank.__getitem__)
+        if self.before[node] != self.before[child]:
+            self.before[node] = VARIOUS
+
+
+def deep_nodes(suffixes: DataFrame, least_depth: int, group_words: int, every_repeat: bool, folder: str) -> DataFrame:
+    """Internal nodes of ``least_depth`` words or more: ``length``, ``n_places``, the ``first``, and each ``place``.
+
+    A row of ``suffixes`` has a ``text`` with a space after every word, ``places`` where it starts, and the word
+    ``before`` them. With ``every_repeat``, a place is listed under all maximal repeats that start there. Otherwise it
+    is only sure to be under the longest sequence that also starts earlier.
     """
 
-    reports_earliest = True
-    slice_bytes = SLICE_BYTES
-
-    def __init__(self, paths: np.ndarray):
-        self._paths = paths
-
-    @classmethod
-    def of(cls, words: Words, hashes: np.ndarray, at: np.ndarray, depth: int) -> "LetterPaths":
-        depth = min(depth, 32)
-        alphabet = min(int(2 ** (32 / depth)), 2**32 - 1)
-        letters = ((hashes >> 32) * np.uint64(alphabet) >> 32).astype(np.uint32)
-        paths = np.zeros(max(len(letters) - depth + 1, 0), np.uint32)
-        for step in range(depth):
-            paths = paths * np.uint32(alphabet) + letters[step : step + len(paths)]
-        return cls(paths[at])
-
-    @classmethod
-    def unpack(cls, packed: pa.ChunkedArray, depth: int) -> "LetterPaths":
-        return cls(Ragged.from_arrow(packed).values.view(np.uint32))
-
-    def pack(self, suffixes: Ragged) -> pa.BinaryArray:
-        return Ragged(self._paths[suffixes.values].view(np.uint8), 4 * suffixes.offsets).to_binary()
-
-    def levels(self) -> Iterator[np.ndarray]:
-        yield self._paths
-
-
-class WordPaths:
-    """Suffixes spelled with their very words. Deep nodes are true repeats; each one's later leaves are reported."""
-
-    reports_earliest = False
-    # Packing spells each word once for every suffix that it lies in.
-    slice_bytes = SLICE_BYTES // 8
-
-    def __init__(self, words: Words, at: np.ndarray, depth: int):
-        self._words, self._at, self._depth = words, at, depth
-
-    @classmethod
-    def of(cls, words: Words, hashes: np.ndarray, at: np.ndarray, depth: int) -> "WordPaths":
-        return cls(words, at, depth)
-
-    @classmethod
-    def unpack(cls, packed: pa.ChunkedArray, depth: int) -> "WordPaths":
-        inflate = zstandard.ZstdDecompressor().decompress
-        words = Words(pa.array([inflate(block) for block in packed.to_pylist()], pa.large_binary()))
-        return cls(words, np.arange(0, len(words), depth), depth)
-
-    def pack(self, suffixes: Ragged) -> pa.BinaryArray:
-        at = self._at[suffixes.values]
-        starts = self._words.starts[at]
-        lengths = self._words.ends[at + self._depth - 1] - starts + 1
-        spelled = Ragged(self._words.texts.values.take(ranges(starts, lengths), mode="clip"), offsets_of(lengths))
-        spelled.values[spelled.offsets[1:] - 1] = ord(" ")
-        blocks, deflate = spelled.merge(suffixes.offsets), zstandard.ZstdCompressor(level=1).compress
-        return pa.array([deflate(blocks[index]) for index in range(len(blocks))], pa.binary())
-
-    def levels(self) -> Iterator[np.ndarray]:
-        codes, _ = self._words.coded()
-        return (codes[self._at + step] for step in range(self._depth))
-
-
-def deep_nodes(levels: Iterator[np.ndarray], count: int) -> Ragged:
-    """The leaves below each internal node at full depth. ``levels`` gives every suffix's symbol at each depth."""
-    leaves, node = np.arange(count), np.zeros(count, np.int64)
-    for symbols in levels:
-        edges = node << 32 | symbols[leaves]
-        order = np.argsort(edges)
-        opens = run_starts(edges[order])
-        is_internal = ~(opens & np.roll(opens, -1))
-        leaves, node = leaves[order[is_internal]], np.cumsum(opens)[is_internal]
-    return Ragged(leaves, run_offsets(run_starts(node)))
-
-
-def repeated_suffixes(
-    texts: DataFrame, keys: Sequence[str], paths: type[LetterPaths | WordPaths], partition: PrefixPartition
-) -> DataFrame:
-    """The leaves that ``paths`` reports below deep nodes: one row of ``starts`` for each value of the ``keys``.
-
-    ``texts`` has the integer ``keys``, ``text``, and ``start``, the number of its first word. A suffix is earlier
-    than another by its keys and then by its start.
+    def grow(leaves: pa.Table) -> pa.Table:
+        leaves = leaves.sort_by("text")
+        tree = SuffixTree(leaves)
+        nodes_of = tree.maximal_repeats if every_repeat else tree.longest_repeats
+        # A node above a suffix's prefix has more subtrees in other groups.
+        floors = np.maximum(leaves["prefix_words"].to_numpy(), least_depth).tolist()
+        found = [
+            (leaf, tree.first[node], tree.depth[node], tree.places[node])
+            for leaf, floor in enumerate(floors)
+            for node in nodes_of(leaf, floor)
+        ]
+        leaf, first, length, n_places = np.array(found, np.int64).reshape(-1, 4).T
+        named = {"digest": leaves["digest"].take(leaf), "first": leaves["first"].take(first)}
+        return pa.table({**named, "length": length, "n_places": n_places})
+
+    listed = []
+    while True:
+        suffixes = stage(suffixes.withColumn("digest", F.unhex(F.sha2("text", 256))), folder)
+        leaves = stage(_distinct(suffixes), folder)
+        words = leaves.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
+        groups = group_count(suffixes.sparkSession, words, group_words)
+        prefixes = shortest_prefixes(leaves, group_words // _PREFIXES_PER_GROUP, folder)
+        dealt = leaves.join(prefixes, "digest").withColumn("group", F.pmod("prefix", groups).cast("int"))
+        schema = f"digest binary, first {PLACE}, length long, n_places long"
+        nodes = stage(evenly_grouped(dealt, "group", groups).applyInArrow(grow, schema), folder)
+        below = suffixes.select("digest", "places").join(nodes, "digest")
+        listed.append(below.select("length", "n_places", "first", F.explode("places").alias("place")))
+
+        if (split_deep := prefixes.where(F.col("prefix_words") > least_depth)).isEmpty():
+            return reduce(DataFrame.union, listed)
+        stump = "substring_index(text, ' ', int(prefix_words) - 1) || ' ' AS text"
+        suffixes = suffixes.join(split_deep, "digest").selectExpr(stump, "places", "before")
+
+
+def shortest_prefixes(leaves: DataFrame, most_words: int, folder: str) -> DataFrame:
+    """For each ``digest`` of a ``text``: its shortest ``prefix`` that is not crowded, hashed, and ``prefix_words``.
+
+    A prefix is crowded if the texts under it, but for the longest, have over ``most_words``. The end of a text counts
+    as a word of its own. Lengths are tried in growing ranges, each only for the texts that are still crowded.
     """
-    places = [*keys, "start"]
-    shared = texts.sparkSession.sparkContext.broadcast(partition.too_common)
-    depth, groups = partition.depth, partition.groups
-
-    def scatter(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"])
-        hashes, (row, at) = words.hashes(), words.windows(depth)
-        spelled = paths.of(words, hashes, at, depth)
-        group = PrefixPartition(depth, groups, shared.value).group_of(hashes, at)
-        place = {name: batch[name].to_numpy()[row] for name in places}
-        place["start"] += at - words.offsets[row]
-
-        nodes = deep_nodes(chain(spelled.levels(), [group]), len(at))
-        later = _later_leaves(nodes, [np.arange(len(at))])
-        sent = _by_group(np.delete(np.arange(len(at)), later), group)
-        # What the slice has settled passes through groups of negative number, which are dealt by position.
-        passing = -1 - _deal(place[keys[0]], groups)
-        settled = _by_group(nodes.values if paths.reports_earliest else later, passing)
-        blocks = sent.extend(settled)
-        return {
-            "group": np.append(group[sent.values[sent.offsets[:-1]]], passing[settled.values[settled.offsets[:-1]]]),
-            "paths": pa.concat_arrays([spelled.pack(sent), pa.nulls(len(settled), pa.binary())]),
-            **{name: Ragged(values[blocks.values], blocks.offsets).to_lists() for name, values in place.items()},
-        }
-
-    def grow(blocks: pa.Table) -> pa.Table:
-        place = {name: Ragged.from_arrow(blocks[name]).values for name in places}
-        if blocks["group"][0].as_py() >= 0:
-            nodes = deep_nodes(paths.unpack(blocks["paths"], depth).levels(), len(place["start"]))
-            found = nodes.values if paths.reports_earliest else _later_leaves(nodes, list(place.values()))
-            place = {name: values[found] for name, values in place.items()}
-        return pa.table(nest({"bucket": _deal(place[keys[0]], groups)}, place))
-
-    def gather(blocks: pa.Table) -> pa.Table:
-        place = {name: Ragged.from_arrow(blocks[name]).values for name in places}
-        return pa.table(nest({name: place[name] for name in keys}, {"starts": place["start"]}))
-
-    # In this order a slice's first suffix is its earliest, and a task that runs again cuts the same slices.
-    ordered = texts.select(*places, "text").sortWithinPartitions(*places)
-    lists = "".join(f"{name} array<long>, " for name in keys) + "start array<int>"
-    blocks = map_slices(ordered, scatter, f"group long, paths binary, {lists}", size=paths.slice_bytes)
-    leaves = blocks.groupBy("group").applyInArrow(grow, f"bucket long, {lists}").groupBy("bucket")
-    return leaves.applyInArrow(gather, "".join(f"{name} long, " for name in keys) + "starts array<int>")
-
-
-def _deal(values: np.ndarray, groups: int) -> np.ndarray:
-    return (scramble(values) % np.uint64(groups)).astype(np.int64)
-
-
-def _later_leaves(nodes: Ragged, places: Sequence[np.ndarray]) -> np.ndarray:
-    """All leaves but the earliest of each node."""
-    node = np.repeat(np.arange(len(nodes)), nodes.lengths)
-    order = np.lexsort([*(values[nodes.values] for values in reversed(places)), node])
-    return np.delete(nodes.values[order], nodes.offsets[:-1])
-
-
-def _by_group(suffixes: np.ndarray, group: np.ndarray) -> Ragged:
-    """The suffixes of each group, in their order."""
-    packed = np.sort(group[suffixes] << 32 | suffixes)
-    return Ragged(packed & 0xFFFFFFFF, run_offsets(run_starts(packed >> 32)))
+    settled, tried, longest = [], 0, _FIRST_PREFIX_WORDS
+    while True:
+        lengths = f"filter(sequence({tried + 1}, {longest}), length -> length <= n_words)"
+        hashes = f"transform({lengths}, length -> xxhash64(substring_index(text, ' ', length))) AS prefixes"
+        offered = leaves.selectExpr("digest", "n_words", hashes)
+        held = offered.select("digest", "n_words", F.explode("prefixes").alias("prefix"))
+        loads = held.groupBy("prefix").agg((F.sum("n_words") - F.max("n_words")).alias("load"))
+        crowded = held.join(stage(loads.where(F.col("load") > most_words), folder), "prefix").groupBy("digest").count()
+        counted = offered.join(crowded, "digest", "left").fillna(0, "count")
+        prefix = "coalesce(get(prefixes, int(count)), xxhash64(digest)) AS prefix"
+        judged = stage(counted.selectExpr("digest", f"{tried + 1} + count AS prefix_words", prefix), folder)
+        settled.append(judged.where(F.col("prefix_words") <= longest))
+        if (unsettled := judged.where(F.col("prefix_words") > longest)).isEmpty():
+            return reduce(DataFrame.union, settled)
+        leaves, tried, longest = stage(leaves.join(unsettled, "digest", "left_semi"), folder), longest, 4 * longest
+
+
+def word_before() -> Column:
+    """An aggregate: the ``before`` on which a group's rows agree, or else ``VARIOUS``."""
+    return F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(VARIOUS).alias("before")
+
+
+def _distinct(suffixes: DataFrame) -> DataFrame:
+    first, copies = F.min(F.array_min("places")).alias("first"), F.sum(F.size("places")).alias("copies")
+    counted = suffixes.groupBy("digest", "text").agg(first, copies, word_before())
+    return counted.withColumn("n_words", F.expr("octet_length(text) - octet_length(replace(text, ' '))"))

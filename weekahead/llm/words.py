@@ -53,6 +53,14 @@ class Words:
         stays[ranges(self.starts[removed], ends - self.starts[removed])] = False
         return self.texts.filter(stays).to_binary().view(pa.string())
 
+    def spelled(self, first: np.ndarray, counts: np.ndarray) -> pa.StringArray:
+        """So many words from each first one, with a single space after every word."""
+        chosen = ranges(first, counts)
+        sizes = self.ends[chosen] - self.starts[chosen] + 1
+        spaced = Ragged(self.texts.values.take(ranges(self.starts[chosen], sizes), mode="clip"), offsets_of(sizes))
+        spaced.values[spaced.offsets[1:] - 1] = ord(" ")
+        return spaced.merge(offsets_of(counts)).to_binary().view(pa.string())
+
     def coded(self) -> tuple[np.ndarray, pa.StringArray]:
         """Each word as an index into the list of distinct words, and that list."""
         strings = Ragged(self.texts.values[self._in_word], offsets_of(self.ends - self.starts)).to_binary()
@@ -77,6 +85,13 @@ def extend_hash(sequences: np.ndarray, following: np.ndarray) -> np.ndarray:
     return sequences * np.uint64(_HASH_BASE) + following
 
 
+def window_hashes(hashes: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` hashed words from each first one. It comes from running sums, at any width alike."""
+    powers, inverses = (np.full(len(hashes), pow(_HASH_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    sums = np.insert(np.cumsum(hashes * powers), 0, 0)
+    return scramble((sums[first + width] - sums[first]) * inverses[first])
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """Each text's distinct runs of ``width`` words, with A to Z in lower case, as sorted 64-bit hashes.
 
