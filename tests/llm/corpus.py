@@ -71,9 +71,11 @@ def by_id(frame: DataFrame) -> dict:
     return {row.doc_id: row for row in frame.collect()}
 
 
-def run_sql(sql: str, docs: DataFrame) -> pa.Table:
+def run_sql(sql: str, **tables: DataFrame) -> pa.Table:
     with duckdb.connect() as connection:
-        return connection.register("documents", docs.toArrow()).sql(sql).to_arrow_table()
+        for name, table in tables.items():
+            connection.register(name, table.toArrow())
+        return connection.sql(sql).to_arrow_table()
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -60,7 +60,7 @@ def test_classes_match_the_sql(spark, data_dir):
     texts = [*ODD_TEXTS, "É", "é", *exactly_80_percent, *families(random.Random(3)), long_text, long_text + " more"]
     docs = documents(spark, texts + ["the same text again and again"] * 100)
     classes = queries.near_duplicate_classes(spark, data_dir(documents=with_clashing_columns(docs)))
-    assert_same_rows(classes, run_sql(queries_sql.NEAR_DUPLICATE_CLASSES, docs))
+    assert_same_rows(classes, run_sql(queries_sql.NEAR_DUPLICATE_CLASSES, documents=docs))
 
 
 def test_small_tiles_and_another_threshold_lose_no_link(spark, monkeypatch):

@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from weekahead.llm import lexical_search, queries
+from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, with_clashing_columns
+from tests.support import assert_same_rows
+from weekahead.llm import lexical_search, queries, queries_sql
 from weekahead.llm.arrays import scramble
 from weekahead.llm.bit_slices import BitSlices
 from weekahead.llm.lexical_search import Ranking, SignatureIndex
@@ -58,6 +59,7 @@ def test_rankings_match_brute_force(spark, data_dir, texts, items):
     tables = {"documents": documents(spark, texts), "benchmark": small_table(spark, items, ITEMS)}
     found = queries.benchmark_search(spark, data_dir(**{name: with_clashing_columns(t) for name, t in tables.items()}))
     assert sorted(found.collect()) == rank_all(list(enumerate(texts)), items)
+    assert_same_rows(found, run_sql(queries_sql.BEST_MATCHES, **tables))
 
 
 def test_small_blocks_several_rounds_and_a_grown_index_rank_alike(spark, texts, items):

@@ -80,7 +80,7 @@ def test_measures_match_the_sql(spark, data_dir):
     repeats = ["a " * 8, "a " * 9, "x\n\n \n \nx\nx \nx\r\nx", f"{ARTICLE}\n{ARTICLE[:150]}", prose(rng, 3000)]
     chance_repeats = [" ".join(rng.choices("ab", k=40)) for _ in range(30)]
     docs = documents(spark, [*ODD_TEXTS, *repeats, *chance_repeats, *(junk(rng) for _ in range(20))])
-    expected = run_sql(queries_sql.TEXT_MEASURES, docs)
+    expected = run_sql(queries_sql.TEXT_MEASURES, documents=docs)
     judged = queries.line_quality(spark, data_dir(documents=with_clashing_columns(docs)))
     assert_same_rows(judged.select(expected.column_names), expected)
     assert judged.where("kept AND base_failed").isEmpty()

@@ -41,7 +41,7 @@ def test_removals_match_the_sql(spark, data_dir):
     texts = [*ODD_TEXTS, *patchwork(random.Random(1), 60), long_text + " " + long_text[:5000], long_text[99:]]
     docs = documents(spark, texts + [texts[20]] * 40)
     cut = queries.repeated_passage_removal(spark, data_dir(documents=with_clashing_columns(docs)))
-    assert_same_rows(cut, run_sql(queries_sql.REPEATED_PASSAGE_REMOVAL, docs))
+    assert_same_rows(cut, run_sql(queries_sql.REPEATED_PASSAGE_REMOVAL, documents=docs))
 
 
 @pytest.mark.parametrize("window", [1, 40])

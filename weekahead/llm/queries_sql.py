@@ -75,3 +75,39 @@ SELECT doc_id, n_words, word_chars, n_symbols, len(lines) - len(list_distinct(li
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM counted JOIN lined USING (doc_id)
 """
+
+ARCHIVE_RECORDS = """
+WITH hashed AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+        nullif(max(page_id) OVER (PARTITION BY payload), page_id) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+SELECT page_id, payload_bytes,
+    array_to_string(
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[place:place + 4])::INT] FOR place IN range(1, 160, 5)], ''
+    ) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM hashed
+"""
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BEST_MATCHES = f"""
+WITH postings AS (SELECT *, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings),
+norms AS (
+    SELECT doc_id, 25 + 75 * sum(tf) * n_documents // n_terms AS norm
+    FROM postings, corpus GROUP BY doc_id, n_documents, n_terms
+),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, n_documents
+),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
