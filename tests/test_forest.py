@@ -13,6 +13,7 @@ from weekahead.errors import JobError
 from weekahead.models import forest as forests
 from weekahead.models.forest import ForestSettings, audit_trees, fit_forest, out_of_bag
 from weekahead.models.trees import assemble, sum_of, tree_grower
+from weekahead.plans.models import forest_out_of_bag
 from weekahead.plans.samples import read_samples
 from weekahead.sources.tables import Inputs
 from weekahead.study import FEATURES, LABEL, WEEK_KEY
@@ -70,8 +71,8 @@ def test_out_of_bag_predictions_come_from_the_trees_that_missed_the_row(forest,
 def test_out_of_bag_predictions_never_see_the_samples_own_label(spark, tmp_path, forest, planted_samples):
     rows = planted.rows()
     rows.loc[0, LABEL] = 3.0
-    changed = read_samples(Inputs(spark, planted.write_tables(tmp_path, rows)))
-    before, after = out_of_bag(forest, planted_samples), out_of_bag(fit_forest(changed, SETTINGS), changed)
+    before = out_of_bag(forest, planted_samples)
+    after = forest_out_of_bag(spark, planted.write_tables(tmp_path, rows), SETTINGS)
     moved = (by_key(after).oob_prediction - by_key(before).oob_prediction).abs()
     assert moved["T0", friday(0)] < 1e-12 < moved.median()
 
