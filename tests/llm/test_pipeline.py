@@ -16,7 +16,7 @@ LABELS = "doc_id long, quality int, toxic int"
 
 def test_planted_faults_go_and_clean_documents_stay(spark, data_dir, ranks_path, monkeypatch):
     rng = random.Random(1)
-    clean, own_words = [prose(rng, sentences) for sentences in (30, 4000, 30, 30)], prose(rng, 30)
+    clean, own_words = [prose(rng, sentences) for sentences in (30, 5000, 30, 30)], prose(rng, 30)
     passage = " ".join(words_of(clean[2])[50:110])
     faulty = [f"{prose(rng, 5)} You stupid idiot.", clean[0], clean[1] + " More.", f"{passage} {own_words}", None, ""]
     docs = with_clashing_columns(documents(spark, [*clean, *faulty, clean[3]], [*range(10), 3]))
