@@ -12,7 +12,7 @@ from tests.support import friday, r_squared, spark_jobs
 from weekahead.errors import JobError
 from weekahead.models import forest as forests
 from weekahead.models.forest import ForestSettings, audit_trees, fit_forest, out_of_bag
-from weekahead.models.trees import assemble, sum_of, tree_grower
+from weekahead.models.trees import TreeGrower, assemble, sum_of
 from weekahead.plans.models import forest_out_of_bag
 from weekahead.plans.samples import read_samples
 from weekahead.sources.tables import Inputs
@@ -107,6 +107,7 @@ def test_two_leaves_always_make_up_the_least_split_size():
 def test_a_grown_tree_is_the_one_that_mllib_fits_and_takes_a_job_per_level(spark, planted_samples):
     rows = assemble(planted_samples.laid_out, FEATURES).selectExpr("features", f"{LABEL} AS label")
     regressor = DecisionTreeRegressor(maxDepth=4, minInstancesPerNode=3, seed=5)
-    with tree_grower(rows, regressor) as grow, spark_jobs(spark) as jobs:
-        (grown,) = sum_of([grow(rows, 5)], 1).trees
+    grower = TreeGrower(rows, regressor)
+    with spark_jobs(spark) as jobs:
+        (grown,) = sum_of([grower.grow(rows, 5)], 1).trees
     assert len(jobs) == 4 and grown.toDebugString.splitlines()[1:] == regressor.fit(rows).toDebugString.splitlines()[1:]

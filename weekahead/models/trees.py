@@ -4,9 +4,10 @@ PySpark wraps neither the separate steps of a tree's fit nor the constructor of
 into MLlib for them, which ties it to classic sessions of Spark 4.1.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from functools import cache
+from math import sqrt
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -81,49 +82,58 @@ def trees_of(model: RandomForestRegressionModel | GBTRegressionModel) -> list[Tr
     return list(model._java_obj.trees())
 
 
-@contextmanager
-def tree_grower(
-    rows: DataFrame, regressor: DecisionTreeRegressor, features_per_split: int | str = "all"
-) -> Iterator[Callable[[DataFrame, int], Tree]]:
-    """``grow(bag, seed)``: what ``regressor.fit(bag)`` does, less the three passes that it starts with.
+class TreeGrower:
+    """Does for many bags of rows what ``regressor.fit`` does for one, less the three passes that each fit starts with.
 
     Those count the rows and find the thresholds that splits may choose among. They run here once, on ``rows``, so a
-    tree costs one pass for each of its levels. A bag may have other labels and repeated rows, but must not be empty.
+    tree costs one pass for each of its levels. Several threads may grow trees at once.
     """
-    spark = rows.sparkSession
-    jvm, none = spark._jvm, spark._jvm.scala.Option.empty()
-
-    def step(owner: str, name: str) -> Callable:
-        return getattr(getattr(getattr(jvm, f"{_ML}.{owner}$"), "MODULE$"), name)
-
-    as_instances = step("util.DatasetUtils", "extractInstances")
-    as_bins = step("tree.impl.TreePoint", "convertToTreeRDD")
-    as_bag, run = step("tree.impl.BaggedPoint", "convertToBaggedRDD"), step("tree.impl.RandomForest", "runBagged")
-    unit_weights = step("tree.impl.BaggedPoint", "convertToBaggedRDD$default$5")()
-    in_memory_or_on_disk = getattr(jvm, "org.apache.spark.storage.StorageLevel").MEMORY_AND_DISK()
-
-    regressor._transfer_params_to_java()
-    estimator, offered = regressor._java_obj, str(features_per_split)
-    strategy = estimator.getOldStrategy(jvm.PythonUtils.toScalaMap({}))
-    instances = as_instances(estimator, rows._jdf, none)
-    counted = step("tree.impl.DecisionTreeMetadata", "buildMetadata")(instances, strategy, 1, offered)
-    thresholds = step("tree.impl.RandomForest", "findSplits")(instances, counted, regressor.getSeed())
-    shared_thresholds = spark._jsc.broadcast(thresholds)
-
-    def grow(bag: DataFrame, seed: int) -> Tree:
-        binned = as_bins(as_instances(estimator, bag._jdf, none), thresholds, counted)
-        # One bag that takes all of these rows, each once.
-        held = as_bag(binned, 1.0, 1, False, unit_weights, seed).persist(in_memory_or_on_disk)
+
+    def __init__(self, rows: DataFrame, regressor: DecisionTreeRegressor, features_per_split: int | str = "all"):
+        spark = rows.sparkSession
+        self._java = cache(lambda name: getattr(spark._jvm, name))
+        self._mllib = cache(lambda name: getattr(self._java(f"{_ML}.{name}$"), "MODULE$"))
+        self._none, self._offered = self._java("scala.Option").empty(), str(features_per_split)
+        self._unit_weights = getattr(self._mllib("tree.impl.BaggedPoint"), "convertToBaggedRDD$default$5")()
+        self._no_thresholds = spark.sparkContext._gateway.new_array(self._java(f"{_ML}.tree.Split"), 0)
+
+        regressor._transfer_params_to_java()
+        self._regressor = regressor
+        self._strategy = regressor._java_obj.getOldStrategy(self._java("PythonUtils").toScalaMap({}))
+        instances, describe = self._instances(rows), self._mllib("tree.impl.DecisionTreeMetadata").buildMetadata
+        self._counts = describe(instances, self._strategy, 1, self._offered)
+        self._learner = self._mllib("tree.impl.RandomForest")
+        self._thresholds = self._learner.findSplits(instances, self._counts, regressor.getSeed())
+        self._shared_thresholds = spark._jsc.broadcast(self._thresholds)
+
+    def grow(self, bag: DataFrame, seed: int, withheld: Sequence[int] = ()) -> Tree:
+        """A tree that never splits on the features of the ``withheld`` places.
+
+        The bag may have other labels than the rows and may repeat them, but must not be empty.
+        """
+        counts, thresholds = self._counts, self._thresholds
+        if withheld:
+            clone = self._java("org.apache.commons.lang3.SerializationUtils").clone
+            counts, thresholds = clone(counts), clone(thresholds)
+        for feature in withheld:
+            # Without thresholds, a feature is to MLlib like a constant one.
+            thresholds[feature] = self._no_thresholds
+            counts.setNumSplits(feature, 0)
+
+        binned = self._mllib("tree.impl.TreePoint").convertToTreeRDD(self._instances(bag), thresholds, counts)
+        # One draw that takes all of these rows, each once.
+        held = self._mllib("tree.impl.BaggedPoint").convertToBaggedRDD(binned, 1.0, 1, False, self._unit_weights, seed)
+        held.persist(self._java("org.apache.spark.storage.StorageLevel").MEMORY_AND_DISK())
         try:
-            # One tree, with MLlib's defaults for the rest: no instrumentation, pruned, no parent, no size limit.
-            return run(held, counted, shared_thresholds, strategy, 1, offered, seed, none, True, none, 0)[0]
+            one_tree = (self._strategy, 1, self._offered, seed)
+            # MLlib's defaults: no instrumentation, pruned, no parent and no limit on size.
+            defaults = (self._none, True, self._none, 0)
+            return self._learner.runBagged(held, counts, self._shared_thresholds, *one_tree, *defaults)[0]
         finally:
             held.unpersist(False)
 
-    try:
-        yield grow
-    finally:
-        shared_thresholds.destroy()
+    def _instances(self, rows: DataFrame) -> JavaObject:
+        return self._mllib("util.DatasetUtils").extractInstances(self._regressor._java_obj, rows._jdf, self._none)
 
 
 def sum_of(trees: Sequence[Tree], weight: float) -> GBTRegressionModel:
@@ -136,6 +146,11 @@ def with_sum_of(rows: DataFrame, trees: Sequence[Tree], weight: float) -> DataFr
     return DataFrame(_joined(trees, weight).transform(rows._jdf), rows.sparkSession)
 
 
+def error_curve(trees: Sequence[Tree], weight: float, rows: DataFrame) -> list[float]:
+    """The root mean squared error of that sum on the rows' ``label``, after each of the trees."""
+    return [sqrt(error) for error in _joined(trees, weight).evaluateEachIteration(rows._jdf, "squared")]
+
+
 def _joined(trees: Sequence[Tree], weight: float) -> JavaObject:
     gateway = SparkSession.active().sparkContext._gateway
     members = gateway.new_array(getattr(gateway.jvm, f"{_ML}.regression.DecisionTreeRegressionModel"), len(trees))
