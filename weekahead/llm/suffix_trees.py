@@ -25,6 +25,7 @@ PLACE = "struct<doc_id: long, version: long, start: long>"
 VARIOUS = 0
 
 _PREFIXES_PER_GROUP = 8
+_NEVER_CROWDED_WORDS = 2**11
 _FIRST_PREFIX_WORDS = 4
 
 
@@ -117,7 +118,9 @@ def deep_nodes(suffixes: DataFrame, least_depth: int, group_words: int, every_re
         leaves = stage(_distinct(suffixes), folder)
         words = leaves.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
         groups = group_count(suffixes.sparkSession, words, group_words)
-        prefixes = shortest_prefixes(leaves, group_words // _PREFIXES_PER_GROUP, folder)
+        # Where there are more groups than memory calls for, a prefix should not outweigh an average one either.
+        most_words = min(group_words // _PREFIXES_PER_GROUP, max(words // groups, _NEVER_CROWDED_WORDS))
+        prefixes = shortest_prefixes(leaves, most_words, folder)
         dealt = leaves.join(prefixes, "digest").withColumn("group", F.pmod("prefix", groups).cast("int"))
         schema = f"digest binary, first {PLACE}, length long, n_places long"
         nodes = stage(evenly_grouped(dealt, "group", groups).applyInArrow(grow, schema), folder)
