@@ -60,8 +60,9 @@ class TreeSum:
             return materialize(saved.selectExpr(*named, "prediction"))
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
-        summed = self.ensemble.transform(assemble(rows, self.features), {self.ensemble.predictionCol: "tree_sum"})
-        return with_columns(summed, **{column: f"{double(self.baseline)} + tree_sum"}).drop("features", "tree_sum")
+        own = {self.ensemble.featuresCol: "tree_inputs", self.ensemble.predictionCol: "tree_sum"}
+        summed = self.ensemble.transform(assemble(rows, self.features, "tree_inputs"), own)
+        return with_columns(summed, **{column: f"{double(self.baseline)} + tree_sum"}).drop(*own.values())
 
     def save(self, path: str) -> dict:
         self.ensemble.save(f"{path}/trees")
@@ -72,9 +73,9 @@ class TreeSum:
         return cls(**parameters, ensemble=GBTRegressionModel.load(f"{path}/trees"))
 
 
-def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the columns as MLlib's ``features``."""
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+def assemble(rows: DataFrame, features: Sequence[str], column: str = "features") -> DataFrame:
+    """Add the features as the vector that MLlib reads."""
+    return VectorAssembler(inputCols=list(features), outputCol=column).transform(rows)
 
 
 def trees_of(model: RandomForestRegressionModel | GBTRegressionModel) -> list[Tree]:
