@@ -13,6 +13,7 @@ from weekahead.llm.lexical_search import SignatureIndex
 from weekahead.llm.mixing import mixture_shares
 from weekahead.llm.neighbours import CollisionIndex
 from weekahead.llm.periodic_runs import detect_runs
+from weekahead.llm.staging import stage, workspace
 from weekahead.llm.substring_dedup import remove_repeats
 from weekahead.llm.toxicity import ToxicityModel
 from weekahead.llm.warc import Archive
@@ -111,7 +112,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the twenty other vectors of largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return CollisionIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    with workspace(spark):
+        found = CollisionIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+        return stage(found, new_work_folder(spark))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +131,9 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each benchmark item, the ten documents that match it best by BM25. A leaked item shows among them."""
-    index = SignatureIndex.build(read_table(spark, data_dir, "documents"))
-    return index.search(read_table(spark, data_dir, "benchmark"), SEARCH_RESULTS)
+    with workspace(spark):
+        index = SignatureIndex.build(read_table(spark, data_dir, "documents"))
+        return stage(index.search(read_table(spark, data_dir, "benchmark"), SEARCH_RESULTS), new_work_folder(spark))
 
 
 def run_report(docs: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ def written_order(rows: DataFrame) -> Column:
     """
     try:
         file = rows.metadataColumn("_metadata")
+        rows.select(file["row_index"])
     except AnalysisException:
         return F.monotonically_increasing_id()
     partition = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("long")
