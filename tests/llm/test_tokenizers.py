@@ -4,6 +4,7 @@ import hashlib
 import random
 import zlib
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, prose, with_clashing_columns
-from weekahead.llm import bpe, chunks, queries, token_counts, token_files
+from weekahead.llm import bpe, chunks, last_tokens, queries, token_counts, token_files
 from weekahead.llm.arrays import Ragged
 
 FRAGMENTS = [*" \n\t 　\x1c\x85'rel.!1é日😀", "'re", "'ll", "'s", "the", "aaaa", "\r\n", "<|endoftext|>", "<|"]
@@ -39,13 +40,33 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(codec, tiktoken_ids, t
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("fewest_together", [1, 4, 1000])
 @settings(max_examples=300, deadline=None)
 @given(texts=TRICKY_TEXTS)
-def test_every_prefix_count_is_that_of_encoding_the_prefix(counter, library_ids, texts):
+def test_every_prefix_count_is_that_of_encoding_the_prefix(counter, library_ids, fewest_together, texts):
     expected = [[len(library_ids(text[:end])) for end in range(len(text) + 1)] for text in texts]
+    with patch.object(last_tokens, "_FEWEST_TOGETHER", fewest_together), patch.object(chunks, "_MEMO_BYTES", 0):
+        assert counter.tables(pa.array(texts)).to_lists().to_pylist() == expected
     assert counter.tables(pa.array(texts)).to_lists().to_pylist() == expected
 
 
+@pytest.mark.parametrize("fewest_together", [1, 12, 1000])
+def test_prefix_counts_of_long_and_periodic_pieces(counter, library_ids, monkeypatch, fewest_together):
+    monkeypatch.setattr(last_tokens, "_FEWEST_TOGETHER", fewest_together)
+    rng = random.Random(fewest_together)
+    alphabets = ["a", "ab", "=", "=-*", " ", " \n", "01", "etaoinsr", "日本é的", ["inter", "national", "iz", "ation"]]
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(20, 200))) for alphabet in alphabets * 3]
+    expected = [[len(library_ids(text[:end])) for end in range(len(text) + 1)] for text in texts]
+    assert counter.tables(pa.array(texts)).to_lists().to_pylist() == expected
+
+
+@pytest.mark.parametrize("merges", [["ab c", "a b"], ["a b", "b c", "ab c", "a bc"]])
+def test_merges_that_no_training_gives_are_refused(merges):
+    vocabulary = {token: number for number, token in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
+    with pytest.raises(ValueError, match="new token of earlier ones"):
+        last_tokens.MergeOrder(vocabulary, [merge.split() for merge in merges])
+
+
 @pytest.mark.parametrize("segment_bytes", [1, 3, 50])
 def test_a_piece_that_is_merged_in_segments_gets_the_same_ids(codec, tiktoken_ids, monkeypatch, segment_bytes):
     monkeypatch.setattr(bpe, "_SEGMENT_BYTES", segment_bytes)

@@ -1,41 +1,37 @@
 """The exact token count of every prefix of a text, so that questions of length need no second encoding.
 
-Cutting a text changes how its last word is tokenized, so counts cannot be read off one encoding. They follow
-from a property of BPE: tokens are the encoding of their text exactly if each adjacent two are. The encoding of
-a prefix is thus that of a shorter prefix plus the one token that may follow its last (van Antwerpen and
-Neubeck, 2024).
+Cutting a text changes how its last word is tokenized, so counts cannot be read off one encoding. Within a piece they
+come from the dynamic programme of :mod:`weekahead.llm.last_tokens`. They are kept as *steps*, by how much each
+character changes the count, so that those of pieces and chunks only need to be laid end to end.
 """
 
-from functools import lru_cache
+import json
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from weekahead.llm.arrays import Ragged
+from weekahead.llm.arrays import Ragged, offsets_of
 from weekahead.llm.batches import Columns, map_slices, per_worker
 from weekahead.llm.chunks import SPLIT_PATTERN, ChunkMemo, read_byte_level_tokenizer
+from weekahead.llm.last_tokens import MergeOrder
 
-# A byte-level vocabulary spells visible Latin-1 bytes as themselves, and the others in order from U+0100.
-_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_SPELLING = [256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte for byte in range(256)]
-_REMEMBERED_PAIRS = 2**18
+_LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
 
 
 class PrefixCounter:
     """Builds the tables of prefix counts for the text of a byte-level ``tokenizers`` file."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self._model = tokenizer.model
-        self._vocabulary = {token: token for token in tokenizer.get_vocab(with_added_tokens=False)}
+        parts = json.loads(definition)
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in parts["model"]["merges"]]
+        self._merges = MergeOrder(parts["model"]["vocab"], merges)
         self._splitter = regex.compile(SPLIT_PATTERN)
-        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        specials = [token["content"] for token in parts.get("added_tokens", ())]
         self._special = regex.compile(r"(\L<names>)", names=specials) if specials else regex.compile(r"(*FAIL)")
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._steps = ChunkMemo(self._chunk_steps)
 
     def tables(self, texts: pa.Array) -> Ragged:
@@ -46,57 +42,55 @@ class PrefixCounter:
         return Ragged(counts - np.repeat(counts[offsets[:-1]], np.diff(offsets)), offsets)
 
     def _chunk_steps(self, chunks: list[str]) -> Ragged:
-        """By how much each character of each chunk changes the count."""
-        counts = Ragged.from_lists([self._chunk_counts(chunk) for chunk in chunks], np.int32)
-        before = np.roll(counts.values, 1)
-        before[counts.offsets[:-1]] = 0
-        return Ragged(counts.values - before, counts.offsets)
-
-    def _chunk_counts(self, chunk: str) -> list[int]:
         """A special token's string is ordinary text until its last character makes it one token."""
-        *closed, rest = self._special.split(chunk)
-        counts, total = [], 0
-        for plain, special in zip(closed[::2], closed[1::2]):
-            unfinished = self._plain_counts(plain + special[:-1], total)
-            total = [total, *unfinished][len(plain)] + 1
-            counts += [*unfinished, total]
-        return counts + self._plain_counts(rest, total)
-
-    def _plain_counts(self, text: str, total: int) -> list[int]:
-        """The count after each character of a text without special tokens, going on from ``total``."""
-        counts, previous, before_previous = [], "", total
-        for piece in self._splitter.findall(text):
-            own = self._piece_counts(piece, total)
-            # Two kinds of prefix split otherwise than the whole: white space at the end joins the white space
-            # before it, and an unfinished contraction such as 'r is two pieces.
-            if previous.isspace() and self._splitter.match(previous + piece[0]).end() > len(previous):
-                own[0] = self._piece_counts(previous + piece[0], before_previous)[-1]
-            elif piece in ("'re", "'ve", "'ll"):
-                own[1] = total + 2
-            counts += own
-            previous, before_previous = piece, total
-            total = own[-1] if len(piece) > 1 else self._piece_counts(piece, total)[-1]
-        return counts
-
-    def _piece_counts(self, piece: str, total: int) -> list[int]:
-        """The dynamic programme over the bytes of one piece: the count after each of its characters."""
-        encoded = piece.encode()
-        spelled = encoded.decode("latin-1").translate(_SPELLING)
-        last_tokens, counts = [""], [total]
-        for end in range(1, len(spelled) + 1):
-            for start in range(end - 1, -1, -1):
-                token = self._vocabulary.get(spelled[start:end])
-                if token and self._may_follow(last_tokens[start], token):
-                    last_tokens.append(token)
-                    counts.append(counts[start] + 1)
-                    break
-        if len(encoded) == len(piece):
-            return counts[1:]
-        return [count for count, following in zip(counts[1:], encoded[1:] + b" ") if following >> 6 != 0b10]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether BPE on the two tokens' bytes ends in ``right``."""
-        return self._model.tokenize(left + right)[-1].value == right
+        texts, unfinished = [], []
+        for chunk in chunks:
+            *closed, rest = self._special.split(chunk)
+            for plain, special in zip(closed[::2], closed[1::2]):
+                texts.append(plain + special[:-1])
+                unfinished.append((len(texts), len(special) - 1))
+            texts.append(rest)
+        steps = self._plain_steps(texts)
+        following, spelled = np.array(unfinished, np.int64).reshape(-1, 2).T
+        ends, totals = _character_offsets(texts)[following], offsets_of(steps)
+        return Ragged(np.insert(steps, ends, 1 + totals[ends - spelled] - totals[ends]), _character_offsets(chunks))
+
+    def _plain_steps(self, texts: list[str]) -> np.ndarray:
+        """The steps of texts without special tokens, end to end.
+
+        Two kinds of prefix split otherwise than the whole: white space at the end joins the white space before it, and
+        an unfinished contraction such as 'r is two pieces.
+        """
+        pieces = [piece for text in texts for piece in (*self._splitter.findall(text), "")]
+        steps = self._piece_steps(pieces)
+        spaces = {
+            place: previous + piece[0]
+            for place, (previous, piece) in enumerate(pairwise(pieces), 1)
+            if piece and previous.isspace() and self._splitter.match(previous + piece[0]).end() > len(previous)
+        }
+        joined = self._piece_steps(list(spaces.values()))
+        _restate(steps.values, steps.offsets[list(spaces)], joined.values[joined.offsets[1:] - 1])
+        contractions = [place for place, piece in enumerate(pieces) if piece in _LONG_CONTRACTIONS]
+        _restate(steps.values, steps.offsets[contractions] + 1, 1)
+        return steps.values
+
+    def _piece_steps(self, pieces: list[str]) -> Ragged:
+        encoded = Ragged.from_arrow(pa.array(pieces, pa.large_string()))
+        ends_character = np.roll(encoded.values >> 6 != 0b10, -1)
+        counts = Ragged(self._merges.prefix_counts(encoded), encoded.offsets).filter(ends_character)
+        before = np.insert(counts.values, 0, 0)
+        before[counts.offsets] = 0
+        return Ragged(counts.values - before[:-1], counts.offsets)
+
+
+def _character_offsets(texts: list[str]) -> np.ndarray:
+    return offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)))
+
+
+def _restate(steps: np.ndarray, places: np.ndarray, wanted: np.ndarray | int) -> None:
+    """Change the steps at some places, and the next ones so that all later counts stay."""
+    steps[places + 1] += steps[places] - wanted
+    steps[places] = wanted
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
