@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from weekahead.llm.batches import SLICE_BYTES, slices
 from weekahead.llm.files import create_file, open_file
+from weekahead.llm.http_bodies import body_text
 from weekahead.llm.staging import group_count, stage
 from weekahead.llm.warc_records import Capture, Record, payload_digest, scan
 from weekahead.sources.shared import scratch_folder
@@ -52,10 +53,14 @@ class Archiving:
 
 @dataclass(frozen=True)
 class Reading:
-    """One read takes in gaps of up to ``most_gap`` bytes, and grows to ``most_bytes`` unless one record is larger."""
+    """One read takes in gaps of up to ``most_gap`` bytes, and grows to ``most_bytes`` unless one record is larger.
+
+    ``most_inflated_bytes`` guards a task against a small compressed body that would fill its memory.
+    """
 
     most_gap: int = 2**16
     most_bytes: int = 2**23
+    most_inflated_bytes: int = 2**27
 
     def byte_ranges(self, entries: Iterable[dict]) -> Iterator[tuple[int, int, list[dict]]]:
         """The start and end of each read, and the entries it serves. These come from one file, sorted by offset."""
@@ -140,24 +145,34 @@ class Archive:
         That is ``page_id``, ``url``, ``record_type``, ``refers_to`` (the page that a revisit names), ``payload_bytes``,
         ``payload_digest`` and the ``payload``, which is null for a revisit. A damaged record fails the job.
         """
-        return self._fetch(self.index if selected is None else selected, reading, _RECORDS, from_index=())
+        return self._fetch(self.index if selected is None else selected, reading, _RECORDS, _read_record)
 
     def pages(self, selected: DataFrame | None = None, reading: Reading = Reading()) -> DataFrame:
         """``page_id``, ``url`` and ``html`` for some index rows, by default for all.
 
-        A revisit gets the payload of its response, or null if the archive lacks that.
+        A revisit gets the payload of its response, or null if the archive lacks that. Payloads that were stored
+        chunked, compressed or in another charset are decoded by :func:`weekahead.llm.http_bodies.body_text`.
         """
+
+        def read_page(member: memoryview, entry: dict) -> dict:
+            found = _read_record(member, entry)
+            html = body_text(found["payload"], found["http_header"], reading.most_inflated_bytes)
+            return entry | {"payload": None if html is None else html.encode(errors="replace")}
+
         places = self.index.where("record_type = 'response'").dropDuplicates(["response_id"])
         places = stage(places.select("response_id", "file_name", "offset", "length", "payload_digest"))
         wanted = (self.index if selected is None else selected).select("page_id", "url", "record_id", "response_id")
         located = stage(wanted.join(places, "response_id", "left"))
         schema, names = "page_id long, url string, payload binary", ("page_id", "url")
-        fetched = self._fetch(located.where("file_name IS NOT NULL"), reading, schema, from_index=names)
+        fetched = self._fetch(located.where("file_name IS NOT NULL"), reading, schema, read_page, *names)
         lacking = located.where("file_name IS NULL").select(*names)
-        html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+        html = F.col("payload").cast("string").alias("html")
         return fetched.unionByName(lacking, allowMissingColumns=True).select(*names, html)
 
-    def _fetch(self, entries: DataFrame, reading: Reading, schema: str, from_index: tuple[str, ...]) -> DataFrame:
+    def _fetch(
+        self, entries: DataFrame, reading: Reading, schema: str, read: Callable[[memoryview, dict], dict], *keep: str
+    ) -> DataFrame:
+        """What ``read`` makes of the stored bytes of each entry, given its position, digest and columns to ``keep``."""
         folder = self.folder
 
         def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -167,15 +182,14 @@ class Archive:
                     for start, end, served in reading.byte_ranges(in_file):
                         data = memoryview(source.read_at(end - start, start))
                         for entry in served:
-                            found = _read_record(data[entry["offset"] - start :][: entry["length"]], entry)
-                            yield found | {column: entry[column] for column in from_index}
+                            yield read(data[entry["offset"] - start :][: entry["length"]], entry)
 
         # Index rows are tiny, so tasks are sized by the bytes they will fetch. The last key spreads the many
         # pages that may want one and the same record.
         stored_bytes = entries.agg(F.zeroifnull(F.sum("length"))).first()[0]
         tasks = group_count(entries.sparkSession, stored_bytes, _STORED_BYTES_PER_TASK)
         ordered = entries.repartitionByRange(tasks, "file_name", "offset", "record_id")
-        ordered = ordered.select("file_name", "offset", "length", "payload_digest", *from_index)
+        ordered = ordered.select("file_name", "offset", "length", "payload_digest", *keep)
         return _map_to_rows(ordered.sortWithinPartitions("file_name", "offset"), read_ranges, schema)
 
 

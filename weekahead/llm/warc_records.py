@@ -112,6 +112,7 @@ class Record:
             "payload_bytes": size,
             "payload_digest": digest,
             "payload": payload,
+            "http_header": http,
         }
 
 
