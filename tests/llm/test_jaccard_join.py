@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, spark_settings
 from weekahead.llm import jaccard_join, queries, queries_sql, tiles
 from weekahead.llm.arrays import Ragged
 from weekahead.llm.components import connected_components
@@ -134,6 +134,16 @@ def test_thousands_of_unlinked_pages_of_one_template_need_few_tiles(spark, monke
     assert blocks > 15 and pairs < blocks
 
 
+def test_a_large_family_meets_its_pivot_in_many_tasks(spark, tmp_path):
+    shingles = spark.range(30_000).selectExpr("id AS node", "array(id) AS shingles")
+    pairs = shingles.selectExpr("node", "IF(node % 10 = 0, node + 1, 0) AS pivot")
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = jaccard_join._with_both_sets(pairs, shingles, str(tmp_path))
+        right = joined.where("shingles[0] = node AND other[0] = pivot").selectExpr("spark_partition_id() AS task")
+        loads = [row["count"] for row in right.groupBy("task").count().collect()]
+    assert sum(loads) == 30_000 and max(loads) < 2 * 30_000 / 8
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     rows = [(4, "a b"), (4, "a b"), (9, "A  b"), (None, "a b"), (4, "other"), (None, "unnamed"), (5, None), (6, " ")]
     ids, texts = zip(*rows)

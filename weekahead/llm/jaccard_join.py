@@ -5,7 +5,7 @@
 2. The others choose their prefixes again, rarest signatures first, so that a common passage makes no candidates.
    The texts that offer one signature are a bucket.
 3. Each text is compared with the most typical text of its buckets. That joins a family of near copies with a
-   number of comparisons in proportion to its size.
+   number of comparisons in proportion to its size. A large family is spread over many tasks for this.
 4. Buckets that still span several classes are compared in full, in tiles of bounded size. Pairs never become rows.
    Texts that have too many shingles of their own to be linked, like the pages of one template, share no tile.
 
@@ -32,6 +32,7 @@ _SHINGLES_PER_GROUP = 2**21
 _SHINGLES_PER_BLOCK = 2**18
 _SHINGLES_PER_TEXT = 2**10
 _LEVELS = 512
+_TEXTS_PER_SALT = 256
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -194,13 +195,25 @@ def _link_to_pivots(sets: DataFrame, similarity: Similarity, folder: str) -> tup
     pivot = F.min(F.struct("oddness", "node"))["node"].alias("pivot")
     buckets = stage(with_group_figures(offered, ["signature"], folder, pivot).drop("oddness"), folder)
 
-    shingles = sets.select("node", "shingles")
     pairs = buckets.where("node != pivot").select("node", "pivot").distinct()
-    pairs = pairs.join(shingles, "node").join(shingles.toDF("pivot", "other"), "pivot")
+    pairs = _with_both_sets(pairs, sets.select("node", "shingles"), folder)
     sizes = [F.size(held).cast("long") for held in (F.array_intersect("shingles", "other"), "shingles", "other")]
     return buckets, connected_components(pairs.where(similarity.holds(*sizes)).select("node", "pivot"), folder)
 
 
+def _with_both_sets(pairs: DataFrame, shingles: DataFrame, folder: str) -> DataFrame:
+    """Give each pair the ``shingles`` of its ``node``, and as ``other`` those of its ``pivot``.
+
+    A pivot has as many salts as its pairs fill, and its set is copied once for each.
+    """
+    pairs = stage(pairs, folder)
+    salts = stage(pairs.groupBy("pivot").agg(F.ceil(F.count("*") / _TEXTS_PER_SALT).alias("salts")), folder)
+    salted = pairs.join(salts, "pivot").selectExpr("node", "pivot", "pmod(xxhash64(node), salts) AS salt")
+    pivots = shingles.toDF("pivot", "other").join(salts, "pivot")
+    copies = pivots.selectExpr("pivot", "other", "explode(sequence(0, salts - 1)) AS salt")
+    return stage(salted, folder).join(shingles, "node").join(copies.hint("merge"), ["pivot", "salt"])
+
+
 def _rarest_prefixes(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """Each shared ``signature`` in the prefix of each ``node``, whose ``oddness`` is its share of unshared ones."""
 
