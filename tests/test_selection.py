@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import INF, NAN, assert_same_rows
+from weekahead.errors import JobError
 from weekahead.operators import selection
 from weekahead.operators.selection import exact_quantiles, order_statistics
 from weekahead.operators.tails import exact_pooled_tail_risk, series_tail_risk
@@ -40,6 +41,18 @@ def test_quantiles_equal_numpy_over_several_rounds(spark):
             assert found[name][column] == pytest.approx(np.quantile(values, share), rel=1e-10)
 
 
+def test_shares_may_have_any_number_of_digits(spark):
+    shares = {"third": 1 / 3, "tail": 1 - 0.95, "tiny": 1e-300}
+    (found,) = exact_quantiles(spark.range(4000), [], "id", shares).collect()
+    assert [found[name] for name in shares] == pytest.approx(np.quantile(np.arange(4000), list(shares.values())))
+
+
+@pytest.mark.parametrize("share", [-0.1, 95, NAN])
+def test_a_share_lies_from_0_to_1(spark, share):
+    with pytest.raises(JobError, match="from 0 to 1"):
+        exact_quantiles(spark.range(3), [], "id", {"wrong": share})
+
+
 def test_the_most_extreme_doubles_are_told_apart(spark):
     values = [-sys.float_info.max, -5e-324, 0.0, 0.0, 5e-324, sys.float_info.max]
     (found,) = order_statistics(table_of(spark, {"a": values[::-1]}), [], "net_return", "sequence(-1, 9)").collect()

@@ -11,6 +11,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from weekahead.errors import JobError
 from weekahead.functions.numeric import is_finite
 from weekahead.operators.frames import aggregate, join_summary, with_columns
 from weekahead.sources.shared import materialize
@@ -18,6 +19,8 @@ from weekahead.sources.shared import materialize
 CELLS = 4096
 
 _BRACKET = ["grouped", "low", "high"]
+# So many digits times any count of rows still fit one of Spark's decimals.
+_SHARE_DIGITS = 18
 
 
 def order_statistics(rows: DataFrame, key: Sequence[str], value: str, places: str, cells: int = CELLS) -> DataFrame:
@@ -48,12 +51,14 @@ def exact_quantiles(
     """Per group: ``value_count``, each named quantile, and as ``<name>_floor`` the last value at or before its place.
 
     A quantile lies at place ``share * (value_count - 1)`` of the sorted values and is interpolated linearly. Shares
-    count as the decimals they are written as, so that rounding cannot move a place.
+    count as the decimals they are written as, to 18 places, so that rounding cannot move a place.
     """
     columns, places = {}, []
     for name, share in shares.items():
-        above, below = Fraction(str(share)).as_integer_ratio()
-        scaled = f"((value_count - 1) * {above})"
+        if not 0 <= share <= 1:
+            raise JobError(f"the share of {name} must be from 0 to 1")
+        above, below = round(Fraction(str(share)), _SHARE_DIGITS).as_integer_ratio()
+        scaled = f"((value_count - 1) * {above}BD)"
         places += [f"{scaled} div {below}", f"({scaled} + {below - 1}) div {below}"]
         low, high = (f"ordered[{place}]" for place in places[-2:])
         columns |= {name: f"{low} + {scaled} % {below} / {below}D * ({high} - {low})", f"{name}_floor": low}
