@@ -12,7 +12,7 @@ from weekahead import cli
 from weekahead.errors import StageError
 from weekahead.functions.dates import Period
 from weekahead.plans import trading_sql
-from weekahead.plans.stages import Stage, run_all_stages, run_stages
+from weekahead.plans.stages import Stage, run_all_stages, run_stages, study_stages
 from weekahead.sources.outputs import Outputs
 from weekahead.sources.tables import Inputs
 from weekahead.study import LABEL, Study, Trading
@@ -40,6 +40,17 @@ def test_the_whole_study_resumes_after_a_stop(spark, awkward_dir, tmp_path):
     np.testing.assert_allclose(summary.buy_and_hold_pct, summary.ticker.map(100 * (growth.prod() - 1)), atol=1e-9)
 
 
+def test_a_run_lists_the_price_folders_once(spark, awkward_dir, tmp_path):
+    inputs, out = Inputs(spark, awkward_dir), Outputs(spark, tmp_path)
+    with (
+        patch.object(Outputs, "_load", autospec=True, side_effect=Outputs._load) as load,
+        patch("weekahead.plans.stages.weekly_panel"),
+        patch("weekahead.plans.stages.store_panel"),
+    ):
+        run_stages(study_stages(inputs, out)[:4], inputs, out)
+    assert sum("/prices/" in call.args[1] for call in load.call_args_list) == 1
+
+
 def test_finished_stages_run_again_only_on_a_restart(spark, tmp_path):
     ran = []
     stages = [Stage("first", lambda: ran.append(1)), Stage("second", lambda: ran.append(2))]
