@@ -111,3 +111,15 @@ def test_a_grown_tree_is_the_one_that_mllib_fits_and_takes_a_job_per_level(spark
     with spark_jobs(spark) as jobs:
         (grown,) = sum_of([grower.grow(rows, 5)], 1).trees
     assert len(jobs) == 4 and grown.toDebugString.splitlines()[1:] == regressor.fit(rows).toDebugString.splitlines()[1:]
+
+
+def test_the_audit_makes_no_row_per_sample_and_tree_and_adds_up_any_batches(spark, forest, planted_samples, capsys):
+    expected = audit_trees(forest, planted_samples).toArrow()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        audit = audit_trees(forest, planted_samples)
+        audit.explain()
+        assert "Generate" not in capsys.readouterr().out
+        assert_same_rows(audit.toArrow(), expected)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
