@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests import planted
-from tests.support import friday, r_squared, spark_jobs
+from tests.support import assert_same_rows, friday, r_squared, spark_jobs
 from weekahead.errors import JobError
 from weekahead.models import forest as forests
 from weekahead.models.forest import ForestSettings, audit_trees, fit_forest, out_of_bag
