@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from weekahead.functions.aggregates import mean, varies
 from weekahead.functions.numeric import double, finite_or, is_finite, total
-from weekahead.operators.frames import aggregate, cells, with_columns
+from weekahead.operators.frames import aggregate, cells, latest_per_key, with_columns
 from weekahead.operators.splits import split_by_time
 from weekahead.sources.shared import materialize
 from weekahead.study import FEATURES, LABEL, WEEK_KEY
@@ -25,8 +25,11 @@ MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 4_000, 250_000
 
 
 def distinct_weeks(rows: DataFrame) -> DataFrame:
-    """One row per ticker and week, for tables in which rows that agree in both are copies."""
-    return rows.dropDuplicates(list(WEEK_KEY))
+    """One row per ticker and week, for tables in which rows that agree in both are copies.
+
+    ``dropDuplicates`` would hold and shuffle a flag beside every value, which makes a row of features twice as wide.
+    """
+    return latest_per_key(rows, WEEK_KEY, ["week_end"])
 
 
 def known_outcomes(outcomes: DataFrame) -> DataFrame:
