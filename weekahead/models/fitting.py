@@ -56,24 +56,30 @@ def chance(draw: str) -> str:
 
 def chances(seeds: np.ndarray, draw: str) -> np.ndarray:
     """:func:`chance` within a task, from the rows' ``DRAW_SEED``: the XXH64 of a name of up to 31 bytes."""
-
-    def turned(words: np.ndarray, bits: int) -> np.ndarray:
-        return words << bits | words >> 64 - bits
-
     (p1, p2, p3, p4, p5), rest = _XXH64_PRIMES, draw.encode()
-    state = seeds.view(np.uint64) + (p5 + len(rest))
+    # All steps work within these two arrays, since getting a new one costs more than the arithmetic on it.
+    state, spare = seeds.view(np.uint64) + (p5 + len(rest)), np.empty(len(seeds), np.uint64)
     while rest:
         size = next(size for size in (8, 4, 1) if size <= len(rest))
         word, rest = np.array([int.from_bytes(rest[:size], "little")], np.uint64), rest[size:]
         if size == 8:
-            state = turned(state ^ turned(word * p2, 31) * p1, 27) * p1 + p4
+            word, bits, factor, addend = (word * p2 << 31 | word * p2 >> 33) * p1, 27, p1, p4
         elif size == 4:
-            state = turned(state ^ word * p1, 23) * p2 + p3
+            word, bits, factor, addend = word * p1, 23, p2, p3
         else:
-            state = turned(state ^ word * p5, 11) * p1
-    state = (state ^ state >> 33) * p2
-    state = (state ^ state >> 29) * p3
-    return ((state ^ state >> 32) >> 11).view(np.int64) * 2.0**-53
+            word, bits, factor, addend = word * p5, 11, p1, 0
+        state ^= word
+        np.right_shift(state, 64 - bits, out=spare)
+        state <<= bits
+        state |= spare
+        state *= factor
+        state += addend
+    for bits, factor in ((33, p2), (29, p3)):
+        state ^= np.right_shift(state, bits, out=spare)
+        state *= factor
+    state ^= np.right_shift(state, 32, out=spare)
+    state >>= 11
+    return np.multiply(state.view(np.int64), 2.0**-53, out=spare.view(float))
 
 
 def require_train_samples(samples: Samples) -> None:

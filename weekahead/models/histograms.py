@@ -187,19 +187,22 @@ class _Level:
         slot_of[np.take(self.nodes, self.counted)] = range(len(offered))
         rows = self.draw(seeds)
         slots = slot_of.take(self.tree.leaves(bins).take(rows))
-        wanted = np.flatnonzero(slots >= 0)
-        rows, slots = rows.take(wanted), slots.take(wanted)
-        labels, first_cells = labels.take(rows), slots * BINS
-
-        sums = np.empty((2, *offered.shape, BINS))
-        for place, features in enumerate(offered.T):
+        if slots.min(initial=0) < 0:
+            wanted = np.flatnonzero(slots >= 0)
+            rows, slots = rows.take(wanted), slots.take(wanted)
+        # A row adds 1 to the real part of a cell and its label to the imaginary part, so it is scattered only once.
+        weights, first_cells, cells = np.ones(len(rows), complex), slots * BINS, np.empty_like(slots)
+        weights.imag = labels.take(rows)
+
+        sums = np.zeros((offered.shape[1], len(offered), BINS), complex)
+        for part, features in zip(sums, offered.T):
             if (features == features[0]).all():
-                cells = first_cells + bins[features[0]].take(rows)
+                found = bins[features[0]].take(rows)
             else:
-                cells = first_cells + bins.take((features * bins.shape[1]).take(slots) + rows)
-            for part, weights in zip(sums, (None, labels)):
-                part[:, place] = np.bincount(cells, weights, len(offered) * BINS).reshape(-1, BINS)
-        return sums
+                (features * bins.shape[1]).take(slots, out=cells, mode="clip")
+                found = bins.take(np.add(cells, rows, out=cells))
+            np.add.at(part.ravel(), np.add(first_cells, found, out=cells), weights)
+        return np.array([sums.real.swapaxes(0, 1), sums.imag.swapaxes(0, 1)])
 
     def completed(self, sums: np.ndarray) -> np.ndarray:
         """The histograms of all open nodes, from those that were added up."""
