@@ -45,16 +45,21 @@ class Timeline:
         """An aggregate of the last ``rows`` rows, this one included."""
         return self.over(function, f"ROWS {rows - 1} PRECEDING")
 
+    def trailing_count(self, value: str, rows: int) -> str:
+        """The non-null values among the last ``rows`` rows. Two running counts spare Spark counting each frame anew."""
+        passed = self.over(f"count({value})", f"ROWS BETWEEN UNBOUNDED PRECEDING AND {rows} PRECEDING")
+        return f"({self.so_far(f'count({value})')} - {passed})"
+
     def trailing_mean(self, value: str, rows: int, at_least: int = 1) -> str:
         """The mean of the last ``rows`` rows' non-null values; null with fewer than ``at_least``."""
         # The count, or null if it is too low, without evaluating the window twice.
-        enough = f"nullif(greatest({self.trailing(f'count({value})', rows)}, {at_least - 1}), {at_least - 1})"
+        enough = f"nullif(greatest({self.trailing_count(value, rows)}, {at_least - 1}), {at_least - 1})"
         return f"({self.trailing(f'sum(double({value}))', rows)} / {enough})"
 
     def trailing_deviation(self, value: str, rows: int, at_least: int) -> str:
         """Likewise, their sample standard deviation."""
         deviation = self.trailing(f"stddev_samp({value})", rows)
-        return f"IF({self.trailing(f'count({value})', rows)} >= {at_least}, {deviation}, NULL)"
+        return f"IF({self.trailing_count(value, rows)} >= {at_least}, {deviation}, NULL)"
 
     def so_far(self, function: str) -> str:
         """An aggregate of the series up to and including this row."""
