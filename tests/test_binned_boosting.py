@@ -16,6 +16,7 @@ from weekahead.models.fitting import DRAW_SEED, chance, chances
 from weekahead.models.trees import TreeGrower
 from weekahead.plans.samples import read_samples
 from weekahead.sources.tables import Inputs
+from weekahead.study import LABEL
 
 
 def fit_binned(samples, settings):
@@ -53,3 +54,15 @@ def test_without_validation_rows_all_binned_trees_are_kept_even_if_they_draw_not
     model = fit_binned(samples, BoostingSettings(max_trees=3, patience=1, row_share=1e-9))
     assert model.tree_count == 3 and [validation for _, validation in model.errors] == [None] * 3
     assert [node.row_count for node in model.nodes().collect()] == [samples.train_count] * 3
+
+
+@pytest.mark.parametrize("count", [32, 33])
+def test_rows_beyond_a_surplus_threshold_count(planted_samples, count):
+    thresholds = [np.linspace(-2, 1, count)] * len(planted_samples.features)
+    with patch.object(boosting, "split_thresholds", return_value=thresholds):
+        model = fit_binned(planted_samples, BoostingSettings(max_trees=1, rate=1, row_share=1))
+    assert model.members[0].counts[0] == planted_samples.train_count
+    predicted = model.predict(planted_samples.subset("train"))
+    leaves = predicted.groupBy("prediction").avg(LABEL).collect()
+    assert len(leaves) > 8
+    np.testing.assert_allclose(*zip(*leaves), rtol=0, atol=1e-12)
